@@ -1,0 +1,54 @@
+"""A stream's memory of the one row that counts for each key."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.joins import matching
+from tallyhouse.operators.keys import earliest_per_key, latest_per_key
+from tallyhouse.session import cached
+from tallyhouse.sources.warehouse import Table, Warehouse
+
+
+class Ledger:
+    """An append-only ``table`` in which, per key, the latest or the earliest row by ``order`` wins.
+
+    Winning depends only on the rows' own values, which is why the order of arrival can't matter.
+    """
+
+    def __init__(
+        self,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+        latest_wins: bool = True,
+    ):
+        self.keys, self.order, self.latest_wins = list(keys), order, latest_wins
+        pick = latest_per_key if latest_wins else earliest_per_key
+        self.table = Table(name, schema, resolve=partial(pick, keys=keys, order=order))
+
+    @contextmanager
+    def winners(self, warehouse: Warehouse, arrivals: DataFrame) -> Iterator[DataFrame]:
+        """The arrivals that beat all others and what is stored, with the row they ``replaced``.
+
+        The ledger is scanned for the batch's keys but not shuffled. The result is cached while the
+        context lasts.
+        """
+        schema = self.table.schema
+        with cached(self.table.resolve(arrivals.select(*schema.names))) as best:
+            if not warehouse.has(self.table):
+                yield best.withColumn("replaced", F.lit(None).cast(schema))
+                return
+            touched = matching(warehouse.read_appended(self.table), best, self.keys[0])
+            holders = self.table.resolve(touched).select(
+                *self.keys, F.struct(*schema.names).alias("replaced")
+            )
+            new, old = F.struct(*self.order), F.struct(*(f"replaced.{c}" for c in self.order))
+            wins = F.col("replaced").isNull() | (new > old if self.latest_wins else new < old)
+            with cached(best.join(holders, self.keys, "left").where(wins)) as winners:
+                yield winners
