@@ -2,22 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
-
-
-def null_if_missing(field: StructField) -> Column:
-    """The column with empty text or NaN turned into null. White space is a value."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.when(value != "", value)
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return F.when(~F.isnan(value), value)
-    return value
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
-    """``rows`` with :func:`null_if_missing` applied to every column."""
-    return rows.select(*(null_if_missing(field).alias(field.name) for field in rows.schema))
+    """``rows`` with empty text and NaN turned into null. White space is a value."""
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.replace("", None).replace(float("nan"), None, subset=floating)
 
 
 def is_true(condition: Column) -> Column:

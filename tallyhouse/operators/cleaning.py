@@ -95,12 +95,21 @@ def well_formed_transactions(raw_transactions: DataFrame, through: str = "T4") -
     return transaction_rules().through(through).clean(missing_as_null(raw_transactions))
 
 
+def passing_transactions(raw_transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows that pass T2 to T5, copies included, with the columns of their clean customer.
+
+    The checks reject a missing value however it is spelled, so they come first and reach the scan.
+    """
+    rows = mark_known_customers(raw_transactions, customers).where(transaction_rules().passes())
+    return missing_as_null(rows.drop("known_customer"))
+
+
 def clean_transactions(
     raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The survivors of T1 to T5, their dates still text. A rejected customer takes theirs along."""
     ids = customer_register(raw_customers, policy).select("customer_id")
-    return transaction_rules().clean(mark_known_customers(missing_as_null(raw_transactions), ids))
+    return passing_transactions(raw_transactions, ids).select(*schemas.TRANSACTION.names).distinct()
 
 
 def customer_verdicts(raw_customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

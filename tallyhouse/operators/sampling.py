@@ -73,9 +73,12 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     No key is needed: copies of a row are numbered, so that each has a chance of its own.
     """
-    numbered = repeat_rows(materialize(count_copies(rows)), F.col("copies"))
-    drawn = draw_fraction(numbered, [*rows.columns, "copy_no"], fraction, seed)
-    return numbered.where(drawn).select(*rows.columns)
+    # Grouping would turn -0.0 into 0.0, so floating-point values pass through it as text.
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name in floating})
+    numbered = repeat_rows(materialize(count_copies(as_text)), F.col("copies"))
+    drawn = numbered.where(draw_fraction(numbered, [*rows.columns, "copy_no"], fraction, seed))
+    return drawn.select(*(F.col(column.name).cast(column.dataType) for column in rows.schema))
 
 
 def _prefix(bits: int) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import weekday_name
-from tallyhouse.functions.missing import missing_as_null
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
 from tallyhouse.operators.joins import lookup
@@ -25,12 +24,11 @@ def facts_with_customer(
     This is the short way for a reader who has no use for the rejected rows: one customer lookup
     and one shuffle by transaction id.
     """
-    rules = cleaning.transaction_rules()
     register = cleaning.customer_register(raw_customers, policy).select(*_profile(), "loadable")
-    rows = cleaning.mark_known_customers(missing_as_null(raw_transactions), register)
-    keyed = one_per_key(rows.where(rules.passes()), "transaction_id", rules.columns)
+    passing = cleaning.passing_transactions(raw_transactions, register)
+    keyed = one_per_key(passing, "transaction_id", schemas.TRANSACTION.names)
     loaded = keyed.where(~F.col("contested") & F.col("loadable"))
-    return as_facts(loaded.drop("contested", "loadable", "known_customer"))
+    return as_facts(loaded.drop("contested", "loadable"))
 
 
 def as_facts(clean_transactions: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.plans import tables
 from tallyhouse.plans.fraud_detection import MODEL_REPORT, NEW_PREDICTIONS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 
-EXPOSED = (
+BATCH_TABLES = (
     tables.DIM_CUSTOMER,
     tables.DIM_DATE,
     tables.FACTS,
@@ -24,22 +24,27 @@ EXPOSED = (
 )
 
 
-def expose(warehouse: Warehouse) -> list[str]:
+def expose(warehouse: Warehouse, exposed: Sequence[Table] = BATCH_TABLES) -> list[str]:
     """Make the tables that the warehouse holds available as views; returns their names."""
-    present = [table for table in EXPOSED if warehouse.has(table)]
+    present = [table for table in exposed if warehouse.has(table)]
     for table in present:
         rows = tables.read_facts(warehouse) if table is tables.FACTS else warehouse.read(table)
         rows.createOrReplaceTempView(table.name)
     return [table.name for table in present]
 
 
-def run_sql(warehouse: Warehouse, sql: str, parameters: Sequence = ()) -> DataFrame:
+def run_sql(
+    warehouse: Warehouse,
+    sql: str,
+    parameters: Sequence = (),
+    exposed: Sequence[Table] = BATCH_TABLES,
+) -> DataFrame:
     """Answer Spark SQL in which each ``?`` stands for a parameter. A parameter is never SQL.
 
     The views last only while the text is resolved, so none is left to be mistaken for a table of
     the next warehouse that the session asks.
     """
-    views = expose(warehouse)
+    views = expose(warehouse, exposed)
     try:
         return warehouse.spark.sql(sql, args=list(parameters))
     finally:

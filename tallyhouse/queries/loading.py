@@ -86,7 +86,9 @@ def feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star schema as one wide table: each fact with its customer and its calendar."""
     warehouse = InputFolder(spark, data_dir).star_warehouse()
     facts = star.with_customer(tables.read_facts(warehouse), warehouse.read(tables.DIM_CUSTOMER))
-    return star.with_calendar(facts, warehouse.read(tables.DIM_DATE))
+    wide = star.with_calendar(facts, warehouse.read(tables.DIM_DATE))
+    fact_columns = tables.FACTS.schema.names
+    return wide.select(*fact_columns, *wide.drop(*fact_columns).columns)
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ FACT_TRANSACTIONS = f"WITH {WAREHOUSE} SELECT * FROM facts"
 
 DIM_DATE = f"WITH {WAREHOUSE} SELECT DISTINCT date_id, {_CALENDAR} FROM facts"
 
-FEATURE_JOIN = f"WITH {WAREHOUSE} SELECT *, {_CALENDAR} FROM facts JOIN profiles USING (customer_id)"
+FEATURE_JOIN = f"""WITH {WAREHOUSE}
+    SELECT *, {_CALENDAR} FROM facts JOIN profiles USING (customer_id)"""
 
 QUARTER_DEPOSITS_BY_CITY = f"""WITH {WAREHOUSE}
     SELECT city, account_type, count(*) AS tx_count, count(DISTINCT customer_id) AS customers,

@@ -23,6 +23,8 @@ EXCHANGE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

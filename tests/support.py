@@ -29,7 +29,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The answer of an in-process DuckDB that sees the input tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
@@ -45,9 +45,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(_tuples((frame.select(*columns) if columns else frame).toArrow()))
 
 
-def assert_same(frame: DataFrame, wanted: pa.Table, ordered: bool = False) -> None:
+def assert_same(got: pa.Table, wanted: pa.Table, ordered: bool = False) -> None:
     """Same columns, types and rows. Doubles may differ in their last few bits."""
-    got = frame.toArrow()
     assert _types(got) == _types(wanted)
     arrange = list if ordered else _sorted
     got_rows, wanted_rows = arrange(_tuples(got)), arrange(_tuples(wanted))

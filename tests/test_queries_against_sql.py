@@ -1,12 +1,13 @@
 """Every query that SQL can state returns what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tallyhouse.queries import loading_sql
 from tallyhouse.queries.catalog import QUERIES
-from tests.support import assert_same, duck, settings
+from tests.support import assert_same, duck
 
 STATEMENTS = {
     name: sql
@@ -32,21 +33,29 @@ FOREIGN_SESSION = {
 }
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same(QUERIES[name](spark, data_dir), duck(data_dir, STATEMENTS[name]), name in ORDERED)
+@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir", "sample_dir"])
+def answers(request, spark):
+    """Per selected query, the future of both answers.
 
+    On tables this small a query mostly waits for its own jobs, so several run side by side. The
+    sample tables are read in the foreign session.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    if request.param == "sample_dir":
+        for key, value in FOREIGN_SESSION.items():
+            session.conf.set(key, value)
+    cases = (item.callspec.params for item in request.session.items if "answers" in item.fixturenames)
+    selected = [case["name"] for case in cases if case["answers"] == request.param]
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, name, awkward_dir):
-    check(spark, name, awkward_dir)
-
+    def answer(name: str):
+        return QUERIES[name](session, data_dir).toArrow(), duck(data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(answer, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables_in_a_foreign_session(spark, name, sample_dir):
-    with settings(spark, FOREIGN_SESSION):
-        check(spark, name, sample_dir)
+def test_query_equals_its_sql(answers, name):
+    assert_same(*answers[name].result(), ordered=name in ORDERED)
