@@ -24,7 +24,12 @@ from tallyhouse.plans.refresh import STAGES, Refresh
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import Landing
-from tallyhouse.sources.inputs import SchemaMismatch, read_audit_history, read_extracts, read_input
+from tallyhouse.sources.inputs import (
+    SchemaMismatch,
+    read_audit_history,
+    read_checked,
+    read_extracts,
+)
 from tallyhouse.sources.warehouse import MissingTable, Table, Warehouse, WriteConflict
 from tallyhouse.streaming.catalog import STREAM_JOBS, STREAM_TABLES
 
@@ -94,7 +99,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     job, feed = FEED_JOBS[args.command]
     warehouse = Warehouse(spark, args.warehouse)
-    job(warehouse, read_input(spark, args.input, feed))
+    job(warehouse, read_checked(spark, args.input, feed))
     print(f"published version {warehouse.version}")
 
 

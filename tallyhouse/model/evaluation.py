@@ -29,7 +29,7 @@ class Confusion:
 
     @classmethod
     def count(cls, flagged: Column | None = None, among: Column | bool = True) -> "Confusion":
-        """Count the rows ``among`` by label and by ``flagged``, which defaults to the prediction."""
+        """Count the rows ``among`` by label and by ``flagged``, by default the prediction."""
         if flagged is None:
             flagged = F.col("fraud_predicted") == 1
         labels, flags = (~is_fraud(), is_fraud()), (~flagged, flagged)
@@ -106,7 +106,9 @@ def holdout_report(predicted_examples: DataFrame) -> DataFrame:
     )
 
 
-def precision_recall_curve(labelled: DataFrame, score: str, target_recall_pct: int = 80) -> DataFrame:
+def precision_recall_curve(
+    labelled: DataFrame, score: str, target_recall_pct: int = 80
+) -> DataFrame:
     """Precision and recall at every distinct score.
 
     ``chosen`` marks the strictest threshold whose recall exceeds the target.

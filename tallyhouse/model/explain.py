@@ -97,9 +97,8 @@ def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> list
     weights = F.col("impurityStats")
     rate = F.zeroifnull(F.try_divide(weights[1], weights[0] + weights[1])).alias("rate")
     nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-    return sorted(
-        nodes.select("treeID", "id", "leftChild", "rightChild", "split.featureIndex", rate).collect()
-    )
+    links = ("leftChild", "rightChild", "split.featureIndex")
+    return sorted(nodes.select("treeID", "id", *links, rate).collect())
 
 
 def _walk(nodes: dict[int, Row]) -> Iterator[tuple[float, ...]]:

@@ -38,6 +38,8 @@ SOURCES = (
     "credit_score",
 )
 
+SEED = 42
+
 CATEGORY_CODE = schema(feature=TEXT, value=TEXT, code=INT)
 
 
@@ -58,7 +60,8 @@ def examples(facts_with_customer: DataFrame) -> DataFrame:
 
 def category_codes(rows: DataFrame) -> DataFrame:
     """For each category, its values numbered from 0 in code point order."""
-    combinations = rows.select(*(text.alias(name) for name, text in categories().items())).distinct()
+    texts = (text.alias(name) for name, text in categories().items())
+    combinations = rows.select(*texts).distinct()
     values = combinations.select(stack({"feature": n, "value": F.col(n)} for n in categories()))
     ranked = running_totals(values.distinct(), ["feature"], F.col("value"), {"place": F.lit(1)})
     return ranked.select("feature", "value", (F.col("place") - 1).cast("int").alias("code"))
@@ -74,14 +77,21 @@ def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def encoded_examples(facts_with_customer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The examples with their features, and the codes used. Both are cheap to read again."""
+def encoded_examples(
+    facts_with_customer: DataFrame, split_seed: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The examples with their features, and the codes used. Both are cheap to read again.
+
+    Given a seed, the examples also get the column of :func:`with_split`.
+    """
     rows = materialize(examples(facts_with_customer))
     codes = materialize(category_codes(rows))
+    if split_seed is not None:
+        rows = with_split(rows, seed=split_seed)
     return encode(rows, codes), codes
 
 
-def with_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+def with_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test: a random division of exact size with equal shares of fraud."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"a share lies between 0 and 1, unlike {test_share}")

@@ -33,7 +33,9 @@ from tallyhouse.sources.scratch import materialize
 TUNING_FOREST = ForestSettings(trees=20)
 
 
-def compare_models(split_examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def compare_models(
+    split_examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The forest, two other learners and the never-fraud baseline on the same held-out rows."""
     learners = {
         "random_forest": partial(fit_forest, settings=settings),
@@ -41,23 +43,15 @@ def compare_models(split_examples: DataFrame, settings: ForestSettings = DEFAULT
         "boosted_trees": partial(_fit_boosted_trees, settings=settings),
         "never_fraud": None,
     }
-    training = training_set(split_examples.where(in_split("train")))
     test = split_examples.where(in_split("test"))
+    with training_set(split_examples.where(in_split("train"))) as training:
 
-    def assess(learner) -> DataFrame:
-        classifier = learner(training) if learner and training is not None else None
-        predicted = predict(classifier, test)
-        predicted = materialize(predicted.select("fraud_label", "fraud_probability", "fraud_predicted"))
-        matrix = Confusion.count()
-        counts = predicted.agg(
-            matrix.rows.alias("test_rows"),
-            matrix.frauds.alias("test_frauds"),
-            *matrix.columns("tp", "fp", "accuracy_pct", "recall_pct", "f1_pct"),
-        )
-        return side_by_side(counts, roc_auc(predicted, "fraud_probability"))
+        def contest(name: str) -> DataFrame:
+            learner = learners[name]
+            classifier = learner(training) if learner and training is not None else None
+            return _scorecard(predict(classifier, test))
 
-    results = concurrently(test.sparkSession, assess, learners.values())
-    return union_labelled(dict(zip(learners, results, strict=True)), "model")
+        return union_labelled(concurrently(test.sparkSession, contest, learners), "model")
 
 
 def tune_depth(
@@ -70,12 +64,12 @@ def tune_depth(
     fold_of_row = F.pmod(ticket(["transaction_id"], f"fold {settings.seed}"), F.lit(folds))
 
     def validate(fold: int) -> DataFrame:
-        others = training_set(training.where(fold_of_row != fold))
+        with training_set(training.where(fold_of_row != fold)) as others:
+            forests = {d: fit_forest(others, replace(settings, depth=d)) for d in depths}
         own = training.where(fold_of_row == fold)
-        forests = {depth: fit_forest(others, replace(settings, depth=depth)) for depth in depths}
-        return union_labelled({d: predict(forest, own) for d, forest in forests.items()}, "max_depth")
+        return union_labelled({d: predict(forests[d], own) for d in depths}, "max_depth")
 
-    predicted = union_all(concurrently(training.sparkSession, validate, range(folds)))
+    predicted = union_all(concurrently(training.sparkSession, validate, range(folds)).values())
 
     def pooled(depth: int) -> dict:
         matrix = Confusion.count(among=F.col("max_depth") == depth)
@@ -96,7 +90,8 @@ def backtest(
 ) -> DataFrame:
     """Train on what happened before ``cutoff``; judge forest and rules on each month from then."""
     earlier = F.col("date_id") < F.lit(cutoff.isoformat()).cast("date")
-    forest = fit_forest(training_set(examples.where(earlier)), settings)
+    with training_set(examples.where(earlier)) as training:
+        forest = fit_forest(training, settings)
     by_forest, by_rules = Confusion.count(), Confusion.count(any_rule())
     return (
         predict(forest, examples.where(~earlier))
@@ -111,6 +106,17 @@ def backtest(
     )
 
 
+def _scorecard(predicted: DataFrame) -> DataFrame:
+    stored = materialize(predicted.select("fraud_label", "fraud_probability", "fraud_predicted"))
+    matrix = Confusion.count()
+    counts = stored.agg(
+        matrix.rows.alias("test_rows"),
+        matrix.frauds.alias("test_frauds"),
+        *matrix.columns("tp", "fp", "accuracy_pct", "recall_pct", "f1_pct"),
+    )
+    return side_by_side(counts, roc_auc(stored, "fraud_probability"))
+
+
 def _fit_logistic_regression(training: DataFrame) -> Transformer:
     """To a linear model the order of codes means nothing, so each code gets its own coefficient."""
     indicators = FeatureHasher(

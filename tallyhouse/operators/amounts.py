@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 # The rank error of a quantile is at most the reciprocal of this.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 
 # Keeps an amount that lies exactly on a limit from being dropped by rounding noise.
 LIMIT_TOLERANCE = 1e-12
@@ -41,11 +41,9 @@ def outlier_limits(facts: DataFrame, deviations: float = 3.0) -> DataFrame:
     only needs that table and one row per type, and a type that has settled leaves the loop.
     """
     log, count = F.col("log"), F.col("count")
-    histogram = materialize(
-        facts.groupBy("transaction_type", "amount")
-        .count()
-        .select(F.struct("transaction_type").alias("type"), F.ln("amount").alias("log"), count)
-    )
+    # Facts hold no empty text, so it can stand for the null type, which would match in no join.
+    kind = F.coalesce("transaction_type", F.lit("")).alias("type")
+    histogram = materialize(facts.groupBy(kind, F.ln("amount").alias("log")).count())
     unsettled = materialize(
         histogram.groupBy("type").agg(
             F.lit(-1).alias("rounds"),
@@ -62,7 +60,8 @@ def outlier_limits(facts: DataFrame, deviations: float = 3.0) -> DataFrame:
         if unsettled.isEmpty():
             break
     return union_all(settled).select(
-        "type.transaction_type", "rounds", "kept", "dropped_low", "dropped_high", "upper_limit"
+        F.nullif("type", F.lit("")).alias("transaction_type"),
+        *("rounds", "kept", "dropped_low", "dropped_high", "upper_limit"),
     )
 
 

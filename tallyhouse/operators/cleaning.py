@@ -70,7 +70,7 @@ def transaction_rules() -> RuleSet:
 
 
 def mark_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the columns of ``customers`` (one row per id), and ``known_customer`` where it matches."""
+    """Add the columns of ``customers`` (one row per id), and ``known_customer`` on a match."""
     return lookup(rows, customers.withColumn("known_customer", F.lit(True)), "customer_id", "left")
 
 

@@ -53,7 +53,7 @@ def violation_counts(clean_customers: DataFrame, clean_transactions: DataFrame)
 def _enforce(verdicts: DataFrame, key: str, complete: Column) -> DataFrame:
     """The verdicts are stored, as every caller reads them more than once.
 
-    The shared keys are stored too: they are usually so few that the verdicts need no second shuffle.
+    So are the shared keys, which are usually few enough to spare the verdicts a second shuffle.
     """
     verdicts = materialize(verdicts)
     holders = verdicts.where(F.col("rule_id").isNull()).groupBy(key).count()

@@ -54,7 +54,7 @@ def plant_defects(rows: DataFrame, key: str, defects: Sequence[Overwrite | Dupli
         return draw_fraction(rows, [key], defect.fraction, defect.seed)
 
     damaged = rows
-    for defect, hit in zip(defects, concurrently(rows.sparkSession, draw, defects), strict=True):
+    for defect, hit in concurrently(rows.sparkSession, draw, defects).items():
         if isinstance(defect, Overwrite):
             value = F.when(hit, F.lit(defect.value)).otherwise(F.col(defect.column))
             damaged = damaged.withColumn(defect.column, value)

@@ -64,7 +64,9 @@ def new_transactions(feed: DataFrame, customers: DataFrame, facts: DataFrame) ->
     return absent_from(delivered, facts, "transaction_id")
 
 
-def merge(stored: DataFrame, changes: DataFrame, key: str, ignored: Sequence[str] = ()) -> DataFrame:
+def merge(
+    stored: DataFrame, changes: DataFrame, key: str, ignored: Sequence[str] = ()
+) -> DataFrame:
     """``stored`` after ``changes``, with an ``action``: inserted, updated or unchanged.
 
     Both have each key once. A change that differs only in ``ignored`` columns is no change, and the

@@ -62,7 +62,9 @@ def screen(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     return with_account(transactions, customers).withColumns(flags)
 
 
-def label_by_rules(facts_with_customer: DataFrame, noise: float = 0.03, seed: int = 42) -> DataFrame:
+def label_by_rules(
+    facts_with_customer: DataFrame, noise: float = 0.03, seed: int = 42
+) -> DataFrame:
     """Training labels: what a rule flags, plus a random baseline that stands for unseen fraud."""
     fraud = any_rule() | by_chance(["transaction_id"], noise, seed)
     return facts_with_customer.select(

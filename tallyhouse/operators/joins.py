@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import fits_broadcast, parallelism
+from tallyhouse.session import fits_broadcast
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
@@ -13,22 +13,20 @@ MAX_HOT_KEYS = 1_000
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has each key once: inner, left, left_semi or left_anti.
 
-    A table within the broadcast threshold is broadcast, and ``rows`` don't move. A larger one is
-    joined by shuffle, with the rows of null and hot keys spread over many salts and only those
-    keys' table rows repeated. The probe for hot keys steers the layout, never the result.
+    A table within the broadcast threshold is broadcast, and ``rows`` don't move. With a larger one
+    the rows are split. Those of null and hot keys still stay where they are and meet their at most
+    ``MAX_HOT_KEYS`` table rows by broadcast; only the evenly spread rest is shuffled. The probe
+    that finds the hot keys steers this division, never the result.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salts = parallelism(rows.sparkSession)
-    is_hot = F.col(key).isin(_hot_keys(rows, key))
-    # The partition number spreads even identical copies, and is the same when a task is retried.
-    salt = F.when(F.col(key).isNull() | is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    hot_keys = _hot_keys(rows, key)
+    if not hot_keys:
+        return rows.join(table, key, how)
+    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
+    stays = F.col(key).isNull() | is_hot
+    in_place = rows.where(stays).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~stays).join(table, key, how).union(in_place)
 
 
 def matching(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -47,6 +45,6 @@ def absent_from(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:
-    probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0)
+    probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
     frequent = probe.groupBy(key).count().where(F.col("count") >= MIN_PROBE_HITS)
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

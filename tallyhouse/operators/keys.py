@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import parallelism
 
-COPIES_PER_BLOCK = 10_000
+COPIES_PER_BLOCK = 50_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

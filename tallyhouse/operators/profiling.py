@@ -15,6 +15,8 @@ from tallyhouse.operators.keys import count_copies
 from tallyhouse.schemas import LONG, TEXT, schema
 from tallyhouse.session import local_table
 
+SKETCH_GROUPS = 512
+
 
 def profile_measures(columns: Sequence[str]) -> dict[str, Column]:
     """Aggregates over distinct rows with their ``copies``: size, missing cells and surplus rows."""
@@ -89,13 +91,26 @@ def frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
 
     Each column gets a frequent-items sketch, whose counts are off by at most 3.5 rows in as many
     as it has slots. With ``20 / share`` slots that is under a quarter of ``share``, so cutting at
-    three quarters reports every value above ``share`` and none below half of it.
+    three quarters reports every value above ``share`` and none below half of it. The tasks'
+    sketches are merged in two steps, as there may be too many of them for one task.
     """
     columns = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
     reported, slots = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
-    sketched = missing_as_null(rows).agg(
-        F.count("*").alias("_rows"),
-        *(F.call_function("approx_top_k", F.col(c), reported, slots).alias(c) for c in columns),
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), slots).alias(name)
+
+    def top(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), slots)
+        return F.call_function("approx_top_k_estimate", merged, reported).alias(name)
+
+    sketched = (
+        missing_as_null(rows.select(*columns))
+        .withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
+        .groupBy(F.lit(True))
+        .agg(F.sum("_rows").alias("_rows"), *map(top, columns))
     )
     return (
         sketched.unpivot("_rows", columns, "column_name", "top")

@@ -88,7 +88,7 @@ def latest_audit(audit: DataFrame) -> DataFrame:
 
 
 def quality_split(latest: DataFrame) -> DataFrame:
-    """The passed and rejected shares of transactions in :func:`latest_audit`; no run passes none."""
+    """The passed and rejected shares of transactions in :func:`latest_audit`, or 0 and 100."""
     passed = F.zeroifnull(F.max("tx_pass_rate"))
     return latest.agg(passed.alias("pass_rate"), F.round(100 - passed, 1).alias("reject_rate"))
 

@@ -93,7 +93,8 @@ def publish_reports(
         return warehouse.read(table)
 
     chosen = {report_table(name): REPORTS[name] for name in names}
-    target.publish(replace={to: report.compute(source(report.source)) for to, report in chosen.items()})
+    computed = {table: report.compute(source(report.source)) for table, report in chosen.items()}
+    target.publish(replace=computed)
 
 
 def published_figures(target: Warehouse) -> DataFrame:

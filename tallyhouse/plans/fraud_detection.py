@@ -42,8 +42,9 @@ def detect_fraud(
     model, examples = forest.train(star.with_customer(facts, customers), settings)
     predicted = materialize(forest.predict(model.forest, examples))
     predictions = predicted.select("transaction_id", "fraud_predicted", "split")
-    scored = target.stage(SPLIT_FACTS, scores.apply_predictions(facts, predictions))
-    outputs = tables.replacing_facts(scored) | {MODEL_REPORT: _report(model, predicted)}
+    scored = scores.apply_predictions(facts, predictions)
+    staged = tables.stage_facts(target, scored, warehouse.read(tables.FACTS), SPLIT_FACTS)
+    outputs = tables.replacing_facts(staged) | {MODEL_REPORT: _report(model, predicted)}
     save_model(target, model, along_with=outputs)
 
 

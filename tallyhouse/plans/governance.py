@@ -37,13 +37,14 @@ TABLE_METRICS = (
 class Judged:
     """One extract after the rules and constraints: its stored outcomes, and their counts."""
 
+    extract: DataFrame
     rules: RuleSet
     outcomes: DataFrame
     counts: Row
 
     @classmethod
-    def of(cls, rules: RuleSet, outcomes: DataFrame) -> "Judged":
-        return cls(rules, outcomes, rules.summary(outcomes).first())
+    def of(cls, extract: DataFrame, rules: RuleSet, outcomes: DataFrame) -> "Judged":
+        return cls(extract, rules, outcomes, rules.summary(outcomes).first())
 
     def accepted(self) -> DataFrame:
         return self.rules.accepted(self.outcomes)
@@ -90,14 +91,14 @@ def assess(
 
     def judge_customers() -> Judged:
         outcomes = constraints.customer_outcomes(customers, policy)
-        return Judged.of(cleaning.customer_rules(policy), outcomes)
+        return Judged.of(customers, cleaning.customer_rules(policy), outcomes)
 
     def judge_transactions() -> Judged:
         outcomes = constraints.transaction_outcomes(customers, transactions, policy)
-        return Judged.of(cleaning.transaction_rules(), outcomes)
+        return Judged.of(transactions, cleaning.transaction_rules(), outcomes)
 
     steps = [judge_customers, judge_transactions]
-    return Assessment(*concurrently(customers.sparkSession, lambda step: step(), steps))
+    return Assessment(*concurrently(customers.sparkSession, lambda step: step(), steps).values())
 
 
 def load(
@@ -111,30 +112,31 @@ def load(
 
     ``history`` holds audit records from elsewhere, with which a new warehouse starts its own.
     """
-    spark = warehouse.spark
     customers, transactions = assessment.customers, assessment.transactions
     adopts_history = history is not None and not warehouse.has(tables.AUDIT)
     earlier = history if adopts_history else warehouse.read(tables.AUDIT, missing_ok=True)
     run_id = run_log.next_run_id(earlier)
     record = audit_record(assessment, run_id, run_timestamp or datetime.now(UTC))
-    dates = warehouse.stage(tables.DIM_DATE, star.date_dimension(assessment.facts()))
-    loaded = {
+    facts = tables.stage_facts(warehouse, assessment.facts(), transactions.extract)
+    staged = warehouse.stage_all(
+        {
+            tables.DIM_CUSTOMER: customers.accepted(),
+            tables.DIM_DATE: star.date_dimension(facts.rows),
+            tables.REJECTED_CUSTOMERS: customers.rejected(),
+            tables.REJECTED_TRANSACTIONS: transactions.rejected(),
+        }
+    )
+    metrics = assessment.metrics()
+    metrics["load"] = {
         "customers_loaded": customers.counts.accepted_rows,
-        "dates_loaded": dates.rows.count(),
+        "dates_loaded": staged[tables.DIM_DATE].rows.count(),
         "facts_loaded": transactions.counts.accepted_rows,
     }
     warehouse.publish(
-        replace={
-            **tables.replacing_facts(assessment.facts()),
-            tables.DIM_CUSTOMER: customers.accepted(),
-            tables.DIM_DATE: dates,
-            tables.REJECTED_CUSTOMERS: customers.rejected(),
-            tables.REJECTED_TRANSACTIONS: transactions.rejected(),
-            tables.MALFORMED_LINES: malformed_lines,
-        },
+        replace=tables.replacing_facts(facts) | staged | {tables.MALFORMED_LINES: malformed_lines},
         append={
             tables.AUDIT: history.unionByName(record) if adopts_history else record,
-            tables.RUN_LOG: run_log.log_rows(spark, run_id, assessment.metrics() | {"load": loaded}),
+            tables.RUN_LOG: run_log.log_rows(warehouse.spark, run_id, metrics),
         },
     )
     return run_id
@@ -183,7 +185,7 @@ def govern_csv(
         "transactions": csv_files.scan_csv(warehouse.spark, transaction_files, schemas.TRANSACTION),
     }
     # Parsing text is the dear part, so it is done once for the good and the bad lines.
-    parsed = dict(zip(scans, concurrently(warehouse.spark, materialize, scans.values()), strict=True))
+    parsed = concurrently(warehouse.spark, lambda name: materialize(scans[name]), scans)
     bad_line = F.col("bad_line")
     assessment = assess(*(rows.where(bad_line.isNull()) for rows in parsed.values()), policy)
     malformed = union_labelled(parsed, "source").where(bad_line.isNotNull())
@@ -208,7 +210,8 @@ def strict_load(
     sound = not any(finding.bad_rows for finding in findings)
     if sound:
         load(warehouse, assessment, run_timestamp, history)
-    return local_table(warehouse.spark, findings, counted.schema).withColumn("published", F.lit(sound))
+    reported = local_table(warehouse.spark, findings, counted.schema)
+    return reported.withColumn("published", F.lit(sound))
 
 
 def load_star_only(
@@ -218,12 +221,12 @@ def load_star_only(
     policy: Policy = DEFAULT_POLICY,
 ) -> None:
     """Publish the same three tables without quarantine or audit, as for an analyst's own copy."""
-    frames = {
-        tables.FACTS: star.facts_with_customer(raw_customers, raw_transactions, policy),
+    derived = star.facts_with_customer(raw_customers, raw_transactions, policy)
+    facts = tables.stage_facts(warehouse, derived, raw_transactions)
+    dimensions = {
         tables.DIM_CUSTOMER: star.customer_dimension(raw_customers, policy),
+        tables.DIM_DATE: star.date_dimension(facts.rows),
     }
-    facts, customers = warehouse.stage_all(frames).values()
-    dimensions = {tables.DIM_CUSTOMER: customers, tables.DIM_DATE: star.date_dimension(facts.rows)}
     warehouse.publish(replace=tables.replacing_facts(facts) | dimensions)
 
 

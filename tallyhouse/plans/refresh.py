@@ -114,7 +114,8 @@ class Refresh:
         bronze = self.layer("bronze")
         extracts = bronze.read(tables.RAW_CUSTOMERS), bronze.read(tables.RAW_TRANSACTIONS)
         history = read_audit_history(self.spark, self.input_folder)
-        governance.load(silver, governance.assess(*extracts, self.policy), self.run_timestamp, history)
+        assessment = governance.assess(*extracts, self.policy)
+        governance.load(silver, assessment, self.run_timestamp, history)
 
     def _score(self, gold: Warehouse) -> None:
         if self.use_score_feed:

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from tallyhouse import schemas
 from tallyhouse.operators import scores
 from tallyhouse.schemas import TEXT, schema
+from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.warehouse import Staged, Table, Warehouse
 
+# The size from which facts are stored by day. Below it, a folder per day means tiny files.
+PARTITION_SETTING = "spark.tallyhouse.partitionFactsFromBytes"
+PARTITION_FROM_BYTES = 16 * 2**30
+
 RAW_CUSTOMERS = Table("raw_customers", schemas.CUSTOMER)
 RAW_TRANSACTIONS = Table("raw_transactions", schemas.TRANSACTION)
 
 DIM_CUSTOMER = Table("dim_customer", schemas.CUSTOMER)
 DIM_DATE = Table("dim_date", schemas.CALENDAR)
-FACTS = Table("fact_transactions", schemas.FACT)
+FACTS = Table("fact_transactions", schemas.FACT, partition_by="date_id")
 
 AUDIT = Table("governance_audit", schemas.AUDIT)
 RUN_LOG = Table("run_log", schemas.RUN_LOG)
@@ -43,7 +48,19 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return scores.apply_predictions(facts, predictions).select(*facts.columns)
 
 
-def replacing_facts(facts: DataFrame | Staged) -> dict[Table, DataFrame | Staged | None]:
+def stage_facts(
+    target: Warehouse, facts: DataFrame, source: DataFrame, table: Table = FACTS
+) -> Staged:
+    """Write facts, by day if the stored table ``source`` from which they come is large.
+
+    A question about one quarter then reads only that quarter, also when it finds the days through
+    the date dimension.
+    """
+    limit = int(target.spark.conf.get(PARTITION_SETTING, str(PARTITION_FROM_BYTES)))
+    return target.stage(table, facts, partitioned=estimated_bytes(source) >= limit)
+
+
+def replacing_facts(facts: Staged) -> dict[Table, Staged | None]:
     """What to replace in order to publish a new fact table, which supersedes pending scores."""
     return {FACTS: facts, PENDING_SCORES: None}
 

@@ -18,7 +18,18 @@ from tallyhouse.queries import (
     updates,
 )
 
-TOPICS = (cleaning, quality, loading, exchange, updates, reporting, fraud, modelling, streams, drills)
+TOPICS = (
+    cleaning,
+    quality,
+    loading,
+    exchange,
+    updates,
+    reporting,
+    fraud,
+    modelling,
+    streams,
+    drills,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

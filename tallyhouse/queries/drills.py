@@ -14,6 +14,8 @@ from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_wareho
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Staged, Table, Warehouse
 
+RERUN_SOURCES = ("transaction_feed", "raw_transactions", "raw_transactions")
+
 
 class Outage(RuntimeError):
     """The rehearsed loss of the application."""
@@ -22,8 +24,8 @@ class Outage(RuntimeError):
 class FailingWarehouse(Warehouse):
     """A warehouse whose writer is lost after it has written files, and before it publishes them."""
 
-    def stage(self, table: Table, rows: DataFrame) -> Staged:
-        raise Outage(f"stopped after writing {super().stage(table, rows).folder}")
+    def stage(self, table: Table, rows: DataFrame, partitioned: bool = False) -> Staged:
+        raise Outage(f"stopped after writing {super().stage(table, rows, partitioned).folder}")
 
 
 class RefreshFailingInGold(Refresh):
@@ -35,7 +37,7 @@ class RefreshFailingInGold(Refresh):
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A refresh is stopped while scoring and started again; returns which attempt did each stage."""
+    """A refresh is stopped while scoring and resumed; returns which attempt did each stage."""
     run = (spark, data_dir, scratch_folder(spark, "layers"), "recovery drill", RUN_TIMESTAMP)
     options = {"use_score_feed": True, "report_names": ["fraud_by_type"]}
     with suppress(Outage):
@@ -53,7 +55,7 @@ def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = InputFolder(spark, data_dir), scratch_warehouse(spark)
     history = inputs.read("governance_audit")
     states = {}
-    for run_no, source in enumerate(("transaction_feed", "raw_transactions", "raw_transactions"), 1):
+    for run_no, source in enumerate(RERUN_SOURCES, start=1):
         assessment = governance.assess(inputs.raw_customers, inputs.read(source))
         governance.load(warehouse, assessment, RUN_TIMESTAMP, history)
         audit, facts = warehouse.read(tables.AUDIT), warehouse.read(tables.FACTS)

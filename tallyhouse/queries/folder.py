@@ -52,7 +52,8 @@ class InputFolder:
     @cached_property
     def scored_facts(self) -> DataFrame:
         """All facts, with the predictions and current scores of the score feed."""
-        return scores.apply_predictions(self.facts, scores.score_predictions(self.read("score_feed")))
+        predictions = scores.score_predictions(self.read("score_feed"))
+        return scores.apply_predictions(self.facts, predictions)
 
     def customer_warehouse(self) -> Warehouse:
         """A scratch warehouse that holds only the customer dimension."""

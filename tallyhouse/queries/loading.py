@@ -43,7 +43,7 @@ def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run's profile counts, rule counts, pass rates and scoring metrics, from the stored log."""
+    """One run's stored log of profile counts, rule counts, pass rates and scoring metrics."""
     inputs, warehouse = InputFolder(spark, data_dir), scratch_warehouse(spark)
     run_id = run_log.next_run_id(inputs.read("governance_audit"))
     assessment = governance.assess(*inputs.extracts)
@@ -67,12 +67,11 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, unscored fact table. The rows that it can't take are quarantined beside it."""
     rules, warehouse = cleaning.transaction_rules(), scratch_warehouse(spark)
-    outcomes = constraints.transaction_outcomes(*InputFolder(spark, data_dir).extracts)
+    customers, transactions = InputFolder(spark, data_dir).extracts
+    outcomes = constraints.transaction_outcomes(customers, transactions)
+    facts = tables.stage_facts(warehouse, star.as_facts(rules.accepted(outcomes)), transactions)
     warehouse.publish(
-        replace={
-            tables.FACTS: star.as_facts(rules.accepted(outcomes)),
-            tables.REJECTED_TRANSACTIONS: rules.rejected(outcomes),
-        }
+        replace={tables.FACTS: facts, tables.REJECTED_TRANSACTIONS: rules.rejected(outcomes)}
     )
     return warehouse.read(tables.FACTS)
 

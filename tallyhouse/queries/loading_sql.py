@@ -37,7 +37,8 @@ STRICT_LOAD = f"""WITH found AS ({CONSTRAINT_VIOLATIONS})
     LEFT JOIN found USING (table_name, violation) GROUP BY 1, 2"""
 
 RUN_REPORT = f"""WITH
-    extracts AS (SELECT * FROM ({PROFILE_EXTRACTS}) JOIN ({PASS_RATES}) USING (table_name, row_count)),
+    extracts AS (
+        SELECT * FROM ({PROFILE_EXTRACTS}) JOIN ({PASS_RATES}) USING (table_name, row_count)),
     metrics AS (
         SELECT table_name[5:] AS stage,
                unnest(['row_count', 'missing_cells', 'duplicate_rows', 'clean_rows',

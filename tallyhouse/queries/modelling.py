@@ -38,7 +38,8 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that each label's training rows get, so that both classes count alike."""
-    return features.class_weights(stratified_split(spark, data_dir).where(features.in_split("train")))
+    training = stratified_split(spark, data_dir).where(features.in_split("train"))
+    return features.class_weights(training)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +70,12 @@ def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest against logistic regression, boosted trees and a never-fraud baseline."""
-    return selection.compare_models(features.with_split(_examples(spark, data_dir)))
+    return selection.compare_models(_examples(spark, data_dir, features.SEED))
 
 
 def forest_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three depths of forest, cross-validated on the training rows alone."""
-    examples = features.with_split(_examples(spark, data_dir))
+    examples = _examples(spark, data_dir, features.SEED)
     return selection.tune_depth(examples.where(features.in_split("train")))
 
 
@@ -108,6 +109,6 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.headline(refresh.layer("reports"))
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples, _ = features.encoded_examples(InputFolder(spark, data_dir).facts)
+def _examples(spark: SparkSession, data_dir: str, split_seed: int | None = None) -> DataFrame:
+    examples, _ = features.encoded_examples(InputFolder(spark, data_dir).facts, split_seed)
     return examples

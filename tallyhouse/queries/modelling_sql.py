@@ -3,7 +3,8 @@
 from tallyhouse.queries.shared_sql import WAREHOUSE, count, percent
 
 ENCODE_CATEGORIES = f"""WITH {WAREHOUSE}
-    SELECT DISTINCT *, CAST(dense_rank() OVER (PARTITION BY feature ORDER BY value) - 1 AS INT) AS code
+    SELECT DISTINCT feature, value,
+           CAST(dense_rank() OVER (PARTITION BY feature ORDER BY value) - 1 AS INT) AS code
     FROM (SELECT unnest(['tx_type_enc', 'acct_type_enc', 'day_enc']) AS feature,
                  unnest([transaction_type, account_type, dayname(date_id)]) AS value
           FROM examples)"""
@@ -34,7 +35,8 @@ LABEL_BALANCE = f"""WITH {WAREHOUSE},
           FROM splits)"""
 
 CLASS_WEIGHTS = f"""
-    SELECT * FROM (SELECT unnest([0, 1]) AS fraud_label, unnest([legit_weight, fraud_weight]) AS weight
+    SELECT * FROM (SELECT unnest([0, 1]) AS fraud_label,
+                          unnest([legit_weight, fraud_weight]) AS weight
                    FROM ({LABEL_BALANCE}))
     WHERE weight IS NOT NULL"""
 
@@ -43,7 +45,8 @@ def _drift(feature: str, *cuts: int) -> str:
     bin_of_row = " + ".join(f"CAST({feature} > {cut} AS INT)" for cut in cuts) or feature
     return f"""
         SELECT '{feature}' AS feature, (FROM base_size) AS base_rows, (FROM new_size) AS new_rows,
-               if(least((FROM base_size), (FROM new_size)) > 0, sum((a - b) * ln(a / b)), NULL) AS psi
+               if(least((FROM base_size), (FROM new_size)) > 0,
+                  sum((a - b) * ln(a / b)), NULL) AS psi
         FROM (SELECT greatest({count("is_new")} / nullif((FROM new_size), 0), 0.0001) AS a,
                      greatest({count("NOT is_new")} / nullif((FROM base_size), 0), 0.0001) AS b
               FROM sides GROUP BY {bin_of_row})"""

@@ -12,7 +12,9 @@ EXTRACTS = ("raw_customers", "raw_transactions")
 
 def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, missing cells and surplus copies of each extract, before any cleaning."""
-    profiles = {name: profiling.profile_table(read_input(spark, data_dir, name)) for name in EXTRACTS}
+    profiles = {
+        name: profiling.profile_table(read_input(spark, data_dir, name)) for name in EXTRACTS
+    }
     return union_labelled(profiles, "table_name")
 
 

@@ -32,7 +32,8 @@ COLUMN_PROFILE = f"WITH {WAREHOUSE}" + " UNION ALL ".join(
            CAST({"min(v)" if column in _NUMBERS else "NULL"} AS DOUBLE) AS min_value,
            CAST({"max(v)" if column in _NUMBERS else "NULL"} AS DOUBLE) AS max_value,
            CAST({"NULL" if column in _NUMBERS else "max(length(v))"} AS INT) AS max_length
-    FROM (SELECT {column} AS v, count({column}) OVER (PARTITION BY {column}) AS times FROM {rows})"""
+    FROM (SELECT {column} AS v, count({column}) OVER (PARTITION BY {column}) AS times
+          FROM {rows})"""
     for name, rows, columns in _EXTRACTS
     for column in columns
 )

@@ -137,7 +137,8 @@ BRANCH_PEAK_LOAD = f"""WITH {WAREHOUSE},
 
 # What approx_active_customers estimates.
 EXACT_ACTIVE_CUSTOMERS = f"""WITH {WAREHOUSE}
-    SELECT ['branch_month', 'branch', 'month', 'all'][1 + grouping(branch_id, month_label)] AS scope,
+    SELECT ['branch_month', 'branch', 'month', 'all'][1 + grouping(branch_id, month_label)]
+               AS scope,
            branch_id, month_label, count(*) AS tx_count,
            count(DISTINCT customer_id) AS active_customers
     FROM (SELECT *, {MONTH} AS month_label FROM facts)

@@ -54,7 +54,7 @@ def checked_customers(table: str) -> str:
 
 
 def checked_transactions(table: str) -> str:
-    """Transaction rows with missing values as null, ``date_id``, and the ``failure`` of T2 to T4."""
+    """Transaction rows with missing values as null, ``date_id`` and the ``failure`` up to T4."""
     return f"""
         SELECT *, CASE WHEN amount IS NULL OR isinf(amount) THEN 'T2'
                        WHEN amount <= 0 THEN 'T3'

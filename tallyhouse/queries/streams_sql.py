@@ -29,7 +29,8 @@ STREAM_FRAUD_ALERTS = f"WITH {WAREHOUSE}" + " UNION ALL ".join(
 )
 
 STREAM_ORPHAN_RELEASE = f"""WITH {WAREHOUSE},
-    known AS (SELECT customer_id, min(sent_at) AS known_at FROM valid_customer_deliveries GROUP BY 1)
+    known AS (
+        SELECT customer_id, min(sent_at) AS known_at FROM valid_customer_deliveries GROUP BY 1)
     SELECT delivery_id, transaction_id, customer_id,
            if(known_at <= sent_at + INTERVAL 168 HOURS, 'released', 'orphan') AS status,
            if(status = 'released', greatest(known_at, sent_at), NULL) AS released_at

@@ -67,8 +67,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Iterable, width: int = 8) -> list:
-    """Apply a Spark ``action`` to each item side by side, so that short jobs fill idle cores."""
+def concurrently(spark: SparkSession, action: Callable, items: Iterable, width: int = 8) -> dict:
+    """The result of a Spark ``action`` per item. They run side by side, to fill idle cores."""
     with ThreadPoolExecutor(width) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = {i: pool.submit(inheritable_thread_target(spark)(action), i) for i in items}
+        return {item: future.result() for item, future in running.items()}

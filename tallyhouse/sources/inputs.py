@@ -35,17 +35,23 @@ def conform(rows: DataFrame, declared: StructType, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return rows.select(*declared.names)
+    return rows.to(declared)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, one file or many, checked against its schema."""
+    """The table ``<folder>/<name>.parquet``, one file or many, trusted to be as declared."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As :func:`read_input`, for loading: a missing column is an error rather than all null."""
     return conform(spark.read.parquet(f"{folder}/{name}.parquet"), INPUT_SCHEMAS[name], name)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The raw customer and transaction extracts."""
-    return read_input(spark, folder, "raw_customers"), read_input(spark, folder, "raw_transactions")
+    """The raw customer and transaction extracts, checked."""
+    customers = read_checked(spark, folder, "raw_customers")
+    return customers, read_checked(spark, folder, "raw_transactions")
 
 
 def stream_input(

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.reshape import union_all
 from tallyhouse.session import concurrently, local_table
 from tallyhouse.sources.folders import Folder
 
@@ -28,6 +28,7 @@ class Table:
 
     ``resolve`` turns the rows of all appends into the table's content, for example by keeping the
     latest per key. It lets a frequent writer append its changes instead of rewriting the table.
+    ``partition_by`` names a column by which any one write may be divided into subfolders.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     resolve: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,15 +106,20 @@ class Warehouse:
             return local_table(self.spark, [], table.schema)
         return self._load(table, self.folders(table))
 
-    def stage(self, table: Table, rows: DataFrame) -> Staged:
+    def stage(self, table: Table, rows: DataFrame, partitioned: bool = False) -> Staged:
         """Write rows in the table's declared types, matching columns by name.
 
         Rows for a table with ``resolve`` must be resolved among themselves.
         """
         folder = f"{table.name}/{uuid4().hex}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
-        typed.write.format(table.format).options(**table.options).save(f"{self.root}/{folder}")
-        return Staged(folder, self._load(table, [f"{self.root}/{folder}"]))
+        path, typed = f"{self.root}/{folder}", rows.to(table.schema)
+        writer = typed.write
+        if partitioned:
+            # Rebalancing gathers each value into few files, yet splits one that has too many rows.
+            balanced = typed.hint("rebalance", table.partition_by)
+            writer = balanced.write.partitionBy(table.partition_by)
+        writer.options(**table.options).save(path, table.format)
+        return Staged(folder, self._load(table, [path]))
 
     def stage_all(self, frames: Mapping[Table, DataFrame | Staged]) -> dict[Table, Staged]:
         """Stage, side by side, whatever is not yet staged."""
@@ -121,7 +128,7 @@ class Warehouse:
             rows = frames[table]
             return rows if isinstance(rows, Staged) else self.stage(table, rows)
 
-        return dict(zip(frames, concurrently(self.spark, staged, frames), strict=True))
+        return concurrently(self.spark, staged, frames)
 
     def publish(
         self,
@@ -152,7 +159,10 @@ class Warehouse:
         ]
 
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
-        return self.spark.read.load(paths, table.format, table.schema, **table.options)
+        reader = self.spark.read.format(table.format).schema(table.schema).options(**table.options)
+        if not table.partition_by:
+            return reader.load(paths)
+        return union_all(reader.load(path).to(table.schema) for path in paths)
 
     def _commit(self, listed: dict[str, list[str]], notes: dict[str, object]) -> None:
         based_on = self._tables

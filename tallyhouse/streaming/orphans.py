@@ -50,7 +50,7 @@ class OrphanRelease(StreamJob):
             for feed in self.feeds
         )
         checked = deliveries.check_transactions(transactions, warehouse.read(DIM_CUSTOMER))
-        orphans = checked.where((F.col("rule_id") == ORPHAN_RULE) & F.col("customer_id").isNotNull())
+        orphans = checked.where(F.col("rule_id") == ORPHAN_RULE).dropna(subset="customer_id")
         valid = deliveries.passed(deliveries.check_customers(customers))
         introduced = INTRODUCTIONS.resolve(valid.withColumnRenamed("sent_at", "known_at"))
         staged = warehouse.stage_all({HELD: orphans, INTRODUCTIONS: introduced})

@@ -79,7 +79,8 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Data
 
 
 def extracts(spark: SparkSession, customers, transactions) -> tuple[DataFrame, DataFrame]:
-    return frame(spark, customers, schemas.CUSTOMER), frame(spark, transactions, schemas.TRANSACTION)
+    raw_customers = frame(spark, customers, schemas.CUSTOMER)
+    return raw_customers, frame(spark, transactions, schemas.TRANSACTION)
 
 
 def facts(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:

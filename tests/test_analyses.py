@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 
 from tallyhouse.model import evaluation
-from tallyhouse.operators import amounts, fraud_patterns, reports
+from tallyhouse.operators import amounts, fraud_patterns, profiling, reports
 from tallyhouse.queries import fraud, quality, reporting, reporting_sql
 from tests import bank
 from tests.bank import fact
@@ -26,12 +26,21 @@ def test_frequent_values_are_within_their_bounds(spark, data_dir):
     extract = duck(data_dir, "SELECT * EXCLUDE (amount, fraud_label) FROM raw_transactions")
     cells = extract.to_pydict()
     exact = Counter((column, value) for column in cells for value in cells[column] if value)
-    found = {(c, v): rows for c, v, rows in quality.approx_frequent_values(spark, data_dir).collect()}
+    found = {row[:2]: row[2] for row in rows_of(quality.approx_frequent_values(spark, data_dir))}
     assert {cell for cell, count in exact.items() if count > 0.01 * len(extract)} <= set(found)
     for cell, estimate in found.items():
         assert exact[cell] >= 0.005 * len(extract) >= abs(estimate - exact[cell])
 
 
+def test_frequent_values_survive_the_merging_of_many_full_sketches(spark):
+    value = """
+        CASE WHEN id % 97 = 0 THEN 'common' WHEN id % 211 = 0 THEN 'rare'
+             WHEN id % 2 = 0 THEN string(id) END"""
+    rows = spark.range(0, 200_000, 1, 20).selectExpr(f"{value} AS key", "string(NULL) AS blank")
+    common = ("key", "common", pytest.approx(2062, abs=500))
+    assert rows_of(profiling.frequent_values(rows)) == [common]
+
+
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in expected(data_dir, "FROM wide_facts ORDER BY amount"):
@@ -47,7 +56,7 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 def test_active_customers_are_within_five_percent(spark, data_dir):
     exact = duck(data_dir, reporting_sql.EXACT_ACTIVE_CUSTOMERS).to_pylist()
-    found = {row[:4]: row[4] for row in reporting.approx_active_customers(spark, data_dir).collect()}
+    found = {row[:4]: row[4] for row in rows_of(reporting.approx_active_customers(spark, data_dir))}
     assert len(found) == len(exact)
     for *group, customers in (row.values() for row in exact):
         assert abs(found[tuple(group)] - customers) <= max(0.05 * customers, 2)
@@ -73,9 +82,9 @@ def test_outlier_limits_equal_clipping_in_a_loop(spark, data_dir):
     assert found == {kind: clip(values) for kind, values in logs.items()}
 
 
-def test_clipping_at_its_edges(spark):
+def test_clipping_at_its_edges(spark, no_broadcast):
     types = {
-        None: [0.1] * 7,
+        None: [0.1] * 3_000,
         "exactly three deviations": [3.0] * 9 + [70.0],
         "leaves only equals": [3.0] * 10 + [1e9],
         "one": [5.0],
@@ -100,7 +109,8 @@ def conditions_met(row: dict) -> set[str]:
 
 
 def test_mined_rules_equal_covering_row_by_row(spark, data_dir):
-    rows = [(conditions_met(row), row["fraud_label"]) for row in expected(data_dir, "FROM examples")]
+    examples = expected(data_dir, "FROM examples")
+    rows = [(conditions_met(row), row["fraud_label"]) for row in examples]
     wanted = []
     while len(wanted) < 10:
         gains = Counter()
@@ -141,7 +151,10 @@ def test_a_tie_for_the_last_top_branch_goes_by_id_with_null_first(spark):
 @pytest.mark.parametrize(
     ("cells", "metrics"),
     [
-        ({(0, 0): 799, (1, 0): 34, (1, 1): 73, (1, -1): 5, (None, 1): 5}, (96.25, 100, 68.22, 81.11)),
+        (
+            {(0, 0): 799, (1, 0): 34, (1, 1): 73, (1, -1): 5, (None, 1): 5},
+            (96.25, 100, 68.22, 81.11),
+        ),
         ({(0, 0): 3, (1, 0): 1}, (75, 0, 0, 0)),
     ],
 )
@@ -158,7 +171,8 @@ def test_a_recall_of_exactly_the_target_is_not_enough(spark):
 
 def test_the_area_under_the_curve_equals_comparing_every_pair(spark):
     frauds, others = [0.9, 0.5, 0.5, 0.2], [0.5, 0.2, 0.2, 0.1, 0.95]
-    rows = [fact(fraud_label=1, risk_score=s) for s in frauds] + [fact(risk_score=s) for s in others]
+    rows = [fact(fraud_label=1, risk_score=score) for score in frauds]
+    rows += [fact(fraud_label=0, risk_score=score) for score in others]
     facts = bank.facts(spark, rows)
     wins = [(a > b) + (a == b) / 2 for a in frauds for b in others]
     assert rows_of(evaluation.roc_auc(facts, "risk_score")) == [(statistics.fmean(wins),)]

@@ -67,7 +67,8 @@ def test_a_strict_load_publishes_sound_data_and_a_refusal_keeps_it(spark, wareho
     before = contents(warehouse)
     rivals = [transaction("T9"), transaction("T9", amount=1.0)]
     refused = governance.strict_load(warehouse, assess(spark, transactions=rivals))
-    assert rows_of(refused.where("bad_rows > 0")) == [("fact_transactions", "repeated_key", 2, False)]
+    finding = ("fact_transactions", "repeated_key", 2, False)
+    assert rows_of(refused.where("bad_rows > 0")) == [finding]
     assert contents(Warehouse(spark, warehouse.root)) == before
 
 
@@ -84,7 +85,8 @@ def test_a_csv_load_judges_copies_after_typing_and_quarantines_bad_lines(warehou
     landed = (Landing(str(tmp_path / name)) for name in ("customers", "transactions"))
     governance.govern_csv(warehouse, *landed)
     stored = contents(warehouse)
-    assert stored["fact_transactions"] == [("T1", "C1", date(2024, 1, 5), "Deposit", 1.5, "B1", 0, -1)]
+    (fact,) = stored["fact_transactions"]
+    assert fact == ("T1", "C1", date(2024, 1, 5), "Deposit", 1.5, "B1", 0, -1)
     assert [row[-1] for row in stored["rejected_customers"]] == ["C1"]
     reasons = [(source, reason) for source, _, reason in stored["malformed_lines"]]
     assert reasons == [("customers", "field_count"), ("transactions", "quoting")]

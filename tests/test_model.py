@@ -1,5 +1,6 @@
 """The forest is judged by its quality on held-out rows, and by what must hold of any fit."""
 
+import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -7,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.model import evaluation, explain, features, forest, selection
+from tallyhouse.model import evaluation, explain, forest, selection
 from tallyhouse.model.features import FEATURES, in_split
 from tallyhouse.plans import fraud_detection, tables
 from tallyhouse.queries.catalog import QUERIES
@@ -71,7 +72,8 @@ def rule_f1(rows) -> float:
 def test_the_forest_comes_close_to_the_rules_on_held_out_rows(fitted, examples):
     (report,) = fitted("forest_evaluation")
     assert report.train_rows + report.test_rows == len(examples)
-    assert report.tn + report.fp + report.fn + report.tp == report.test_rows == -(-len(examples) // 5)
+    assert report.tn + report.fp + report.fn + report.tp == report.test_rows
+    assert report.test_rows == math.ceil(len(examples) / 5)
     assert report.rule_f1_pct == pytest.approx(rule_f1(examples.values()), abs=0.005)
     assert report.f1_pct >= 0.9 * report.rule_f1_pct
 
@@ -204,7 +206,8 @@ def test_a_value_without_a_code_is_unscorable_and_labels_play_no_part(spark, sma
 def test_the_fit_depends_only_on_the_training_rows(small_model):
     model, split_examples = small_model
     training = split_examples.where(in_split("train")).repartition(7).sortWithinPartitions("amount")
-    refitted = forest.fit_forest(forest.training_set(training), SMALL_FOREST)
+    with forest.training_set(training) as rearranged:
+        refitted = forest.fit_forest(rearranged, SMALL_FOREST)
     first, second = (forest.predict(trees, split_examples) for trees in (model.forest, refitted))
     assert rows_of(first) == rows_of(second)
 
@@ -240,5 +243,6 @@ def test_the_fraud_job_publishes_all_of_its_output_or_none(spark, awkward_dir, m
 
     fraud_detection.detect_fraud(reopened, settings=SMALL_FOREST)
     reported = {row.metric for row in reopened.read(fraud_detection.MODEL_REPORT).collect()}
-    assert reported >= {"train_rows", "test_rows", *evaluation.CELLS, *evaluation.METRICS, *FEATURES}
+    assert reported >= {"train_rows", "test_rows", *evaluation.CELLS, *evaluation.METRICS}
+    assert reported >= set(FEATURES)
     assert fraud_detection.load_model(reopened).forest.getNumTrees == SMALL_FOREST.trees

@@ -45,7 +45,8 @@ def answers(request, spark):
     if request.param == "sample_dir":
         for key, value in FOREIGN_SESSION.items():
             session.conf.set(key, value)
-    cases = (item.callspec.params for item in request.session.items if "answers" in item.fixturenames)
+    items = request.session.items
+    cases = (item.callspec.params for item in items if "answers" in item.fixturenames)
     selected = [case["name"] for case in cases if case["answers"] == request.param]
 
     def answer(name: str):

@@ -120,9 +120,10 @@ def test_the_split_covers_every_example_and_is_even_over_the_months(spark, sampl
     examples = expected(sample_dir, "FROM examples")
     split = dict(rows_of(modelling.stratified_split(spark, sample_dir), "transaction_id", "split"))
     assert sorted(split) == sorted(row["transaction_id"] for row in examples)
-    months = Counter((row["date_id"].replace(day=1), split[row["transaction_id"]]) for row in examples)
+    months = Counter((f"{row['date_id']:%Y-%m}", split[row["transaction_id"]]) for row in examples)
     for month, _ in months:
-        assert within_chance(months[month, "test"], (months[month, "test"] + months[month, "train"]) / 5)
+        held_out = months[month, "test"]
+        assert within_chance(held_out, (held_out + months[month, "train"]) / 5)
 
 
 def test_labels_are_the_rule_hits_plus_three_percent(spark, larger_dir):

@@ -33,21 +33,28 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(skewed, no_broadcast, how):
+def test_a_split_lookup_equals_the_plain_join(skewed, no_broadcast, how):
     rows, table = skewed
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, no_broadcast):
+def test_a_split_lookup_in_which_only_null_is_hot(skewed, no_broadcast):
+    rows, table = skewed[0].where("key IS DISTINCT FROM 7"), skewed[1]
+    assert rows_of(lookup(rows, table, "key", "left")) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_a_split_lookup_gathers_neither_hot_nor_null_keys(skewed, no_broadcast):
     rows, table = skewed
     assert largest_partition_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_partition_share(lookup(rows, table, "key", "left")) < 1 / 4
 
 
 def test_a_lookup_broadcasts_only_within_the_threshold(spark, skewed):
-    assert "BroadcastHashJoin" in final_plan(lookup(*skewed, "key"))
+    table = skewed[1]
+    evenly_spread = table.select("key")
+    assert "BroadcastHashJoin" in final_plan(lookup(evenly_spread, table, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        assert "Broadcast" not in final_plan(lookup(*skewed, "key"))
+        assert "Broadcast" not in final_plan(lookup(evenly_spread, table, "key"))
 
 
 def test_absent_keys_are_the_same_with_and_without_a_broadcast(spark):

@@ -52,7 +52,7 @@ def run_roughly(job_class, warehouse, data_dir: str, inbox: Path):
             super().commit(batch, batch_id)
             raise RuntimeError("lost after publishing, before Spark could note the batch")
 
-    feeds = {feed: pq.read_table(f"{data_dir}/{feed}.parquet").to_pylist() for feed in job_class.feeds}
+    feeds = {f: pq.read_table(f"{data_dir}/{f}.parquet").to_pylist() for f in job_class.feeds}
     for feed, rows in feeds.items():
         random.Random(3).shuffle(rows)
         arrive(inbox, feed, rows[0::3])
@@ -134,7 +134,8 @@ def test_streamed_scores_reach_analysts_and_a_correction_still_resets_them(spark
     assert loaded.folders(tables.FACTS) == stored_facts
 
     correction = [delivery(1, 0, transaction(amount=1.0))]
-    incremental.merge_transactions(loaded, bank.frame(spark, correction, schemas.TRANSACTION_DELIVERY))
+    feed = bank.frame(spark, correction, schemas.TRANSACTION_DELIVERY)
+    incremental.merge_transactions(loaded, feed)
     arrive(tmp_path, "score_feed", [score("T1", 5, 0.9), score("T1", 4, 1.0)])
     ScoreWriteback(loaded).catch_up(str(tmp_path))
     assert predictions() == [(-1,)]

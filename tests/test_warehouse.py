@@ -52,7 +52,8 @@ def test_one_failing_write_publishes_nothing(spark, warehouse):
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
     with pytest.raises(PySparkException):
         warehouse.publish(replace={LEFT: spark.range(5), RIGHT: failing}, notes={"done": True})
-    assert (ids(warehouse, LEFT), ids(warehouse, RIGHT), warehouse.refresh().notes) == ([0], [0], {})
+    assert (ids(warehouse, LEFT), ids(warehouse, RIGHT)) == ([0], [0])
+    assert warehouse.refresh().notes == {}
 
 
 def test_writers_of_different_tables_coexist_and_of_one_table_conflict(spark, warehouse):
