@@ -82,6 +82,11 @@ def detect_fraud(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(warehouse.read(fraud_detection.MODEL_REPORT))
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store, for each flagged fact, what every feature added to its fraud probability."""
+    _show(fraud_detection.explain_stored_flags(Warehouse(spark, args.warehouse)))
+
+
 def publish_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the seven dashboard reports as JSON."""
     target = Warehouse(spark, args.output)
@@ -137,10 +142,17 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer a ready-made query straight from the input tables."""
+    """Answer a ready-made query. Analyses of the star schema also take a warehouse as input."""
     _deliver(QUERIES[args.name](spark, args.input), args)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the appends of a warehouse's tables, so that they are quick to read again."""
+    warehouse = Warehouse(spark, args.warehouse)
+    incremental.compact(warehouse)
+    print(f"published version {warehouse.version}")
+
+
 def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a warehouse's newest version no longer uses."""
     for folder in Warehouse(spark, args.warehouse).unlisted_folders():
@@ -168,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--trees", type=int, default=ForestSettings.trees)
     sub.add_argument("--depth", type=int, default=ForestSettings.depth)
 
+    command("explain", explain, "warehouse")
     command("dashboard", publish_dashboard, "warehouse", "output")
 
     sub = command("refresh", refresh, "input", "output")
@@ -186,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("export-csv", export_csv, "input", "output")
     command("plant-defects", plant_defects, "warehouse", "output")
+    command("compact", compact, "warehouse")
     command("list-unused", list_unused, "warehouse")
 
     ad_hoc = command("sql", sql, "warehouse")

@@ -13,7 +13,7 @@ from tallyhouse.functions.reshape import stack
 from tallyhouse.functions.segments import is_fraud, is_high_amount, is_labelled
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.operators.sampling import draw_strata
+from tallyhouse.operators.sampling import draw_strata, exact_share
 from tallyhouse.schemas import INT, TEXT, schema
 from tallyhouse.sources.scratch import materialize
 
@@ -93,11 +93,9 @@ def encoded_examples(
 
 def with_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test: a random division of exact size with equal shares of fraud."""
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"a share lies between 0 and 1, unlike {test_share}")
 
     def quotas(sizes: Counter) -> dict[bool, int]:
-        held_out = math.ceil(Fraction(str(test_share)) * sizes.total())
+        held_out = math.ceil(exact_share(test_share) * sizes.total())
         fraud_share = Fraction(sizes[True], sizes.total() or 1)
         frauds = math.floor(held_out * fraud_share + Fraction(1, 2))
         return {True: frauds, False: held_out - frauds}

@@ -70,16 +70,16 @@ def merge(
     """``stored`` after ``changes``, with an ``action``: inserted, updated or unchanged.
 
     Both have each key once. A change that differs only in ``ignored`` columns is no change, and the
-    stored row stays as it is. Any other replaces the whole row, nulls included.
+    stored row stays as it is. Any other replaces the whole row, nulls included. Updates and inserts
+    are found apart, because a full outer join would shuffle ``stored`` even for a few changes.
     """
-    old, new = F.col("old"), F.col("new")
     values = [name for name in stored.columns if name != key]
-    same = old.dropFields(*ignored) == new.dropFields(*ignored) if ignored else old == new
-    action = F.when(old.isNull(), "inserted").when(~same, "updated").otherwise("unchanged")
-    return (
-        stored.select(key, F.struct(*values).alias("old"))
-        .join(changes.select(key, F.struct(*values).alias("new")), key, "full")
-        .withColumn("action", action)
-        .withColumn("kept", F.when(F.col("action") == "unchanged", old).otherwise(new))
-        .select(key, "kept.*", "action")
+    old, new = F.struct(*values), F.col("new")
+    differs = old.dropFields(*ignored) != new.dropFields(*ignored) if ignored else old != new
+    revised = (
+        stored.join(changes.select(key, F.struct(*values).alias("new")), key, "left")
+        .withColumn("kept", F.when(differs, new).otherwise(old))
+        .select(key, "kept.*", F.when(differs, "updated").otherwise("unchanged").alias("action"))
     )
+    inserted = absent_from(changes, stored, key).select(key, *values, F.lit("inserted"))
+    return revised.union(inserted)

@@ -20,13 +20,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = _hot_keys(rows, key)
+    hot_keys, needed = _hot_keys(rows, key), matching(table, rows, key)
     if not hot_keys:
-        return rows.join(table, key, how)
+        return rows.join(needed, key, how)
     is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
     stays = F.col(key).isNull() | is_hot
     in_place = rows.where(stays).join(F.broadcast(table.where(is_hot)), key, how)
-    return rows.where(~stays).join(table, key, how).union(in_place)
+    return rows.where(~stays).join(needed, key, how).union(in_place)
 
 
 def matching(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

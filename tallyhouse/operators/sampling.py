@@ -5,6 +5,7 @@ For a draw of exact size, the last winning ticket is found by counting tickets p
 sorting the table. The draw itself is then a plain condition on each row.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
@@ -18,6 +19,7 @@ from tallyhouse.sources.scratch import materialize
 TICKET_BITS = 64
 BITS_PER_PASS = 12
 MAX_SORTED_TICKETS = 10_000
+SHORTLIST_DEVIATIONS = 6
 
 
 def ticket(identity: Sequence[str], seed: int | str) -> Column:
@@ -33,13 +35,14 @@ def by_chance(identity: Sequence[str], probability: float, seed: int) -> Column:
 
 def draw_fraction(rows: DataFrame, identity: Sequence[str], fraction: float, seed: int) -> Column:
     """True for exactly ``fraction`` of the rows, rounded half to even; see :func:`draw_strata`."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"a fraction lies between 0 and 1, unlike {fraction}")
+    return _draw(rows, identity, lambda size: round(exact_share(fraction) * size), seed)
 
-    def quotas(sizes: Counter) -> dict:
-        return {stratum: round(Fraction(str(fraction)) * size) for stratum, size in sizes.items()}
 
-    return draw_strata(rows, identity, F.lit(True), quotas, seed)
+def exact_share(fraction: float) -> Fraction:
+    """A share as it was written, free of the error of its binary form."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"a share lies between 0 and 1, unlike {fraction}")
+    return Fraction(str(fraction))
 
 
 def draw_strata(
@@ -71,16 +74,30 @@ def draw_strata(
 def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Exactly ``fraction`` of any table, without replacement.
 
-    No key is needed: copies of a row are numbered, so that each has a chance of its own.
+    No key is needed: copies of a row are numbered, so that each has a chance of its own. Only the
+    rows with tickets low enough to have any real chance are stored and drawn from. Should they be
+    too few after all, the draw is made from all rows, with the same outcome.
     """
+    size = rows.count()
+    quota = round(exact_share(fraction) * size)
     # Grouping would turn -0.0 into 0.0, so floating-point values pass through it as text.
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in floating})
-    numbered = repeat_rows(materialize(count_copies(as_text)), F.col("copies"))
-    drawn = numbered.where(draw_fraction(numbered, [*rows.columns, "copy_no"], fraction, seed))
+    numbered = repeat_rows(count_copies(as_text), F.col("copies"))
+    identity = [*rows.columns, "copy_no"]
+    expected_rank = (ticket(identity, seed) / 2.0**TICKET_BITS + 0.5) * size
+    margin = SHORTLIST_DEVIATIONS * (math.sqrt(quota) + 1)
+    shortlist = materialize(numbered.where(expected_rank <= quota + margin))
+    if shortlist.count() < quota:
+        shortlist = materialize(numbered)
+    drawn = shortlist.where(_draw(shortlist, identity, lambda _: quota, seed))
     return drawn.select(*(F.col(column.name).cast(column.dataType) for column in rows.schema))
 
 
+def _draw(rows: DataFrame, identity: Sequence[str], quota: Callable, seed: int) -> Column:
+    return draw_strata(rows, identity, F.lit(True), lambda sizes: {True: quota(sizes[True])}, seed)
+
+
 def _prefix(bits: int) -> Column:
     return F.shiftright("number", max(TICKET_BITS - bits, 0))
 

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import tables
-from tallyhouse.plans.fraud_detection import MODEL_REPORT, NEW_PREDICTIONS
+from tallyhouse.plans import fraud_detection, tables
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 BATCH_TABLES = (
@@ -19,8 +18,10 @@ BATCH_TABLES = (
     tables.MALFORMED_LINES,
     tables.REJECTED_CUSTOMER_DELIVERIES,
     tables.REJECTED_TRANSACTION_DELIVERIES,
-    MODEL_REPORT,
-    NEW_PREDICTIONS,
+    fraud_detection.CATEGORY_CODES,
+    fraud_detection.MODEL_REPORT,
+    fraud_detection.NEW_PREDICTIONS,
+    fraud_detection.FLAG_EXPLANATIONS,
 )
 
 

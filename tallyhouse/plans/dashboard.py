@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.reshape import side_by_side, union_labelled
 from tallyhouse.operators import reports
+from tallyhouse.operators.ordered import running_totals
 from tallyhouse.plans import tables
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, schema
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -77,20 +78,12 @@ def report_table(name: str) -> Table:
 
 
 def publish_reports(
-    warehouse: Warehouse,
-    target: Warehouse,
-    names: Iterable[str] = tuple(REPORTS),
-    scored: Warehouse | None = None,
+    warehouse: Warehouse, target: Warehouse, names: Iterable[str] = tuple(REPORTS)
 ) -> None:
-    """Replace the reports in ``target``, all at once and from one version of the warehouse.
-
-    ``scored`` names the place of the facts if they were scored into a layer of their own.
-    """
+    """Replace the reports in ``target``, all at once and from one version of the warehouse."""
 
     def source(table: Table) -> DataFrame:
-        if table is tables.FACTS:
-            return tables.read_facts(scored or warehouse)
-        return warehouse.read(table)
+        return tables.read_facts(warehouse) if table is tables.FACTS else warehouse.read(table)
 
     chosen = {report_table(name): REPORTS[name] for name in names}
     computed = {table: report.compute(source(report.source)) for table, report in chosen.items()}
@@ -100,10 +93,9 @@ def publish_reports(
 def published_figures(target: Warehouse) -> DataFrame:
     """Every number of every published report as a row: report, position, label, field, value."""
     records = union_labelled({name: _records(target, name) for name in REPORTS}, "report")
-    position = F.row_number().over(Window.partitionBy("report").orderBy("place"))
-    return records.withColumn("position", position).select(
-        "report", "position", "label", F.explode("figures").alias("field", "value")
-    )
+    numbered = running_totals(records, ["report"], F.col("place"), {"position": F.lit(1)})
+    figures = F.explode("figures").alias("field", "value")
+    return numbered.select("report", F.col("position").cast("int"), "label", figures)
 
 
 def headline(target: Warehouse) -> DataFrame:

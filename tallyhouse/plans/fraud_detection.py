@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.reshape import union_labelled
-from tallyhouse.model import evaluation, features, forest
+from tallyhouse.model import evaluation, explain, features, forest
 from tallyhouse.model.forest import DEFAULT_FOREST, ForestSettings, FraudModel
 from tallyhouse.operators import deliveries, scores, star
 from tallyhouse.plans import tables
@@ -22,6 +22,7 @@ SPLIT_FACTS = tables.annotated(tables.FACTS, "split")
 CATEGORY_CODES = Table("category_codes", features.CATEGORY_CODE)
 MODEL_REPORT = Table("model_report", schema(section=TEXT, metric=TEXT, value=DOUBLE))
 NEW_PREDICTIONS = Table("new_predictions", PREDICTION)
+FLAG_EXPLANATIONS = Table("flag_explanations", explain.EXPLANATION)
 
 FOREST_NOTE = "fraud_forest"
 
@@ -44,8 +45,8 @@ def detect_fraud(
     predictions = predicted.select("transaction_id", "fraud_predicted", "split")
     scored = scores.apply_predictions(facts, predictions)
     staged = tables.stage_facts(target, scored, warehouse.read(tables.FACTS), SPLIT_FACTS)
-    outputs = tables.replacing_facts(staged) | {MODEL_REPORT: _report(model, predicted)}
-    save_model(target, model, along_with=outputs)
+    outputs = tables.replacing_facts(staged) | tables.companions(warehouse, target)
+    save_model(target, model, along_with=outputs | {MODEL_REPORT: _report(model, predicted)})
 
 
 def save_model(warehouse: Warehouse, model: FraudModel, along_with: dict | None = None) -> None:
@@ -75,6 +76,16 @@ def score_new_transactions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.read(NEW_PREDICTIONS)
 
 
+def explain_stored_flags(warehouse: Warehouse) -> DataFrame:
+    """Store and return the saved model's reasons for the facts that it has flagged."""
+    model = load_model(warehouse)
+    flagged = tables.read_facts(warehouse).where("fraud_predicted = 1")
+    with_customer = star.with_customer(flagged, warehouse.read(tables.DIM_CUSTOMER))
+    reasons = explain.explain_flags(model.forest, features.encode(with_customer, model.codes))
+    warehouse.publish(replace={FLAG_EXPLANATIONS: reasons})
+    return warehouse.read(FLAG_EXPLANATIONS)
+
+
 def _report(model: FraudModel, predicted: DataFrame) -> DataFrame:
     holdout = evaluation.holdout_report(predicted)
     sections = {

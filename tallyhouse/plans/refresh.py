@@ -3,11 +3,11 @@
 =========  =====================================================================
 bronze     the two extracts, unchanged
 silver     the star schema, the quarantine, the audit history and the run log
-gold       the scored facts, and the fraud model with its report
+gold       the star schema with predictions, and the fraud model with its report
 reports    the dashboard's JSON reports
 =========  =====================================================================
 
-Each stage reads only what earlier stages stored. Its mark of completion is published in the same
+Each stage reads only what the one before stored. Its mark of completion is published in the same
 step as its tables, so a restart can neither repeat finished work nor mistake half-written output
 for complete.
 """
@@ -125,5 +125,4 @@ class Refresh:
             fraud_detection.detect_fraud(self.layer("silver"), gold, self.forest)
 
     def _report(self, reports: Warehouse) -> None:
-        silver, gold = self.layer("silver"), self.layer("gold")
-        dashboard.publish_reports(silver, reports, self.report_names, scored=gold)
+        dashboard.publish_reports(self.layer("gold"), reports, self.report_names)

@@ -65,6 +65,13 @@ def replacing_facts(facts: Staged) -> dict[Table, Staged | None]:
     return {FACTS: facts, PENDING_SCORES: None}
 
 
+def companions(warehouse: Warehouse, target: Warehouse) -> dict[Table, DataFrame]:
+    """What must go with the facts into a separate ``target`` to make it a whole warehouse."""
+    if target is warehouse:
+        return {}
+    return {t: warehouse.read(t) for t in (DIM_CUSTOMER, DIM_DATE, AUDIT) if warehouse.has(t)}
+
+
 def annotated(table: Table, column: str) -> Table:
     """The same stored table with one more text column, which its other readers don't see.
 

@@ -4,6 +4,9 @@ Each is a function of ``(spark, data_dir)`` that starts from the raw tables and
 One that has to store something does so in a scratch warehouse, which lasts as long as the Spark
 application; to keep the output, call the job in :mod:`tallyhouse.plans` with a folder of your own.
 
+Those that need only the star schema also take a loaded warehouse as ``data_dir``. They then read
+its tables instead of cleaning the extracts again, which is the way to run them in production.
+
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. The tests hold the
 two against each other.
 """

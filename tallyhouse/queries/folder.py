@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import schemas
 from tallyhouse.operators import scores, star
+from tallyhouse.plans import tables
 from tallyhouse.plans.governance import load_star_only
-from tallyhouse.plans.tables import DIM_CUSTOMER
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -17,6 +19,41 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 RUN_TIMESTAMP = datetime(2024, 7, 1, 2, tzinfo=UTC)
 
 
+class StarSource(Protocol):
+    """What an analysis reads, wherever it comes from."""
+
+    @property
+    def audit(self) -> DataFrame:
+        """The records of all governance runs."""
+
+    @property
+    def customers(self) -> DataFrame:
+        """The customer dimension."""
+
+    def facts(self, with_customer: bool = False, scored: bool = False) -> DataFrame:
+        """All facts. The caller says whether it needs their customers and their predictions."""
+
+
+@dataclass
+class LoadedWarehouse:
+    """The stored tables of a warehouse."""
+
+    warehouse: Warehouse
+
+    @property
+    def audit(self) -> DataFrame:
+        return self.warehouse.read(tables.AUDIT, missing_ok=True)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.warehouse.read(tables.DIM_CUSTOMER)
+
+    def facts(self, with_customer: bool = False, scored: bool = False) -> DataFrame:
+        """Stored facts, which always have whatever predictions were written back."""
+        facts = tables.read_facts(self.warehouse)
+        return star.with_customer(facts, self.customers) if with_customer else facts
+
+
 @dataclass
 class InputFolder:
     """A folder of input tables, and what is derived from them on demand."""
@@ -39,26 +76,28 @@ class InputFolder:
     def extracts(self) -> tuple[DataFrame, DataFrame]:
         return self.raw_customers, self.raw_transactions
 
+    @property
+    def audit(self) -> DataFrame:
+        return self.read("governance_audit")
+
     @cached_property
     def customers(self) -> DataFrame:
-        """The customer dimension."""
         return star.customer_dimension(self.raw_customers)
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The unscored facts, each with its customer's profile."""
-        return star.facts_with_customer(*self.extracts)
-
-    @cached_property
-    def scored_facts(self) -> DataFrame:
-        """All facts, with the predictions and current scores of the score feed."""
-        predictions = scores.score_predictions(self.read("score_feed"))
-        return scores.apply_predictions(self.facts, predictions)
+    def facts(self, with_customer: bool = False, scored: bool = False) -> DataFrame:
+        """Facts derived from the extracts. Scored ones carry their current ``risk_score``."""
+        facts = star.facts_with_customer(*self.extracts)
+        if not with_customer:
+            facts = facts.to(schemas.FACT)
+        if scored:
+            predictions = scores.score_predictions(self.read("score_feed"))
+            facts = scores.apply_predictions(facts, predictions)
+        return facts
 
     def customer_warehouse(self) -> Warehouse:
         """A scratch warehouse that holds only the customer dimension."""
         warehouse = scratch_warehouse(self.spark)
-        warehouse.publish(replace={DIM_CUSTOMER: self.customers})
+        warehouse.publish(replace={tables.DIM_CUSTOMER: self.customers})
         return warehouse
 
     def star_warehouse(self) -> Warehouse:
@@ -68,6 +107,12 @@ class InputFolder:
         return warehouse
 
 
+def open_source(spark: SparkSession, path: str) -> StarSource:
+    """The warehouse at ``path`` if there is one, and else the input tables there."""
+    warehouse = Warehouse(spark, path)
+    return LoadedWarehouse(warehouse) if warehouse.version else InputFolder(spark, path)
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared scratch folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.missing import missing_as_null
 from tallyhouse.model import evaluation, features
 from tallyhouse.operators import amounts, fraud_patterns, fraud_rules
-from tallyhouse.queries.folder import InputFolder
+from tallyhouse.queries.folder import InputFolder, open_source
 
 
 def fraud_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,61 +17,66 @@ def fraud_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training labels for the facts, from the fixed rules plus a random 3% baseline."""
-    return fraud_rules.label_by_rules(InputFolder(spark, data_dir).facts)
+    facts = open_source(spark, data_dir).facts(with_customer=True)
+    return fraud_rules.label_by_rules(facts)
 
 
 def rules_versus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fixed rule against the scorer: frauds caught, false alarms and money missed."""
-    return fraud_rules.compare_detectors(InputFolder(spark, data_dir).scored_facts)
+    facts = open_source(spark, data_dir).facts(with_customer=True, scored=True)
+    return fraud_rules.compare_detectors(facts)
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's twenty predicted frauds with the greatest expected loss."""
-    return fraud_rules.review_queue(InputFolder(spark, data_dir).scored_facts)
+    facts = InputFolder(spark, data_dir).facts(with_customer=True, scored=True)
+    return fraud_rules.review_queue(facts)
 
 
 def near_threshold_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who transact again and again just under the review limit."""
-    return fraud_patterns.near_threshold_bursts(InputFolder(spark, data_dir).facts)
+    return fraud_patterns.near_threshold_bursts(open_source(spark, data_dir).facts())
 
 
 def fraud_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether labelled fraud peaks on certain weekdays, on weekends or in certain months."""
-    return fraud_patterns.fraud_by_calendar(InputFolder(spark, data_dir).facts)
+    return fraud_patterns.fraud_by_calendar(open_source(spark, data_dir).facts())
 
 
 def fraud_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rates and losses by account age, credit band and amount class, with subtotals."""
-    return fraud_patterns.fraud_by_segment(InputFolder(spark, data_dir).facts)
+    facts = open_source(spark, data_dir).facts(with_customer=True)
+    return fraud_patterns.fraud_by_segment(facts)
 
 
 def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short list of readable fraud rules, derived from the labels."""
-    return fraud_patterns.mine_rules(features.examples(InputFolder(spark, data_dir).facts))
+    facts = open_source(spark, data_dir).facts(with_customer=True)
+    return fraud_patterns.mine_rules(features.examples(facts))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts per transaction and account type."""
-    groups = ["transaction_type", "account_type"]
-    return amounts.amount_quantiles(InputFolder(spark, data_dir).facts, groups)
+    facts = open_source(spark, data_dir).facts(with_customer=True)
+    return amounts.amount_quantiles(facts, ["transaction_type", "account_type"])
 
 
 def amount_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction type, the amount above which a transaction is statistically anomalous."""
-    return amounts.outlier_limits(InputFolder(spark, data_dir).facts)
+    return amounts.outlier_limits(open_source(spark, data_dir).facts())
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored facts counted by label and prediction, as the four cells of a matrix."""
-    return evaluation.confusion_matrix(InputFolder(spark, data_dir).scored_facts)
+    return evaluation.confusion_matrix(open_source(spark, data_dir).facts(scored=True))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the score feed's predictions, overall and per month."""
-    return evaluation.metrics_by_month(InputFolder(spark, data_dir).scored_facts)
+    return evaluation.metrics_by_month(open_source(spark, data_dir).facts(scored=True))
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision against recall at every score, marking the strictest that recalls over 80%."""
-    judged = evaluation.judged(InputFolder(spark, data_dir).scored_facts)
+    judged = evaluation.judged(InputFolder(spark, data_dir).facts(scored=True))
     return evaluation.precision_recall_curve(judged, "risk_score")

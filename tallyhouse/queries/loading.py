@@ -78,7 +78,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension: the calendar attributes of each day that has facts."""
-    return stored(tables.DIM_DATE, star.date_dimension(InputFolder(spark, data_dir).facts))
+    return stored(tables.DIM_DATE, star.date_dimension(InputFolder(spark, data_dir).facts()))
 
 
 def feature_join(spark: SparkSession, data_dir: str) -> DataFrame:

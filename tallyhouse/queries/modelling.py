@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import drift, evaluation, explain, features, forest, selection
-from tallyhouse.operators import deliveries, star
-from tallyhouse.plans import dashboard, fraud_detection, tables
+from tallyhouse.operators import deliveries
+from tallyhouse.plans import dashboard, fraud_detection
 from tallyhouse.plans.refresh import Refresh
-from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder
+from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, LoadedWarehouse, open_source
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
 # The last quarter of the extracts is held out of the backtest's training.
@@ -17,7 +17,7 @@ BACKTEST_CUTOFF = datetime.date(2024, 4, 1)
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code that stands for each transaction type, account type and weekday."""
-    return features.category_codes(features.examples(InputFolder(spark, data_dir).facts))
+    return features.category_codes(features.examples(_facts(spark, data_dir)))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 division of the examples, exact in size and in its share of fraud."""
-    examples = features.examples(InputFolder(spark, data_dir).facts)
+    examples = features.examples(_facts(spark, data_dir))
     return features.with_split(materialize(examples.select("transaction_id", "fraud_label")))
 
 
@@ -45,26 +45,27 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far newly delivered transactions have shifted from the history in the warehouse."""
     inputs = InputFolder(spark, data_dir)
-    history = materialize(inputs.facts.select("transaction_id", *features.SOURCES))
+    facts = inputs.facts(with_customer=True)
+    history = materialize(facts.select("transaction_id", *features.SOURCES))
     new = deliveries.new_transactions(inputs.read("transaction_feed"), inputs.customers, history)
     return drift.population_stability(history, new)
 
 
 def forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's confusion matrix and metrics on held-out rows, beside the fixed rules' F1."""
-    model, examples = forest.train(InputFolder(spark, data_dir).facts)
+    model, examples = forest.train(_facts(spark, data_dir))
     return evaluation.holdout_report(forest.predict(model.forest, examples))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features, ranked by how much the forest relies on them."""
-    model, _ = forest.train(InputFolder(spark, data_dir).facts)
+    model, _ = forest.train(_facts(spark, data_dir))
     return model.importances()
 
 
 def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transaction that the forest flags, what every feature added to its probability."""
-    model, examples = forest.train(InputFolder(spark, data_dir).facts)
+    model, examples = forest.train(_facts(spark, data_dir))
     return explain.explain_flags(model.forest, examples)
 
 
@@ -95,8 +96,7 @@ def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for newly delivered transactions, from a forest that was saved and reloaded."""
     inputs = InputFolder(spark, data_dir)
     warehouse = inputs.star_warehouse()
-    facts = star.with_customer(tables.read_facts(warehouse), warehouse.read(tables.DIM_CUSTOMER))
-    model, _ = forest.train(facts)
+    model, _ = forest.train(LoadedWarehouse(warehouse).facts(with_customer=True))
     fraud_detection.save_model(warehouse, model)
     return fraud_detection.score_new_transactions(warehouse, inputs.read("transaction_feed"))
 
@@ -109,6 +109,10 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.headline(refresh.layer("reports"))
 
 
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_source(spark, data_dir).facts(with_customer=True)
+
+
 def _examples(spark: SparkSession, data_dir: str, split_seed: int | None = None) -> DataFrame:
-    examples, _ = features.encoded_examples(InputFolder(spark, data_dir).facts, split_seed)
+    examples, _ = features.encoded_examples(_facts(spark, data_dir), split_seed)
     return examples

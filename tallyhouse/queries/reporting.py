@@ -4,42 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import branches, customers, reports
 from tallyhouse.plans import dashboard, incremental, tables
-from tallyhouse.queries.folder import InputFolder, scratch_warehouse
+from tallyhouse.queries.folder import InputFolder, open_source, scratch_warehouse
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total deposits and withdrawals per month."""
-    return reports.monthly_volume(InputFolder(spark, data_dir).facts)
+    return reports.monthly_volume(open_source(spark, data_dir).facts())
 
 
 def account_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mix: customers per account type."""
-    return reports.account_distribution(InputFolder(spark, data_dir).customers)
+    return reports.account_distribution(open_source(spark, data_dir).customers)
 
 
 def top_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten branches with the greatest volume, with a rupee label for display."""
-    return reports.top_branches(InputFolder(spark, data_dir).facts)
+    return reports.top_branches(open_source(spark, data_dir).facts())
 
 
 def fraud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled against predicted fraud over all scored transactions."""
-    return reports.fraud_stats(InputFolder(spark, data_dir).scored_facts)
+    return reports.fraud_stats(open_source(spark, data_dir).facts(scored=True))
 
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted frauds per transaction type."""
-    return reports.fraud_by_type(InputFolder(spark, data_dir).scored_facts)
+    return reports.fraud_by_type(open_source(spark, data_dir).facts(scored=True))
 
 
 def credit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per credit score band."""
-    return reports.credit_distribution(InputFolder(spark, data_dir).customers)
+    return reports.credit_distribution(open_source(spark, data_dir).customers)
 
 
 def latest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data-quality figures of the newest governance run."""
-    return reports.latest_audit(InputFolder(spark, data_dir).read("governance_audit"))
+    return reports.latest_audit(open_source(spark, data_dir).audit)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven reports published as JSON from a stored warehouse; returns their numbers."""
     inputs, target = InputFolder(spark, data_dir), scratch_warehouse(spark)
     warehouse = inputs.star_warehouse()
-    warehouse.publish(replace={tables.AUDIT: inputs.read("governance_audit")})
+    warehouse.publish(replace={tables.AUDIT: inputs.audit})
     incremental.write_back_scores(warehouse, inputs.read("score_feed"))
     dashboard.publish_reports(warehouse, target)
     return dashboard.published_figures(target)
@@ -59,31 +59,32 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was deposited in each quarter, per branch and across all branches."""
-    return branches.quarterly_deposits(InputFolder(spark, data_dir).facts)
+    return branches.quarterly_deposits(open_source(spark, data_dir).facts())
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each branch's volume grows or shrinks, month on month and year on year."""
-    return branches.monthly_growth(InputFolder(spark, data_dir).facts)
+    return branches.monthly_growth(open_source(spark, data_dir).facts())
 
 
 def branch_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's busiest day and week, to see which need more capacity."""
-    return branches.peak_load(InputFolder(spark, data_dir).facts)
+    facts = open_source(spark, data_dir).facts(with_customer=True)
+    return branches.peak_load(facts)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct customers each branch serves per month, with all totals."""
-    return branches.active_customers(InputFolder(spark, data_dir).facts)
+    return branches.active_customers(open_source(spark, data_dir).facts())
 
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One activity summary per customer, with an exact median amount."""
-    inputs = InputFolder(spark, data_dir)
-    return customers.customer_activity(inputs.facts, inputs.customers)
+    source = open_source(spark, data_dir)
+    return customers.customer_activity(source.facts(), source.customers)
 
 
 def credit_risk_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers with poor credit and the money they move, per home branch."""
-    inputs = InputFolder(spark, data_dir)
-    return customers.credit_risk_by_branch(inputs.facts, inputs.customers)
+    source = open_source(spark, data_dir)
+    return customers.credit_risk_by_branch(source.facts(), source.customers)

@@ -45,6 +45,6 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid delivery, scored on arrival by a forest that was saved beforehand."""
     inputs = InputFolder(spark, data_dir)
     warehouse = inputs.customer_warehouse()
-    model, _ = forest.train(inputs.facts)
+    model, _ = forest.train(inputs.facts(with_customer=True))
     save_model(warehouse, model)
     return ModelScoring(warehouse).catch_up(data_dir)

@@ -10,24 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results never depend on these settings, so the library also runs in a session made elsewhere.
-SETTINGS = {
+# No result depends on these, so the library also runs in a session that was made elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's preferred settings. On a cluster, leave ``master`` unset."""
+    """A session for the library's jobs. What the cluster configures beats ``SQL_DEFAULTS``."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.reshape import union_labelled
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import BATCH_BYTES, stream_input
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -33,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse, max_appends: int = MAX_APPENDS):
         self.warehouse = warehouse
         self.max_appends = max_appends
+        self._note = f"stream {self.name}"
 
     @abstractmethod
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
@@ -54,13 +56,15 @@ class StreamJob(ABC):
         With ``every``, such as ``"1 minute"``, it keeps looking for new files. Without, it ends
         when it has worked off those that are there.
         """
-        spark = self.warehouse.spark
+        spark, checkpoint = self.warehouse.spark, f"{self.warehouse.root}/_streams/{self.name}"
+        if self._note in self.warehouse.refresh().notes and not Folder(spark, checkpoint).names():
+            raise RuntimeError(f"{checkpoint} is gone, so nothing tells which files were applied")
         feeds = {feed: stream_input(spark, input_folder, feed, batch_bytes) for feed in self.feeds}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             union_labelled(feeds, "feed")
             .writeStream.foreachBatch(self.commit)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -72,9 +76,8 @@ class StreamJob(ABC):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless the warehouse shows that this was done before."""
-        note = f"stream {self.name}"
-        warehouse = Warehouse(batch.sparkSession, self.warehouse.root, stamp={note: batch_id})
-        if batch_id <= warehouse.notes.get(note, -1):
+        warehouse = Warehouse(batch.sparkSession, self.warehouse.root, stamp={self._note: batch_id})
+        if batch_id <= warehouse.notes.get(self._note, -1):
             return
         self.apply(warehouse, batch)
         for table in self.logs:

@@ -41,8 +41,8 @@ def test_a_day_at_the_command_line(run, inputs, tmp_path):
         WHERE f.amount > ? AND transaction_type = ?"""
     saved = ("--save", tmp_path / "out", "--format", "json")
     run("sql", question, 1000, "Deposit", *warehouse, *saved)
-    (answer,) = (tmp_path / "out").glob("*.json")
-    assert json.loads(answer.read_text()) == {"rule_name": "very_large", "fraud_predicted": 1}
+    answer = "".join(part.read_text() for part in (tmp_path / "out").glob("*.json"))
+    assert json.loads(answer) == {"rule_name": "very_large", "fraud_predicted": 1}
 
     assert len(run("dashboard", *warehouse, "--output", tmp_path / "reports").splitlines()) == 7
 

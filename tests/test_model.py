@@ -56,7 +56,7 @@ def examples(sample_dir) -> dict[str, dict]:
 
 @pytest.fixture(scope="module")
 def small_model(spark, sample_dir):
-    return forest.train(InputFolder(spark, sample_dir).facts, SMALL_FOREST)
+    return forest.train(InputFolder(spark, sample_dir).facts(with_customer=True), SMALL_FOREST)
 
 
 def f1(pairs) -> float:
@@ -246,3 +246,6 @@ def test_the_fraud_job_publishes_all_of_its_output_or_none(spark, awkward_dir, m
     assert reported >= {"train_rows", "test_rows", *evaluation.CELLS, *evaluation.METRICS}
     assert reported >= set(FEATURES)
     assert fraud_detection.load_model(reopened).forest.getNumTrees == SMALL_FOREST.trees
+    explained = fraud_detection.explain_stored_flags(reopened).where("position = 1")
+    flagged = tables.read_facts(reopened).where("fraud_predicted = 1")
+    assert rows_of(explained, "transaction_id") == rows_of(flagged, "transaction_id") != []

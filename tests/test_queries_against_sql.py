@@ -5,6 +5,7 @@ from importlib import import_module
 
 import pytest
 
+from tallyhouse.plans.refresh import Refresh
 from tallyhouse.queries import loading_sql
 from tallyhouse.queries.catalog import QUERIES
 from tests.support import assert_same, duck
@@ -60,3 +61,18 @@ def answers(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(answers, name):
     assert_same(*answers[name].result(), ordered=name in ORDERED)
+
+
+@pytest.fixture(scope="module")
+def gold_layer(spark, awkward_dir, tmp_path_factory) -> str:
+    root = str(tmp_path_factory.mktemp("layers"))
+    refresh = Refresh(spark, awkward_dir, root, "today", use_score_feed=True)
+    refresh.run()
+    return refresh.layer("gold").root
+
+
+@pytest.mark.parametrize(
+    "name", ["fraud_stats", "customer_activity", "rules_versus_scores", "feature_table"]
+)
+def test_an_analysis_gives_the_same_on_a_loaded_warehouse(spark, gold_layer, awkward_dir, name):
+    assert_same(QUERIES[name](spark, gold_layer).toArrow(), duck(awkward_dir, STATEMENTS[name]))

@@ -44,6 +44,12 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, awkward_dir):
     assert repr(rows_of(sampling.exact_sample(rows, 0.04, seed=5))) != sample
 
 
+def test_too_short_a_shortlist_gives_the_same_sample(spark, monkeypatch):
+    sample = rows_of(sampling.exact_sample(spark.range(2_000), 0.1, seed=4))
+    monkeypatch.setattr(sampling, "SHORTLIST_DEVIATIONS", -6)
+    assert rows_of(sampling.exact_sample(spark.range(2_000), 0.1, seed=4)) == sample
+
+
 def test_each_copy_of_a_row_has_a_chance_of_its_own(spark):
     blank = dict.fromkeys(schemas.TRANSACTION.names)
     data = [blank] * 12_000 + [bank.transaction(f"T{n}") for n in range(12_000)]

@@ -91,7 +91,8 @@ def test_a_rough_run_ends_with_the_batch_answer(rough_results, awkward_dir, job)
 def test_model_scores_do_not_depend_on_the_batches(spark, awkward_dir, tmp_path):
     inputs = InputFolder(spark, awkward_dir)
     warehouse = inputs.customer_warehouse()
-    model, _ = forest.train(inputs.facts, forest.ForestSettings(trees=3, depth=3))
+    facts = inputs.facts(with_customer=True)
+    model, _ = forest.train(facts, forest.ForestSettings(trees=3, depth=3))
     fraud_detection.save_model(warehouse, model)
     streamed = run_roughly(ModelScoring, warehouse, awkward_dir, tmp_path)
     at_once = model.score(valid_transactions(inputs.read("transaction_feed"), inputs.customers))
@@ -139,3 +140,18 @@ def test_streamed_scores_reach_analysts_and_a_correction_still_resets_them(spark
     arrive(tmp_path, "score_feed", [score("T1", 5, 0.9), score("T1", 4, 1.0)])
     ScoreWriteback(loaded).catch_up(str(tmp_path))
     assert predictions() == [(-1,)]
+
+
+def test_compaction_makes_streamed_scores_permanent(loaded, tmp_path):
+    arrive(tmp_path, "score_feed", [score("T1", 0, 0.9)])
+    ScoreWriteback(loaded).catch_up(str(tmp_path))
+    incremental.compact(loaded)
+    assert not loaded.has(tables.PENDING_SCORES)
+    assert rows_of(loaded.read(tables.FACTS), "fraud_predicted") == [(1,)]
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, loaded, tmp_path):
+    batch = bank.frame(spark, [delivery(1, 0, transaction())], schemas.TRANSACTION_DELIVERY)
+    DailyQuality(loaded).commit(batch, 0)
+    with pytest.raises(RuntimeError, match="is gone"):
+        DailyQuality(loaded).start(str(tmp_path))
