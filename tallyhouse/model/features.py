@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tallyhouse.functions.ratios import percent
 from tallyhouse.functions.reshape import stack
 from tallyhouse.functions.segments import is_fraud, is_high_amount, is_labelled
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.keys import count_copies
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.sampling import draw_strata, exact_share
 from tallyhouse.schemas import INT, TEXT, schema
@@ -40,6 +42,8 @@ SOURCES = (
 
 SEED = 42
 
+POOLING_BINS = {"amount": 256, "account_age_days": 32, "credit_score": 16}
+
 CATEGORY_CODE = schema(feature=TEXT, value=TEXT, code=INT)
 
 
@@ -91,6 +95,28 @@ def encoded_examples(
     return encode(rows, codes), codes
 
 
+def pool(encoded: DataFrame) -> DataFrame:
+    """Nearly equal examples as one, with the number of ``copies`` it stands for.
+
+    A tree only ever asks on which side of a quantile a number lies, so little is lost by moving
+    each number to the middle of its quantile bin. Every example still counts, but the size of the
+    result is bounded by the bins and categories instead of growing with the facts.
+    """
+    halves = {
+        name: F.percentile_approx(name, [step / (2 * bins) for step in range(1, 2 * bins)])
+        for name, bins in POOLING_BINS.items()
+    }
+    quantiles = encoded.agg(*(steps.alias(name) for name, steps in halves.items())).first()
+    for name in POOLING_BINS:
+        # The quantiles alternate between the middle of one bin and the start of the next.
+        middles, starts = quantiles[name][0::2], [-math.inf, *quantiles[name][1::2]]
+        middle_from = {start: middles[starts.index(start)] for start in starts}
+        binner = Bucketizer(splits=[*middle_from, math.inf], inputCol=name, outputCol="_bin")
+        middle = F.lit(list(middle_from.values()))[F.col("_bin").cast("int")]
+        encoded = binner.transform(encoded).withColumn(name, middle).drop("_bin")
+    return count_copies(encoded.select(*FEATURES, "fraud_label"))
+
+
 def with_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test: a random division of exact size with equal shares of fraud."""
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,9 +118,13 @@ def _scorecard(predicted: DataFrame) -> DataFrame:
 
 
 def _fit_logistic_regression(training: DataFrame) -> Transformer:
-    """To a linear model the order of codes means nothing, so each code gets its own coefficient."""
+    """To a linear model the order of codes means nothing, so each code gets its own coefficient.
+
+    Amounts enter by their logarithm, or a few huge ones would decide the fit.
+    """
+    logarithm = SQLTransformer(statement="SELECT *, ln(amount) AS log_amount FROM __THIS__")
     indicators = FeatureHasher(
-        inputCols=list(FEATURES),
+        inputCols=["log_amount" if name == "amount" else name for name in FEATURES],
         categoricalCols=[*categories(), "month"],
         numFeatures=4_096,
         outputCol="indicators",
@@ -128,7 +132,7 @@ def _fit_logistic_regression(training: DataFrame) -> Transformer:
     regression = LogisticRegression(
         featuresCol="indicators", weightCol="weight", maxIter=25, regParam=0.001
     )
-    return Pipeline(stages=[indicators, regression]).fit(training)
+    return Pipeline(stages=[logarithm, indicators, regression]).fit(training)
 
 
 def _fit_boosted_trees(training: DataFrame, settings: ForestSettings) -> Transformer:

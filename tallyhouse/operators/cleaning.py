@@ -117,10 +117,17 @@ def customer_verdicts(raw_customers: DataFrame, policy: Policy = DEFAULT_POLICY)
     return customer_rules(policy).verdicts(missing_as_null(raw_customers))
 
 
-def transaction_verdicts(
+def marked_transactions(
     raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The verdicts of T1 to T5, with ``loadable`` telling whether the customer can be loaded."""
+    """All rows, ready for the rules, with ``loadable`` telling whether their customer is."""
     register = customer_register(raw_customers, policy).select("customer_id", "loadable")
-    rows = mark_known_customers(missing_as_null(raw_transactions), register)
-    return transaction_rules().verdicts(rows).drop("known_customer")
+    return mark_known_customers(missing_as_null(raw_transactions), register)
+
+
+def transaction_verdicts(
+    raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The verdicts of T1 to T5."""
+    rows = marked_transactions(raw_customers, raw_transactions, policy)
+    return transaction_rules().verdicts(rows.drop("loadable"))

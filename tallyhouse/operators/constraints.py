@@ -4,14 +4,15 @@ A row can pass all nine rules and still break one. When clean rows share a key,
 back, since nothing tells which is right.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.missing import missing_as_null
 from tallyhouse.functions.reshape import stack, union_labelled
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import hot_condition
+from tallyhouse.operators.rules import RuleSet
 
 KEY_RULE = "KEY"
 
@@ -24,20 +25,32 @@ CONSTRAINTS = {
 
 def customer_outcomes(raw_customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Customer verdicts in which clean rows that can't be loaded are charged to ``KEY``."""
-    verdicts = cleaning.customer_verdicts(raw_customers, policy)
-    return _enforce(verdicts, "customer_id", F.col("name").isNotNull())
+    rows, key = missing_as_null(raw_customers), "customer_id"
+    verdicts = _with_holders(cleaning.customer_rules(policy), rows, key, hot_condition(rows, key))
+    return _charge_key_rule(verdicts, key, complete=F.col("name").isNotNull())
 
 
 def transaction_outcomes(
     raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Transaction verdicts in which clean rows that can't be loaded are charged to ``KEY``."""
-    verdicts = cleaning.transaction_verdicts(raw_customers, raw_transactions, policy)
-    return _enforce(verdicts, "transaction_id", F.col("loadable"))
+    key = "transaction_id"
+    rows = cleaning.marked_transactions(raw_customers, raw_transactions, policy)
+    is_hot = hot_condition(missing_as_null(raw_transactions), key)
+    verdicts = _with_holders(cleaning.transaction_rules(), rows, key, is_hot)
+    return _charge_key_rule(verdicts, key, complete=F.col("loadable"))
+
+
+def held_back(rules: RuleSet, outcomes: DataFrame) -> DataFrame:
+    """The repaired rows that are clean but break a constraint."""
+    return rules.repair(outcomes.where(F.col("rule_id") == KEY_RULE)).select(*rules.columns)
 
 
 def violations(clean_customers: DataFrame, clean_transactions: DataFrame) -> DataFrame:
-    """One row per table, kind of violation and key, naming the columns in which rivals disagree."""
+    """One row per table, kind of violation and key, naming the columns in which rivals disagree.
+
+    Of the clean rows, those that are :func:`held_back` are enough.
+    """
     tables = dict(zip(CONSTRAINTS, (clean_customers, clean_transactions), strict=True))
     found = {name: _violations(rows, *CONSTRAINTS[name]) for name, rows in tables.items()}
     return union_labelled(found, "table_name")
@@ -50,18 +63,27 @@ def violation_counts(clean_customers: DataFrame, clean_transactions: DataFrame)
     return union_labelled(counted, "table_name")
 
 
-def _enforce(verdicts: DataFrame, key: str, complete: Column) -> DataFrame:
-    """The verdicts are stored, as every caller reads them more than once.
+def _with_holders(rules: RuleSet, rows: DataFrame, key: str, is_hot: Column | None) -> DataFrame:
+    """The verdicts, each with the number of clean ``holders`` of its key.
 
-    So are the shared keys, which are usually few enough to spare the verdicts a second shuffle.
+    One shuffle by key serves both to drop the copies and to count the holders. The few hot keys
+    would overload a task that way, so their rows are spread by content and counted apart.
     """
-    verdicts = materialize(verdicts)
-    holders = verdicts.where(F.col("rule_id").isNull()).groupBy(key).count()
-    shared = materialize(holders.where(F.col("count") > 1))
-    broken = F.col(key).isNull() | F.col("count").isNotNull() | ~complete
-    outcome = F.coalesce("rule_id", F.when(broken, KEY_RULE))
-    marked = lookup(verdicts, shared, key, "left").withColumn("rule_id", outcome)
-    return marked.select(*verdicts.columns)
+    holders = F.count_if(F.col("rule_id").isNull())
+    usual = rows if is_hot is None else rows.where(~is_hot)
+    verdicts = rules.verdicts(usual.repartition(key))
+    verdicts = verdicts.withColumn("holders", holders.over(Window.partitionBy(key)))
+    if is_hot is None:
+        return verdicts
+    crowded = rules.verdicts(rows.where(is_hot))
+    counted = crowded.groupBy(key).agg(holders.alias("holders"))
+    return verdicts.unionByName(crowded.join(F.broadcast(counted), key, "left"))
+
+
+def _charge_key_rule(verdicts: DataFrame, key: str, complete: Column) -> DataFrame:
+    broken = F.col(key).isNull() | (F.col("holders") > 1) | ~complete
+    charged = verdicts.withColumn("rule_id", F.coalesce("rule_id", F.when(broken, KEY_RULE)))
+    return charged.drop("holders", "known_customer", "loadable")
 
 
 def _bad_rows_of_key(key: str, required: tuple[str, ...]) -> dict[str, Column]:

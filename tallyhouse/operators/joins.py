@@ -1,6 +1,6 @@
 """Joins that choose their strategy by a size check, and that no hot key can stall."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import fits_broadcast
@@ -14,19 +14,29 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     """Join ``rows`` to a ``table`` that has each key once: inner, left, left_semi or left_anti.
 
     A table within the broadcast threshold is broadcast, and ``rows`` don't move. With a larger one
-    the rows are split. Those of null and hot keys still stay where they are and meet their at most
-    ``MAX_HOT_KEYS`` table rows by broadcast; only the evenly spread rest is shuffled. The probe
-    that finds the hot keys steers this division, never the result.
+    the rows are split. Those of null and hot keys still stay where they are and meet their few
+    table rows by broadcast; only the evenly spread rest is shuffled.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot_keys, needed = _hot_keys(rows, key), matching(table, rows, key)
-    if not hot_keys:
+    is_hot, needed = hot_condition(rows, key), matching(table, rows, key)
+    if is_hot is None:
         return rows.join(needed, key, how)
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    stays = F.col(key).isNull() | is_hot
-    in_place = rows.where(stays).join(F.broadcast(table.where(is_hot)), key, how)
-    return rows.where(~stays).join(needed, key, how).union(in_place)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(needed, key, how).union(in_place)
+
+
+def hot_condition(rows: DataFrame, key: str) -> Column | None:
+    """True for a null key and for at most ``MAX_HOT_KEYS`` frequent ones; ``None`` if none is.
+
+    The keys are found in a sample of one column. They may steer a plan, but never a result.
+    """
+    probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
+    frequent = probe.groupBy(key).count().where(F.col("count") >= MIN_PROBE_HITS)
+    hot = [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    if not hot:
+        return None
+    return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
 
 
 def matching(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -42,9 +52,3 @@ def matching(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def absent_from(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The ``changes`` whose key is not yet stored. Both have each key once."""
     return changes.join(matching(stored.select(key), changes, key), key, "left_anti")
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
-    frequent = probe.groupBy(key).count().where(F.col("count") >= MIN_PROBE_HITS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

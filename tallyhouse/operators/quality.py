@@ -63,19 +63,15 @@ def double_charges(raw_transactions: DataFrame) -> DataFrame:
 
 def amount_reconciliation(outcomes: DataFrame) -> DataFrame:
     """Control totals: every received row and rupee, by month and by what became of it."""
-    copies_rule = transaction_rules().copies_rule
-    original = F.struct(F.coalesce("rule_id", F.lit("LOADED")), F.lit(1).cast("long"))
-    surplus = F.struct(F.lit(copies_rule), F.col("copies") - 1)
-    entries = outcomes.select(
-        month_label(parse_date(F.col("transaction_date"))).alias("month_label"),
-        F.when(is_finite(F.col("amount")), F.col("amount")).alias("amount"),
-        F.inline(F.array(original, surplus)).alias("outcome", "rows"),
-    )
+    month = month_label(parse_date(F.col("transaction_date")))
+    outcome = F.coalesce("rule_id", F.lit("LOADED"))
+    amount = F.when(is_finite(F.col("amount")), F.col("amount"))
     return (
-        entries.where(F.col("rows") > 0)
-        .groupBy("month_label", "outcome")
+        transaction_rules()
+        .charges(outcomes)
+        .groupBy(month.alias("month_label"), outcome.alias("outcome"))
         .agg(
             F.sum("rows").alias("row_count"),
-            money.total(F.col("amount"), times=F.col("rows")).alias("total_amount"),
+            money.total(amount, times=F.col("rows")).alias("total_amount"),
         )
     )

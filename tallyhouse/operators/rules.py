@@ -86,12 +86,17 @@ class RuleSet:
         """The repaired rows against which nothing is held."""
         return self.repair(verdicts.where(F.col("rule_id").isNull())).select(*self.columns)
 
+    def charges(self, verdicts: DataFrame) -> DataFrame:
+        """How many received ``rows`` each verdict charges to which ``rule_id``, or to none."""
+        original = {"rule_id": F.col("rule_id"), "rows": 1}
+        surplus = {"rule_id": self.copies_rule, "rows": F.col("copies") - 1}
+        return verdicts.select(*self.columns, stack([original, surplus])).where(F.col("rows") > 0)
+
     def rejected(self, verdicts: DataFrame) -> DataFrame:
         """One row for every received row that is not accepted, surplus copies included."""
-        copied = verdicts.where(F.col("copies") > 1).select(*self.columns, "copies")
-        surplus = repeat_rows(copied, F.col("copies") - 1)
-        failed = verdicts.where(F.col("rule_id").isNotNull()).select(*self.columns, "rule_id")
-        return failed.union(surplus.select(*self.columns, F.lit(self.copies_rule)))
+        faulty = verdicts.where(F.col("rule_id").isNotNull() | (F.col("copies") > 1))
+        charges = self.charges(faulty).where(F.col("rule_id").isNotNull())
+        return repeat_rows(charges, F.col("rows")).select(*self.columns, "rule_id")
 
     def summary(self, verdicts: DataFrame, *groups: str) -> DataFrame:
         """Per group: the profile, the rows affected by each rule, and the pass rate."""

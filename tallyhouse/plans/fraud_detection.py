@@ -1,7 +1,5 @@
 """The fraud job: train a forest on the warehouse, keep it, and score with it."""
 
-from uuid import uuid4
-
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
@@ -19,13 +17,12 @@ PREDICTION = schema(
 )
 
 SPLIT_FACTS = tables.annotated(tables.FACTS, "split")
+FOREST = Table("fraud_forest", schema(), format="mllib")
 CATEGORY_CODES = Table("category_codes", features.CATEGORY_CODE)
 MODEL_REPORT = Table("model_report", schema(section=TEXT, metric=TEXT, value=DOUBLE))
 NEW_PREDICTIONS = Table("new_predictions", PREDICTION)
 FLAG_EXPLANATIONS = Table("flag_explanations", explain.EXPLANATION)
 
-FOREST_NOTE = "fraud_forest"
-
 
 def detect_fraud(
     warehouse: Warehouse,
@@ -51,21 +48,14 @@ def detect_fraud(
 
 def save_model(warehouse: Warehouse, model: FraudModel, along_with: dict | None = None) -> None:
     """Make ``model`` the warehouse's fraud model. Forest and codes only ever change together."""
-    folder = None
-    if model.forest is not None:
-        folder = f"_models/{uuid4().hex}"
-        model.forest.save(f"{warehouse.root}/{folder}")
-    replaced = {CATEGORY_CODES: model.codes, **(along_with or {})}
-    warehouse.publish(replace=replaced, notes={FOREST_NOTE: folder})
+    trees = warehouse.stage_files(FOREST, model.forest.save) if model.forest else None
+    warehouse.publish(replace={FOREST: trees, CATEGORY_CODES: model.codes, **(along_with or {})})
 
 
 def load_model(warehouse: Warehouse) -> FraudModel:
     """The model that was saved last."""
-    codes = warehouse.read(CATEGORY_CODES)
-    folder = warehouse.notes[FOREST_NOTE]
-    if folder is None:
-        return FraudModel(None, codes)
-    return FraudModel(RandomForestClassificationModel.load(f"{warehouse.root}/{folder}"), codes)
+    saved = (RandomForestClassificationModel.load(folder) for folder in warehouse.folders(FOREST))
+    return FraudModel(next(saved, None), warehouse.read(CATEGORY_CODES))
 
 
 def score_new_transactions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

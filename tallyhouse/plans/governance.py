@@ -44,7 +44,8 @@ class Judged:
 
     @classmethod
     def of(cls, extract: DataFrame, rules: RuleSet, outcomes: DataFrame) -> "Judged":
-        return cls(extract, rules, outcomes, rules.summary(outcomes).first())
+        stored = materialize(outcomes)
+        return cls(extract, rules, stored, rules.summary(stored).first())
 
     def accepted(self) -> DataFrame:
         return self.rules.accepted(self.outcomes)
@@ -53,8 +54,7 @@ class Judged:
         return self.rules.rejected(self.outcomes)
 
     def held_back(self) -> DataFrame:
-        """The rows that are clean but break a constraint."""
-        return self.outcomes.where(F.col("rule_id") == constraints.KEY_RULE)
+        return constraints.held_back(self.rules, self.outcomes)
 
 
 @dataclass(frozen=True, eq=False)

@@ -86,8 +86,11 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose clean rows break a warehouse constraint, and where those rows disagree."""
     customers, transactions = InputFolder(spark, data_dir).extracts
+    customer_outcomes = constraints.customer_outcomes(customers)
+    transaction_outcomes = constraints.transaction_outcomes(customers, transactions)
     return constraints.violations(
-        cleaning.clean_customers(customers), cleaning.clean_transactions(customers, transactions)
+        constraints.held_back(cleaning.customer_rules(), customer_outcomes),
+        constraints.held_back(cleaning.transaction_rules(), transaction_outcomes),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import cleaning, constraints, star
 from tallyhouse.plans import analyst_sql, governance, run_log, tables
 from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_warehouse, stored
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 # The parameters are a year, a quarter and a transaction type. Summing per customer first keeps a
 # very busy one from skewing the join, and the second sum takes amounts that no decimal holds.
@@ -54,7 +54,8 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension. The rows that it can't take are quarantined beside it."""
     rules, warehouse = cleaning.customer_rules(), scratch_warehouse(spark)
-    outcomes = constraints.customer_outcomes(InputFolder(spark, data_dir).raw_customers)
+    customers = InputFolder(spark, data_dir).raw_customers
+    outcomes = materialize(constraints.customer_outcomes(customers))
     warehouse.publish(
         replace={
             tables.DIM_CUSTOMER: rules.accepted(outcomes),
@@ -68,7 +69,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, unscored fact table. The rows that it can't take are quarantined beside it."""
     rules, warehouse = cleaning.transaction_rules(), scratch_warehouse(spark)
     customers, transactions = InputFolder(spark, data_dir).extracts
-    outcomes = constraints.transaction_outcomes(customers, transactions)
+    outcomes = materialize(constraints.transaction_outcomes(customers, transactions))
     facts = tables.stage_facts(warehouse, star.as_facts(rules.accepted(outcomes)), transactions)
     warehouse.publish(
         replace={tables.FACTS: facts, tables.REJECTED_TRANSACTIONS: rules.rejected(outcomes)}

@@ -41,10 +41,10 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Staged:
-    """Rows that are written and can be read, but that are part of no version until published."""
+    """A written folder, with its rows, that is part of no version until it is published."""
 
     folder: str
-    rows: DataFrame
+    rows: DataFrame | None = None
 
 
 class MissingTable(LookupError):
@@ -111,15 +111,20 @@ class Warehouse:
 
         Rows for a table with ``resolve`` must be resolved among themselves.
         """
-        folder = f"{table.name}/{uuid4().hex}"
-        path, typed = f"{self.root}/{folder}", rows.to(table.schema)
+        typed = rows.to(table.schema)
         writer = typed.write
         if partitioned:
             # Rebalancing gathers each value into few files, yet splits one that has too many rows.
             balanced = typed.hint("rebalance", table.partition_by)
             writer = balanced.write.partitionBy(table.partition_by)
-        writer.options(**table.options).save(path, table.format)
-        return Staged(folder, self._load(table, [path]))
+        written = self.stage_files(table, writer.format(table.format).options(**table.options).save)
+        return Staged(written.folder, self._load(table, [f"{self.root}/{written.folder}"]))
+
+    def stage_files(self, table: Table, write: Callable[[str], None]) -> Staged:
+        """Stage something other than rows, such as a model, which ``write`` saves at a new path."""
+        folder = f"{table.name}/{uuid4().hex}"
+        write(f"{self.root}/{folder}")
+        return Staged(folder)
 
     def stage_all(self, frames: Mapping[Table, DataFrame | Staged]) -> dict[Table, Staged]:
         """Stage, side by side, whatever is not yet staged."""

@@ -212,6 +212,21 @@ def test_the_fit_depends_only_on_the_training_rows(small_model):
     assert rows_of(first) == rows_of(second)
 
 
+def test_pooling_keeps_the_weight_of_every_example_and_the_quality(small_model):
+    _, split_examples = small_model
+    training = split_examples.where(in_split("train"))
+    thrice = training.withColumn("time", F.explode(F.lit([1, 2, 3])))
+    with forest.training_set(thrice, max_rows=1_000) as pooled:
+        assert pooled.count() <= training.count()
+        # Of the 16 bins, two start at the busiest customer's score and so become one.
+        assert pooled.select("credit_score").distinct().count() == 15
+        half = pytest.approx(thrice.count() / 2)
+        assert rows_of(pooled.groupBy("label").sum("weight")) == [(0, half), (1, half)]
+        trees = forest.fit_forest(pooled)
+    report = evaluation.holdout_report(forest.predict(trees, split_examples)).first()
+    assert report.f1_pct >= 0.9 * report.rule_f1_pct
+
+
 def test_later_labels_do_not_reach_the_backtest_forest(small_model):
     cutoff, (_, encoded) = date(2024, 4, 1), small_model
     label = F.col("fraud_label")

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import constraints
+from tallyhouse.operators.cleaning import transaction_rules
 from tallyhouse.operators.joins import absent_from, lookup
 from tallyhouse.operators.keys import earliest_per_key, latest_per_key, repeat_rows
 from tallyhouse.operators.ordered import exact_medians, running_totals
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, schema
 from tallyhouse.session import local_table
+from tests.bank import customer, extracts, transaction
 from tests.support import final_plan, rows_of, settings
 
 
@@ -64,6 +67,17 @@ def test_absent_keys_are_the_same_with_and_without_a_broadcast(spark):
         assert rows_of(absent_from(changes, stored, "id")) == [(100,), (101,), (102,)]
 
 
+def test_hot_transaction_ids_get_their_outcomes_without_gathering(spark):
+    rows = [transaction("copied")] * 3_000 + [transaction("copied", amount=-1.0)]
+    for key in ("shared", None, ""):
+        rows += [transaction(key, amount=n + 1.0) for n in range(3_000)]
+    rows += [transaction(f"T{n}") for n in range(3_000)] + [transaction("T0", amount=1.0)]
+    outcomes = constraints.transaction_outcomes(*extracts(spark, [customer()], rows))
+    charged = transaction_rules().charges(outcomes).groupBy("rule_id").sum("rows")
+    assert rows_of(charged) == [(None, 3_000), ("KEY", 6_002), ("T1", 5_999), ("T3", 1)]
+    assert largest_partition_share(outcomes) < 1 / 8
+
+
 def test_the_picked_row_keeps_its_own_nulls(spark):
     versions = [("a", 1, "old"), ("a", 2, None), ("b", 5, None), ("b", 6, "new")]
     rows = local_table(spark, versions, schema(key=TEXT, time=LONG, value=TEXT))
