@@ -19,11 +19,13 @@ from tallyhouse.plans import (
     fraud_detection,
     governance,
     incremental,
+    tables,
 )
 from tallyhouse.plans.refresh import STAGES, Refresh
 from tallyhouse.queries.catalog import QUERIES
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, size_shuffles
 from tallyhouse.sources.csv_files import Landing
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import (
     SchemaMismatch,
     read_audit_history,
@@ -71,7 +73,8 @@ def govern(spark: SparkSession, args: argparse.Namespace) -> int | None:
 def govern_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean two folders of CSV exports and load the star schema."""
     warehouse = Warehouse(spark, args.warehouse)
-    governance.govern_csv(warehouse, Landing(args.customers), Landing(args.transactions))
+    folders = (args.customers, args.transactions)
+    governance.govern_csv(warehouse, *(Landing(f, multiline=args.multiline) for f in folders))
     _show(governance.last_load(warehouse))
 
 
@@ -103,9 +106,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     job, feed = FEED_JOBS[args.command]
-    warehouse = Warehouse(spark, args.warehouse)
-    job(warehouse, read_checked(spark, args.input, feed))
-    print(f"published version {warehouse.version}")
+    job(Warehouse(spark, args.warehouse), read_checked(spark, args.input, feed))
 
 
 def replay_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,9 +149,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the appends of a warehouse's tables, so that they are quick to read again."""
-    warehouse = Warehouse(spark, args.warehouse)
-    incremental.compact(warehouse)
-    print(f"published version {warehouse.version}")
+    incremental.compact(Warehouse(spark, args.warehouse))
 
 
 def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("govern", govern, "input", "warehouse").add_argument(
         "--strict", action="store_true", help="load nothing if a key or name constraint is broken"
     )
-    command("govern-csv", govern_csv, "customers", "transactions", "warehouse")
+    command("govern-csv", govern_csv, "customers", "transactions", "warehouse").add_argument(
+        "--multiline", action="store_true", help="trust the quoting, and allow line breaks in it"
+    )
 
     sub = command("detect-fraud", detect_fraud, "warehouse")
     sub.add_argument("--trees", type=int, default=ForestSettings.trees)
@@ -221,13 +222,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    spark = build_session()
+    size_shuffles(spark, _input_bytes(spark, args))
     try:
-        return args.run(build_session(), args) or 0
+        return args.run(spark, args) or 0
     except (SchemaMismatch, MissingTable, WriteConflict, AnalysisException) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return FAILED
 
 
+def _input_bytes(spark: SparkSession, args: argparse.Namespace) -> int:
+    """The size of the folders that a command reads; of a warehouse, only its current facts."""
+    given = [path for name, path in vars(args).items() if name in FOLDERS and name != "output"]
+    current = (Warehouse(spark, path).folders(tables.FACTS) or [path] for path in given)
+    return sum(Folder(spark, folder).size_bytes() for folders in current for folder in folders)
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "").replace("%", "%%")
 

@@ -95,7 +95,10 @@ def metrics_by_month(facts: DataFrame) -> DataFrame:
 
 
 def holdout_report(predicted_examples: DataFrame) -> DataFrame:
-    """One row: the split's sizes, the metrics on the test rows, and the fixed rules' F1 to beat."""
+    """One row: the split's sizes, the metrics on the test rows, and the fixed rules' F1 to beat.
+
+    The rules are judged on all rows, but only the test rows need a prediction.
+    """
     test = Confusion.count(among=in_split("test"))
     return predicted_examples.agg(
         F.count_if(in_split("train")).alias("train_rows"),

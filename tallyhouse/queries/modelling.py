@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.reshape import union_all
 from tallyhouse.model import drift, evaluation, explain, features, forest, selection
 from tallyhouse.operators import deliveries
 from tallyhouse.plans import dashboard, fraud_detection
@@ -54,7 +55,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's confusion matrix and metrics on held-out rows, beside the fixed rules' F1."""
     model, examples = forest.train(_facts(spark, data_dir))
-    return evaluation.holdout_report(forest.predict(model.forest, examples))
+    held_out = features.in_split("test")
+    predicted = forest.predict(model.forest, examples.where(held_out))
+    return evaluation.holdout_report(union_all([predicted, examples.where(~held_out)]))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

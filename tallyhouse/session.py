@@ -22,6 +22,10 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,9 +42,20 @@ def build_session(
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions by the size of the input, unless it is configured.
+
+    Adaptive execution merges partitions that turn out small, but it can't help too few large ones.
+    """
+    context = spark.sparkContext
+    if not context.getConf().contains(SHUFFLE_PARTITIONS):
+        needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, context.defaultParallelism))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of pieces into which a hot group is cut."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

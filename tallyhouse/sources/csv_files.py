@@ -36,10 +36,15 @@ EXCHANGE_OPTIONS = {
 
 
 class Landing(NamedTuple):
-    """A folder of CSV files. Without a ``line_end``, a record ends at any line break."""
+    """A folder of CSV files. Without a ``line_end``, a record ends at any line break.
+
+    With ``multiline``, a line break inside quotes is part of its field. That suits only files whose
+    quoting can be trusted, since one unclosed quote would swallow the records after it.
+    """
 
     folder: str
     line_end: str | None = None
+    multiline: bool = False
 
 
 def csv_table(name: str, schema: StructType) -> Table:
@@ -49,7 +54,15 @@ def csv_table(name: str, schema: StructType) -> Table:
 
 def scan_csv(spark: SparkSession, files: Landing, schema: StructType) -> DataFrame:
     """Typed rows from a folder of CSV files; see :func:`parse_lines`."""
-    return parse_lines(spark.read.text(files.folder, lineSep=files.line_end), schema)
+    if not files.multiline:
+        return parse_lines(spark.read.text(files.folder, lineSep=files.line_end), schema)
+    all_text = ", ".join(f"{name} string" for name in (*schema.names, "bad_line"))
+    records = spark.read.options(**EXCHANGE_OPTIONS).csv(
+        files.folder, all_text, mode="PERMISSIVE", columnNameOfCorruptRecord="bad_line"
+    )
+    sound = F.col("bad_line").isNull()
+    texts = records.withColumns({name: F.when(sound, F.col(name)) for name in schema.names})
+    return _all_typed(texts, schema)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -75,8 +88,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             F.when(~complete, line).alias("bad_line"),
         )
     )
-    typed = (_typed(F.col(column.name), column.dataType).alias(column.name) for column in schema)
-    return texts.select(*typed, "bad_line")
+    return _all_typed(texts, schema)
 
 
 def malformation(bad_line: Column) -> Column:
@@ -106,6 +118,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def _all_typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    typed = (_typed(F.col(column.name), column.dataType).alias(column.name) for column in schema)
+    return texts.select(*typed, "bad_line")
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return F.when(~text.isin(*MISSING_TOKENS), text)

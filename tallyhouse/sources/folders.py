@@ -2,7 +2,6 @@
 
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,20 +9,27 @@ class Folder:
     """A folder that need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._root = self._hadoop.Path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly inside that match a glob, in order."""
+        return [entry.getPath().getName() for entry in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        entries = self._glob(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def size_bytes(self) -> int:
+        """The size of everything inside."""
         if not self._fs.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+            return 0
+        return self._fs.getContentSummary(self._root).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -40,15 +46,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        never_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
-        try:
-            files.rename(draft, self._child(name), never_overwrite)
-        except Py4JJavaError:
-            if self.exists(name) and self._fs.exists(draft):
-                return False
-            raise
-        return True
+        if not self.exists(name) and self._fs.rename(draft, self._child(name)):
+            return True
+        if not self.exists(name):
+            raise OSError(f"could not rename {draft} to {name}")
+        return False
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""
@@ -57,5 +59,8 @@ class Folder:
         self._fs.deleteOnExit(made)
         return made.toString()
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._child(pattern))
+
     def _child(self, name: str):
         return self._fs.makeQualified(self._hadoop.Path(self._root, name))

@@ -7,6 +7,7 @@ ever altered or removed; :meth:`Warehouse.unlisted_folders` tells a retention po
 """
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from tallyhouse.sources.folders import Folder
 
 _COMMIT_LOCK = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -74,16 +77,9 @@ class Warehouse:
 
     def refresh(self) -> "Warehouse":
         """Move on to the newest version, to see what others have published."""
-        newest, stride = self.version, 1
-        # Versions are consecutive, so a galloping search spares listing a long history.
-        while stride:
-            if self._manifests.exists(_manifest_name(newest + stride)):
-                newest, stride = newest + stride, stride * 2
-            else:
-                stride //= 2
-        if newest != self.version:
-            manifest = json.loads(self._manifests.read_text(_manifest_name(newest)))
-            self.version, self._tables, self.notes = newest, manifest["tables"], manifest["notes"]
+        newest = self._manifests.last_name("*.json")
+        if newest not in (None, _manifest_name(self.version)):
+            self._adopt(json.loads(self._manifests.read_text(newest)))
         return self
 
     def folders(self, table: Table) -> list[str]:
@@ -122,7 +118,7 @@ class Warehouse:
 
     def stage_files(self, table: Table, write: Callable[[str], None]) -> Staged:
         """Stage something other than rows, such as a model, which ``write`` saves at a new path."""
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = f"{table.name}/write-{uuid4().hex}"
         write(f"{self.root}/{folder}")
         return Staged(folder)
 
@@ -159,7 +155,7 @@ class Warehouse:
         return [
             f"{self.root}/{name}/{folder}"
             for name, listed in self._tables.items()
-            for folder in Folder(self.spark, f"{self.root}/{name}").names()
+            for folder in Folder(self.spark, f"{self.root}/{name}").names("write-*")
             if f"{name}/{folder}" not in listed
         ]
 
@@ -177,11 +173,19 @@ class Warehouse:
                 clashes = [name for name in listed if self._tables.get(name) != based_on.get(name)]
                 if clashes:
                     raise WriteConflict(f"{self.root}: another writer changed {clashes}")
-                manifest = {"tables": self._tables | listed, "notes": self.notes | notes}
+                manifest = {
+                    "version": self.version + 1,
+                    "tables": self._tables | listed,
+                    "notes": self.notes | notes,
+                }
                 text = json.dumps(manifest, indent=1)
-                if self._manifests.create_text(_manifest_name(self.version + 1), text):
+                if self._manifests.create_text(_manifest_name(manifest["version"]), text):
                     break
-        self.version += 1
+        self._adopt(manifest)
+        log.info("published version %d of %s: %s", self.version, self.root, sorted(listed))
+
+    def _adopt(self, manifest: dict) -> None:
+        self.version = manifest["version"]
         self._tables, self.notes = manifest["tables"], manifest["notes"]
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.plans import analyst_sql, dashboard, governance, incremental, tables
+from tallyhouse.plans import analyst_sql, dashboard, exchange, governance, incremental, tables
 from tallyhouse.plans.refresh import STAGES, Refresh
 from tallyhouse.queries.drills import Outage, RefreshFailingInGold
 from tallyhouse.sources.csv_files import Landing
@@ -92,6 +92,21 @@ def test_a_csv_load_judges_copies_after_typing_and_quarantines_bad_lines(warehou
     assert reasons == [("customers", "field_count"), ("transactions", "quoting")]
 
 
+def test_the_rules_catch_exactly_the_defects_that_were_planted(spark, warehouse, tmp_path):
+    customers = [customer(f"C{n}", name="two\nlines") for n in range(100)]
+    transactions = [transaction(f"T{n}", customer_id=f"C{n % 100}") for n in range(500)]
+    governance.load_star_only(warehouse, *bank.extracts(spark, customers, transactions))
+    damaged = exchange.damaged_extracts(warehouse)
+    export, reloaded = (Warehouse(spark, tmp_path / name) for name in ("export", "reloaded"))
+    exchange.export_csv(export, *damaged)
+    files = export.folders(exchange.CUSTOMER_CSV) + export.folders(exchange.TRANSACTION_CSV)
+    governance.govern_csv(reloaded, *(Landing(folder, multiline=True) for folder in files))
+    caught = dict(rows_of(reloaded.read(tables.RUN_LOG), "metric", "value"))
+    both = damaged[1].where("amount IS NULL AND transaction_date = '00/00/0000'").distinct().count()
+    assert [caught[rule] for rule in ("C1", "C2", "T1", "T2", "T4")] == [2, 3, 10, 20, 15 - both]
+    assert rows_of(reloaded.read(tables.MALFORMED_LINES)) == []
+
+
 def test_an_sql_parameter_is_a_value_even_with_quotes(spark, loaded):
     question = "SELECT count(*) FROM fact_transactions WHERE transaction_type = ?"
     assert analyst_sql.run_sql(loaded, question, ["Deposit"]).first()[0] == 2

@@ -248,6 +248,11 @@ def test_identical_rows_of_one_class_can_be_learned(spark, label):
     assert explain.explain_flags(model.forest, split_examples).count() == label * 50 * len(FEATURES)
 
 
+def test_without_any_fraud_to_learn_from_no_model_suspects_anyone(small_model):
+    compared = selection.compare_models(small_model[1].where("fraud_label = 0"))
+    assert rows_of(compared, "fp", "accuracy_pct", "roc_auc") == [(0, 100, None)] * 4
+
+
 def test_the_fraud_job_publishes_all_of_its_output_or_none(spark, awkward_dir, monkeypatch):
     warehouse = InputFolder(spark, awkward_dir).star_warehouse()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
