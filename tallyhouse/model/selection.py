@@ -88,7 +88,7 @@ def tune_depth(
 def backtest(
     examples: DataFrame, cutoff: datetime.date, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Train on what happened before ``cutoff``; judge forest and rules on each month from then."""
+    """Train on what happened before ``cutoff``; test forest and rules on each later month."""
     earlier = F.col("date_id") < F.lit(cutoff.isoformat()).cast("date")
     with training_set(examples.where(earlier)) as training:
         forest = fit_forest(training, settings)

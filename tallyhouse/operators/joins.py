@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import fits_broadcast
+from tallyhouse.session import fits_broadcast, parallelism
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
@@ -29,11 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 def hot_condition(rows: DataFrame, key: str) -> Column | None:
     """True for a null key and for at most ``MAX_HOT_KEYS`` frequent ones; ``None`` if none is.
 
-    The keys are found in a sample of one column. They may steer a plan, but never a result.
+    A key is hot if it would fill half a shuffle partition on its own. That is judged from a sample
+    of one column, so the answer may steer a plan but never a result.
     """
     probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
-    frequent = probe.groupBy(key).count().where(F.col("count") >= MIN_PROBE_HITS)
-    hot = [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counted = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
+    top = counted.orderBy(F.desc("hits")).take(MAX_HOT_KEYS + 1)
+    half_partition = max((row.hits for row in top), default=0) / parallelism(rows.sparkSession) / 2
+    enough = max(half_partition, MIN_PROBE_HITS)
+    hot = [row[key] for row in top if row.hits >= enough and not row.is_total]
     if not hot:
         return None
     return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])

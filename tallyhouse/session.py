@@ -54,7 +54,7 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of pieces into which a hot group is cut."""
+    """The number of tasks among which a shuffle can divide its rows."""
     shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 

@@ -191,3 +191,27 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "score_feed": with_copies(scores),
         "governance_audit": [audit, audit | {"run_id": 3, "run_timestamp": JULY + timedelta(1)}],
     }
+
+
+def learnable_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The awkward tables with fewer large amounts, and labels that mostly follow a pattern.
+
+    As they are, they leave only some forty frauds to learn from. So further sound customers take
+    over most of the transactions, which gives a few hundred.
+    """
+    rng, tables = random.Random(seed), awkward_tables(seed)
+    sound_ids = [f"S{n}" for n in range(200)]
+    for customer_id in sound_ids:
+        values = {name: rng.choice(usual) for name, (usual, _) in CUSTOMER_VALUES.items()}
+        tables["raw_customers"].append(customer(customer_id, **values))
+    loans = {row["customer_id"] for row in tables["raw_customers"] if row["account_type"] == "Loan"}
+    for row in tables["raw_transactions"] + tables["transaction_feed"]:
+        if rng.random() < 0.9:
+            row["customer_id"] = rng.choice(sound_ids)
+        if row["amount"] and rng.random() < 0.8:
+            row["amount"] /= 8
+        is_large = (row["amount"] or 0) > 200_000
+        from_loan = row["transaction_type"] == "Withdrawal" and row["customer_id"] in loans
+        if row["fraud_label"] in (0, 1):
+            row["fraud_label"] = int(is_large or from_loan or rng.random() < 0.01)
+    return tables

@@ -17,11 +17,6 @@ from tests.bank import fact
 from tests.support import duck, expected, rows_of
 
 
-@pytest.fixture(params=["awkward_dir", "larger_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_frequent_values_are_within_their_bounds(spark, data_dir):
     extract = duck(data_dir, "SELECT * EXCLUDE (amount, fraud_label) FROM raw_transactions")
     cells = extract.to_pydict()

@@ -43,15 +43,22 @@ def answers(spark, data_dir: str):
     return lambda name: running[name].result()
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, sample_dir, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return sample_dir
+    return bank.write_inputs(tmp_path_factory.mktemp("learnable"), **bank.learnable_tables())
+
+
 @pytest.fixture(scope="module")
-def fitted(spark, sample_dir):
+def fitted(spark, data_dir):
     """The rows of each query that fits a model. They run side by side to save time."""
-    return answers(spark, sample_dir)
+    return answers(spark, data_dir)
 
 
 @pytest.fixture(scope="module")
-def examples(sample_dir) -> dict[str, dict]:
-    return {row["transaction_id"]: row for row in expected(sample_dir, "FROM examples")}
+def examples(data_dir) -> dict[str, dict]:
+    return {row["transaction_id"]: row for row in expected(data_dir, "FROM examples")}
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +92,9 @@ def test_the_two_types_matter_most(fitted):
     assert sum(row.importance for row in ranking) == pytest.approx(1)
 
 
-def test_the_fraud_job_scores_exactly_the_examples(fitted, examples, sample_dir):
+def test_the_fraud_job_scores_exactly_the_examples(fitted, examples, data_dir):
     stored = fitted("fraud_detection_run")
-    facts = expected(sample_dir, "SELECT * EXCLUDE (fraud_predicted) FROM facts")
+    facts = expected(data_dir, "SELECT * EXCLUDE (fraud_predicted) FROM facts")
     assert Counter(row[:7] for row in stored) == Counter(tuple(row.values()) for row in facts)
     for row in stored:
         is_example = row.transaction_id in examples
@@ -115,8 +122,8 @@ def test_separate_runs_fit_the_same_forest(fitted):
         ("stream_model_scoring", "delivery_id", "FROM valid_deliveries"),
     ],
 )
-def test_a_saved_forest_holds_up_on_the_feed(fitted, examples, sample_dir, name, key, source):
-    delivered = {row[key]: row for row in expected(sample_dir, source)}
+def test_a_saved_forest_holds_up_on_the_feed(fitted, examples, data_dir, name, key, source):
+    delivered = {row[key]: row for row in expected(data_dir, source)}
     assert sorted(row[key] for row in fitted(name)) == sorted(delivered)
     coded = {c: {row[c] for row in examples.values()} for c in ("transaction_type", "account_type")}
     for row in fitted(name):

@@ -59,9 +59,7 @@ def test_each_copy_of_a_row_has_a_chance_of_its_own(spark):
     assert within_chance(ids.count(None), 1_200)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "larger_dir", "empty_dir"])
-def test_the_seeded_sample_is_a_fair_part_of_the_extract(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_the_seeded_sample_is_a_fair_part_of_the_extract(spark, data_dir):
     everything = rows_of(read_input(spark, data_dir, "raw_transactions"))
     sample = rows_of(quality.seeded_sample(spark, data_dir))
     assert len(sample) == round(0.04 * len(everything))
@@ -73,9 +71,9 @@ def test_the_seeded_sample_is_a_fair_part_of_the_extract(spark, request, folder)
             assert within_chance(drawn[value], 0.04 * count)
 
 
-def test_planted_defects_have_exact_shares_and_are_independent(spark, sample_dir):
-    facts = {row["transaction_id"]: row for row in expected(sample_dir, "FROM facts")}
-    damaged = exchange.inject_defects(spark, sample_dir).collect()
+def test_planted_defects_have_exact_shares_and_are_independent(spark, data_dir):
+    facts = {row["transaction_id"]: row for row in expected(data_dir, "FROM facts")}
+    damaged = exchange.inject_defects(spark, data_dir).collect()
     assert sorted(row.transaction_id for row in damaged) == sorted(facts)
     for row in damaged:
         fact = facts[row.transaction_id]
@@ -122,9 +120,9 @@ def test_split_sizes_and_weights_of_a_worked_example(spark):
     assert rows_of(features.with_split(rows, seed=43)) != split
 
 
-def test_the_split_covers_every_example_and_is_even_over_the_months(spark, sample_dir):
-    examples = expected(sample_dir, "FROM examples")
-    split = dict(rows_of(modelling.stratified_split(spark, sample_dir), "transaction_id", "split"))
+def test_the_split_covers_every_example_and_is_even_over_the_months(spark, data_dir):
+    examples = expected(data_dir, "FROM examples")
+    split = dict(rows_of(modelling.stratified_split(spark, data_dir), "transaction_id", "split"))
     assert sorted(split) == sorted(row["transaction_id"] for row in examples)
     months = Counter((f"{row['date_id']:%Y-%m}", split[row["transaction_id"]]) for row in examples)
     for month, _ in months:
@@ -132,9 +130,9 @@ def test_the_split_covers_every_example_and_is_even_over_the_months(spark, sampl
         assert within_chance(held_out, (held_out + months[month, "train"]) / 5)
 
 
-def test_labels_are_the_rule_hits_plus_three_percent(spark, larger_dir):
-    hits = {r["transaction_id"]: r["any_rule"] for r in expected(larger_dir, "FROM wide_facts")}
-    labelled = rows_of(fraud.fraud_labelling(spark, larger_dir))
+def test_labels_are_the_rule_hits_plus_three_percent(spark, data_dir):
+    hits = {r["transaction_id"]: r["any_rule"] for r in expected(data_dir, "FROM wide_facts")}
+    labelled = rows_of(fraud.fraud_labelling(spark, data_dir))
     assert [(key, hit) for key, hit, _ in labelled] == sorted(hits.items())
     assert all(label == 1 for _, hit, label in labelled if hit)
     others = [label for _, hit, label in labelled if not hit]
