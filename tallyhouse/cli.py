@@ -38,15 +38,6 @@ from tallyhouse.streaming.catalog import STREAM_JOBS, STREAM_TABLES
 FAILED = 1
 REFUSED = 3
 
-# The batch jobs that apply a feed to a loaded warehouse, and the feed that each reads.
-FEED_JOBS = {
-    "append": (incremental.append_transactions, "transaction_feed"),
-    "merge": (incremental.merge_transactions, "transaction_feed"),
-    "upsert-customers": (incremental.upsert_customers, "customer_feed"),
-    "write-back": (incremental.write_back_scores, "score_feed"),
-    "score": (fraud_detection.score_new_transactions, "transaction_feed"),
-}
-
 FOLDERS = {
     "input": "folder of input tables, each named <table>.parquet",
     "warehouse": "folder of the warehouse",
@@ -104,9 +95,34 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(job.status())
 
 
-def apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    job, feed = FEED_JOBS[args.command]
-    job(Warehouse(spark, args.warehouse), read_checked(spark, args.input, feed))
+def append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the transaction feed's new transactions to the facts."""
+    feed = read_checked(spark, args.input, "transaction_feed")
+    incremental.append_transactions(Warehouse(spark, args.warehouse), feed)
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the transaction feed's new and corrected transactions into the facts."""
+    feed = read_checked(spark, args.input, "transaction_feed")
+    incremental.merge_transactions(Warehouse(spark, args.warehouse), feed)
+
+
+def upsert_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the customer feed's new and changed records to the dimension."""
+    feed = read_checked(spark, args.input, "customer_feed")
+    incremental.upsert_customers(Warehouse(spark, args.warehouse), feed)
+
+
+def write_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set the facts' predictions from the score feed."""
+    feed = read_checked(spark, args.input, "score_feed")
+    incremental.write_back_scores(Warehouse(spark, args.warehouse), feed)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the saved forest's predictions for deliveries that are not yet facts."""
+    feed = read_checked(spark, args.input, "transaction_feed")
+    _show(fraud_detection.score_new_transactions(Warehouse(spark, args.warehouse), feed))
 
 
 def replay_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,9 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=tallyhouse.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run: Callable, *folders: str, described_by: Callable | None = None):
-        summary = _summary(described_by or run)
-        sub = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="DIR", help=FOLDERS[folder])
@@ -190,8 +205,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is complete")
     sub.add_argument("--use-score-feed", action="store_true", help="score without training")
 
-    for name, (job, _) in FEED_JOBS.items():
-        command(name, apply_feed, "input", "warehouse", described_by=job)
+    command("append", append, "input", "warehouse")
+    command("merge", merge, "input", "warehouse")
+    command("upsert-customers", upsert_customers, "input", "warehouse")
+    command("write-back", write_back, "input", "warehouse")
+    command("score", score, "input", "warehouse")
     command("replay-orphans", replay_orphans, "warehouse")
 
     sub = command("stream", stream, "input", "warehouse")
@@ -210,7 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     ready_made = command("query", query, "input")
     ready_made.add_argument("name", choices=QUERIES, metavar="name")
     ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
-    ready_made.epilog = "\n".join(f"{name:28} {_summary(q)}" for name, q in QUERIES.items())
+    ready_made.epilog = "\n".join(f"{name:28} {q.__doc__}" for name, q in QUERIES.items())
 
     for sub in (ad_hoc, ready_made):
         sub.add_argument("--save", metavar="DIR", help="write all rows to this new folder")
@@ -238,10 +256,6 @@ def _input_bytes(spark: SparkSession, args: argparse.Namespace) -> int:
     return sum(Folder(spark, folder).size_bytes() for folders in current for folder in folders)
 
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0].replace("``", "").replace("%", "%%")
-
-
 def _value(text: str) -> object:
     try:
         return json.loads(text)

@@ -7,7 +7,7 @@ from tallyhouse.session import fits_broadcast, parallelism
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -49,7 +49,7 @@ def matching(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     While the changed keys can be broadcast, they filter the table before any shuffle. Beyond that
     the table is returned whole, and the caller's join does the work.
     """
-    keys = changes.select(key)
+    keys = changes.select(key).distinct()
     return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
 
 

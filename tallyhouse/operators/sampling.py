@@ -17,7 +17,7 @@ from tallyhouse.operators.keys import count_copies, repeat_rows
 from tallyhouse.sources.scratch import materialize
 
 TICKET_BITS = 64
-BITS_PER_PASS = 12
+BITS_PER_PASS = 10
 MAX_SORTED_TICKETS = 10_000
 SHORTLIST_DEVIATIONS = 6
 
@@ -67,7 +67,7 @@ def draw_strata(
             own = tickets.where(F.col("stratum") == stratum)
             last = _nth_ticket(own, quota, histograms[stratum], BITS_PER_PASS)
             wins = (number < last.number) | ((number == last.number) & (tie_break <= last.tie))
-            drawn |= (in_first == stratum) & wins
+            drawn |= (in_first if stratum else ~in_first) & wins
     return drawn
 
 
@@ -103,7 +103,7 @@ def _prefix(bits: int) -> Column:
 
 
 def _count_by_prefix(tickets: DataFrame, bits: int) -> dict[bool, Counter]:
-    """At most 4,096 counts per stratum, as the tickets agree in all but the last pass's bits."""
+    """At most 1,024 counts per stratum, as the tickets agree in all but the last pass's bits."""
     histograms = {}
     for stratum, prefix, count in tickets.groupBy("stratum", _prefix(bits)).count().collect():
         histograms.setdefault(stratum, Counter())[prefix] = count
@@ -117,7 +117,7 @@ def _nth_ticket(tickets: DataFrame, rank: int, histogram: Counter, bits: int) ->
         rank -= count
     candidates = tickets.where(_prefix(bits) == prefix)
     if count <= MAX_SORTED_TICKETS:
-        return candidates.orderBy("number", "tie").take(rank)[-1]
+        return candidates.orderBy("number", "tie").offset(rank - 1).first()
     if bits >= TICKET_BITS:
         raise ValueError("the identity columns of a draw must be unique together")
     (finer,) = _count_by_prefix(candidates, bits + BITS_PER_PASS).values()

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # No result depends on these, so the library also runs in a session that was made elsewhere.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,7 +21,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    COALESCE_CACHED: "true",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.reshape import union_labelled
+from tallyhouse.session import COALESCE_CACHED
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import BATCH_BYTES, stream_input
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -79,6 +80,9 @@ class StreamJob(ABC):
         warehouse = Warehouse(batch.sparkSession, self.warehouse.root, stamp={self._note: batch_id})
         if batch_id <= warehouse.notes.get(self._note, -1):
             return
+        # This session is the stream's own. Without the setting, a small cached batch would be
+        # written as one file per shuffle partition.
+        batch.sparkSession.conf.set(COALESCE_CACHED, "true")
         self.apply(warehouse, batch)
         for table in self.logs:
             if len(warehouse.folders(table)) > self.max_appends:

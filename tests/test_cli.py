@@ -47,6 +47,24 @@ def test_a_day_at_the_command_line(run, inputs, tmp_path):
     assert len(run("dashboard", *warehouse, "--output", tmp_path / "reports").splitlines()) == 7
 
 
+def test_from_csv_files_to_a_trained_and_maintained_warehouse(run, sample_dir, tmp_path):
+    source, warehouse = ("--input", sample_dir), ("--warehouse", tmp_path / "warehouse")
+    exported = run("export-csv", *source, "--output", tmp_path / "export")
+    folders = [f"--{line}".replace("\t", "=") for line in exported.splitlines()]
+    run("govern-csv", "--multiline", *folders, *warehouse)
+    assert "f1_pct" in run("detect-fraud", *warehouse, "--trees", 3, "--depth", 3)
+    assert "tx_type_enc" in run("explain", *warehouse)
+    for command in ("score", "append", "upsert-customers"):
+        run(command, *source, *warehouse)
+    assert "readmitted" in run("replay-orphans", *warehouse)
+
+    before = run("query", "monthly_volume", "--input", warehouse[1])
+    run("compact", *warehouse)
+    assert run("query", "monthly_volume", "--input", warehouse[1]) == before
+    assert run("list-unused", *warehouse).count("fact_transactions") == 4
+    assert "transactions\t" in run("plant-defects", *warehouse, "--output", tmp_path / "damaged")
+
+
 def test_a_refused_load_and_a_missing_table_have_their_exit_codes(run, inputs, tmp_path):
     warehouse = ("--warehouse", tmp_path / "warehouse")
     findings = run("govern", "--strict", "--input", inputs, *warehouse, status=cli.REFUSED)

@@ -14,6 +14,7 @@ from tallyhouse.operators.deliveries import valid_transactions
 from tallyhouse.plans import analyst_sql, fraud_detection, governance, incremental, tables
 from tallyhouse.queries import streams_sql
 from tallyhouse.queries.folder import InputFolder
+from tallyhouse.session import COALESCE_CACHED
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.fraud import ALERTS, FraudAlerts, ModelScoring, ScoreWriteback
@@ -22,7 +23,7 @@ from tallyhouse.streaming.quality import DailyQuality, FeedGovernance
 from tallyhouse.streaming.volume import MonthlyVolume
 from tests import bank
 from tests.bank import customer, delivery, score, transaction
-from tests.support import assert_same, duck, rows_of
+from tests.support import assert_same, duck, rows_of, settings
 
 STATEMENTS = {
     FeedGovernance: streams_sql.STREAM_GOVERNANCE,
@@ -142,6 +143,12 @@ def test_streamed_scores_reach_analysts_and_a_correction_still_resets_them(spark
     assert predictions() == [(-1,)]
 
 
+def test_a_small_batch_is_not_scattered_over_many_files(spark, sample_dir):
+    warehouse = InputFolder(spark, sample_dir).customer_warehouse()
+    with settings(spark, {"spark.sql.shuffle.partitions": "200", COALESCE_CACHED: "false"}):
+        assert len(FeedGovernance(warehouse).catch_up(sample_dir).inputFiles()) == 2
+
+
 def test_compaction_makes_streamed_scores_permanent(loaded, tmp_path):
     arrive(tmp_path, "score_feed", [score("T1", 0, 0.9)])
     ScoreWriteback(loaded).catch_up(str(tmp_path))
