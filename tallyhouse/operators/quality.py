@@ -7,8 +7,17 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import month_label, parse_date
 from tallyhouse.functions.missing import is_finite, is_true, missing_as_null
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, ORPHAN_RULE, Policy, transaction_rules
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import count_copies
 
+# The spellings of a date that could be rewritten as year-month-day: pattern and replacement.
+DATE_REMEDIES = {
+    "trim": (r"\A *([^ ]+) *\z", "$1"),
+    "drop_time": (r"\A([0-9-]+)[ T][0-9:]+\z", "$1"),
+    "add_hyphens": (r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3"),
+    "day_first": (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1"),
+}
+
 
 def quality_by_branch(verdicts: DataFrame) -> DataFrame:
     """Per branch: the transactions it sent, those that each rule removed, and its pass rate."""
@@ -44,6 +53,29 @@ def orphan_causes(
     return traced.select("customer_id", cause.alias("cause"), "tx_count", "total_amount")
 
 
+def remediation_yield(verdicts: DataFrame, register: DataFrame) -> DataFrame:
+    """The rejected transactions that would pass if their date or customer id were tidied.
+
+    The rules repair neither, since a repair is a guess. This tells what each guess would win, per
+    pair of ``date_fix`` and ``customer_fix``; ``none`` means that the value is fine as it is.
+    """
+    text = F.col("transaction_date")
+    readings = {"none": text} | {
+        name: F.regexp_replace(text, *rewrite) for name, rewrite in DATE_REMEDIES.items()
+    }
+    date_fixes = (F.when(parse_date(date).isNotNull(), name) for name, date in readings.items())
+    customer_fix = F.when(F.col("known_customer"), "none").otherwise(F.col("tidying"))
+    rejected = verdicts.where(F.col("rule_id").isin("T4", ORPHAN_RULE))
+    tidied = rejected.withColumn("customer_id", F.upper(F.trim("customer_id")))
+    tidy_ids = register.select("customer_id", F.lit("trim_and_upper").alias("tidying"))
+    return (
+        lookup(tidied, tidy_ids, "customer_id", "left")
+        .groupBy(F.coalesce(*date_fixes).alias("date_fix"), customer_fix.alias("customer_fix"))
+        .agg(F.count("*").alias("tx_count"), money.total(F.col("amount")).alias("total_amount"))
+        .dropna()
+    )
+
+
 def double_charges(raw_transactions: DataFrame) -> DataFrame:
     """Per customer: the transactions that were booked more than once, and the money to refund."""
     amount, surplus = F.col("amount"), F.col("copies") - 1

@@ -52,6 +52,13 @@ def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_causes(cleaning.transaction_verdicts(customers, transactions), customers)
 
 
+def remediation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rejected rows and rupees each repair of dates or customer ids would win back."""
+    customers, transactions = InputFolder(spark, data_dir).extracts
+    verdicts = cleaning.transaction_verdicts(customers, transactions)
+    return quality.remediation_yield(verdicts, cleaning.customer_register(customers))
+
+
 def quality_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which branches send the dirtiest transactions: rule counts and a pass rate for each."""
     verdicts = cleaning.transaction_verdicts(*InputFolder(spark, data_dir).extracts)

@@ -64,6 +64,30 @@ ORPHAN_CAUSES = f"""WITH {WAREHOUSE}
            count(*) AS tx_count, {money("amount")} AS total_amount
     FROM transaction_rows WHERE fate = 'T5' GROUP BY customer_id"""
 
+
+def _reads_as(shape: str, text: str, layout: str) -> str:
+    return f"transaction_date SIMILAR TO '{shape}' AND year(try_strptime({text}, '{layout}')) > 0"
+
+
+_ISO = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_ISO_PART = f"regexp_extract(transaction_date, '{_ISO}')"
+
+REMEDIATION_YIELD = f"""WITH {WAREHOUSE},
+    remedied AS (
+        SELECT amount,
+               CASE WHEN date_id IS NOT NULL THEN 'none'
+                    WHEN {_reads_as(f" *{_ISO} *", _ISO_PART, "%Y-%m-%d")} THEN 'trim'
+                    WHEN {_reads_as(f"{_ISO}[ T][0-9:]+", _ISO_PART, "%Y-%m-%d")} THEN 'drop_time'
+                    WHEN {_reads_as("[0-9]{8}", "transaction_date", "%Y%m%d")} THEN 'add_hyphens'
+                    WHEN {_reads_as("../../[0-9]{4}", "transaction_date", "%d/%m/%Y")}
+                    THEN 'day_first' END AS date_fix,
+               CASE WHEN customer_id IN (SELECT customer_id FROM clean_customers) THEN 'none'
+                    WHEN upper(trim(customer_id, ' ')) IN (SELECT customer_id FROM clean_customers)
+                    THEN 'trim_and_upper' END AS customer_fix
+        FROM transaction_rows WHERE fate IN ('T4', 'T5'))
+    SELECT date_fix, customer_fix, count(*) AS tx_count, {money("amount")} AS total_amount
+    FROM remedied WHERE date_fix IS NOT NULL AND customer_fix IS NOT NULL GROUP BY ALL"""
+
 QUALITY_BY_BRANCH = f"""WITH {WAREHOUSE}
     SELECT branch_id, count(*) AS raw_rows,
            {", ".join(count(f"fate = 'T{n}'") + f" AS t{n}" for n in range(1, 6))},
