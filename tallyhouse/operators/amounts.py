@@ -46,7 +46,7 @@ def outlier_limits(facts: DataFrame, deviations: float = 3.0) -> DataFrame:
     histogram = materialize(facts.groupBy(kind, F.ln("amount").alias("log")).count())
     unsettled = materialize(
         histogram.groupBy("type").agg(
-            F.lit(-1).alias("rounds"),
+            F.lit(0).alias("rounds"),
             (F.sum(log * count) / F.sum(count)).alias("mean"),
             F.min(log).alias("low"),
             F.max(log).alias("high"),
@@ -55,8 +55,8 @@ def outlier_limits(facts: DataFrame, deviations: float = 3.0) -> DataFrame:
     settled = []
     while True:
         clipped = materialize(_clip(histogram, unsettled, deviations))
-        settled.append(clipped.where(~F.col("drops")))
-        unsettled = clipped.where("drops").select(*unsettled.columns)
+        settled.append(clipped.where("settled"))
+        unsettled = clipped.where(~F.col("settled")).select(*unsettled.columns)
         if unsettled.isEmpty():
             break
     return union_all(settled).select(
@@ -66,11 +66,14 @@ def outlier_limits(facts: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def _clip(histogram: DataFrame, intervals: DataFrame, deviations: float) -> DataFrame:
-    """Measure what lies inside each type's interval, and narrow the interval accordingly."""
+    """Measure what lies inside each type's interval, and narrow the interval accordingly.
+
+    The moments are taken about the previous mean. Where that turns out to lie far outside what is
+    left, the variance has lost its precision, so the pass only moves the mean and drops nothing.
+    """
     log, count = F.col("log"), F.col("count")
     inside = log.between(F.col("low"), F.col("high"))
     kept = F.sum(F.when(inside, count))
-    # Moments about the previous mean, which is close to the new one, lose no precision.
     offset = F.when(inside, log - F.col("mean"))
     shift = F.sum(offset * count) / kept
     variance = F.greatest(F.sum(offset * offset * count) / kept - shift * shift, F.lit(0.0))
@@ -88,15 +91,17 @@ def _clip(histogram: DataFrame, intervals: DataFrame, deviations: float) -> Data
         )
     )
     mean, reach = F.col("mean") + F.col("shift"), F.col("reach")
-    low = F.greatest("least", mean - reach - LIMIT_TOLERANCE)
-    high = F.least("greatest", mean + reach + LIMIT_TOLERANCE)
+    precise = F.abs("shift") <= 10 * reach + LIMIT_TOLERANCE
+    low = F.greatest("least", F.when(precise, mean - reach - LIMIT_TOLERANCE))
+    high = F.least("greatest", F.when(precise, mean + reach + LIMIT_TOLERANCE))
+    drops = (low > F.col("least")) | (high < F.col("greatest"))
     return measured.withColumns(
         {
-            "rounds": F.col("rounds") + 1,
+            "rounds": F.col("rounds") + drops.cast("int"),
             "mean": mean,
             "low": low,
             "high": high,
             "upper_limit": F.exp(mean + reach),
-            "drops": (low > F.col("least")) | (high < F.col("greatest")),
+            "settled": precise & ~drops,
         }
     )

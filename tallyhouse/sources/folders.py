@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._root = self._hadoop.Path(path)
+        self._root = self._hadoop.Path(str(path))
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str) -> bool:

@@ -182,8 +182,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     scores = [score(f"T{rng.randrange(5500)}", rng.randrange(3), pick(*risks)) for _ in range(8000)]
     audit = dict(zip(schemas.AUDIT.names, (9, JULY, 20, 19, None, 0, 88.85, 88.85), strict=True))
     return {
-        "raw_customers": customers,
-        "raw_transactions": transactions,
+        "raw_customers": customers + [dict.fromkeys(schemas.CUSTOMER.names)] * 2,
+        "raw_transactions": transactions + [dict.fromkeys(schemas.TRANSACTION.names)] * 2,
         "customer_csv": archive(map(line, customers)),
         "transaction_csv": archive(map(line, transactions)),
         "customer_feed": feed([a_customer(130) for _ in range(150)] + customers[:30]),

@@ -82,6 +82,7 @@ def test_clipping_at_its_edges(spark, no_broadcast):
         None: [0.1] * 3_000,
         "exactly three deviations": [3.0] * 9 + [70.0],
         "leaves only equals": [3.0] * 10 + [1e9],
+        **{f"leaves a narrow rest {n}": [1e9, 1e9 + 0.01] * n + [0.01] for n in (10, 11, 12)},
         "one": [5.0],
         "peeled one by one": [1.0] * 200 + [math.exp(700 / 6**n) for n in range(8)],
     }

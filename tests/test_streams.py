@@ -38,11 +38,12 @@ ONE_FILE = 1
 
 
 def arrive(inbox: Path, feed: str, rows) -> None:
-    """Put one more file into a feed's folder."""
+    """Put one more file into a feed's folder, whole, as a stream may be watching it."""
     folder = inbox / f"{feed}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    table = bank.arrow(rows, INPUT_SCHEMAS[feed])
-    pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(bank.arrow(rows, INPUT_SCHEMAS[feed]), inbox / name)
+    (inbox / name).rename(folder / name)
 
 
 def run_roughly(job_class, warehouse, data_dir: str, inbox: Path):
