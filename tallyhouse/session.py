@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -95,5 +96,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, width: int = 8) -> dict:
     """The result of a Spark ``action`` per item. They run side by side, to fill idle cores."""
     with ThreadPoolExecutor(width) as pool:
-        running = {i: pool.submit(inheritable_thread_target(spark)(action), i) for i in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
         return {item: future.result() for item, future in running.items()}

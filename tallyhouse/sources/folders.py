@@ -1,5 +1,6 @@
 """Small files and folders on whichever Hadoop file system a path names (local, HDFS, S3, ...)."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,26 +39,38 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False if the name is already taken."""
-        draft = self._child(f"draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def create_file(self, name: str, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self.exists(name) and self._fs.rename(draft, self._child(name)):
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all. False if the name is already taken."""
+        draft = f"draft-{uuid4().hex}"
+        self.create_file(draft, text.encode())
+        if not self.exists(name) and self._fs.rename(self._child(draft), self._child(name)):
             return True
         if not self.exists(name):
             raise OSError(f"could not rename {draft} to {name}")
         return False
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
+    def create_temporary(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a new, uniquely named subfolder that goes away when the application ends.
+
+        Returns its path, and a function that removes it sooner.
+        """
         made = self._child(f"{prefix}-{uuid4().hex}")
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
-        return made.toString()
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return made.toString(), remove
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._child(pattern))

@@ -1,19 +1,41 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder
 
+# The open scopes, outermost first. Each removes the folders that were made on its behalf.
+_SCOPES: ContextVar[tuple[ExitStack, ...]] = ContextVar("scratch_scopes", default=())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders and tables made inside as soon as the block or function ends.
+
+    No frame that reads one of them may be used afterwards; see :func:`materialize_result`.
+    """
+    with ExitStack() as scope, _with_scopes((*_SCOPES.get(), scope)):
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).create_temporary(f"tallyhouse-{purpose}")
+    """A new folder that every executor can reach.
+
+    It lasts until the innermost :func:`scratch_scope` ends, or else as long as the application.
+    """
+    path, remove = shared_root(spark).create_temporary(f"tallyhouse-{purpose}")
+    if scopes := _SCOPES.get():
+        scopes[-1].callback(remove)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return it as a Parquet table in the shared folder.
+    """Compute ``frame`` once and return it as a Parquet table in a :func:`scratch_folder`.
 
     Unlike a cache, the table outlives any executor, lets later passes read only the columns they
     need, and has a true size by which joins can be planned.
@@ -24,12 +46,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def materialize_result(frame: DataFrame) -> DataFrame:
+    """As :func:`materialize`, for the one table that is to outlive the innermost scope."""
+    with _with_scopes(_SCOPES.get()[:-1]):
+        return materialize(frame)
+
+
+def shared_root(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a local session may do without naming one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return Folder(spark, root)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return Folder(spark, context.getCheckpointDir())
+
+
+@contextmanager
+def _with_scopes(scopes: tuple[ExitStack, ...]) -> Iterator[None]:
+    token = _SCOPES.set(scopes)
+    try:
+        yield
+    finally:
+        _SCOPES.reset(token)
