@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.missing import is_finite, missing_as_null
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import built_once, lookup
 from tallyhouse.operators.keys import one_per_key
 from tallyhouse.operators.rules import Check, Fill, RuleSet
 
@@ -69,9 +69,12 @@ def transaction_rules() -> RuleSet:
     )
 
 
-def mark_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def mark_known_customers(
+    rows: DataFrame, customers: DataFrame, hot: list | None = None
+) -> DataFrame:
     """Add the columns of ``customers`` (one row per id), and ``known_customer`` on a match."""
-    return lookup(rows, customers.withColumn("known_customer", F.lit(True)), "customer_id", "left")
+    marked = customers.withColumn("known_customer", F.lit(True))
+    return lookup(rows, marked, "customer_id", "left", hot)
 
 
 def customer_register(raw_customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -108,7 +111,7 @@ def clean_transactions(
     raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The survivors of T1 to T5, their dates still text. A rejected customer takes theirs along."""
-    ids = customer_register(raw_customers, policy).select("customer_id")
+    ids = built_once(customer_register(raw_customers, policy).select("customer_id"))
     return passing_transactions(raw_transactions, ids).select(*schemas.TRANSACTION.names).distinct()
 
 
@@ -117,17 +120,10 @@ def customer_verdicts(raw_customers: DataFrame, policy: Policy = DEFAULT_POLICY)
     return customer_rules(policy).verdicts(missing_as_null(raw_customers))
 
 
-def marked_transactions(
-    raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """All rows, ready for the rules, with ``loadable`` telling whether their customer is."""
-    register = customer_register(raw_customers, policy).select("customer_id", "loadable")
-    return mark_known_customers(missing_as_null(raw_transactions), register)
-
-
 def transaction_verdicts(
     raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The verdicts of T1 to T5."""
-    rows = marked_transactions(raw_customers, raw_transactions, policy)
-    return transaction_rules().verdicts(rows.drop("loadable"))
+    ids = built_once(customer_register(raw_customers, policy).select("customer_id"))
+    rows = mark_known_customers(missing_as_null(raw_transactions), ids)
+    return transaction_rules().verdicts(rows)

@@ -4,6 +4,9 @@ A row can pass all nine rules and still break one. When clean rows share a key,
 back, since nothing tells which is right.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +14,9 @@ from tallyhouse.functions.missing import missing_as_null
 from tallyhouse.functions.reshape import stack, union_labelled
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
-from tallyhouse.operators.joins import hot_condition
+from tallyhouse.operators.joins import built_once, hot_keys, is_among
 from tallyhouse.operators.rules import RuleSet
+from tallyhouse.sources.scratch import materialize
 
 KEY_RULE = "KEY"
 
@@ -26,7 +30,7 @@ CONSTRAINTS = {
 def customer_outcomes(raw_customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Customer verdicts in which clean rows that can't be loaded are charged to ``KEY``."""
     rows, key = missing_as_null(raw_customers), "customer_id"
-    verdicts = _with_holders(cleaning.customer_rules(policy), rows, key, hot_condition(rows, key))
+    verdicts = _with_holders(cleaning.customer_rules(policy), rows, key, hot_keys(rows, key)[key])
     return _charge_key_rule(verdicts, key, complete=F.col("name").isNotNull())
 
 
@@ -34,10 +38,13 @@ def transaction_outcomes(
     raw_customers: DataFrame, raw_transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Transaction verdicts in which clean rows that can't be loaded are charged to ``KEY``."""
-    key = "transaction_id"
-    rows = cleaning.marked_transactions(raw_customers, raw_transactions, policy)
-    is_hot = hot_condition(missing_as_null(raw_transactions), key)
-    verdicts = _with_holders(cleaning.transaction_rules(), rows, key, is_hot)
+    rows, key = missing_as_null(raw_transactions), "transaction_id"
+    hot = hot_keys(rows, key, "customer_id")
+    register = cleaning.customer_register(raw_customers, policy).select("customer_id", "loadable")
+    mark = partial(
+        cleaning.mark_known_customers, customers=built_once(register), hot=hot["customer_id"]
+    )
+    verdicts = _with_holders(cleaning.transaction_rules(), rows, key, hot[key], mark)
     return _charge_key_rule(verdicts, key, complete=F.col("loadable"))
 
 
@@ -63,19 +70,26 @@ def violation_counts(clean_customers: DataFrame, clean_transactions: DataFrame)
     return union_labelled(counted, "table_name")
 
 
-def _with_holders(rules: RuleSet, rows: DataFrame, key: str, is_hot: Column | None) -> DataFrame:
+def _with_holders(
+    rules: RuleSet,
+    rows: DataFrame,
+    key: str,
+    hot: list,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The verdicts, each with the number of clean ``holders`` of its key.
 
     One shuffle by key serves both to drop the copies and to count the holders. The few hot keys
-    would overload a task that way, so their rows are spread by content and counted apart.
+    would overload a task that way, so their rows are spread by content and counted apart. They
+    are set aside before ``prepare`` adds what the rules need, which may split the rows once more.
     """
-    holders = F.count_if(F.col("rule_id").isNull())
-    usual = rows if is_hot is None else rows.where(~is_hot)
+    holders, is_hot = F.count_if(F.col("rule_id").isNull()), is_among(key, hot)
+    usual = prepare(rows.where(~is_hot) if hot else rows)
     verdicts = rules.verdicts(usual.repartition(key))
     verdicts = verdicts.withColumn("holders", holders.over(Window.partitionBy(key)))
-    if is_hot is None:
+    if not hot:
         return verdicts
-    crowded = rules.verdicts(rows.where(is_hot))
+    crowded = rules.verdicts(prepare(materialize(rows.where(is_hot))))
     counted = crowded.groupBy(key).agg(holders.alias("holders"))
     return verdicts.unionByName(crowded.join(F.broadcast(counted), key, "left"))
 

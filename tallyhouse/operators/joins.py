@@ -4,45 +4,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import fits_broadcast, parallelism
+from tallyhouse.sources.scratch import materialize
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: list | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has each key once: inner, left, left_semi or left_anti.
 
     A table within the broadcast threshold is broadcast, and ``rows`` don't move. With a larger one
     the rows are split. Those of null and hot keys still stay where they are and meet their few
-    table rows by broadcast; only the evenly spread rest is shuffled.
+    table rows by broadcast; only the evenly spread rest is shuffled. A caller who has already
+    asked :func:`hot_keys` passes the answer as ``hot``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    is_hot, needed = hot_condition(rows, key), matching(table, rows, key)
-    if is_hot is None:
+    hot, needed = hot_keys(rows, key)[key] if hot is None else hot, matching(table, rows, key)
+    if not hot:
         return rows.join(needed, key, how)
+    is_hot = is_among(key, hot)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(needed, key, how).union(in_place)
 
 
-def hot_condition(rows: DataFrame, key: str) -> Column | None:
-    """True for a null key and for at most ``MAX_HOT_KEYS`` frequent ones; ``None`` if none is.
+def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
+    """Per key column its hot values, null included, and at most ``MAX_HOT_KEYS`` in all.
 
-    A key is hot if it would fill half a shuffle partition on its own. That is judged from a sample
-    of one column, so the answer may steer a plan but never a result.
+    A value is hot if it would fill half a shuffle partition on its own. That is judged from one
+    sample of these columns, so the answer may steer a plan but never a result.
     """
-    probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
-    counted = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
-    top = counted.orderBy(F.desc("hits")).take(MAX_HOT_KEYS + 1)
-    half_partition = max((row.hits for row in top), default=0) / parallelism(rows.sparkSession) / 2
-    enough = max(half_partition, MIN_PROBE_HITS)
-    hot = [row[key] for row in top if row.hits >= enough and not row.is_total]
-    if not hot:
-        return None
+    probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
+    column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    counted = probe.groupingSets([[], *([key] for key in keys)], *keys).agg(
+        F.count("*").alias("_hits"), column.alias("_column")
+    )
+    top = counted.orderBy(F.desc("_hits")).take(MAX_HOT_KEYS + 1)
+    total = max((row["_hits"] for row in top), default=0)
+    enough = max(total / parallelism(rows.sparkSession) / 2, MIN_PROBE_HITS)
+    hot = [row for row in top if row["_hits"] >= enough]
+    return {key: [row[key] for row in hot if row["_column"] == key] for key in keys}
+
+
+def is_among(key: str, hot: list) -> Column:
+    """True for a null key and for the ``hot`` ones."""
     return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
 
 
+def built_once(table: DataFrame) -> DataFrame:
+    """A derived table for :func:`lookup`, stored if it is so large that it may be read twice."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def matching(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows of a large table that ``changes`` could touch, as far as a scan can tell.
 

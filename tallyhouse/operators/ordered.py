@@ -20,6 +20,7 @@ def running_totals(
     order: Column,
     totals: Mapping[str, Column],
     slice_bytes: int = SLICE_BYTES,
+    min_slices: int = 1,
 ) -> DataFrame:
     """Add the sums of ``totals`` up to and including each row, within its group.
 
@@ -28,7 +29,7 @@ def running_totals(
     slices are stored because their boundaries come from a sample and must not move on a retry.
     """
     sliced = materialize(rows.withColumn("_slice", F.lit(0)))
-    slices = math.ceil(estimated_bytes(sliced) / slice_bytes)
+    slices = max(math.ceil(estimated_bytes(sliced) / slice_bytes), min_slices)
     piece = [*groups, "_slice"]
     so_far = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     own = {name: F.sum(value).over(so_far) for name, value in totals.items()}

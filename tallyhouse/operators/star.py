@@ -7,7 +7,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import weekday_name
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import built_once, lookup
 from tallyhouse.operators.keys import one_per_key
 
 
@@ -25,7 +25,7 @@ def facts_with_customer(
     and one shuffle by transaction id.
     """
     register = cleaning.customer_register(raw_customers, policy).select(*_profile(), "loadable")
-    passing = cleaning.passing_transactions(raw_transactions, register)
+    passing = cleaning.passing_transactions(raw_transactions, built_once(register))
     keyed = one_per_key(passing, "transaction_id", schemas.TRANSACTION.names)
     loaded = keyed.where(~F.col("contested") & F.col("loadable"))
     return as_facts(loaded.drop("contested", "loadable"))
