@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.ratios import percent_or_zero
+from tallyhouse.functions.ratios import percent, percent_or_zero
 from tallyhouse.functions.reshape import stack
 from tallyhouse.functions.segments import is_fraud, is_labelled
 from tallyhouse.model.features import in_split
 from tallyhouse.operators.fraud_rules import any_rule
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.scores import scored_only
+from tallyhouse.schemas import UNSCORED
 
 CELLS = ("tn", "fp", "fn", "tp")
 METRICS = ("accuracy_pct", "precision_pct", "recall_pct", "f1_pct")
@@ -109,6 +110,21 @@ def holdout_report(predicted_examples: DataFrame) -> DataFrame:
     )
 
 
+def run_figures(split_facts: DataFrame) -> DataFrame:
+    """One row on a fraud job, from the facts that it stored: examples, split and test metrics."""
+    train, test = (Confusion.count(among=in_split(name)) for name in ("train", "test"))
+    return split_facts.agg(
+        (train.rows + test.rows).alias("row_count"),
+        percent(train.frauds + test.frauds, train.rows + test.rows).alias("fraud_rate_pct"),
+        train.rows.alias("train_rows"),
+        train.frauds.alias("train_frauds"),
+        test.rows.alias("test_rows"),
+        test.frauds.alias("test_frauds"),
+        *test.columns(*CELLS, *METRICS),
+        F.count_if(F.col("fraud_predicted") != UNSCORED).alias("predictions_written"),
+    )
+
+
 def precision_recall_curve(
     labelled: DataFrame, score: str, target_recall_pct: int = 80
 ) -> DataFrame:

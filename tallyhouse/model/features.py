@@ -2,9 +2,10 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from fractions import Fraction
+from itertools import groupby
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +14,10 @@ from tallyhouse.functions.ratios import percent
 from tallyhouse.functions.reshape import stack
 from tallyhouse.functions.segments import is_fraud, is_high_amount, is_labelled
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keys import count_copies
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.sampling import draw_strata, exact_share
 from tallyhouse.schemas import INT, TEXT, schema
+from tallyhouse.session import local_table
 from tallyhouse.sources.scratch import materialize
 
 FEATURES = (
@@ -41,8 +42,10 @@ SOURCES = (
 )
 
 SEED = 42
+TEST_SHARE = 0.2
 
-POOLING_BINS = {"amount": 256, "account_age_days": 32, "credit_score": 16}
+# Up to this many category values are numbered in memory, and more by a distributed count.
+MAX_LOCAL_CODES = 10_000
 
 CATEGORY_CODE = schema(feature=TEXT, value=TEXT, code=INT)
 
@@ -63,12 +66,17 @@ def examples(facts_with_customer: DataFrame) -> DataFrame:
 
 
 def category_codes(rows: DataFrame) -> DataFrame:
-    """For each category, its values numbered from 0 in code point order."""
+    """For each category, its values numbered from 0 in code point order; cheap to read again."""
     texts = (text.alias(name) for name, text in categories().items())
     combinations = rows.select(*texts).distinct()
     values = combinations.select(stack({"feature": n, "value": F.col(n)} for n in categories()))
+    few = values.distinct().orderBy("feature", "value").take(MAX_LOCAL_CODES + 1)
+    if len(few) <= MAX_LOCAL_CODES:
+        by_feature = (group for _, group in groupby(few, key=lambda row: row.feature))
+        coded = [(*row, code) for group in by_feature for code, row in enumerate(group)]
+        return local_table(rows.sparkSession, coded, CATEGORY_CODE)
     ranked = running_totals(values.distinct(), ["feature"], F.col("value"), {"place": F.lit(1)})
-    return ranked.select("feature", "value", (F.col("place") - 1).cast("int").alias("code"))
+    return materialize(ranked.withColumn("code", F.col("place") - 1).to(CATEGORY_CODE))
 
 
 def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -89,45 +97,32 @@ def encoded_examples(
     Given a seed, the examples also get the column of :func:`with_split`.
     """
     rows = materialize(examples(facts_with_customer))
-    codes = materialize(category_codes(rows))
+    codes = category_codes(rows)
     if split_seed is not None:
         rows = with_split(rows, seed=split_seed)
     return encode(rows, codes), codes
 
 
-def pool(encoded: DataFrame) -> DataFrame:
-    """Nearly equal examples as one, with the number of ``copies`` it stands for.
-
-    A tree only ever asks on which side of a quantile a number lies, so little is lost by moving
-    each number to the middle of its quantile bin. Every example still counts, but the size of the
-    result is bounded by the bins and categories instead of growing with the facts.
-    """
-    halves = {
-        name: F.percentile_approx(name, [step / (2 * bins) for step in range(1, 2 * bins)])
-        for name, bins in POOLING_BINS.items()
-    }
-    quantiles = encoded.agg(*(steps.alias(name) for name, steps in halves.items())).first()
-    for name in POOLING_BINS:
-        # The quantiles alternate between the middle of one bin and the start of the next.
-        middles, starts = quantiles[name][0::2], [-math.inf, *quantiles[name][1::2]]
-        middle_from = {start: middles[starts.index(start)] for start in starts}
-        binner = Bucketizer(splits=[*middle_from, math.inf], inputCol=name, outputCol="_bin")
-        middle = F.lit(list(middle_from.values()))[F.col("_bin").cast("int")]
-        encoded = binner.transform(encoded).withColumn(name, middle).drop("_bin")
-    return count_copies(encoded.select(*FEATURES, "fraud_label"))
-
-
-def with_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test: a random division of exact size with equal shares of fraud."""
+    return rows.withColumn("split", draw_split(rows, test_share, seed))
+
+
+def draw_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """The column of :func:`with_split`, which needs only a row's id and label."""
+    is_test = draw_stratified(rows, lambda size: math.ceil(exact_share(test_share) * size), seed)
+    return F.when(is_test, "test").otherwise("train")
+
+
+def draw_stratified(rows: DataFrame, quota: Callable[[int], int], seed: int | str) -> Column:
+    """True for exactly ``quota(all rows)`` examples, which have the same share of fraud as all."""
 
     def quotas(sizes: Counter) -> dict[bool, int]:
-        held_out = math.ceil(exact_share(test_share) * sizes.total())
-        fraud_share = Fraction(sizes[True], sizes.total() or 1)
-        frauds = math.floor(held_out * fraud_share + Fraction(1, 2))
-        return {True: frauds, False: held_out - frauds}
+        drawn = quota(sizes.total())
+        frauds = math.floor(drawn * Fraction(sizes[True], sizes.total() or 1) + Fraction(1, 2))
+        return {True: frauds, False: drawn - frauds}
 
-    is_test = draw_strata(rows, ["transaction_id"], is_fraud(), quotas, seed)
-    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    return draw_strata(rows, ["transaction_id"], is_fraud(), quotas, seed)
 
 
 def in_split(name: str) -> Column:

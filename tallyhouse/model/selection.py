@@ -44,7 +44,7 @@ def compare_models(
         "never_fraud": None,
     }
     test = split_examples.where(in_split("test"))
-    with training_set(split_examples.where(in_split("train"))) as training:
+    with training_set(split_examples.where(in_split("train")), settings) as training:
 
         def contest(name: str) -> DataFrame:
             learner = learners[name]
@@ -64,7 +64,7 @@ def tune_depth(
     fold_of_row = F.pmod(ticket(["transaction_id"], f"fold {settings.seed}"), F.lit(folds))
 
     def validate(fold: int) -> DataFrame:
-        with training_set(training.where(fold_of_row != fold)) as others:
+        with training_set(training.where(fold_of_row != fold), settings) as others:
             forests = {d: fit_forest(others, replace(settings, depth=d)) for d in depths}
         own = training.where(fold_of_row == fold)
         return union_labelled({d: predict(forests[d], own) for d in depths}, "max_depth")
@@ -90,7 +90,7 @@ def backtest(
 ) -> DataFrame:
     """Train on what happened before ``cutoff``; test forest and rules on each later month."""
     earlier = F.col("date_id") < F.lit(cutoff.isoformat()).cast("date")
-    with training_set(examples.where(earlier)) as training:
+    with training_set(examples.where(earlier), settings) as training:
         forest = fit_forest(training, settings)
     by_forest, by_rules = Confusion.count(), Confusion.count(any_rule())
     return (

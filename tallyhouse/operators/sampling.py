@@ -50,7 +50,7 @@ def draw_strata(
     identity: Sequence[str],
     in_first: Column,
     quotas: Callable[[Counter], Mapping[bool, int]],
-    seed: int,
+    seed: int | str,
 ) -> Column:
     """True for an exact number of the rows on either side of the condition ``in_first``.
 
