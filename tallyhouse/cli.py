@@ -32,6 +32,7 @@ from tallyhouse.sources.inputs import (
     read_checked,
     read_extracts,
 )
+from tallyhouse.sources.outbox import Outbox
 from tallyhouse.sources.warehouse import MissingTable, Table, Warehouse, WriteConflict
 from tallyhouse.streaming.catalog import STREAM_JOBS, STREAM_TABLES
 
@@ -65,15 +66,18 @@ def govern_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean two folders of CSV exports and load the star schema."""
     warehouse = Warehouse(spark, args.warehouse)
     folders = (args.customers, args.transactions)
-    governance.govern_csv(warehouse, *(Landing(f, multiline=args.multiline) for f in folders))
+    options = {"multiline": args.multiline, "by_header": not args.by_position}
+    governance.govern_csv(warehouse, *(Landing(folder, **options) for folder in folders))
     _show(governance.last_load(warehouse))
+    if not (refused := warehouse.read(tables.REFUSED_FILES)).isEmpty():
+        _show(refused)
 
 
 def detect_fraud(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the fraud forest on a warehouse and write its predictions back."""
     warehouse = Warehouse(spark, args.warehouse)
-    fraud_detection.detect_fraud(warehouse, settings=ForestSettings(args.trees, args.depth))
-    _show(warehouse.read(fraud_detection.MODEL_REPORT))
+    fraud_detection.detect_fraud(warehouse, settings=_forest(args))
+    warehouse.read(fraud_detection.MODEL_REPORT).show(truncate=False, vertical=True)
 
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,18 +87,33 @@ def explain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the seven dashboard reports as JSON."""
-    target = Warehouse(spark, args.output)
+    target = Outbox(spark, args.output)
     dashboard.publish_reports(Warehouse(spark, args.warehouse), target)
     _show_folders(target, map(dashboard.report_table, dashboard.REPORTS))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the full refresh, from the extracts to the reports."""
-    job = Refresh(spark, args.input, args.output, args.run_key, use_score_feed=args.use_score_feed)
+    options = {"use_score_feed": args.use_score_feed, "forest": _forest(args)}
+    job = Refresh(spark, args.input, args.output, args.run_key, **options)
     job.run(only=args.stage)
     _show(job.status())
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the extracts as CSV together with a warehouse's reports as JSON."""
+    target, warehouse = Outbox(spark, args.output), Warehouse(spark, args.warehouse)
+    extracts = read_extracts(spark, args.input)
+    _show_folders(target, exchange.publish_outputs(target, warehouse, *extracts))
+
+
+def apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply one run's customer, transaction and score deliveries together."""
+    names = ("customer_feed", "transaction_feed", "score_feed")
+    feeds = {name: read_checked(spark, args.input, name) for name in names}
+    incremental.apply_deliveries(Warehouse(spark, args.warehouse), **feeds, run_no=args.run_no)
+
+
 def append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the transaction feed's new transactions to the facts."""
     feed = read_checked(spark, args.input, "transaction_feed")
@@ -139,14 +158,14 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the raw extracts as CSV."""
-    target = Warehouse(spark, args.output)
+    target = Outbox(spark, args.output)
     exchange.export_csv(target, *read_extracts(spark, args.input))
     _show_folders(target, (exchange.CUSTOMER_CSV, exchange.TRANSACTION_CSV))
 
 
 def plant_defects(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a warehouse's data as CSV extracts with known shares of defects."""
-    target = Warehouse(spark, args.output)
+    target = Outbox(spark, args.output)
     exchange.export_csv(target, *exchange.damaged_extracts(Warehouse(spark, args.warehouse)))
     _show_folders(target, (exchange.CUSTOMER_CSV, exchange.TRANSACTION_CSV))
 
@@ -188,23 +207,26 @@ def build_parser() -> argparse.ArgumentParser:
     command("govern", govern, "input", "warehouse").add_argument(
         "--strict", action="store_true", help="load nothing if a key or name constraint is broken"
     )
-    command("govern-csv", govern_csv, "customers", "transactions", "warehouse").add_argument(
-        "--multiline", action="store_true", help="trust the quoting, and allow line breaks in it"
-    )
 
-    sub = command("detect-fraud", detect_fraud, "warehouse")
-    sub.add_argument("--trees", type=int, default=ForestSettings.trees)
-    sub.add_argument("--depth", type=int, default=ForestSettings.depth)
+    sub = command("govern-csv", govern_csv, "customers", "transactions", "warehouse")
+    sub.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
+    sub.add_argument("--by-position", action="store_true", help="take columns in declared order")
 
+    _add_forest_options(command("detect-fraud", detect_fraud, "warehouse"))
     command("explain", explain, "warehouse")
     command("dashboard", publish_dashboard, "warehouse", "output")
+    command("publish", publish, "input", "warehouse", "output")
 
     sub = command("refresh", refresh, "input", "output")
+    _add_forest_options(sub)
     today = datetime.now(UTC).date().isoformat()
     sub.add_argument("--run-key", default=today, help="the same key resumes a run (default: today)")
     sub.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is complete")
     sub.add_argument("--use-score-feed", action="store_true", help="score without training")
 
+    command("apply-feeds", apply_feeds, "input", "warehouse").add_argument(
+        "--run-no", type=int, required=True, help="recorded on the facts that this run adds"
+    )
     command("append", append, "input", "warehouse")
     command("merge", merge, "input", "warehouse")
     command("upsert-customers", upsert_customers, "input", "warehouse")
@@ -249,6 +271,21 @@ def main(argv: Sequence[str] | None = None) -> int:
         return FAILED
 
 
+def _add_forest_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--trees", type=int, default=ForestSettings.trees)
+    command.add_argument("--depth", type=int, default=ForestSettings.depth)
+    command.add_argument(
+        "--max-training-rows",
+        type=int,
+        default=ForestSettings.max_training_rows,
+        help="fit on a stratified draw of at most this many rows (default: %(default)s)",
+    )
+
+
+def _forest(args: argparse.Namespace) -> ForestSettings:
+    return ForestSettings(args.trees, args.depth, max_training_rows=args.max_training_rows)
+
+
 def _input_bytes(spark: SparkSession, args: argparse.Namespace) -> int:
     """The size of the folders that a command reads; of a warehouse, only its current facts."""
     given = [path for name, path in vars(args).items() if name in FOLDERS and name != "output"]
@@ -267,9 +304,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=False)
 
 
-def _show_folders(target: Warehouse, published: Iterable[Table]) -> None:
+def _show_folders(target: Outbox, published: Iterable[Table]) -> None:
     for table in published:
-        print(table.name, *target.folders(table), sep="\t")
+        print(table.name, target.address(table), sep="\t")
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

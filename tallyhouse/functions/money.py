@@ -24,13 +24,18 @@ CRORE = 10_000_000
 
 def subtotal(amount: Column, times: Column | None = None) -> Column:
     """Aggregate: the unrounded sum of finite amounts, each taken once or ``times`` times."""
-    exact = F.when(F.abs(amount) < EXACT_LIMIT, amount).cast(EXACT_AMOUNT)
-    oversized = F.when(F.abs(amount) >= EXACT_LIMIT, amount)
+    exact, oversized = _parts(amount)
     if times is not None:
         exact, oversized = exact * times.cast(EXACT_TIMES), oversized * times
     return F.struct(F.sum(exact).alias("exact"), F.sum(oversized).alias("oversized"))
 
 
+def as_subtotal(amount: Column) -> Column:
+    """One amount in the form that :func:`combine` adds up."""
+    exact, oversized = _parts(amount)
+    return F.struct(exact.alias("exact"), oversized.alias("oversized"))
+
+
 def combine(subtotals: Column) -> Column:
     """Aggregate: many subtotals as one."""
     return F.struct(*(F.sum(subtotals[part]).alias(part) for part in SUBTOTAL.names))
@@ -59,3 +64,8 @@ def rupee_label(amount: Column) -> Column:
         .when(amount >= LAKH, F.format_string("₹%.2fL", F.round(amount / LAKH, 2)))
         .otherwise(F.concat(F.lit("₹"), F.format_number(F.round(amount), 0)))
     )
+
+
+def _parts(amount: Column) -> tuple[Column, Column]:
+    exact = F.when(F.abs(amount) < EXACT_LIMIT, amount).cast(EXACT_AMOUNT)
+    return exact, F.when(F.abs(amount) >= EXACT_LIMIT, amount)

@@ -5,16 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
 from tallyhouse.functions.missing import missing_as_null
-from tallyhouse.operators import cleaning, star
+from tallyhouse.operators import cleaning, scores, star
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
 from tallyhouse.operators.constraints import KEY_RULE
 from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.keys import latest_per_key
+from tallyhouse.schemas import BOOLEAN, TIMESTAMP, UNSCORED, schema
 
 # Of two deliveries for one key the one sent later counts, and at the same time the later arrival.
 DELIVERY_PRECEDENCE = ("sent_at", "delivery_id")
 
+# One set of values that a transaction has had: whether the extract had them, when they were first
+# sent, and the last delivery that carried them.
+FACT_VALUES = schemas.FACT[:-1]
+FACT_VERSION = schema(FACT_VALUES, schemas.DELIVERY, is_original=BOOLEAN, first_sent_at=TIMESTAMP)
+
 
 def check_transactions(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Each delivery with its customer's profile and the ``rule_id`` it fails first, if any.
@@ -64,6 +71,49 @@ def new_transactions(feed: DataFrame, customers: DataFrame, facts: DataFrame) ->
     return absent_from(delivered, facts, "transaction_id")
 
 
+def delivered_versions(valid: DataFrame) -> DataFrame:
+    """Valid deliveries as versions of their transactions."""
+    return valid.withColumns({"is_original": F.lit(False), "first_sent_at": F.col("sent_at")})
+
+
+def original_versions(facts: DataFrame) -> DataFrame:
+    """Facts from the extract as versions, which every delivery outranks."""
+    return facts.withColumn("is_original", F.lit(True)).to(FACT_VERSION)
+
+
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    """One row for all versions that have the same values."""
+    merged = versions.groupBy(*FACT_VALUES.names).agg(
+        F.max(F.struct(*DELIVERY_PRECEDENCE)).alias("last"),
+        F.max("is_original").alias("is_original"),
+        F.min("first_sent_at").alias("first_sent_at"),
+    )
+    return merged.select("*", "last.*").select(*FACT_VERSION.names)
+
+
+def settle(versions: DataFrame, current_scores: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fact that counts for each transaction of ``versions``, and whether it ``is_new``.
+
+    A score decides its prediction, unless it was made before these values were first sent. Without
+    a score, a fact that is stored with the same values keeps its prediction. Further columns of
+    ``stored`` are carried along.
+    """
+    key, values = "transaction_id", F.struct(*FACT_VALUES.names)
+    before = stored.withColumn("before", values).drop(*FACT_VALUES.names[1:])
+    is_stale = ~F.col("is_original") & (F.col("first_sent_at") > F.col("scored_at"))
+    predicted = (
+        F.when(F.col("risk_score").isNull() & (values == F.col("before")), F.col("fraud_predicted"))
+        .when(is_stale, UNSCORED)
+        .otherwise(scores.prediction(F.col("risk_score")))
+    )
+    return (
+        current(distinct_versions(versions), key)
+        .join(current_scores, key, "left")
+        .join(before, key, "left")
+        .withColumns({"fraud_predicted": predicted, "is_new": F.col("before").isNull()})
+    )
+
+
 def merge(
     stored: DataFrame, changes: DataFrame, key: str, ignored: Sequence[str] = ()
 ) -> DataFrame:

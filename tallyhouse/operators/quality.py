@@ -58,6 +58,7 @@ def remediation_yield(verdicts: DataFrame, register: DataFrame) -> DataFrame:
 
     The rules repair neither, since a repair is a guess. This tells what each guess would win, per
     pair of ``date_fix`` and ``customer_fix``; ``none`` means that the value is fine as it is.
+    To pass means T1 to T5: the key constraints of a load may still hold a few of these rows back.
     """
     text = F.col("transaction_date")
     readings = {"none": text} | {

@@ -1,6 +1,6 @@
 """The dashboard's reports. Each is one aggregate, and ties in its order go to the group's key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -11,13 +11,24 @@ from tallyhouse.functions.segments import credit_band
 from tallyhouse.operators.scores import scored_only
 
 
+def summarize(facts: DataFrame) -> DataFrame:
+    """A small table that every report takes in place of the facts, so one pass can serve all."""
+    counts = (F.sum(name).alias(name) for name in ("tx_count", "frauds", "labelled"))
+    return (
+        _tallies(facts)
+        .groupBy("month_label", "branch_id", "transaction_type", "fraud_predicted")
+        .agg(*counts, money.combine(F.col("subtotal")).alias("subtotal"))
+    )
+
+
 def monthly_volume(facts: DataFrame) -> DataFrame:
     """Deposits and withdrawals per month, oldest first. A month of other types shows zeros."""
     return (
-        facts.groupBy(month_label(F.col("date_id")).alias("month_label"))
+        _tallies(facts)
+        .groupBy("month_label")
         .agg(
-            money.total(money.amount_of("Deposit")).alias("deposits"),
-            money.total(money.amount_of("Withdrawal")).alias("withdrawals"),
+            _volume(F.col("transaction_type") == "Deposit").alias("deposits"),
+            _volume(F.col("transaction_type") == "Withdrawal").alias("withdrawals"),
         )
         .orderBy("month_label")
     )
@@ -31,8 +42,9 @@ def account_distribution(customers: DataFrame) -> DataFrame:
 def top_branches(facts: DataFrame, size: int = 10) -> DataFrame:
     """The branches at which most money moved, whatever the home branch of the customers."""
     return (
-        facts.groupBy("branch_id")
-        .agg(F.count("*").alias("tx_count"), money.total(F.col("amount")).alias("total_volume"))
+        _tallies(facts)
+        .groupBy("branch_id")
+        .agg(F.sum("tx_count").alias("tx_count"), _volume(F.lit(True)).alias("total_volume"))
         .withColumn("volume_label", money.rupee_label(F.col("total_volume")))
         .orderBy(F.desc("total_volume"), "branch_id")
         .limit(size)
@@ -41,20 +53,20 @@ def top_branches(facts: DataFrame, size: int = 10) -> DataFrame:
 
 def fraud_stats(facts: DataFrame) -> DataFrame:
     """One row of labelled against predicted fraud among scored facts. The rate is of labels."""
-    return scored_only(facts).agg(
-        F.sum("fraud_label").alias("actual_fraud"),
-        F.sum("fraud_predicted").alias("predicted_fraud"),
-        F.count("*").alias("total_transactions"),
-        percent(F.sum("fraud_label"), F.count("fraud_label")).alias("fraud_rate_pct"),
+    return scored_only(_tallies(facts)).agg(
+        F.sum("frauds").alias("actual_fraud"),
+        _predicted_fraud(),
+        F.zeroifnull(F.sum("tx_count")).alias("total_transactions"),
+        percent(F.sum("frauds"), F.sum("labelled")).alias("fraud_rate_pct"),
     )
 
 
 def fraud_by_type(facts: DataFrame) -> DataFrame:
     """Predicted frauds per type of scored transaction, the most exploited first."""
     return (
-        scored_only(facts)
+        scored_only(_tallies(facts))
         .groupBy("transaction_type")
-        .agg(F.sum("fraud_predicted").alias("predicted_fraud"))
+        .agg(_predicted_fraud())
         .orderBy(F.desc("predicted_fraud"), "transaction_type")
     )
 
@@ -100,3 +112,26 @@ def kpi_summary(latest: DataFrame, fraud: DataFrame) -> DataFrame:
         fraud.select("actual_fraud", "predicted_fraud", "fraud_rate_pct"),
         quality_split(latest).toDF("gauge_pass_rate", "gauge_reject_rate"),
     )
+
+
+def _tallies(facts: DataFrame) -> DataFrame:
+    """Facts as if each were a group of :func:`summarize`, whose own rows pass unchanged."""
+    if "tx_count" in facts.columns:
+        return facts
+    return facts.withColumns(
+        {
+            "month_label": month_label(F.col("date_id")),
+            "tx_count": F.lit(1),
+            "frauds": F.col("fraud_label"),
+            "labelled": F.col("fraud_label").isNotNull().cast("int"),
+            "subtotal": money.as_subtotal(F.col("amount")),
+        }
+    )
+
+
+def _volume(among: Column) -> Column:
+    return money.rupees(money.combine(F.when(among, F.col("subtotal"))))
+
+
+def _predicted_fraud() -> Column:
+    return F.sum(F.col("fraud_predicted") * F.col("tx_count")).alias("predicted_fraud")

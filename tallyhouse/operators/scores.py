@@ -29,7 +29,12 @@ def current_scores(scores: DataFrame) -> DataFrame:
 
 def score_predictions(scores: DataFrame) -> DataFrame:
     """The current scores, each with the ``fraud_predicted`` that follows from it."""
-    return current_scores(scores).withColumn("fraud_predicted", prediction(F.col("risk_score")))
+    return with_prediction(current_scores(scores))
+
+
+def with_prediction(scores: DataFrame) -> DataFrame:
+    """Add the ``fraud_predicted`` that follows from each score."""
+    return scores.withColumn("fraud_predicted", prediction(F.col("risk_score")))
 
 
 def apply_predictions(facts: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -11,13 +11,16 @@ BATCH_TABLES = (
     tables.DIM_CUSTOMER,
     tables.DIM_DATE,
     tables.FACTS,
+    tables.CUSTOMER_HISTORY,
     tables.AUDIT,
     tables.RUN_LOG,
     tables.REJECTED_CUSTOMERS,
     tables.REJECTED_TRANSACTIONS,
     tables.MALFORMED_LINES,
+    tables.REFUSED_FILES,
     tables.REJECTED_CUSTOMER_DELIVERIES,
     tables.REJECTED_TRANSACTION_DELIVERIES,
+    tables.WAITING_DELIVERIES,
     fraud_detection.CATEGORY_CODES,
     fraud_detection.MODEL_REPORT,
     fraud_detection.NEW_PREDICTIONS,

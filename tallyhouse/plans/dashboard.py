@@ -1,6 +1,7 @@
 """The reporting job: the dashboard's seven reports, published as JSON records."""
 
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tallyhouse.operators import reports
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.plans import tables
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, schema
+from tallyhouse.sources.outbox import Outbox
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 JSON_OPTIONS = {
@@ -77,20 +80,29 @@ def report_table(name: str) -> Table:
     return Table(name, REPORTS[name].columns, format="json", options=JSON_OPTIONS)
 
 
+@scratch_scope()
 def publish_reports(
-    warehouse: Warehouse, target: Warehouse, names: Iterable[str] = tuple(REPORTS)
+    warehouse: Warehouse, target: Outbox, names: Iterable[str] = tuple(REPORTS)
 ) -> None:
-    """Replace the reports in ``target``, all at once and from one version of the warehouse."""
+    """Replace the reports in ``target``."""
+    target.publish(compute_reports(warehouse, names))
 
+
+def compute_reports(
+    warehouse: Warehouse, names: Iterable[str] = tuple(REPORTS)
+) -> dict[Table, DataFrame]:
+    """The reports of one version of the warehouse, from a single pass over its facts."""
+
+    @cache
     def source(table: Table) -> DataFrame:
-        return tables.read_facts(warehouse) if table is tables.FACTS else warehouse.read(table)
+        if table is tables.FACTS:
+            return materialize(reports.summarize(tables.read_facts(warehouse)))
+        return warehouse.read(table)
 
-    chosen = {report_table(name): REPORTS[name] for name in names}
-    computed = {table: report.compute(source(report.source)) for table, report in chosen.items()}
-    target.publish(replace=computed)
+    return {report_table(n): REPORTS[n].compute(source(REPORTS[n].source)) for n in names}
 
 
-def published_figures(target: Warehouse) -> DataFrame:
+def published_figures(target: Outbox) -> DataFrame:
     """Every number of every published report as a row: report, position, label, field, value."""
     records = union_labelled({name: _records(target, name) for name in REPORTS}, "report")
     numbered = running_totals(records, ["report"], F.col("place"), {"position": F.lit(1)})
@@ -98,7 +110,7 @@ def published_figures(target: Warehouse) -> DataFrame:
     return numbered.select("report", F.col("position").cast("int"), "label", figures)
 
 
-def headline(target: Warehouse) -> DataFrame:
+def headline(target: Outbox) -> DataFrame:
     """One row of data-quality and fraud figures, as the published reports show them."""
     audit, fraud = (target.read(report_table(name)) for name in ("latest_audit", "fraud_stats"))
     return side_by_side(
@@ -107,7 +119,7 @@ def headline(target: Warehouse) -> DataFrame:
     )
 
 
-def _records(target: Warehouse, name: str) -> DataFrame:
+def _records(target: Outbox, name: str) -> DataFrame:
     columns = REPORTS[name].columns
     label = F.col(columns[0].name) if columns[0].dataType == TEXT else F.lit(None).cast(TEXT)
     numbers = [column.name for column in columns if isinstance(column.dataType, NumericType)]

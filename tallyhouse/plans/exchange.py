@@ -6,22 +6,29 @@ from tallyhouse import schemas
 from tallyhouse.functions.missing import missing_as_null
 from tallyhouse.operators import star
 from tallyhouse.operators.defects import CUSTOMER_DEFECTS, TRANSACTION_DEFECTS, plant_defects
-from tallyhouse.plans import tables
+from tallyhouse.plans import dashboard, tables
 from tallyhouse.sources.csv_files import csv_table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.outbox import Outbox
+from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.warehouse import Table, Warehouse
 
-CUSTOMER_CSV = csv_table("customers", schemas.CUSTOMER)
-TRANSACTION_CSV = csv_table("transactions", schemas.TRANSACTION)
+CUSTOMER_CSV = csv_table("raw_customers", schemas.CUSTOMER)
+TRANSACTION_CSV = csv_table("raw_transactions", schemas.TRANSACTION)
 
 
-def export_csv(target: Warehouse, customers: DataFrame, transactions: DataFrame) -> None:
-    """Replace the export in ``target`` by both extracts, a missing value as an empty field.
+def export_csv(target: Outbox, customers: DataFrame, transactions: DataFrame) -> None:
+    """Replace the export in ``target`` by both extracts, a missing value as an empty field."""
+    target.publish(_as_csv(customers, transactions))
 
-    ``target.folders`` then names the folder of each. A recipient who is still copying the earlier
-    export is not disturbed.
-    """
-    extracts = {CUSTOMER_CSV: customers, TRANSACTION_CSV: transactions}
-    target.publish(replace={table: missing_as_null(rows) for table, rows in extracts.items()})
+
+@scratch_scope()
+def publish_outputs(
+    target: Outbox, warehouse: Warehouse, customers: DataFrame, transactions: DataFrame
+) -> list[Table]:
+    """Hand over two extracts together with the reports on them; returns the nine outputs."""
+    outputs = _as_csv(customers, transactions) | dashboard.compute_reports(warehouse)
+    target.publish(outputs)
+    return list(outputs)
 
 
 def damaged_extracts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -32,3 +39,8 @@ def damaged_extracts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
         plant_defects(customers, "customer_id", CUSTOMER_DEFECTS),
         plant_defects(transactions, "transaction_id", TRANSACTION_DEFECTS),
     )
+
+
+def _as_csv(customers: DataFrame, transactions: DataFrame) -> dict[Table, DataFrame]:
+    extracts = {CUSTOMER_CSV: customers, TRANSACTION_CSV: transactions}
+    return {table: missing_as_null(rows) for table, rows in extracts.items()}

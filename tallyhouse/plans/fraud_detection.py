@@ -1,15 +1,20 @@
 """The fraud job: train a forest on the warehouse, keep it, and score with it."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.reshape import union_labelled
+from tallyhouse.functions.segments import is_labelled
 from tallyhouse.model import evaluation, explain, features, forest
 from tallyhouse.model.forest import DEFAULT_FOREST, ForestSettings, FraudModel
-from tallyhouse.operators import deliveries, scores, star
-from tallyhouse.plans import tables
-from tallyhouse.schemas import BOOLEAN, DOUBLE, INT, TEXT, schema
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators import deliveries, star
+from tallyhouse.plans import run_log, tables
+from tallyhouse.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
+from tallyhouse.session import local_table
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 PREDICTION = schema(
@@ -19,37 +24,67 @@ PREDICTION = schema(
 SPLIT_FACTS = tables.annotated(tables.FACTS, "split")
 FOREST = Table("fraud_forest", schema(), format="mllib")
 CATEGORY_CODES = Table("category_codes", features.CATEGORY_CODE)
-MODEL_REPORT = Table("model_report", schema(section=TEXT, metric=TEXT, value=DOUBLE))
+MODEL_REPORT = Table(
+    "model_report",
+    schema(
+        schema(run_id=LONG, run_timestamp=TIMESTAMP, row_count=LONG, fraud_rate_pct=DOUBLE),
+        schema(train_rows=LONG, train_frauds=LONG, test_rows=LONG, test_frauds=LONG),
+        **dict.fromkeys(evaluation.CELLS, LONG),
+        **dict.fromkeys(evaluation.METRICS, DOUBLE),
+        features=ArrayType(TEXT),
+        importances=ArrayType(DOUBLE),
+        predictions_written=LONG,
+    ),
+)
 NEW_PREDICTIONS = Table("new_predictions", PREDICTION)
 FLAG_EXPLANATIONS = Table("flag_explanations", explain.EXPLANATION)
 
 
+@scratch_scope()
 def detect_fraud(
     warehouse: Warehouse,
     target: Warehouse | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
+    run_timestamp: datetime | None = None,
 ) -> None:
     """Train on the stored facts, evaluate on held-out rows and write all predictions back.
 
-    The scored facts, the model and its report appear together at the very end, in place or in a
-    separate ``target``; a failure before that leaves everything as it was.
+    The scored facts, the model, its report and its rows of the run log appear together at the very
+    end, in place or in a separate ``target``; a failure before that leaves everything as it was.
+    The report carries the id of the governance run that loaded the facts.
     """
-    target = target or warehouse
-    facts = tables.read_facts(warehouse)
-    customers = warehouse.read(tables.DIM_CUSTOMER)
-    model, examples = forest.train(star.with_customer(facts, customers), settings)
-    predicted = materialize(forest.predict(model.forest, examples))
-    predictions = predicted.select("transaction_id", "fraud_predicted", "split")
-    scored = scores.apply_predictions(facts, predictions)
+    spark, target = warehouse.spark, target or warehouse
+    facts = star.with_customer(tables.read_facts(warehouse), warehouse.read(tables.DIM_CUSTOMER))
+    model, _ = forest.train(facts, settings)
+    scored = score_examples(model, facts)
     staged = tables.stage_facts(target, scored, warehouse.read(tables.FACTS), SPLIT_FACTS)
+
+    run_id = run_log.last_run_id(warehouse.read(tables.AUDIT, missing_ok=True))
+    run = {"run_id": run_id, "run_timestamp": run_timestamp or datetime.now(UTC)}
+    figures = evaluation.run_figures(staged.rows).first().asDict()
+    shares = dict(model.ranked_features())
+    report = run | figures | {"features": list(shares), "importances": list(shares.values())}
+    record = local_table(spark, [map(report.get, MODEL_REPORT.schema.names)], MODEL_REPORT.schema)
+    logged = run_log.log_rows(spark, metrics={"model": figures, "importance": shares}, **run)
     outputs = tables.replacing_facts(staged) | tables.companions(warehouse, target)
-    save_model(target, model, along_with=outputs | {MODEL_REPORT: _report(model, predicted)})
+    target.publish(
+        replace=outputs | _stage_model(target, model) | {MODEL_REPORT: record},
+        append={tables.RUN_LOG: logged},
+    )
+
 
+def score_examples(model: FraudModel, facts_with_customer: DataFrame) -> DataFrame:
+    """The facts, with the prediction and ``split`` of those that were examples for ``model``."""
+    scored = model.score(facts_with_customer.withColumnRenamed("fraud_predicted", "earlier"))
+    is_example = F.col("scorable") & is_labelled()
+    predicted = F.when(is_example, F.col("fraud_predicted")).otherwise(F.col("earlier"))
+    split = F.when(is_example, model.split)
+    return scored.withColumns({"fraud_predicted": predicted, "split": split})
 
-def save_model(warehouse: Warehouse, model: FraudModel, along_with: dict | None = None) -> None:
+
+def save_model(warehouse: Warehouse, model: FraudModel) -> None:
     """Make ``model`` the warehouse's fraud model. Forest and codes only ever change together."""
-    trees = warehouse.stage_files(FOREST, model.forest.save) if model.forest else None
-    warehouse.publish(replace={FOREST: trees, CATEGORY_CODES: model.codes, **(along_with or {})})
+    warehouse.publish(replace=_stage_model(warehouse, model))
 
 
 def load_model(warehouse: Warehouse) -> FraudModel:
@@ -66,6 +101,7 @@ def score_new_transactions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.read(NEW_PREDICTIONS)
 
 
+@scratch_scope()
 def explain_stored_flags(warehouse: Warehouse) -> DataFrame:
     """Store and return the saved model's reasons for the facts that it has flagged."""
     model = load_model(warehouse)
@@ -76,10 +112,6 @@ def explain_stored_flags(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FLAG_EXPLANATIONS)
 
 
-def _report(model: FraudModel, predicted: DataFrame) -> DataFrame:
-    holdout = evaluation.holdout_report(predicted)
-    sections = {
-        "holdout": holdout.unpivot([], holdout.columns, "metric", "value"),
-        "importance": model.importances().select("feature", "importance").toDF("metric", "value"),
-    }
-    return union_labelled(sections, "section").coalesce(1)
+def _stage_model(warehouse: Warehouse, model: FraudModel) -> dict:
+    trees = warehouse.stage_files(FOREST, model.forest.save) if model.forest else None
+    return {FOREST: trees, CATEGORY_CODES: model.codes}

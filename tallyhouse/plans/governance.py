@@ -4,6 +4,7 @@ A load replaces the star schema and the quarantine of extract rows in full, so r
 nothing but the audit history and the run log, which only grow.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -20,8 +21,8 @@ from tallyhouse.plans import run_log, tables
 from tallyhouse.session import concurrently, local_table
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.inputs import conform, read_audit_history, read_extracts
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 TABLE_METRICS = (
     "row_count",
@@ -106,17 +107,19 @@ def load(
     assessment: Assessment,
     run_timestamp: datetime | None = None,
     history: DataFrame | None = None,
-    malformed_lines: DataFrame | None = None,
+    unreadable: Mapping[Table, DataFrame] | None = None,
 ) -> int:
     """Publish the star schema, the quarantine, an audit record and the log; returns the run id.
 
     ``history`` holds audit records from elsewhere, with which a new warehouse starts its own.
+    ``unreadable`` holds the lines and files of an export that never became rows.
     """
+    run_timestamp = run_timestamp or datetime.now(UTC)
     customers, transactions = assessment.customers, assessment.transactions
     adopts_history = history is not None and not warehouse.has(tables.AUDIT)
     earlier = history if adopts_history else warehouse.read(tables.AUDIT, missing_ok=True)
     run_id = run_log.next_run_id(earlier)
-    record = audit_record(assessment, run_id, run_timestamp or datetime.now(UTC))
+    record = audit_record(assessment, run_id, run_timestamp)
     facts = tables.stage_facts(warehouse, assessment.facts(), transactions.extract)
     staged = warehouse.stage_all(
         {
@@ -132,11 +135,12 @@ def load(
         "dates_loaded": staged[tables.DIM_DATE].rows.count(),
         "facts_loaded": transactions.counts.accepted_rows,
     }
+    unreadable = unreadable or dict.fromkeys((tables.MALFORMED_LINES, tables.REFUSED_FILES))
     warehouse.publish(
-        replace=tables.replacing_facts(facts) | staged | {tables.MALFORMED_LINES: malformed_lines},
+        replace={**tables.reloading_facts(warehouse, facts), **staged, **unreadable},
         append={
             tables.AUDIT: history.unionByName(record) if adopts_history else record,
-            tables.RUN_LOG: run_log.log_rows(warehouse.spark, run_id, metrics),
+            tables.RUN_LOG: run_log.log_rows(warehouse.spark, run_id, run_timestamp, metrics),
         },
     )
     return run_id
@@ -158,6 +162,7 @@ def audit_record(assessment: Assessment, run_id: int, run_timestamp: datetime) -
     return local_table(assessment.customers.outcomes.sparkSession, [record], schemas.AUDIT)
 
 
+@scratch_scope()
 def govern_folder(
     spark: SparkSession,
     input_folder: str,
@@ -172,6 +177,7 @@ def govern_folder(
     return warehouse
 
 
+@scratch_scope()
 def govern_csv(
     warehouse: Warehouse,
     customer_files: csv_files.Landing,
@@ -179,18 +185,22 @@ def govern_csv(
     run_timestamp: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> int:
-    """Run the job from two folders of CSV exports. Malformed lines go to the quarantine."""
+    """Run the job from two folders of CSV exports. What can't be read goes to the quarantine."""
     scans = {
         "customers": csv_files.scan_csv(warehouse.spark, customer_files, schemas.CUSTOMER),
         "transactions": csv_files.scan_csv(warehouse.spark, transaction_files, schemas.TRANSACTION),
     }
     # Parsing text is the dear part, so it is done once for the good and the bad lines.
-    parsed = concurrently(warehouse.spark, lambda name: materialize(scans[name]), scans)
+    parsed = concurrently(warehouse.spark, lambda name: materialize(scans[name].rows), scans)
     bad_line = F.col("bad_line")
     assessment = assess(*(rows.where(bad_line.isNull()) for rows in parsed.values()), policy)
     malformed = union_labelled(parsed, "source").where(bad_line.isNotNull())
-    explained = malformed.withColumn("reason", csv_files.malformation(bad_line))
-    return load(warehouse, assessment, run_timestamp, malformed_lines=explained)
+    refused = {name: scan.refused_files for name, scan in scans.items()}
+    unreadable = {
+        tables.MALFORMED_LINES: malformed.withColumn("reason", csv_files.malformation(bad_line)),
+        tables.REFUSED_FILES: union_labelled(refused, "source"),
+    }
+    return load(warehouse, assessment, run_timestamp, unreadable=unreadable)
 
 
 def strict_load(
@@ -214,6 +224,7 @@ def strict_load(
     return reported.withColumn("published", F.lit(sound))
 
 
+@scratch_scope()
 def load_star_only(
     warehouse: Warehouse,
     raw_customers: DataFrame,
@@ -227,7 +238,7 @@ def load_star_only(
         tables.DIM_CUSTOMER: star.customer_dimension(raw_customers, policy),
         tables.DIM_DATE: star.date_dimension(facts.rows),
     }
-    warehouse.publish(replace=tables.replacing_facts(facts) | dimensions)
+    warehouse.publish(replace=tables.reloading_facts(warehouse, facts) | dimensions)
 
 
 def report_run(
@@ -236,7 +247,8 @@ def report_run(
     """Log the quality of two extracts, and of a scorer on their facts, without loading them."""
     scored = scores.apply_predictions(assessment.facts(), scores.score_predictions(score_feed))
     metrics = assessment.metrics() | {"scoring": overall_metrics(scored).first().asDict()}
-    warehouse.publish(append={tables.RUN_LOG: run_log.log_rows(warehouse.spark, run_id, metrics)})
+    logged = run_log.log_rows(warehouse.spark, run_id, datetime.now(UTC), metrics)
+    warehouse.publish(append={tables.RUN_LOG: logged})
 
 
 def loaded_counts(warehouse: Warehouse) -> list[DataFrame]:

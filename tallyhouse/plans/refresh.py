@@ -4,12 +4,12 @@
 bronze     the two extracts, unchanged
 silver     the star schema, the quarantine, the audit history and the run log
 gold       the star schema with predictions, and the fraud model with its report
-reports    the dashboard's JSON reports
+reports    the dashboard's JSON reports, each in the subfolder of its name
 =========  =====================================================================
 
 Each stage reads only what the one before stored. Its mark of completion is published in the same
-step as its tables, so a restart can neither repeat finished work nor mistake half-written output
-for complete.
+step as its tables, or after the reports, so a restart never mistakes half-written output for
+complete.
 """
 
 import logging
@@ -26,6 +26,8 @@ from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
 from tallyhouse.plans import dashboard, fraud_detection, governance, incremental, tables
 from tallyhouse.schemas import UNSCORED
 from tallyhouse.sources.inputs import read_audit_history, read_extracts, read_input
+from tallyhouse.sources.outbox import Outbox
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 STAGES = ("bronze", "silver", "gold", "reports")
@@ -68,6 +70,10 @@ class Refresh:
         """The stored output of a stage."""
         return Warehouse(self.spark, f"{self.root}/{stage}", stamp)
 
+    def reports(self) -> Outbox:
+        """Where recipients find the reports."""
+        return Outbox(self.spark, f"{self.root}/reports")
+
     def completed_by(self, stage: str) -> int | None:
         """The attempt that completed a stage for this run and its present input, if any did."""
         mark = self.layer(stage).notes.get(MARK)
@@ -83,8 +89,8 @@ class Refresh:
         }
 
         def measure(stage: str) -> DataFrame:
-            layer = self.layer(stage)
-            rows = union_all(layer.read(table, missing_ok=True) for table in contents[stage])
+            read = self.reports().read if stage == "reports" else self.layer(stage).read_appended
+            rows = union_all(map(read, contents[stage]))
             scored = F.count_if(F.col("fraud_predicted") != UNSCORED)
             return rows.agg(
                 F.lit(self.completed_by(stage)).cast("int").alias("attempt"),
@@ -110,6 +116,7 @@ class Refresh:
         customers, transactions = read_extracts(self.spark, self.input_folder)
         bronze.publish({tables.RAW_CUSTOMERS: customers, tables.RAW_TRANSACTIONS: transactions})
 
+    @scratch_scope()
     def _govern(self, silver: Warehouse) -> None:
         bronze = self.layer("bronze")
         extracts = bronze.read(tables.RAW_CUSTOMERS), bronze.read(tables.RAW_TRANSACTIONS)
@@ -118,11 +125,13 @@ class Refresh:
         governance.load(silver, assessment, self.run_timestamp, history)
 
     def _score(self, gold: Warehouse) -> None:
+        silver = self.layer("silver")
         if self.use_score_feed:
             feed = read_input(self.spark, self.input_folder, "score_feed")
-            incremental.write_back_scores(self.layer("silver"), feed, gold)
+            incremental.write_back_scores(silver, feed, gold)
         else:
-            fraud_detection.detect_fraud(self.layer("silver"), gold, self.forest)
+            fraud_detection.detect_fraud(silver, gold, self.forest, self.run_timestamp)
 
-    def _report(self, reports: Warehouse) -> None:
-        dashboard.publish_reports(self.layer("gold"), reports, self.report_names)
+    def _report(self, marks: Warehouse) -> None:
+        dashboard.publish_reports(self.layer("gold"), self.reports(), self.report_names)
+        marks.publish()

@@ -1,25 +1,39 @@
 """The tables that the batch jobs keep in a warehouse."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse import schemas
-from tallyhouse.operators import scores
-from tallyhouse.schemas import TEXT, schema
+from tallyhouse.operators import deliveries, scores
+from tallyhouse.operators.joins import matching
+from tallyhouse.schemas import INT, TEXT, TIMESTAMP, schema
 from tallyhouse.session import estimated_bytes
+from tallyhouse.sources.csv_files import REFUSED_FILE
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.warehouse import Staged, Table, Warehouse
 
 # The size from which facts are stored by day. Below it, a folder per day means tiny files.
 PARTITION_SETTING = "spark.tallyhouse.partitionFactsFromBytes"
 PARTITION_FROM_BYTES = 16 * 2**30
 
+# A change that touches more days than this rewrites the whole fact table.
+MAX_REVISED_DAYS = 1_000
+
 RAW_CUSTOMERS = Table("raw_customers", schemas.CUSTOMER)
 RAW_TRANSACTIONS = Table("raw_transactions", schemas.TRANSACTION)
 
 DIM_CUSTOMER = Table("dim_customer", schemas.CUSTOMER)
 DIM_DATE = Table("dim_date", schemas.CALENDAR)
 FACTS = Table("fact_transactions", schemas.FACT, partition_by="date_id")
+CUSTOMER_HISTORY = Table(
+    "customer_history",
+    schema(schemas.CUSTOMER, version_no=INT, valid_from=TIMESTAMP, valid_to=TIMESTAMP),
+)
 
 AUDIT = Table("governance_audit", schemas.AUDIT)
 RUN_LOG = Table("run_log", schemas.RUN_LOG)
@@ -28,6 +42,7 @@ RUN_LOG = Table("run_log", schemas.RUN_LOG)
 REJECTED_CUSTOMERS = Table("rejected_customers", schema(schemas.CUSTOMER, rule_id=TEXT))
 REJECTED_TRANSACTIONS = Table("rejected_transactions", schema(schemas.TRANSACTION, rule_id=TEXT))
 MALFORMED_LINES = Table("malformed_lines", schema(source=TEXT, bad_line=TEXT, reason=TEXT))
+REFUSED_FILES = Table("refused_files", schema(schema(source=TEXT), REFUSED_FILE))
 REJECTED_CUSTOMER_DELIVERIES = Table(
     "rejected_customer_deliveries", schema(schemas.CUSTOMER_DELIVERY, rule_id=TEXT)
 )
@@ -35,13 +50,40 @@ REJECTED_TRANSACTION_DELIVERIES = Table(
     "rejected_transaction_deliveries", schema(schemas.TRANSACTION_DELIVERY, rule_id=TEXT)
 )
 
-# Scores that were streamed in since the fact table was last written.
+# What the feeds have said so far, so that a late, older row can't undo a newer one.
+CUSTOMER_DELIVERIES = Ledger(
+    "customer_deliveries",
+    schemas.CUSTOMER_DELIVERY,
+    keys=["customer_id"],
+    order=deliveries.DELIVERY_PRECEDENCE,
+)
+FACT_VERSIONS = Table(
+    "fact_versions",
+    deliveries.FACT_VERSION,
+    resolve=deliveries.distinct_versions,
+    range_by=["transaction_id", "delivery_id"],
+)
+SCORES = Ledger("current_scores", schemas.SCORE, ["transaction_id"], scores.SCORE_PRECEDENCE)
+
+# Sound deliveries whose customer has yet to arrive.
+WAITING_DELIVERIES = Table("waiting_deliveries", schemas.TRANSACTION_DELIVERY)
+
+# Scores that count, but that the stored facts don't show yet.
 PENDING_SCORES = Table("pending_scores", schemas.SCORE, resolve=scores.current_scores)
 
 
-def read_facts(warehouse: Warehouse) -> DataFrame:
+class Revision(NamedTuple):
+    """A staged change to the facts: what to publish, and the two parts of the resulting table."""
+
+    replace: dict
+    append: dict
+    rewritten: DataFrame
+    untouched: DataFrame
+
+
+def read_facts(warehouse: Warehouse, table: Table = FACTS) -> DataFrame:
     """The fact table as every job and every analyst sees it, pending scores applied."""
-    facts = warehouse.read(FACTS)
+    facts = warehouse.read(table)
     if not warehouse.has(PENDING_SCORES):
         return facts
     predictions = scores.score_predictions(warehouse.read_appended(PENDING_SCORES))
@@ -56,8 +98,7 @@ def stage_facts(
     A question about one quarter then reads only that quarter, also when it finds the days through
     the date dimension.
     """
-    limit = int(target.spark.conf.get(PARTITION_SETTING, str(PARTITION_FROM_BYTES)))
-    return target.stage(table, facts, partitioned=estimated_bytes(source) >= limit)
+    return target.stage(table, facts, partitioned=_is_large(source))
 
 
 def replacing_facts(facts: Staged) -> dict[Table, Staged | None]:
@@ -65,6 +106,46 @@ def replacing_facts(facts: Staged) -> dict[Table, Staged | None]:
     return {FACTS: facts, PENDING_SCORES: None}
 
 
+def reloading_facts(warehouse: Warehouse, facts: Staged) -> dict:
+    """What to replace in order to publish the facts of a full load.
+
+    The load starts the story of the deliveries anew. A fact that it leaves as it was keeps its
+    score, because the scorer will not send that again.
+    """
+    forgotten = dict.fromkeys((CUSTOMER_DELIVERIES.table, FACT_VERSIONS, WAITING_DELIVERIES))
+    changes = replacing_facts(facts) | forgotten
+    if warehouse.has(SCORES.table) and warehouse.has(FACTS):
+        scored = scores.scored_only(read_facts(warehouse)).drop("fraud_predicted")
+        same = scored.intersect(facts.rows.select(*scored.columns))
+        changes[PENDING_SCORES] = warehouse.read(SCORES.table).join(same, "transaction_id", "semi")
+    return changes
+
+
+def revise_facts(
+    warehouse: Warehouse,
+    changes: DataFrame,
+    revise: Callable[[DataFrame], DataFrame],
+    table: Table = FACTS,
+) -> Revision:
+    """Stage what ``revise`` makes of the stored facts, given that only ``changes`` matter to it.
+
+    Of a large table, only the days are rewritten on which a changed id lies or comes to lie.
+    """
+    stored, facts = warehouse.read(FACTS), read_facts(warehouse, table)
+    days = _touched_days(stored, changes) if _is_large(stored) else None
+    if days is None:
+        whole = stage_facts(warehouse, revise(facts), stored, table)
+        return Revision(replacing_facts(whole), {}, whole.rows, facts.limit(0))
+
+    is_touched = F.col("date_id").cast("string").isin(days)
+    part = replace(warehouse.stage(table, revise(facts.where(is_touched)), True), supersedes=days)
+    still_pending = {}
+    if warehouse.has(PENDING_SCORES):
+        pending = warehouse.read(PENDING_SCORES)
+        still_pending[PENDING_SCORES] = pending.join(part.rows, "transaction_id", "anti")
+    return Revision(still_pending, {FACTS: part}, part.rows, facts.where(~is_touched))
+
+
 def companions(warehouse: Warehouse, target: Warehouse) -> dict[Table, DataFrame]:
     """What must go with the facts into a separate ``target`` to make it a whole warehouse."""
     if target is warehouse:
@@ -72,9 +153,23 @@ def companions(warehouse: Warehouse, target: Warehouse) -> dict[Table, DataFrame
     return {t: warehouse.read(t) for t in (DIM_CUSTOMER, DIM_DATE, AUDIT) if warehouse.has(t)}
 
 
-def annotated(table: Table, column: str) -> Table:
-    """The same stored table with one more text column, which its other readers don't see.
+def annotated(table: Table, column: str, kind: DataType = TEXT) -> Table:
+    """The same stored table with one more column, which its other readers don't see.
 
     A job that rewrites a table uses it to record what it did to each row.
     """
-    return replace(table, schema=schema(table.schema, **{column: TEXT}))
+    return replace(table, schema=schema(table.schema, **{column: kind}))
+
+
+def _is_large(stored: DataFrame) -> bool:
+    limit = stored.sparkSession.conf.get(PARTITION_SETTING, str(PARTITION_FROM_BYTES))
+    return estimated_bytes(stored) >= int(limit)
+
+
+def _touched_days(stored: DataFrame, changes: DataFrame) -> list[str] | None:
+    located = matching(stored.select("transaction_id", "date_id"), changes, "transaction_id")
+    dates = located.join(changes, "transaction_id", "semi").select("date_id")
+    if "date_id" in changes.columns:
+        dates = dates.union(changes.select("date_id"))
+    days = dates.select(F.col("date_id").cast("string")).distinct().take(MAX_REVISED_DAYS + 1)
+    return sorted(day for (day,) in days) if len(days) <= MAX_REVISED_DAYS else None

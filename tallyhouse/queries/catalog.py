@@ -10,6 +10,7 @@ from tallyhouse.queries import (
     drills,
     exchange,
     fraud,
+    history,
     loading,
     modelling,
     quality,
@@ -24,6 +25,7 @@ TOPICS = (
     loading,
     exchange,
     updates,
+    history,
     reporting,
     fraud,
     modelling,

@@ -5,13 +5,15 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyhouse.functions import money
 from tallyhouse.functions.reshape import side_by_side, union_labelled
-from tallyhouse.plans import governance, tables
+from tallyhouse.plans import exchange, governance, incremental, tables
 from tallyhouse.plans.refresh import Refresh
-from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_warehouse
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_outbox, scratch_warehouse
+from tallyhouse.sources.outbox import Outbox
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Staged, Table, Warehouse
 
 RERUN_SOURCES = ("transaction_feed", "raw_transactions", "raw_transactions")
@@ -66,3 +68,28 @@ def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
             facts.agg(money.total(F.col("amount")).alias("total_amount")),
         )
     return union_labelled(states, "run_no")
+
+
+def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two refreshes publish into one folder; returns what a recipient finds after each."""
+    inputs, warehouse = InputFolder(spark, data_dir), scratch_warehouse(spark)
+    target, found = scratch_outbox(spark), {}
+    for run_no, source in enumerate(RERUN_SOURCES[:2], start=1):
+        extracts = inputs.raw_customers, inputs.read(source)
+        governance.load(warehouse, governance.assess(*extracts), RUN_TIMESTAMP, inputs.audit)
+        scored = scratch_warehouse(spark)
+        incremental.write_back_scores(warehouse, inputs.read("score_feed"), scored)
+        outputs = exchange.publish_outputs(target, scored, *extracts)
+        receipts = {table.name: _receipt(target, table) for table in outputs}
+        found[run_no] = materialize(union_labelled(receipts, "output"))
+    return union_labelled(found, "run_no")
+
+
+def _receipt(target: Outbox, table: Table) -> DataFrame:
+    """An output's address, the records there, and the sum of their last numeric column."""
+    *_, last = (column.name for column in table.schema if isinstance(column.dataType, NumericType))
+    return target.read(table).agg(
+        F.lit(target.address(table).removeprefix(f"{target.root}/")).alias("address"),
+        F.count("*").alias("records"),
+        F.zeroifnull(F.sum(last)).cast("double").alias("control_total"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.operators.keys import count_copies
 from tallyhouse.plans import exchange, governance, tables
-from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_warehouse
+from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_outbox, scratch_warehouse
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import scratch_folder
@@ -13,12 +13,13 @@ from tallyhouse.sources.scratch import scratch_folder
 
 def csv_scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer export files as typed rows, with malformed lines kept visible."""
-    return csv_files.scan_csv(spark, _land(spark, data_dir, "customer_csv"), schemas.CUSTOMER)
+    return csv_files.scan_csv(spark, _land(spark, data_dir, "customer_csv"), schemas.CUSTOMER).rows
 
 
 def csv_scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction export files as typed rows, with malformed lines kept visible."""
-    return csv_files.scan_csv(spark, _land(spark, data_dir, "transaction_csv"), schemas.TRANSACTION)
+    files = _land(spark, data_dir, "transaction_csv")
+    return csv_files.scan_csv(spark, files, schemas.TRANSACTION).rows
 
 
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +32,14 @@ def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both extracts written as CSV without loss; returns the customers as read from their files."""
-    target = scratch_warehouse(spark)
+    target = scratch_outbox(spark)
     exchange.export_csv(target, *InputFolder(spark, data_dir).extracts)
     return target.read(exchange.CUSTOMER_CSV)
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good data exported with planted defects; returns each written transaction and its copies."""
-    target = scratch_warehouse(spark)
+    target = scratch_outbox(spark)
     damaged = exchange.damaged_extracts(InputFolder(spark, data_dir).star_warehouse())
     exchange.export_csv(target, *damaged)
     written = count_copies(target.read(exchange.TRANSACTION_CSV))

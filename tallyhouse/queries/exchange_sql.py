@@ -32,7 +32,9 @@ def _scan(archive: str, columns: str) -> str:
                    if(len(pieces) = {len(names)} AND array_to_string(pieces, ',') = line_text,
                       [if(p LIKE '"%', replace(p[2:-2], '""', '"'), p) FOR p IN pieces],
                       NULL) AS fields
-            FROM {archive} WHERE line_text NOT IN ('', '{",".join(names)}'))"""
+            FROM (SELECT if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text)
+                         AS line_text FROM {archive})
+            WHERE line_text NOT IN ('', '{",".join(names)}'))"""
 
 
 CSV_SCAN_CUSTOMERS = _scan("customer_csv", CUSTOMER_COLUMNS)

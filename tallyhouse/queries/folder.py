@@ -12,6 +12,7 @@ from tallyhouse.operators import scores, star
 from tallyhouse.plans import tables
 from tallyhouse.plans.governance import load_star_only
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.outbox import Outbox
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -118,6 +119,11 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def scratch_outbox(spark: SparkSession) -> Outbox:
+    """An empty folder for outputs, in the shared scratch folder."""
+    return Outbox(spark, scratch_folder(spark, "outputs"))
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` as they read back from ``table`` in a scratch warehouse."""
     warehouse = scratch_warehouse(rows.sparkSession)

@@ -48,7 +48,7 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = run_log.next_run_id(inputs.read("governance_audit"))
     assessment = governance.assess(*inputs.extracts)
     governance.report_run(warehouse, assessment, inputs.read("score_feed"), run_id)
-    return warehouse.read(tables.RUN_LOG).where(F.col("run_id") == run_id)
+    return warehouse.read(tables.RUN_LOG).where(F.col("run_id") == run_id).drop("run_timestamp")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

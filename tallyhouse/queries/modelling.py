@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.reshape import union_all
 from tallyhouse.model import drift, evaluation, explain, features, forest, selection
 from tallyhouse.operators import deliveries
-from tallyhouse.plans import dashboard, fraud_detection
+from tallyhouse.plans import dashboard, fraud_detection, governance
 from tallyhouse.plans.refresh import Refresh
 from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, LoadedWarehouse, open_source
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -95,6 +95,15 @@ def fraud_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(fraud_detection.SPLIT_FACTS)
 
 
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, dated record of a fraud job that follows a governance run by an hour."""
+    output = scratch_folder(spark, "warehouse")
+    warehouse = governance.govern_folder(spark, data_dir, output, RUN_TIMESTAMP)
+    an_hour_later = RUN_TIMESTAMP + datetime.timedelta(hours=1)
+    fraud_detection.detect_fraud(warehouse, run_timestamp=an_hour_later)
+    return warehouse.read(fraud_detection.MODEL_REPORT)
+
+
 def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for newly delivered transactions, from a forest that was saved and reloaded."""
     inputs = InputFolder(spark, data_dir)
@@ -109,7 +118,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "layers")
     refresh = Refresh(spark, data_dir, root, RUN_TIMESTAMP.date().isoformat(), RUN_TIMESTAMP)
     refresh.run()
-    return dashboard.headline(refresh.layer("reports"))
+    return dashboard.headline(refresh.reports())
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:

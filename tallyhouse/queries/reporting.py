@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import branches, customers, reports
 from tallyhouse.plans import dashboard, incremental, tables
-from tallyhouse.queries.folder import InputFolder, open_source, scratch_warehouse
+from tallyhouse.queries.folder import InputFolder, open_source, scratch_outbox
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven reports published as JSON from a stored warehouse; returns their numbers."""
-    inputs, target = InputFolder(spark, data_dir), scratch_warehouse(spark)
+    inputs, target = InputFolder(spark, data_dir), scratch_outbox(spark)
     warehouse = inputs.star_warehouse()
     warehouse.publish(replace={tables.AUDIT: inputs.audit})
     incremental.write_back_scores(warehouse, inputs.read("score_feed"))

@@ -37,3 +37,31 @@ ORPHAN_REPLAY = f"""WITH {WAREHOUSE},
     FROM sole_orphans
     SEMI JOIN valid_customer_deliveries USING (customer_id)
     ANTI JOIN facts USING (transaction_id)"""
+
+_RUN = "(day(sent_at AT TIME ZONE 'UTC') + 2) % 3 + 1"
+
+INCREMENTAL_REFRESH = f"""WITH {WAREHOUSE},
+    customers AS (
+        SELECT customer_id, credit_score, known_in
+        FROM ({CUSTOMER_UPSERT}) JOIN (
+            SELECT customer_id, min(run) AS known_in
+            FROM (SELECT customer_id, 0 AS run FROM dimension
+                  UNION ALL SELECT customer_id, {_RUN} FROM valid_customer_deliveries)
+            GROUP BY 1) USING (customer_id)),
+    versions AS (
+        SELECT * EXCLUDE (fraud_predicted), 0 AS run FROM facts
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (fraud_predicted), 0 AS run FROM ({ORPHAN_REPLAY})
+        UNION ALL BY NAME
+        SELECT {FACT_VALUES}, sent_at, delivery_id, {_RUN} AS run
+        FROM deliveries WHERE failure IS NULL AND transaction_id IS NOT NULL),
+    settled AS (
+        SELECT *, min(greatest(run, known_in)) OVER (PARTITION BY transaction_id) AS first_run,
+               min(coalesce(sent_at, '-infinity')) OVER (PARTITION BY {FACT_VALUES}) AS first_sent
+        FROM versions JOIN customers USING (customer_id)
+        QUALIFY row_number() OVER (
+            PARTITION BY transaction_id ORDER BY sent_at DESC NULLS LAST, delivery_id DESC) = 1)
+    SELECT {FACT_VALUES},
+           if(first_sent <= scored_at, CAST(risk_score > 0.5 AS INT), -1) AS fraud_predicted,
+           credit_score, CAST(first_run AS INT) AS first_run
+    FROM settled LEFT JOIN current_scores USING (transaction_id)"""

@@ -92,4 +92,4 @@ AUDIT_FIGURES = schema(
 )
 AUDIT = schema(schema(run_id=LONG, run_timestamp=TIMESTAMP), AUDIT_FIGURES)
 
-RUN_LOG = schema(run_id=LONG, stage=TEXT, metric=TEXT, value=DOUBLE)
+RUN_LOG = schema(run_id=LONG, stage=TEXT, metric=TEXT, value=DOUBLE, run_timestamp=TIMESTAMP)

@@ -1,11 +1,19 @@
 """CSV exports of the core-banking systems: reading untrusted files, and writing lossless ones."""
 
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StringType, StructType
 
+from tallyhouse import schemas
+from tallyhouse.functions.reshape import union_all
+from tallyhouse.schemas import TEXT
+from tallyhouse.session import local_table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table
 
 # Field values that mean "missing", quoted or not.
@@ -19,6 +27,10 @@ INT_DIGITS = 10
 # Record ends in order of preference. The last starts with the ASCII record separator.
 LINE_ENDS = ("\n", "\r\n", "\x1e\r\n")
 
+BYTE_ORDER_MARK = "\ufeff"
+
+REFUSED_FILE = schemas.schema(file=TEXT, missing=ArrayType(TEXT), repeated=ArrayType(TEXT))
+
 EXCHANGE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -39,12 +51,21 @@ class Landing(NamedTuple):
     """A folder of CSV files. Without a ``line_end``, a record ends at any line break.
 
     With ``multiline``, a line break inside quotes is part of its field. That suits only files whose
-    quoting can be trusted, since one unclosed quote would swallow the records after it.
+    quoting can be trusted, since one unclosed quote would swallow the records after it. Without
+    ``by_header``, files need no header, and must have the declared columns in their order.
     """
 
     folder: str
     line_end: str | None = None
     multiline: bool = False
+    by_header: bool = True
+
+
+class Scan(NamedTuple):
+    """The rows of a folder, and each file that gave none with its columns at fault."""
+
+    rows: DataFrame
+    refused_files: DataFrame
 
 
 def csv_table(name: str, schema: StructType) -> Table:
@@ -52,38 +73,53 @@ def csv_table(name: str, schema: StructType) -> Table:
     return Table(name, schema, format="csv", options=EXCHANGE_OPTIONS)
 
 
-def scan_csv(spark: SparkSession, files: Landing, schema: StructType) -> DataFrame:
-    """Typed rows from a folder of CSV files; see :func:`parse_lines`."""
-    if not files.multiline:
-        return parse_lines(spark.read.text(files.folder, lineSep=files.line_end), schema)
-    all_text = ", ".join(f"{name} string" for name in (*schema.names, "bad_line"))
-    records = spark.read.options(**EXCHANGE_OPTIONS).csv(
-        files.folder, all_text, mode="PERMISSIVE", columnNameOfCorruptRecord="bad_line"
-    )
-    sound = F.col("bad_line").isNull()
-    texts = records.withColumns({name: F.when(sound, F.col(name)) for name in schema.names})
-    return _all_typed(texts, schema)
+def scan_csv(spark: SparkSession, files: Landing, schema: StructType) -> Scan:
+    """Typed rows from a folder of CSV files (see :func:`parse_lines`), and the files refused.
+
+    Header names must match exactly, and unknown columns are ignored. A file that lacks or repeats
+    a column of ``schema`` is refused whole. Files with the same layout are read together.
+    """
+    if not files.by_header:
+        rows = _scan_layout(spark, files, [files.folder], schema, schema.names)
+        return Scan(rows, local_table(spark, [], REFUSED_FILE))
 
+    def named(condition: Callable[[Column], Column]) -> Column:
+        def times(name: Column) -> Column:
+            return F.array_size(F.filter("header", lambda found: found == name))
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+        return F.filter(F.lit(schema.names), lambda name: condition(times(name)))
+
+    faults = {"missing": named(lambda n: n == 0), "repeated": named(lambda n: n > 1)}
+    headers = materialize(_headers(spark, files).withColumns(faults))
+    is_refused = F.array_size(F.concat(*faults)) > 0
+    layouts = headers.where(~is_refused).groupBy("line_end", "header", "first_line")
+    scans = [
+        _scan_layout(spark, files._replace(line_end=end), list(map(_path, uris)), schema, *header)
+        for end, *header, uris in layouts.agg(F.collect_list("file")).collect()
+    ]
+    nothing = local_table(spark, [], schemas.schema(schema, bad_line=TEXT))
+    return Scan(union_all([nothing, *scans]), headers.where(is_refused).select(*REFUSED_FILE.names))
+
+
+def parse_lines(lines: DataFrame, schema: StructType, header: Sequence[str] = ()) -> DataFrame:
     """The columns of ``schema`` and ``bad_line``, from CSV records in the column ``value``.
 
-    Empty lines and headers are skipped. A line with broken quoting or the wrong number of fields
-    comes back whole in ``bad_line``, with nulls elsewhere. Spark's own CSV reader would guess at
-    stray quotes, and a guess has no place in an audited load.
+    The fields are those of ``header``, by default those of ``schema``. Empty lines and headers are
+    skipped. A line with broken quoting or the wrong number of fields comes back whole in
+    ``bad_line``, with nulls elsewhere. Spark's own CSV reader would guess at stray quotes, and a
+    guess has no place in an audited load.
     """
-    line = F.col("value")
-    well_formed = line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
-    complete = F.col("fields").isNotNull() & (F.size("fields") == len(schema))
+    line, header = F.col("value"), list(header or schema.names)
+    well_formed = line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(header) - 1}}}\z")
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, _fields(line))
+    complete = F.col("fields").isNotNull() & (F.size("fields") == len(header))
     texts = (
-        lines.where(~line.isin("", ",".join(schema.names)))
+        lines.where(~line.isin("", ",".join(header)))
         .select(line, fields.alias("fields"))
         .select(
             *(
-                F.when(complete, _unquote(F.get("fields", place))).alias(name)
-                for place, name in enumerate(schema.names)
+                F.when(complete, _unquote(F.get("fields", header.index(name)))).alias(name)
+                for name in schema.names
             ),
             F.when(~complete, line).alias("bad_line"),
         )
@@ -101,16 +137,68 @@ def land_lines(archive: DataFrame, folder: str) -> Landing:
     """Restore CSV exports that were archived line by line, as files in a new ``folder``.
 
     Each task writes the lines it holds, so many small exports are packed together, a huge one is
-    split, and nothing is shuffled. The record end is the first that no record contains.
+    split, and nothing is shuffled. The record end is the first that no record contains. A byte
+    order mark at the start of an export is dropped, since that line may not start a file here.
     """
     line = F.col("line_text")
     clashes = archive.agg(*(F.count_if(line.contains(end)) for end in LINE_ENDS)).first()
     usable = [end for end, count in zip(LINE_ENDS, clashes, strict=True) if not count]
     if not usable:
         raise ValueError("the records contain every supported record end")
-    in_order = archive.sortWithinPartitions("file_name", "line_no").select(line)
+    # On any other line the mark is data, which an empty line before it hides from the reader.
+    landed = (
+        F.when(~line.startswith(BYTE_ORDER_MARK), line)
+        .when(F.col("line_no") == 1, F.concat(F.lit(usable[0]), F.substr(line, F.lit(2))))
+        .otherwise(F.concat(F.lit(usable[0]), line))
+    )
+    in_order = archive.sortWithinPartitions("file_name", "line_no").select(landed)
     in_order.write.text(folder, lineSep=usable[0])
-    return Landing(folder, usable[0])
+    return Landing(folder, usable[0], by_header=False)
+
+
+def _headers(spark: SparkSession, files: Landing) -> DataFrame:
+    """Per ``file`` that has a line: its ``first_line``, the names in it, and its ``line_end``."""
+    line_end = files.line_end or ("\n" if files.multiline else None)
+    first_lines = (
+        spark.read.text(files.folder, lineSep=line_end)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        .groupBy(F.col("file_path").alias("file"))
+        .agg(F.min_by("value", "place").alias("first_line"))
+    )
+    line = F.col("first_line")
+    header = F.transform(_fields(F.regexp_replace(line, r"\r\z", "")), _unquote)
+    found_end = F.when(line.endswith("\r"), "\r\n").otherwise(line_end)
+    return first_lines.withColumns({"header": header, "line_end": found_end})
+
+
+def _scan_layout(
+    spark: SparkSession,
+    files: Landing,
+    paths: list[str],
+    schema: StructType,
+    header: list[str],
+    first_line: str = "",
+) -> DataFrame:
+    if not files.multiline:
+        lines = spark.read.text(paths, lineSep=files.line_end)
+        return parse_lines(lines.where(F.col("value") != first_line), schema, header)
+    all_text = "".join(f"field{place} string, " for place in range(len(header))) + "bad_line string"
+    reader = spark.read.options(**EXCHANGE_OPTIONS, columnNameOfCorruptRecord="bad_line")
+    records = reader.csv(paths, all_text, mode="PERMISSIVE", lineSep=files.line_end)
+    # Spark counts a record's fields only if all of them are read, also those of no interest.
+    sound = F.col("bad_line").isNull() & (F.length(F.concat_ws("", *records.columns)) >= 0)
+    texts = {name: F.when(sound, F.col(f"field{header.index(name)}")) for name in schema.names}
+    return _all_typed(records.withColumns(texts), schema)
+
+
+def _path(uri: str) -> str:
+    """A file's URI as a path for a reader, which would take some characters for wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
 
 
 def _unquote(field: Column) -> Column:

@@ -19,12 +19,7 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly inside that match a glob, in order."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others from the JVM."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]
 
     def size_bytes(self) -> int:
         """The size of everything inside."""
@@ -57,6 +52,13 @@ class Folder:
             raise OSError(f"could not rename {draft} to {name}")
         return False
 
+    def move(self, name: str, destination: str) -> None:
+        """Give a file a new path on the same file system. Nothing is overwritten."""
+        target = self._fs.makeQualified(self._hadoop.Path(destination))
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"could not move {name} to {destination}")
+
     def create_temporary(self, prefix: str) -> tuple[str, Callable[[], None]]:
         """Make a new, uniquely named subfolder that goes away when the application ends.
 
@@ -72,8 +74,5 @@ class Folder:
 
         return made.toString(), remove
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern))
-
     def _child(self, name: str):
         return self._fs.makeQualified(self._hadoop.Path(self._root, name))

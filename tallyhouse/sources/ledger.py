@@ -1,4 +1,4 @@
-"""A stream's memory of the one row that counts for each key."""
+"""A job's memory of the one row that counts for each key."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -30,25 +30,30 @@ class Ledger:
     ):
         self.keys, self.order, self.latest_wins = list(keys), order, latest_wins
         pick = latest_per_key if latest_wins else earliest_per_key
-        self.table = Table(name, schema, resolve=partial(pick, keys=keys, order=order))
+        resolve = partial(pick, keys=keys, order=order)
+        self.table = Table(name, schema, resolve=resolve, range_by=self.keys)
 
     @contextmanager
-    def winners(self, warehouse: Warehouse, arrivals: DataFrame) -> Iterator[DataFrame]:
+    def winners(
+        self, warehouse: Warehouse, arrivals: DataFrame, repeats: bool = False
+    ) -> Iterator[DataFrame]:
         """The arrivals that beat all others and what is stored, with the row they ``replaced``.
 
-        The ledger is scanned for the batch's keys but not shuffled. The result is cached while the
-        context lasts.
+        With ``repeats``, the stored winner wins again if it arrives again. Only the files whose key
+        range the arrivals touch are read. The result is cached while the context lasts.
         """
         schema = self.table.schema
         with cached(self.table.resolve(arrivals.select(*schema.names))) as best:
             if not warehouse.has(self.table):
                 yield best.withColumn("replaced", F.lit(None).cast(schema))
                 return
-            touched = matching(warehouse.read_appended(self.table), best, self.keys[0])
+            touched = matching(warehouse.read_near(self.table, best), best, self.keys[0])
             holders = self.table.resolve(touched).select(
                 *self.keys, F.struct(*schema.names).alias("replaced")
             )
             new, old = F.struct(*self.order), F.struct(*(f"replaced.{c}" for c in self.order))
             wins = F.col("replaced").isNull() | (new > old if self.latest_wins else new < old)
+            if repeats:
+                wins |= new == old
             with cached(best.join(holders, self.keys, "left").where(wins)) as winners:
                 yield winners

@@ -9,15 +9,18 @@ ever altered or removed; :meth:`Warehouse.unlisted_folders` tells a retention po
 import json
 import logging
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.reshape import union_all
 from tallyhouse.session import concurrently, local_table
+from tallyhouse.sources import key_ranges
 from tallyhouse.sources.folders import Folder
 
 _COMMIT_LOCK = threading.Lock()
@@ -32,6 +35,7 @@ class Table:
     ``resolve`` turns the rows of all appends into the table's content, for example by keeping the
     latest per key. It lets a frequent writer append its changes instead of rewriting the table.
     ``partition_by`` names a column by which any one write may be divided into subfolders.
+    ``range_by`` keeps every write in the order of these columns, for :meth:`Warehouse.read_near`.
     """
 
     name: str
@@ -40,14 +44,19 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
     resolve: Callable[[DataFrame], DataFrame] | None = None
     partition_by: str | None = None
+    range_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True, eq=False)
 class Staged:
-    """A written folder, with its rows, that is part of no version until it is published."""
+    """A written folder, with its rows, that is part of no version until it is published.
+
+    Appended, it takes the place of all earlier rows in the partitions that it ``supersedes``.
+    """
 
     folder: str
     rows: DataFrame | None = None
+    supersedes: Sequence[str] = ()
 
 
 class MissingTable(LookupError):
@@ -71,15 +80,24 @@ class Warehouse:
         self.version = 0
         self.notes: dict[str, object] = {}
         self._tables: dict[str, list[str]] = {}
+        self._superseded: dict[str, list[str]] = {}
         self._stamp = dict(stamp or {})
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self.refresh()
 
     def refresh(self) -> "Warehouse":
-        """Move on to the newest version, to see what others have published."""
-        newest = self._manifests.last_name("*.json")
-        if newest not in (None, _manifest_name(self.version)):
-            self._adopt(json.loads(self._manifests.read_text(newest)))
+        """Move on to the newest version, to see what others have published.
+
+        Versions have no gaps, so a few probes at growing and shrinking distances find the last.
+        """
+        newest, step = self.version, 1
+        while step:
+            if self._manifests.exists(_manifest_name(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest != self.version:
+            self._adopt(json.loads(self._manifests.read_text(_manifest_name(newest))))
         return self
 
     def folders(self, table: Table) -> list[str]:
@@ -98,10 +116,13 @@ class Warehouse:
 
     def read_appended(self, table: Table) -> DataFrame:
         """All stored rows of a table, before ``resolve``."""
-        if not self.has(table):
-            return local_table(self.spark, [], table.schema)
         return self._load(table, self.folders(table))
 
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """As :meth:`read_appended`, but only the files that could hold a key of ``rows``."""
+        folders, keys = self.folders(table), rows.select(table.range_by[0])
+        return self._load(table, folders and key_ranges.files_holding(folders, keys))
+
     def stage(self, table: Table, rows: DataFrame, partitioned: bool = False) -> Staged:
         """Write rows in the table's declared types, matching columns by name.
 
@@ -113,7 +134,10 @@ class Warehouse:
             # Rebalancing gathers each value into few files, yet splits one that has too many rows.
             balanced = typed.hint("rebalance", table.partition_by)
             writer = balanced.write.partitionBy(table.partition_by)
-        written = self.stage_files(table, writer.format(table.format).options(**table.options).save)
+        write = writer.format(table.format).options(**table.options).save
+        if table.range_by:
+            write = partial(key_ranges.write_in_order, typed, table.range_by)
+        written = self.stage_files(table, write)
         return Staged(written.folder, self._load(table, [f"{self.root}/{written.folder}"]))
 
     def stage_files(self, table: Table, write: Callable[[str], None]) -> Staged:
@@ -142,13 +166,27 @@ class Warehouse:
         listed = {table.name: [] for table in replace}
         listed |= {table.name: list(self._tables.get(table.name, [])) for table in append}
         added = {table: rows for table, rows in (replace | append).items() if rows is not None}
+        superseded = {}
         for table, staged in self.stage_all(added).items():
+            for folder in listed[table.name] if staged.supersedes else ():
+                superseded[folder] = sorted({*self._superseded.get(folder, ()), *staged.supersedes})
             listed[table.name].append(staged.folder)
-        self._commit(listed, {**self._stamp, **(notes or {})})
+        self._commit(listed, superseded, notes or {})
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that has had many appends into one folder with the same content."""
-        self.publish(replace={table: self.read(table)})
+        """Merge a table's newest appends into one folder with the same content.
+
+        A folder that is much larger than all later ones together stays as it is, so the number of
+        times that a row is rewritten grows only with the logarithm of the table's size.
+        """
+        paths = self.folders(table)
+        sizes = [Folder(self.spark, path).size_bytes() for path in paths]
+        first = max(len(paths) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._load(table, paths[first:])
+        merged = self.stage(table, table.resolve(rows) if table.resolve else rows)
+        self._commit({table.name: [*self._tables[table.name][:first], merged.folder]}, {}, {})
 
     def unlisted_folders(self) -> list[str]:
         """Table folders that this version doesn't use: superseded, abandoned or being written."""
@@ -160,12 +198,20 @@ class Warehouse:
         ]
 
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_table(self.spark, [], table.schema)
         reader = self.spark.read.format(table.format).schema(table.schema).options(**table.options)
         if not table.partition_by:
             return reader.load(paths)
-        return union_all(reader.load(path).to(table.schema) for path in paths)
 
-    def _commit(self, listed: dict[str, list[str]], notes: dict[str, object]) -> None:
+        def current_rows(path: str) -> DataFrame:
+            rows, partition = reader.load(path).to(table.schema), F.col(table.partition_by)
+            gone = self._superseded.get(path.removeprefix(f"{self.root}/"))
+            return rows.where(~partition.cast("string").isin(gone)) if gone else rows
+
+        return union_all(map(current_rows, paths))
+
+    def _commit(self, listed: dict, superseded: dict, notes: Mapping[str, object]) -> None:
         based_on = self._tables
         with _COMMIT_LOCK:
             while True:
@@ -173,10 +219,13 @@ class Warehouse:
                 clashes = [name for name in listed if self._tables.get(name) != based_on.get(name)]
                 if clashes:
                     raise WriteConflict(f"{self.root}: another writer changed {clashes}")
+                tables, partitions = self._tables | listed, self._superseded | superseded
+                in_use = [folder for folders in tables.values() for folder in folders]
                 manifest = {
                     "version": self.version + 1,
-                    "tables": self._tables | listed,
-                    "notes": self.notes | notes,
+                    "tables": tables,
+                    "superseded": {f: partitions[f] for f in in_use if f in partitions},
+                    "notes": {**self.notes, **self._stamp, **notes},
                 }
                 text = json.dumps(manifest, indent=1)
                 if self._manifests.create_text(_manifest_name(manifest["version"]), text):
@@ -187,6 +236,7 @@ class Warehouse:
     def _adopt(self, manifest: dict) -> None:
         self.version = manifest["version"]
         self._tables, self.notes = manifest["tables"], manifest["notes"]
+        self._superseded = manifest.get("superseded", {})
 
 
 def _manifest_name(version: int) -> str:

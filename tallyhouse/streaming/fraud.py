@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.operators import scores
 from tallyhouse.operators.deliveries import DELIVERY_PRECEDENCE, valid_transactions
 from tallyhouse.operators.fraud_rules import rules_hit
 from tallyhouse.plans.fraud_detection import PREDICTION, load_model
-from tallyhouse.plans.tables import DIM_CUSTOMER, PENDING_SCORES, read_facts
-from tallyhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema
+from tallyhouse.plans.tables import DIM_CUSTOMER, PENDING_SCORES, SCORES, read_facts
+from tallyhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, UNSCORED, schema
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.streaming.ledger import Ledger
 from tallyhouse.streaming.runner import MAX_APPENDS, StreamJob
 
 ALERT = schema(
@@ -27,8 +26,6 @@ ALERTS = Ledger(
 
 DELIVERY_PREDICTIONS = Table("delivery_predictions", schema(schema(delivery_id=LONG), PREDICTION))
 
-SCORES = Ledger("current_scores", schemas.SCORE, ["transaction_id"], scores.SCORE_PRECEDENCE)
-
 
 class FraudAlerts(StreamJob):
     """Raises one alert per transaction and fixed rule. A later correction withdraws none."""
@@ -81,8 +78,11 @@ class ScoreWriteback(StreamJob):
             warehouse.publish(append=dict.fromkeys(self.logs, newer))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """Every fact with its score, or with none if a correction has made that void."""
+        in_force = F.col("fraud_predicted") != UNSCORED
+        score = (F.when(in_force, F.col(name)).alias(name) for name in ("risk_score", "scored_at"))
         return (
             read_facts(warehouse)
             .join(warehouse.read(SCORES.table, missing_ok=True), "transaction_id", "left")
-            .select("transaction_id", "risk_score", "scored_at", "fraud_predicted")
+            .select("transaction_id", *score, "fraud_predicted")
         )

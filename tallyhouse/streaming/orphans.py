@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators import deliveries
 from tallyhouse.operators.cleaning import ORPHAN_RULE
-from tallyhouse.operators.joins import lookup, matching
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import earliest_per_key
 from tallyhouse.plans.tables import DIM_CUSTOMER
 from tallyhouse.schemas import TEXT, TIMESTAMP, schema
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
+from tallyhouse.sources.ledger import Ledger
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
 GRACE_HOURS = 168
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
-HELD = Table("held_deliveries", schemas.TRANSACTION_DELIVERY)
-INTRODUCTIONS = Table(
+HELD = Table(
+    "held_deliveries", schemas.TRANSACTION_DELIVERY, range_by=["customer_id", "delivery_id"]
+)
+INTRODUCTIONS = Ledger(
     "customer_introductions",
     schema(customer_id=TEXT, known_at=TIMESTAMP),
-    resolve=lambda rows: rows.groupBy("customer_id").agg(F.min("known_at").alias("known_at")),
+    keys=["customer_id"],
+    order=["known_at"],
+    latest_wins=False,
 )
 RELEASED = Table(
     "released_deliveries",
@@ -36,13 +42,13 @@ class OrphanRelease(StreamJob):
     """Holds a delivery whose customer is unknown, and releases it if they follow within a week.
 
     More data can only show that a customer was known earlier, so a release is never taken back.
-    That is why a batch need only match its own customers with all held rows, and its own held rows
-    with all customers.
+    That is why a batch need only look up the held rows of the customers that it is first to
+    introduce, and the customers of its own held rows.
     """
 
     name = "orphan_release"
     feeds = ("transaction_feed", "customer_feed")
-    logs = (HELD, INTRODUCTIONS, RELEASED)
+    logs = (HELD, INTRODUCTIONS.table, RELEASED)
 
     def apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
         transactions, customers = (
@@ -52,16 +58,15 @@ class OrphanRelease(StreamJob):
         checked = deliveries.check_transactions(transactions, warehouse.read(DIM_CUSTOMER))
         orphans = checked.where(F.col("rule_id") == ORPHAN_RULE).dropna(subset="customer_id")
         valid = deliveries.passed(deliveries.check_customers(customers))
-        introduced = INTRODUCTIONS.resolve(valid.withColumnRenamed("sent_at", "known_at"))
-        staged = warehouse.stage_all({HELD: orphans, INTRODUCTIONS: introduced})
+        introduced = valid.withColumnRenamed("sent_at", "known_at")
 
-        held, known = staged[HELD].rows, staged[INTRODUCTIONS].rows
-        all_held = warehouse.read_appended(HELD).unionByName(held)
-        known_before = matching(warehouse.read_appended(INTRODUCTIONS), held, "customer_id")
-        released = _release(all_held, known).unionByName(
-            _release(held, INTRODUCTIONS.resolve(known_before))
-        )
-        warehouse.publish(append=staged | {RELEASED: RELEASED.resolve(released)})
+        held = materialize(orphans.to(HELD.schema))
+        known_before = INTRODUCTIONS.table.resolve(warehouse.read_near(INTRODUCTIONS.table, held))
+        with INTRODUCTIONS.winners(warehouse, introduced) as known:
+            waiting = warehouse.read_near(HELD, known).unionByName(held)
+            matches = _release(waiting, known).union(_release(held, known_before))
+            released = RELEASED.resolve(matches)
+            warehouse.publish(append={HELD: held, INTRODUCTIONS.table: known, RELEASED: released})
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         releases = warehouse.read(RELEASED, missing_ok=True).select("delivery_id", "released_at")
@@ -77,7 +82,7 @@ class OrphanRelease(StreamJob):
 def _release(held: DataFrame, known: DataFrame) -> DataFrame:
     waited = F.unix_micros("known_at") - F.unix_micros("sent_at")
     return (
-        lookup(held, known, "customer_id")
+        lookup(held, known.select("customer_id", "known_at"), "customer_id")
         .where(waited <= GRACE_HOURS * MICROSECONDS_PER_HOUR)
         .withColumn("released_at", F.greatest("sent_at", "known_at"))
         .drop("known_at")

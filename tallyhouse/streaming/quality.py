@@ -19,10 +19,10 @@ CLEAN = "CLEAN"
 
 
 def _collapse_retries(rows: DataFrame) -> DataFrame:
-    same_row = [name for name in rows.columns if name not in ("deliveries", "first_sent_at")]
-    return rows.groupBy(*same_row).agg(
-        F.sum("deliveries").alias("deliveries"), F.min("first_sent_at").alias("first_sent_at")
-    )
+    """One row for all retries. It is clean if any of them was, as ``CLEAN`` sorts before ``T5``."""
+    least = (F.min(c).alias(c) for c in ("verdict", "first_sent_at") if c in rows.columns)
+    grouped = rows.groupBy(*schemas.TRANSACTION.names)
+    return grouped.agg(F.sum("deliveries").alias("deliveries"), *least).select(*rows.columns)
 
 
 JUDGED_ROW = schema(schemas.TRANSACTION, verdict=TEXT, deliveries=LONG, first_sent_at=TIMESTAMP)
@@ -37,7 +37,11 @@ DAILY_QUALITY = Table(
 
 
 class FeedGovernance(StreamJob):
-    """Routes each distinct row to a clean table or the quarantine, counting its retries."""
+    """Routes each distinct row to a clean table or the quarantine, counting its retries.
+
+    If a row's customer arrives between two retries, the quarantine keeps the record of the refused
+    ones, and the result shows the row once, as clean.
+    """
 
     name = "governance"
     logs = (CLEAN_FEED, QUARANTINED_FEED)
@@ -57,7 +61,7 @@ class FeedGovernance(StreamJob):
             )
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return union_all(warehouse.read(table, missing_ok=True) for table in self.logs)
+        return _collapse_retries(union_all(map(warehouse.read_appended, self.logs)))
 
 
 class DailyQuality(StreamJob):

@@ -1,9 +1,9 @@
 """Running a stream into a warehouse exactly once.
 
 A retry or a correction may come any time later, so no watermark could ever let Spark forget
-anything. The jobs therefore keep their memory in warehouse tables instead of the state store, and
-each micro-batch appends only what it changes. The batch number is published with those changes: a
-batch that Spark offers again after a crash is recognised and skipped.
+anything. The jobs therefore keep their memory in warehouse tables instead of the state store. A
+micro-batch reads only the key ranges that it touches and appends only what it changes. Its number
+is published with those changes: a batch that Spark offers again after a crash is skipped.
 """
 
 from abc import ABC, abstractmethod
@@ -16,16 +16,17 @@ from tallyhouse.functions.reshape import union_labelled
 from tallyhouse.session import COALESCE_CACHED
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import BATCH_BYTES, stream_input
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-MAX_APPENDS = 200
+MAX_APPENDS = 32
 
 
 class StreamJob(ABC):
     """A streaming job on one warehouse.
 
-    ``feeds`` names the inputs it reads, and ``logs`` the tables it appends to. A log is compacted
-    whenever it has had more than ``max_appends`` appends.
+    ``feeds`` names the inputs it reads, and ``logs`` the tables it appends to. The newest appends
+    of a log are merged whenever it consists of more than ``max_appends``.
     """
 
     name: str
@@ -75,6 +76,7 @@ class StreamJob(ABC):
         self.start(input_folder, batch_bytes=batch_bytes).awaitTermination()
         return self.result()
 
+    @scratch_scope()
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless the warehouse shows that this was done before."""
         warehouse = Warehouse(batch.sparkSession, self.warehouse.root, stamp={self._note: batch_id})

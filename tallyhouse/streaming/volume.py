@@ -10,8 +10,8 @@ from tallyhouse.functions.reshape import stack, union_all
 from tallyhouse.operators.deliveries import DELIVERY_PRECEDENCE, valid_transactions
 from tallyhouse.plans.tables import DIM_CUSTOMER
 from tallyhouse.schemas import DATE, DOUBLE, LONG, TEXT, schema
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.streaming.ledger import Ledger
 from tallyhouse.streaming.runner import StreamJob
 
 BOOKING = schema(transaction_id=TEXT, date_id=DATE, transaction_type=TEXT, amount=DOUBLE)

@@ -9,6 +9,12 @@ from tests import bank
 from tests.support import settings
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -31,13 +37,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Sample tables that are large enough for statistics."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

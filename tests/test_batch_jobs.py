@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -12,6 +11,7 @@ from tallyhouse.plans.refresh import STAGES, Refresh
 from tallyhouse.queries.drills import Outage, RefreshFailingInGold
 from tallyhouse.sources.csv_files import Landing
 from tallyhouse.sources.inputs import SchemaMismatch
+from tallyhouse.sources.outbox import Outbox
 from tallyhouse.sources.warehouse import MissingTable, Warehouse
 from tests import bank
 from tests.bank import JULY, customer, delivery, score, transaction
@@ -50,7 +50,7 @@ def test_a_load_stores_quarantine_audit_and_log_and_a_second_only_adds_history(s
     assert first["governance_audit"] == [(1, JULY, 2, 1, 3, 2, 50.0, 66.67)]
     assert [row[-1] for row in first["rejected_customers"]] == ["C2"]
     assert [row[-1] for row in first["rejected_transactions"]] == ["T5"]
-    logged = {(stage, metric): value for _, stage, metric, value in first["run_log"]}
+    logged = {(stage, metric): value for _, stage, metric, value, _ in first["run_log"]}
     assert logged["transactions", "row_count"] == 3
     assert logged["rules", "T5"] == logged["load", "dates_loaded"] == 1
 
@@ -82,7 +82,7 @@ def test_a_csv_load_judges_copies_after_typing_and_quarantines_bad_lines(warehou
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
-    landed = (Landing(str(tmp_path / name)) for name in ("customers", "transactions"))
+    landed = (Landing(f"{tmp_path}/{n}", by_header=False) for n in ("customers", "transactions"))
     governance.govern_csv(warehouse, *landed)
     stored = contents(warehouse)
     (fact,) = stored["fact_transactions"]
@@ -97,9 +97,9 @@ def test_the_rules_catch_exactly_the_defects_that_were_planted(spark, warehouse,
     transactions = [transaction(f"T{n}", customer_id=f"C{n % 100}") for n in range(500)]
     governance.load_star_only(warehouse, *bank.extracts(spark, customers, transactions))
     damaged = exchange.damaged_extracts(warehouse)
-    export, reloaded = (Warehouse(spark, tmp_path / name) for name in ("export", "reloaded"))
+    export, reloaded = Outbox(spark, tmp_path / "export"), Warehouse(spark, tmp_path / "reloaded")
     exchange.export_csv(export, *damaged)
-    files = export.folders(exchange.CUSTOMER_CSV) + export.folders(exchange.TRANSACTION_CSV)
+    files = export.address(exchange.CUSTOMER_CSV), export.address(exchange.TRANSACTION_CSV)
     governance.govern_csv(reloaded, *(Landing(folder, multiline=True) for folder in files))
     caught = dict(rows_of(reloaded.read(tables.RUN_LOG), "metric", "value"))
     both = damaged[1].where("amount IS NULL AND transaction_date = '00/00/0000'").distinct().count()
@@ -183,11 +183,11 @@ def test_reports_are_json_records_in_order_with_their_nulls(spark, warehouse, tm
     types = [None, " लोन ", " लोन ", "Loan"]
     customers = [customer(f"C{n}", account_type=kind) for n, kind in enumerate(types)]
     governance.load_star_only(warehouse, *bank.extracts(spark, customers, TRANSACTIONS))
-    target = Warehouse(spark, tmp_path / "reports")
+    target = Outbox(spark, tmp_path / "reports")
     for _ in range(2):
         dashboard.publish_reports(warehouse, target, ["account_distribution"])
-    (folder,) = target.folders(dashboard.report_table("account_distribution"))
-    text = "".join(path.read_text("utf-8") for path in sorted(Path(folder).glob("*.json")))
+    files = sorted(tmp_path.glob("reports/account_distribution/**/*.json"))
+    text = "".join(path.read_text("utf-8") for path in files)
     assert [json.loads(line) for line in text.splitlines()] == [
         {"account_type": " लोन ", "count": 2},
         {"account_type": None, "count": 1},
@@ -218,7 +218,7 @@ def test_a_refresh_resumes_skips_what_is_done_and_redoes_what_is_stale(spark, tm
     refresh.run()
     refresh.run()
     assert versions() == [1, 1, 1, 1]
-    assert rows_of(dashboard.headline(refresh.layer("reports"))) == [(3, 2, 66.7, 1, 0, 1, 0.0)]
+    assert rows_of(dashboard.headline(refresh.reports())) == [(3, 2, 66.7, 1, 0, 1, 0.0)]
 
     refresh.run(only="gold")
     assert [refresh.completed_by(stage) for stage in STAGES] == [1, 1, 5, None]

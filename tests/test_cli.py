@@ -45,12 +45,17 @@ def test_a_day_at_the_command_line(run, inputs, tmp_path):
     assert json.loads(answer) == {"rule_name": "very_large", "fraud_predicted": 1}
 
     assert len(run("dashboard", *warehouse, "--output", tmp_path / "reports").splitlines()) == 7
+    run("apply-feeds", *source, *warehouse, "--run-no", 1)
+    published = run("publish", *source, *warehouse, "--output", tmp_path / "reports")
+    assert len(published.splitlines()) == 9
+    (stats,) = tmp_path.glob("reports/fraud_stats/*.json")
+    assert json.loads(stats.read_text())["predicted_fraud"] == 1
 
 
 def test_from_csv_files_to_a_trained_and_maintained_warehouse(run, sample_dir, tmp_path):
     source, warehouse = ("--input", sample_dir), ("--warehouse", tmp_path / "warehouse")
     exported = run("export-csv", *source, "--output", tmp_path / "export")
-    folders = [f"--{line}".replace("\t", "=") for line in exported.splitlines()]
+    folders = [line.replace("raw_", "--", 1).replace("\t", "=") for line in exported.splitlines()]
     run("govern-csv", "--multiline", *folders, *warehouse)
     assert "f1_pct" in run("detect-fraud", *warehouse, "--trees", 3, "--depth", 3)
     assert "tx_type_enc" in run("explain", *warehouse)

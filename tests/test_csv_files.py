@@ -6,13 +6,16 @@ from pathlib import Path
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.plans import exchange
-from tallyhouse.queries.folder import scratch_warehouse
+from tallyhouse.queries.folder import scratch_outbox
 from tallyhouse.schemas import DOUBLE, INT, TEXT, schema
 from tallyhouse.session import local_table
 from tallyhouse.sources import csv_files
+from tallyhouse.sources.outbox import Outbox
 from tests import bank
 from tests.support import rows_of
 
@@ -73,13 +76,13 @@ def test_landing_keeps_records_whole(spark, tmp_path, inside):
     archive = bank.frame(spark, bank.archive([f'"a{inside}b",1,2', "c,3,4"]), schemas.CSV_LINE)
     files = csv_files.land_lines(archive, str(tmp_path / "landing"))
     wanted = [(f"a{inside}b", 1, 2.0, None), ("c", 3, 4.0, None)]
-    assert rows_of(csv_files.scan_csv(spark, files, COLUMNS)) == wanted
+    assert rows_of(csv_files.scan_csv(spark, files, COLUMNS).rows) == wanted
 
 
 def test_files_from_other_systems_may_have_any_line_end_and_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes("\ufefftext,whole,number\r\né,1,2\r\n".encode())
     (tmp_path / "2.csv").write_bytes(b"text,whole,number\na,3,4")
-    rows = csv_files.scan_csv(spark, csv_files.Landing(str(tmp_path)), COLUMNS)
+    rows = csv_files.scan_csv(spark, csv_files.Landing(str(tmp_path)), COLUMNS).rows
     assert rows_of(rows) == [("a", 3, 4.0, None), ("é", 1, 2.0, None)]
 
 
@@ -88,21 +91,68 @@ def test_files_from_other_systems_may_have_any_line_end_and_a_byte_order_mark(sp
 def test_any_text_survives_an_export(spark, texts):
     triples = list(zip(texts, texts[1:], texts[2:], strict=False))
     customers = [bank.customer(first, name=name, branch_id=last) for first, name, last in triples]
-    target = scratch_warehouse(spark)
+    target = scratch_outbox(spark)
     exchange.export_csv(target, *bank.extracts(spark, customers, []))
     read_back = target.read(exchange.CUSTOMER_CSV).select("customer_id", "name", "branch_id")
     assert rows_of(read_back.fillna("")) == sorted(triples)
 
 
-def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, warehouse):
-    exchange.export_csv(warehouse, *bank.extracts(spark, [], [bank.transaction("stale")]))
+def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
+    def export(*transactions) -> list[list[str]]:
+        exchange.export_csv(Outbox(spark, tmp_path), *bank.extracts(spark, [], transactions))
+        records = []
+        for path in tmp_path.glob("raw_transactions/**/*.csv"):
+            with path.open(newline="", encoding="utf-8") as lines:
+                header, *rest = csv.reader(lines)
+            assert header == schemas.TRANSACTION.names
+            records += rest
+        return records
+
+    assert len(export(*(bank.transaction(f"stale {n}") for n in range(20)))) == 20
+    foreign = tmp_path / "raw_transactions" / "note.txt"
+    foreign.write_text("from the recipient")
     odd = bank.transaction(' a,"b"\nc', amount=bank.NAN, branch_id="", fraud_label=None)
-    exchange.export_csv(warehouse, *bank.extracts(spark, [], [odd]))
-    (folder,) = warehouse.folders(exchange.TRANSACTION_CSV)
-    records = []
-    for path in Path(folder).glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as lines:
-            header, *rest = csv.reader(lines)
-        assert header == schemas.TRANSACTION.names
-        records += rest
-    assert records == [[' a,"b"\nc', "C1", "2024-01-05", "Deposit", "", "", ""]]
+    assert export(odd) == [[' a,"b"\nc', "C1", "2024-01-05", "Deposit", "", "", ""]]
+    assert export() == []
+    assert foreign.read_text() == "from the recipient"
+    assert any("stale 7" in path.read_text() for path in tmp_path.glob("_superseded/**/*.csv"))
+
+
+def test_a_failing_export_leaves_the_one_before(spark, tmp_path):
+    target = Outbox(spark, tmp_path)
+    customers, transactions = bank.extracts(spark, [bank.customer()], [bank.transaction()])
+    exchange.export_csv(target, customers, transactions)
+    failing = transactions.repartition(2).withColumn("amount", F.raise_error("no").cast("double"))
+    with pytest.raises(PySparkException):
+        exchange.export_csv(target, customers.limit(0), failing)
+    assert target.read(exchange.CUSTOMER_CSV).count() == 1
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 6])
+def test_archived_byte_order_marks_mean_the_same_at_any_partitioning(spark, tmp_path, partitions):
+    lines = ["\ufefftext,whole,number", "a,1,2", "\ufefftext,whole,number", "\ufeffb,3,4"]
+    archive = bank.frame(spark, bank.archive(lines, 2), schemas.CSV_LINE).repartition(partitions)
+    files = csv_files.land_lines(archive, str(tmp_path / "landing"))
+    assert rows_of(csv_files.scan_csv(spark, files, COLUMNS).rows, "text") == [("a",), ("\ufeffb",)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_columns_are_matched_by_header_and_unfit_files_are_refused(spark, tmp_path, multiline):
+    files = {
+        "declared.csv": "text,whole,number\na,1,1.5\n",
+        "reversed [1] 100%.csv": '\ufeff"number","whole","text"\r\n2.5,2,b\r\n',
+        "wider.csv": "extra,number,extra,text,whole\nx,3.5,y,c,3\n3.5,c,3\n",
+        "lacking.csv": "text,Whole,number\nd,4,4.5\n",
+        "repeating.csv": "text,whole,number,text\ne,5,5.5,e\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    scan = csv_files.scan_csv(spark, csv_files.Landing(str(tmp_path), multiline=multiline), COLUMNS)
+    assert rows_of(scan.rows) == [
+        (None, None, None, "3.5,c,3"),
+        ("a", 1, 1.5, None),
+        ("b", 2, 2.5, None),
+        ("c", 3, 3.5, None),
+    ]
+    refused = [(Path(file).name, *faults) for file, *faults in rows_of(scan.refused_files)]
+    assert refused == [("lacking.csv", ["whole"], []), ("repeating.csv", [], ["text"])]

@@ -1,22 +1,26 @@
 """The forest is judged by its quality on held-out rows, and by what must hold of any fit."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyhouse.model import evaluation, explain, forest, selection
 from tallyhouse.model.features import FEATURES, in_split
 from tallyhouse.plans import fraud_detection, tables
 from tallyhouse.queries.catalog import QUERIES
-from tallyhouse.queries.folder import InputFolder
+from tallyhouse.queries.folder import InputFolder, LoadedWarehouse
+from tallyhouse.sources.scratch import shared_root
 from tallyhouse.sources.warehouse import Warehouse
 from tests import bank
 from tests.bank import fact
-from tests.support import expected, rows_of
+from tests.support import expected, final_plan, rows_of
 
 SMALL_FOREST = forest.ForestSettings(trees=5, depth=4)
 
@@ -25,6 +29,7 @@ FITTED_QUERIES = (
     "daily_refresh",
     "model_comparison",
     "fraud_detection_run",
+    "model_report",
     "score_new_transactions",
     "stream_model_scoring",
     "explain_flags",
@@ -111,6 +116,18 @@ def test_separate_runs_fit_the_same_forest(fitted):
     assert headline.total_transactions == report.train_rows + report.test_rows
 
 
+def test_the_model_report_describes_the_forest_that_scored(fitted, examples, data_dir):
+    (report,), (holdout,) = fitted("model_report"), fitted("forest_evaluation")
+    (last,) = expected(data_dir, "SELECT max(run_id) AS run_id FROM governance_audit")
+    frauds = sum(row["fraud_label"] for row in examples.values())
+    assert report.run_id == last["run_id"] + 1
+    assert report.row_count == report.predictions_written == len(examples)
+    assert report.train_frauds + report.test_frauds == frauds
+    assert report.fraud_rate_pct == pytest.approx(100 * frauds / len(examples), abs=0.005)
+    assert all(report[name] == holdout[name] for name in (*evaluation.CELLS, *evaluation.METRICS))
+    assert report.features == [row.feature for row in fitted("feature_importance")]
+
+
 @pytest.mark.parametrize(
     ("name", "key", "source"),
     [
@@ -189,6 +206,7 @@ def test_empty_extracts_give_empty_or_zero_results(spark, empty_dir):
         "forest_depth_tuning": 3,
         "daily_refresh": 1,
         "model_comparison": 4,
+        "model_report": 1,
         "forest_evaluation": 1,
         "feature_importance": 8,
     }
@@ -219,19 +237,40 @@ def test_the_fit_depends_only_on_the_training_rows(small_model):
     assert rows_of(first) == rows_of(second)
 
 
-def test_pooling_keeps_the_weight_of_every_example_and_the_quality(small_model):
-    _, split_examples = small_model
-    training = split_examples.where(in_split("train"))
-    thrice = training.withColumn("time", F.explode(F.lit([1, 2, 3])))
-    with forest.training_set(thrice, max_rows=1_000) as pooled:
-        assert pooled.count() <= training.count()
-        # Of the 16 bins, two start at the busiest customer's score and so become one.
-        assert pooled.select("credit_score").distinct().count() == 15
-        half = pytest.approx(thrice.count() / 2)
-        assert rows_of(pooled.groupBy("label").sum("weight")) == [(0, half), (1, half)]
-        trees = forest.fit_forest(pooled)
-    report = evaluation.holdout_report(forest.predict(trees, split_examples)).first()
-    assert report.f1_pct >= 0.9 * report.rule_f1_pct
+def test_a_bounded_fit_draws_unchanged_rows_in_proportion(small_model):
+    training = small_model[1].where(in_split("train"))
+    whole = Counter(rows_of(training, *FEATURES, "fraud_label"))
+    with forest.training_set(training, replace(SMALL_FOREST, max_training_rows=1_000)) as drawn:
+        part = Counter(rows_of(drawn, *FEATURES, "label"))
+    assert part.total() == 1_000 and part <= whole
+    frauds, all_frauds = (sum(row[-1] for row in rows.elements()) for rows in (part, whole))
+    assert frauds == round(1_000 * all_frauds / whole.total())
+
+
+def test_a_bounded_fit_still_splits_and_predicts_every_example(spark, sample_dir, small_model):
+    warehouse, size = InputFolder(spark, sample_dir).star_warehouse(), small_model[1].count()
+    fraud_detection.detect_fraud(warehouse, settings=replace(SMALL_FOREST, max_training_rows=500))
+    report = warehouse.read(fraud_detection.MODEL_REPORT).first()
+    assert report.predictions_written == report.row_count == size
+    assert (report.test_rows, report.train_rows) == (math.ceil(size / 5), size - report.test_rows)
+
+
+def test_the_training_set_does_not_depend_on_the_cores(small_model, monkeypatch):
+    copy = F.explode(F.sequence(F.lit(1), F.lit(8)))
+    rows = small_model[1].withColumn("copy", copy)
+    rows = rows.withColumn("transaction_id", F.concat_ws("/", "transaction_id", "copy"))
+    layouts = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with forest.training_set(rows) as training:
+            layouts.append(training.select(F.spark_partition_id(), *FEATURES).toArrow())
+    assert layouts[0] == layouts[1] and len(layouts[0][0].unique()) == 4
+
+
+def test_scoring_needs_no_join_on_the_transaction_id(spark, sample_dir, small_model, no_broadcast):
+    stored = LoadedWarehouse(InputFolder(spark, sample_dir).star_warehouse())
+    scored = fraud_detection.score_examples(small_model[0], stored.facts(with_customer=True))
+    assert not re.search(r"(Join|hashpartitioning)\W+transaction_id", final_plan(scored))
 
 
 def test_later_labels_do_not_reach_the_backtest_forest(small_model):
@@ -263,15 +302,20 @@ def test_without_any_fraud_to_learn_from_no_model_suspects_anyone(small_model):
 def test_the_fraud_job_publishes_all_of_its_output_or_none(spark, awkward_dir, monkeypatch):
     warehouse = InputFolder(spark, awkward_dir).star_warehouse()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(evaluation, "holdout_report", lambda _: 1 / 0)
+        patch.setattr(evaluation, "run_figures", lambda _: 1 / 0)
         fraud_detection.detect_fraud(warehouse, settings=SMALL_FOREST)
     reopened = Warehouse(spark, warehouse.root)
     assert set(rows_of(tables.read_facts(reopened), "fraud_predicted")) == {(-1,)}
 
-    fraud_detection.detect_fraud(reopened, settings=SMALL_FOREST)
-    reported = {row.metric for row in reopened.read(fraud_detection.MODEL_REPORT).collect()}
-    assert reported >= {"train_rows", "test_rows", *evaluation.CELLS, *evaluation.METRICS}
-    assert reported >= set(FEATURES)
+    scratch_before = shared_root(spark).names()
+    fraud_detection.detect_fraud(reopened, settings=SMALL_FOREST, run_timestamp=bank.JULY)
+    assert shared_root(spark).names() == scratch_before
+    (report,) = reopened.read(fraud_detection.MODEL_REPORT).toArrow().to_pylist()
+    log = reopened.read(tables.RUN_LOG)
+    assert set(rows_of(log, "run_id", "run_timestamp")) == {(report.pop("run_id"), bank.JULY)}
+    assert report.pop("run_timestamp") == bank.JULY
+    shares = dict(zip(report.pop("features"), report.pop("importances"), strict=True))
+    assert dict(rows_of(log, "metric", "value")) == report | shares
     assert fraud_detection.load_model(reopened).forest.getNumTrees == SMALL_FOREST.trees
     explained = fraud_detection.explain_stored_flags(reopened).where("position = 1")
     flagged = tables.read_facts(reopened).where("fraud_predicted = 1")

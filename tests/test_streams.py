@@ -16,6 +16,7 @@ from tallyhouse.queries import streams_sql
 from tallyhouse.queries.folder import InputFolder
 from tallyhouse.session import COALESCE_CACHED
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
+from tallyhouse.sources.key_ranges import FILE_ROWS_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.fraud import ALERTS, FraudAlerts, ModelScoring, ScoreWriteback
 from tallyhouse.streaming.orphans import OrphanRelease
@@ -144,6 +145,64 @@ def test_streamed_scores_reach_analysts_and_a_correction_still_resets_them(spark
     assert predictions() == [(-1,)]
 
 
+@pytest.mark.parametrize("job", [MonthlyVolume, FraudAlerts, ScoreWriteback, OrphanRelease])
+def test_a_small_batch_reads_only_its_own_part_of_the_history(
+    spark, loaded, tmp_path, no_broadcast, monkeypatch, job
+):
+    def rows_about(number: int, hours: int) -> dict[str, dict]:
+        key, owner = f"T{number:04}", f"new {number:04}" if job is OrphanRelease else "C1"
+        large = transaction(key, customer_id=owner, amount=3e5)
+        return {
+            "transaction_feed": delivery(number + hours, hours, large),
+            "customer_feed": delivery(number + hours, -hours, customer(owner)),
+            "score_feed": score(key, hours, 0.9),
+        }
+
+    def send(numbers, hours: int) -> None:
+        for feed in job.feeds:
+            arrive(tmp_path, feed, (rows_about(number, hours)[feed] for number in numbers))
+        job(loaded).start(str(tmp_path)).awaitTermination()
+
+    def counting(self, table, paths):
+        rows = load(self, table, paths)
+        if table in job.logs:
+            rows_opened.append(rows.count())
+        return rows
+
+    with settings(spark, {FILE_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "1"}):
+        send(range(2_000), 0)
+    rows_opened, load = [], Warehouse._load
+    monkeypatch.setattr(Warehouse, "_load", counting)
+    send([7, 1_500], 10_000)
+    assert max(rows_opened) == 200
+
+
+def test_a_reload_keeps_the_streamed_scores_of_unchanged_facts(spark, loaded, tmp_path):
+    def reload(amount: float) -> None:
+        transactions = [transaction("T1"), transaction("T2", amount=amount)]
+        extracts = bank.extracts(spark, [customer()], transactions)
+        governance.load(loaded, governance.assess(*extracts))
+
+    reload(1.0)
+    arrive(tmp_path, "score_feed", [score("T1", 0, 0.9), score("T2", 0, 0.9)])
+    ScoreWriteback(loaded).catch_up(str(tmp_path))
+    for _ in range(2):
+        reload(2.0)
+        streamed = ScoreWriteback(loaded).catch_up(str(tmp_path)).drop("scored_at")
+        assert rows_of(streamed) == [("T1", 0.9, 1), ("T2", None, -1)]
+
+
+def test_a_retry_after_its_customer_arrived_is_still_one_row(spark, loaded, tmp_path):
+    early, job = transaction(customer_id="C2"), FeedGovernance(loaded)
+    arrive(tmp_path, "transaction_feed", [delivery(1, 0, early)])
+    assert rows_of(job.catch_up(str(tmp_path)), "verdict", "deliveries") == [("T5", 1)]
+    newcomer = bank.frame(spark, [delivery(1, 1, customer("C2"))], schemas.CUSTOMER_DELIVERY)
+    incremental.upsert_customers(loaded, newcomer)
+    arrive(tmp_path, "transaction_feed", [delivery(2, 2, early)])
+    result = job.catch_up(str(tmp_path))
+    assert rows_of(result, "verdict", "deliveries", "first_sent_at") == [("CLEAN", 2, bank.JULY)]
+
+
 def test_a_small_batch_is_not_scattered_over_many_files(spark, sample_dir):
     warehouse = InputFolder(spark, sample_dir).customer_warehouse()
     with settings(spark, {"spark.sql.shuffle.partitions": "200", COALESCE_CACHED: "false"}):

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import LONG, TEXT, schema
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.key_ranges import FILE_ROWS_SETTING
+from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope, shared_root
 from tallyhouse.sources.warehouse import MissingTable, Table, Warehouse, WriteConflict
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 LEFT, RIGHT = Table("left", schema(id=LONG)), Table("right", schema(id=LONG))
 
@@ -84,6 +85,33 @@ def test_compaction_keeps_the_content_and_removes_no_file(spark, warehouse):
     assert all(Path(folder).is_dir() for folder in appended)
 
 
+def test_compaction_leaves_a_much_larger_folder_alone(spark, warehouse):
+    for size in (100_000, 1, 1, 1):
+        warehouse.publish(append={LEFT: spark.range(size)})
+    large = warehouse.folders(LEFT)[0]
+    warehouse.compact(LEFT)
+    assert (warehouse.folders(LEFT)[0], len(warehouse.folders(LEFT))) == (large, 2)
+    assert warehouse.read(LEFT).count() == 100_003
+
+
+def test_a_lookup_opens_exactly_the_files_whose_range_holds_a_key(spark, warehouse):
+    table = Table("ranged", schema(id=LONG), range_by=["id"])
+    with settings(spark, {FILE_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": "1"}):
+        warehouse.publish(append={table: spark.range(100).repartition(4)})
+        warehouse.publish(append={table: spark.range(45, 60, 7, 1)})
+    near = warehouse.read_near(table, spark.sql("SELECT explode(array(-1L, 9, 50, 50, 100)) AS id"))
+    assert rows_of(near) == sorted((n,) for n in [*range(10), *range(50, 60), 45, 52, 59])
+    assert warehouse.read_near(table, spark.range(0)).isEmpty()
+
+
+def test_a_scope_releases_its_tables_but_not_its_result(spark):
+    before = set(shared_root(spark).names())
+    with scratch_scope():
+        result = materialize_result(materialize(spark.range(3)).where("id > 0"))
+    assert len(set(shared_root(spark).names()) - before) == 1
+    assert rows_of(result) == [(1,), (2,)]
+
+
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.create_text("note", "première")
