@@ -54,9 +54,9 @@ def extract_main_text(
         F.concat_ws(" ", F.xxhash64(url_col), F.xxhash64(html_col)).alias("page"),
     )
     with scratch_scope():
-        outlines = _outlines(rows).dropDuplicates(["page"])
+        runs = _runs(_outlines(rows).dropDuplicates(["page"]))
         shared = materialize_result(
-            map_groups(_runs(outlines), ["host", "run"], _compare_run, "page string, drop array<int>")
+            map_groups(runs, ["host", "run"], _compare_run, "page string, drop array<int>")
         )
     marked = attach(rows, shared, "page", "left").drop("page")
     texts = map_texts(marked, _remaining_text, "id long, url string, text string")
@@ -86,7 +86,7 @@ def _outlines(rows: DataFrame) -> DataFrame:
             "sizes": [list(map(len, page.lines)) for page in parsed],
         }
 
-    located = rows.select("page", "text", host_of("url").alias("host"), path_of("url").alias("path"))
+    located = rows.withColumns({"host": host_of("url"), "path": path_of("url")}).drop("id", "url")
     return map_texts(
         located.where(F.col("host") != ""),
         outline,
@@ -160,7 +160,8 @@ def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``a`` and each prefix of ``b``."""
     values, lengths = np.array(b), np.zeros(len(b) + 1, np.int32)
     for item in a:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (values == item)))
+        extended = lengths[:-1] + (values == item)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
     return lengths
 
 

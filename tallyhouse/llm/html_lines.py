@@ -1,4 +1,4 @@
-"""One page of HTML as lines of text, without the parts that its own markup declares as furniture."""
+"""One page of HTML as lines of text, without what its own markup declares to be furniture."""
 
 import re
 from collections import Counter
@@ -15,13 +15,15 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg "
+    "template video".split()
 )
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # ARIA roles of furniture, and the words by which class names and ids commonly announce it.
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar "
+    "navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
     "ad ads adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
@@ -147,8 +149,8 @@ def _kind(tag: str, attributes: str) -> str:
     if "main" in (tag, role):
         return "main"
     # The id of a heading repeats its words, and says nothing about its role.
-    labels = f"{given.get('class', '')} {'' if re.fullmatch('h[1-6]', tag) else given.get('id', '')}"
-    names = {word.lower() for word in _NAME_WORD.findall(labels)}
+    labels = ["class"] if re.fullmatch("h[1-6]", tag) else ["class", "id"]
+    names = {word.lower() for label in labels for word in _NAME_WORD.findall(given.get(label, ""))}
     if tag == "form" or names & _FURNITURE_NAMES:
         return "suspect"
     if (tag == "header" or "header" in names) and not names & _ARTICLE_NAMES:

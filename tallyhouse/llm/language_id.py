@@ -114,9 +114,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with at least ``min_score``.
 
-    By default any language of the model will do. What :func:`identify_language` calls ``und``
-    always goes, so a model without languages keeps nothing.
+    By default any language of the model will do. A text without a letter, or a null one, always
+    goes. If the model knows no language and none is asked for, all other texts stay.
     """
+    if languages is None and not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     wanted = [name for name in model.languages if languages is None or name in languages]
     guessed = wrap_rows(docs, guess=_guess(docs.sparkSession, model, text_col))
     accepted = F.col("guess.lang").isin(wanted) & (F.col("guess.score") >= min_score)

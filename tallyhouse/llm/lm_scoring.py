@@ -53,8 +53,8 @@ def cross_entropy_difference(
     the corpus (ties go alphabetically) are one unknown word. Each order is smoothed towards the one
     below with the weight of ``PRIOR_WEIGHT`` tokens, and single words by adding one.
 
-    A null or empty text is just the end mark. Each repeated row is a document of its own. A row with
-    a null id is never in the target; null, repeated and unknown ``target_ids`` make no difference.
+    A null or empty text is just the end mark. Each repeated row is a document of its own. A row
+    with a null id is never in the target; null, repeated and unknown ``target_ids`` don't matter.
     Without any target, all scores are 0. Other columns are ignored, and no rows give no rows.
     """
     if not (1 <= order <= 4 and 0 <= vocabulary_size <= MAX_VOCABULARY):
@@ -128,8 +128,10 @@ class _Block:
             earlier = np.roll(earlier, 1)
             earlier[self.starts] = _BOUNDARY
 
-    def counts_elsewhere(self, places: np.ndarray, runs: np.ndarray, totals: np.ndarray):
-        """How often the n-gram at each place occurs in other target documents, and in all others."""
+    def counts_elsewhere(
+        self, places: np.ndarray, runs: np.ndarray, totals: np.ndarray
+    ) -> np.ndarray:
+        """How often the n-gram at each place occurs in other documents: the target's, and all."""
         ngram = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(places)))
         own_runs = run_starts(ngram * len(self.sizes) + self.doc[places])
         own_counts = np.diff(own_runs, append=len(places))

@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table of an input folder, as ``(spark, data_dir)``.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
 ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality), each as ``<name>.parquet``.
 """
 

@@ -39,7 +39,8 @@ WITH hosted AS (
     FROM trimmed
 ), rebuilt AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_boilerplate) AS n_lines_dropped,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '') AS text
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '')
+           AS text
     FROM judged
     GROUP BY doc_id
 )

@@ -63,7 +63,9 @@ class ByteBpe:
     def _encode(self, text: str, with_special: bool) -> np.ndarray:
         allowed = "all" if with_special else set()
         try:
-            return self._engine.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+            return self._engine.encode_to_numpy(
+                text, allowed_special=allowed, disallowed_special=()
+            )
         except ValueError:
             # A million blanks in a row overflow the stack of tiktoken's regular expressions.
             original = Tokenizer.from_buffer(self.definition)

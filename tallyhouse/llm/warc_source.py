@@ -56,7 +56,7 @@ def read_warc(
 ) -> DataFrame:
     """The records of a WARC file, or of all those below a folder, that satisfy ``where``.
 
-    ``http_head`` and ``payload`` are the two parts of an HTTP block; any other block is all payload.
+    ``http_head`` and ``payload`` are the two parts of an HTTP block; any other is all payload.
     Every other column but ``file`` is a header, as string or integer, and null where it is absent:
     ``target_uri`` is ``WARC-Target-URI``, and so on. Name only the columns you need in ``schema``,
     since Spark doesn't prune those of a Python source. A damaged file is an error.

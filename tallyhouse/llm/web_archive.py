@@ -72,9 +72,8 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
         return read_warc(spark, path, schema + columns, F.col("record_type") == record_type)
 
     measures = {"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)}
-    responses = materialize(
-        records("response", "record_id string, payload binary").withColumns(measures).drop("payload")
-    )
+    with_payload = records("response", "record_id string, payload binary")
+    responses = materialize(with_payload.withColumns(measures).drop("payload"))
     originals = materialize(
         responses.select("record_id", "page_id", "size", "digest")
         .toDF("refers_to", "original", "size", "digest")

@@ -43,7 +43,7 @@ def test_odd_rows_get_the_same_answer_however_many_groups_are_heavy(spark, count
 
 def test_only_verified_frequent_groups_are_broadcast(spark):
     number = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 4))
-    digests = spark.range(0, 30_000, 1, 7).withColumn("digest", number.cast("string").cast("binary"))
+    digests = spark.range(0, 30_000, 1, 7).withColumn("digest", F.encode(number, "UTF-8"))
     assert rows_of(exact_dedup.heavy_hitters(digests, 20)) == [(b"-1", 29_997, 10_000)]
 
 

@@ -39,11 +39,12 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 _ ½ 🙂"), *[(4, "THE WEATHER")] * 2, (None, mostly_german)]
     docs = with_clashes(documents(spark, rows))
     found = language_id.identify_language(docs, model)
-    assert rows_of(found.select("doc_id", "lang_pred", F.round("score", 2), "guess")) == [
-        (*row, "own guess")
-        for row in [(None, "de", 1), (1, "und", 0), (2, "und", 0), (3, "und", 0), *[(4, "en", 1)] * 2]
+    assert rows_of(found.select("doc_id", "lang_pred", F.round("score", 2))) == [
+        (None, "de", 1), (1, "und", 0), (2, "und", 0), (3, "und", 0), *[(4, "en", 1)] * 2,
     ]
-    assert rows_of(language_id.keep_identified(docs, model, ["en"])) == rows_of(docs.where("doc_id = 4"))
+    assert set(rows_of(found, "guess")) == {("own guess",)}
+    english = language_id.keep_identified(docs, model, ["en"])
+    assert rows_of(english) == rows_of(docs.where("doc_id = 4"))
 
 
 def test_an_unknown_script_is_a_tie(model):
@@ -65,7 +66,9 @@ def test_nothing_to_learn_from_or_to_judge(spark, model):
     ignorant = language_id.train_language_model(table(spark, [], LABELLED))
     docs = documents(spark, [(1, ENGLISH)])
     assert rows_of(language_id.identify_language(docs, ignorant)) == [(1, ENGLISH, "und", 0)]
-    assert language_id.keep_identified(docs, ignorant).isEmpty()
+    assert language_id.keep_identified(docs, ignorant, ["en"]).isEmpty()
+    with_number = docs.union(documents(spark, [(2, "42")]))
+    assert rows_of(language_id.keep_identified(with_number, ignorant)) == [(1, ENGLISH)]
     assert language_id.identify_language(documents(spark, []), model).isEmpty()
 
 

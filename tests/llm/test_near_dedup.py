@@ -69,7 +69,9 @@ def test_the_threshold_is_exact(spark):
     a, b = words(104, 1), words(104, 2)
     docs = [(n, " ".join(text)) for n, text in enumerate([a, a[:89], b, b[:88]])]
     found = near_duplicates(documents(spark, docs), MinHash(percent=85))
-    assert rows_of(found) == [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)]
+    assert rows_of(found) == [
+        (0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True),
+    ]
 
 
 def test_odd_rows(spark):

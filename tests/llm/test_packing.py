@@ -44,7 +44,8 @@ def test_reduction_never_costs_a_bin(items):
 
 
 def test_reduction_fixes_singles_pairs_and_triples():
-    fixed, rest = bin_packing.reduce_by_dominance({99: 1, 60: 10**9, 40: 10**9, 50: 1, 26: 1, 20: 1}, 100)
+    histogram = {99: 1, 60: 10**9, 40: 10**9, 50: 1, 26: 1, 20: 1}
+    fixed, rest = bin_packing.reduce_by_dominance(histogram, 100)
     assert (fixed, rest) == ({(99,): 1, (60, 40): 10**9, (50, 26, 20): 1}, {})
 
 
@@ -101,7 +102,8 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, tokenizer, encod
     packed = packing.pack_pieces(pieces, 64)
     assert_gapless(packed, 64)
     assert rows_of(packed.where("doc_id < 5"), "doc_id", "piece", "length", "rank") == [
-        (1, 0, 1, "own"), *[(2, 0, 1, "own")] * 2, (3, 0, 64, "own"), (4, 0, 1, "own"), (4, 1, 64, "own"),
+        (1, 0, 1, "own"), *[(2, 0, 1, "own")] * 2, (3, 0, 64, "own"),
+        (4, 0, 1, "own"), (4, 1, 64, "own"),
     ]
     sequences = dict(rows_of(packing.assemble_sequences(packed), "sequence_id", "ids"))
     found = defaultdict(list)

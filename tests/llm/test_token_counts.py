@@ -23,7 +23,8 @@ def test_sums_follow_any_edits(tokenizer, encode, text, edits):
         for start, removed, inserted in edits:
             tree.replace(start, removed, inserted)
             text = text[:start] + inserted + text[start + removed :]
-            assert (tree.text, tree.chars[1], tree.tokens[1]) == (text, len(text), len(encode(text)))
+            assert tree.text == text
+            assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encode(text)))
 
 
 def test_counts_of_the_samples(spark, sample_dir, tokenizer, encode):

@@ -40,7 +40,8 @@ def test_round_trip(spark, tmp_path, compress):
     assert rows_of(read_warc(spark, str(tmp_path), RECORD)) == RECORDS
     (file,) = tmp_path.iterdir()
     plain = gzip.decompress(file.read_bytes()) if compress else file.read_bytes()
-    assert plain.startswith(b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\nWARC")
+    first_record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    assert plain.startswith(first_record + b"WARC")
 
 
 def test_files_of_other_tools_are_planned_into_partitions(spark, tmp_path):
@@ -105,9 +106,9 @@ def test_odd_pages(spark, tmp_path, either_plan):
     rows = [(n, "http://a.test/\r\nWARC-Type: x" if n == 3 else None, html) for n, html, _ in cases]
     archive_pages(with_clashes(table(spark, rows, PAGE)), str(tmp_path))
     wanted = [
-        (n, len(payload), sha256(payload).hexdigest(), "revisit" if first else "response", first, True)
+        (n, len(body), sha256(body).hexdigest(), "revisit" if first else "response", first, True)
         for n, html, first in cases
-        for payload in [(html or "").encode()]
+        for body in [(html or "").encode()]
     ]
     assert rows_of(archive_inventory(spark, str(tmp_path)).drop("url")) == wanted
 
