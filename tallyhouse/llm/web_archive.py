@@ -74,12 +74,13 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
     measures = {"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)}
     with_payload = records("response", "record_id string, payload binary")
     responses = materialize(with_payload.withColumns(measures).drop("payload"))
+    revisits = materialize(records("revisit", "refers_to string"))
     originals = materialize(
         responses.select("record_id", "page_id", "size", "digest")
         .toDF("refers_to", "original", "size", "digest")
+        .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
         .distinct()
     )
-    revisits = materialize(records("revisit", "refers_to string"))
     resolved = attach(revisits, originals, "refers_to", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
