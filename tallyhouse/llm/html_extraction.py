@@ -24,6 +24,7 @@ from tallyhouse.llm.html_lines import page_lines
 from tallyhouse.llm.tasks import map_groups, map_texts
 from tallyhouse.llm.urls import host_of, path_of
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.session import parallelism
 from tallyhouse.sources.scratch import materialize_result, scratch_scope
 
 PARTNERS = 4
@@ -97,7 +98,8 @@ def _outlines(rows: DataFrame) -> DataFrame:
 
 def _runs(outlines: DataFrame) -> DataFrame:
     """Number each host's pages in URL order. Those near the end of a run also join the next."""
-    ranked = running_totals(outlines, ["host"], F.struct("path", "page"), {"rank": F.lit(1)})
+    order, slices = F.struct("path", "page"), parallelism(outlines.sparkSession)
+    ranked = running_totals(outlines, ["host"], order, {"rank": F.lit(1)}, min_slices=slices)
 
     def run_at(distance: int) -> Column:
         return F.floor(F.greatest(F.col("rank") + distance, F.lit(0)) / _RUN)
