@@ -69,16 +69,19 @@ def cross_entropy_difference(
         _encode(texts, vocabulary)
         .join(broadcast_if_small(targets), "id", "left")
         .fillna(False, "in_target")
-        .withColumn("block", F.pmod(F.xxhash64("id", "tokens"), F.lit(n_blocks)))
+        .withColumn("block", F.pmod(F.xxhash64("id", "tokens"), F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_blocks, "block")
     )
     count = partial(_count_block, order=order, shards=n_blocks)
-    requests = map_groups(blocks, ["block"], count, "block long, shard long, counts binary")
-    answers = map_groups(requests, ["shard"], _total_shard, "block long, shard long, totals binary")
+    requests = map_groups(blocks, ["block"], count, "block int, shard int, counts binary")
+    shards = requests.repartitionById(n_blocks, "shard")
+    totals = map_groups(shards, ["shard"], _total_shard, "block int, shard int, totals binary")
+    answers = totals.repartitionById(n_blocks, "block")
 
     typed, n_words = arrow_schema(_SCORES), len(vocabulary) + _FIRST_WORD - 1
 
-    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return pa.table(_score_block(block, totals, order, n_blocks, n_words), typed)
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        return pa.table(_score_block(block, answered, order, n_blocks, n_words), typed)
 
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
     difference = F.col("target_loss") - F.col("background_loss")
