@@ -6,7 +6,7 @@ take part, in runs of a few neighbouring pages, so a host of any size is spread
 
 Differencing can't see furniture that changes from page to page, such as adverts and comments, and
 a host may have a single page. So the lines come from ``html_lines``, which leaves out whatever the
-markup itself declares to be furniture.
+markup itself declares to be furniture, and what survives is narrowed down to the headline's part.
 """
 
 from collections import Counter
@@ -28,7 +28,9 @@ from tallyhouse.session import parallelism
 from tallyhouse.sources.scratch import materialize_result, scratch_scope
 
 PARTNERS = 4
-MIN_PARTNERS_AGAINST_MARKUP = 4
+
+# Overruling the markup takes the agreement of all partners: at least and at most this many.
+PARTNERS_AGAINST_MARKUP = (4, 8)
 
 # Partners are sought this far to either side in URL order. A task takes _RUN pages at a time.
 _REACH = 8
@@ -40,9 +42,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Per input row: its id and URL, the main ``text`` with blocks two ``\\n`` apart, ``n_chars``.
 
-    A line goes if at least half of the page's partners share it. Where the markup calls a line part
-    of the article, it goes only if all of four partners do. Another copy or version of the same
-    article is no partner, so repeated rows and mirrors keep their text.
+    A line goes if most of the page's partners share it. Where the markup calls a line part of the
+    article, it goes only if all of them do. Another copy or version of the same article is no
+    partner, so repeated rows and mirrors keep their text.
 
     The whole HTML is read, however long or malformed; null counts as empty and gives an empty text.
     A page whose URL is null or has no host has no partners. Ties in URL order are settled by
@@ -121,15 +123,16 @@ def _template_lines(page: dict, around: list[dict]) -> list[int]:
     def distance(other: dict) -> tuple[int, int]:
         return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
 
+    fewest, most = PARTNERS_AGAINST_MARKUP if page["is_marked"] else (1, PARTNERS)
     votes, partners = Counter(), 0
     for other in sorted(around, key=distance):
         shared = aligned_places(page["lines"], other["lines"])
         if other["lines"] and not _is_same_article(page, other, shared):
             votes.update(shared)
             partners += 1
-        if partners == PARTNERS:
+        if partners == most:
             break
-    needed = MIN_PARTNERS_AGAINST_MARKUP if page["is_marked"] else partners / 2
+    needed = max(fewest, partners if page["is_marked"] else partners // 2 + 1)
     return [place for place, count in votes.items() if count >= needed]
 
 
@@ -169,8 +172,7 @@ def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
 
 def _remaining_text(chunk: pa.RecordBatch) -> dict:
     def remaining(html: str | None, drop: list[int] | None) -> str:
-        dropped, lines = set(drop or ()), page_lines(html).lines
-        return "\n\n".join(line for place, line in enumerate(lines) if place not in dropped)
+        return "\n\n".join(page_lines(html).article_without(set(drop or ())))
 
     texts = map(remaining, chunk["text"].to_pylist(), chunk["drop"].to_pylist())
     return {"id": chunk["id"], "url": chunk["url"], "text": list(texts)}

@@ -49,12 +49,32 @@ _MIN_ARTICLE_SHARE = 0.2
 
 
 class PageLines(NamedTuple):
-    """``is_marked`` says that ``<article>`` or ``<main>`` vouches for the ``lines``."""
+    """``is_marked`` says that ``<article>`` or ``<main>`` vouches for the ``lines``.
+
+    ``distances`` tell how many levels above the headline the element lies that also holds a line.
+    """
 
     lines: list[str]
+    distances: list[int]
     headline: str
     is_marked: bool
 
+    def article_without(self, template: set[int]) -> list[str]:
+        """The other lines, within the smallest element around the headline that has half of them.
+
+        That leaves out comments and teasers which no name gives away.
+        """
+        places = [place for place in range(len(self.lines)) if place not in template]
+        chars = Counter()
+        for place in places:
+            if self.lines[place] != self.headline:
+                chars[self.distances[place]] += len(self.lines[place])
+        reach, missing = 0, chars.total() / 2 - chars[0]
+        while missing > 0:
+            reach += 1
+            missing -= chars[reach]
+        return [self.lines[place] for place in places if self.distances[place] <= reach]
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
@@ -86,7 +106,12 @@ def page_lines(html: str | None) -> PageLines:
         lines = [line for line in lines if line[0][1] in inside or line is above]
     else:
         lines = [line for line in lines if line[0][1] in in_headline or not _is_mostly_links(line)]
-    return PageLines(list(map(_text, lines)), " ".join(map(_text, headlines)), bool(marks))
+    distances = [0] * len(lines)
+    if len(headlines) == 1 and not any(mark.kind == "article" for mark in marks):
+        distance = _distances(elements, headlines[0][0][1])
+        distances = [distance[line[0][1]] for line in lines]
+    headline = " ".join(map(_text, headlines))
+    return PageLines(list(map(_text, lines)), distances, headline, bool(marks))
 
 
 def _parse(html: str) -> tuple[list[_Element], list[_Line]]:
@@ -202,6 +227,15 @@ def _within(elements: list[_Element], tops: set[_Element]) -> set[_Element]:
     return inside
 
 
+def _distances(elements: list[_Element], start: _Element | None) -> dict[_Element, int]:
+    distances: dict[_Element, int] = {}
+    while start:
+        distances[start], start = len(distances), start.parent
+    for element in elements[1:]:
+        distances.setdefault(element, distances[element.parent])
+    return distances
+
+
 def _is_mostly_links(line: _Line) -> bool:
     return _chars([run for run in line if run[1].is_link]) > _MAX_LINK_SHARE * _chars(line)
 
