@@ -42,10 +42,9 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
     counted = probe.groupingSets([[], *([key] for key in keys)], *keys).agg(
         F.count("*").alias("_hits"), column.alias("_column")
     )
-    top = counted.orderBy(F.desc("_hits")).take(MAX_HOT_KEYS + 1)
-    total = max((row["_hits"] for row in top), default=0)
-    enough = max(total / parallelism(rows.sparkSession) / 2, MIN_PROBE_HITS)
-    hot = [row for row in top if row["_hits"] >= enough]
+    half_partition = counted.agg(F.max("_hits")).scalar() / (2 * parallelism(rows.sparkSession))
+    enough = F.col("_hits") >= F.greatest(half_partition, F.lit(MIN_PROBE_HITS))
+    hot = counted.where(enough).orderBy(F.desc("_hits")).take(MAX_HOT_KEYS + 1)
     return {key: [row[key] for row in hot if row["_column"] == key] for key in keys}
 
 

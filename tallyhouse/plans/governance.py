@@ -18,7 +18,7 @@ from tallyhouse.operators import cleaning, constraints, scores, star
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
 from tallyhouse.operators.rules import RuleSet
 from tallyhouse.plans import run_log, tables
-from tallyhouse.session import concurrently, local_table
+from tallyhouse.session import concurrently, local_table, together
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.inputs import conform, read_audit_history, read_extracts
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -98,8 +98,7 @@ def assess(
         outcomes = constraints.transaction_outcomes(customers, transactions, policy)
         return Judged.of(transactions, cleaning.transaction_rules(), outcomes)
 
-    steps = [judge_customers, judge_transactions]
-    return Assessment(*concurrently(customers.sparkSession, lambda step: step(), steps).values())
+    return Assessment(*together(customers.sparkSession, judge_customers, judge_transactions))
 
 
 def load(

@@ -101,3 +101,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, width:
             for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, which run :func:`concurrently`."""
+    return list(concurrently(spark, lambda step: step(), steps).values())
