@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 from tallyhouse import schemas
 from tallyhouse.operators import deliveries, scores
 from tallyhouse.operators.joins import matching
-from tallyhouse.schemas import INT, TEXT, TIMESTAMP, schema
+from tallyhouse.schemas import INT, TEXT, TIMESTAMP, UNSCORED, schema
 from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.csv_files import REFUSED_FILE
 from tallyhouse.sources.ledger import Ledger
@@ -109,15 +109,16 @@ def replacing_facts(facts: Staged) -> dict[Table, Staged | None]:
 def reloading_facts(warehouse: Warehouse, facts: Staged) -> dict:
     """What to replace in order to publish the facts of a full load.
 
-    The load starts the story of the deliveries anew. A fact that it leaves as it was keeps its
-    score, because the scorer will not send that again.
+    The load starts the story of the deliveries anew. The scorer will not send its scores again, so
+    they stay in force, except for facts that this load or an earlier correction has changed.
     """
     forgotten = dict.fromkeys((CUSTOMER_DELIVERIES.table, FACT_VERSIONS, WAITING_DELIVERIES))
     changes = replacing_facts(facts) | forgotten
     if warehouse.has(SCORES.table) and warehouse.has(FACTS):
-        scored = scores.scored_only(read_facts(warehouse)).drop("fraud_predicted")
-        same = scored.intersect(facts.rows.select(*scored.columns))
-        changes[PENDING_SCORES] = warehouse.read(SCORES.table).join(same, "transaction_id", "semi")
+        key, values = "transaction_id", F.struct(*deliveries.FACT_VALUES.names)
+        both = read_facts(warehouse).join(facts.rows.select(key, values.alias("reloaded")), key)
+        void = both.where((values != F.col("reloaded")) | (F.col("fraud_predicted") == UNSCORED))
+        changes[PENDING_SCORES] = warehouse.read(SCORES.table).join(void, key, "anti")
     return changes
 
 

@@ -178,18 +178,17 @@ def test_a_small_batch_reads_only_its_own_part_of_the_history(
 
 
 def test_a_reload_keeps_the_streamed_scores_of_unchanged_facts(spark, loaded, tmp_path):
-    def reload(amount: float) -> None:
-        transactions = [transaction("T1"), transaction("T2", amount=amount)]
+    def reload(*transactions) -> None:
         extracts = bank.extracts(spark, [customer()], transactions)
         governance.load(loaded, governance.assess(*extracts))
 
-    reload(1.0)
-    arrive(tmp_path, "score_feed", [score("T1", 0, 0.9), score("T2", 0, 0.9)])
+    reload(transaction("T1"), transaction("T2"))
+    arrive(tmp_path, "score_feed", [score(key, 0, 0.9) for key in ("T1", "T2", "T3")])
     ScoreWriteback(loaded).catch_up(str(tmp_path))
     for _ in range(2):
-        reload(2.0)
+        reload(transaction("T1"), transaction("T2", amount=2.0), transaction("T3"))
         streamed = ScoreWriteback(loaded).catch_up(str(tmp_path)).drop("scored_at")
-        assert rows_of(streamed) == [("T1", 0.9, 1), ("T2", None, -1)]
+        assert rows_of(streamed) == [("T1", 0.9, 1), ("T2", None, -1), ("T3", 0.9, 1)]
 
 
 def test_a_retry_after_its_customer_arrived_is_still_one_row(spark, loaded, tmp_path):
