@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that they keep,
 with their columns unchanged; the last says where each piece of each document goes.
+
+In every stage, texts count whole whatever their length, columns other than ``doc_id``, ``text`` and
+``lang`` may have any name and content, a null id is allowed, and no rows give no rows. A repeated
+row shares the fate of its twin, except that only one of them passes the exact de-duplication.
 """
 
 from pyspark.sql import DataFrame, SparkSession
