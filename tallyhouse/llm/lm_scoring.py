@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import broadcast_if_small
 from tallyhouse.llm.tasks import arrow_schema, map_groups, map_texts, run_starts, split_words
 from tallyhouse.session import parallelism
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 ORDER = 2
 PRIOR_WEIGHT = 1000.0
@@ -88,6 +88,7 @@ def cross_entropy_difference(
     return scored.withColumn("score", difference).withColumnRenamed("id", id_col)
 
 
+@scratch_scope()
 def shared_vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
     """The ``size`` most frequent words in the column ``text``, and the number of all tokens."""
 
@@ -101,8 +102,12 @@ def shared_vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
         }
 
     counts = map_texts(texts.select("text"), count_words, "word string, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "word").limit(size + 1).toArrow()
+    totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    # Knowing the count of the last word beforehand spares every task sending its own best words.
+    histogram = totals.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
+    cut = histogram["n"].to_numpy()[np.cumsum(histogram["count"]) > size].max(initial=0)
+    frequent = totals.where(F.col("n") >= int(cut))
+    top = frequent.orderBy(F.desc("n"), "word").limit(size + 1).toArrow()
     return top["word"].drop_null().combine_chunks(), pc.max(top["n"]).as_py() or 0
 
 
