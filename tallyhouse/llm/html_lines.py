@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A numeric character reference with more digits than Python will convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 
 _MAX_LINK_SHARE = 0.7
 _MIN_ARTICLE_SHARE = 0.2
@@ -93,7 +95,7 @@ _Line = list[tuple[str, _Element]]
 
 def page_lines(html: str | None) -> PageLines:
     """The blocks of a page in order, with references decoded and white space made single spaces."""
-    elements, lines = _parse(html or "")
+    elements, lines = _parse(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     _judge(elements)
     lines = [[run for run in line if not run[1].is_dropped] for line in lines]
     lines = [line for line in lines if any(text.strip() for text, _ in line)]
