@@ -71,24 +71,24 @@ def drop_exact_duplicates(
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     """``digest``, ``keep_id`` and exact ``group_size`` of the groups of copies that are frequent.
 
-    Frequent means more than one in ``counters + 1`` rows, so there are at most ``counters`` such
-    groups. Summaries merge by adding their counters and keeping the largest, and that loses no
-    frequent value (Agarwal et al., "Mergeable Summaries", 2012).
+    Frequent means more than one in ``counters + 1`` rows. Summaries merge by adding their weights
+    (Agarwal et al., "Mergeable Summaries", 2012). What is frequent among the rows is then frequent
+    among the weights too, so that test misses nothing and nominates at most ``counters`` digests.
     """
     summarize = partial(_summarize_partition, counters=counters)
-    nominees = (
-        map_batches(digests.select("digest"), summarize, "digest binary, weight long")
-        .groupBy("digest")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "digest")
-        .limit(counters)
-    )
-    return materialize(
-        digests.join(F.broadcast(nominees), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > max(1, digests.count() // (counters + 1)))
-    )
+    with scratch_scope():
+        summaries = materialize(
+            map_batches(digests.select("digest"), summarize, "digest binary, weight long")
+        )
+        (total_weight,) = summaries.agg(F.zeroifnull(F.sum("weight"))).first()
+        merged = summaries.groupBy("digest").agg(F.sum("weight").alias("weight"))
+        nominees = merged.where(F.col("weight") > total_weight // (counters + 1))
+        return materialize_result(
+            digests.join(F.broadcast(nominees), "digest", "left_semi")
+            .groupBy("digest")
+            .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+            .where(F.col("group_size") > max(1, digests.count() // (counters + 1)))
+        )
 
 
 def misra_gries(chunks: Iterable[pa.Array], counters: int) -> tuple[pa.Array, np.ndarray]:
