@@ -57,8 +57,10 @@ def assert_same(got: pa.Table, wanted: pa.Table, ordered: bool = False) -> None:
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan by which ``frame`` was in fact computed."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
 
 
 def within_chance(count: int, expectation: float) -> bool:
