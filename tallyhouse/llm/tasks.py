@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -22,21 +23,18 @@ from tallyhouse.sources.scratch import shared_root
 CHUNK_BYTES = 2 * 2**20
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SUPPLY_LOCK = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the Python workers import this library, even where it is not installed."""
     context = spark.sparkContext
-    if context in _SUPPLIED:
-        return
-    package, content = Path(tallyhouse.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder, _ = shared_root(spark).create_temporary("tallyhouse-code")
-    Folder(spark, folder).create_file("tallyhouse-workers.zip", content.getvalue())
-    context.addPyFile(f"{folder}/tallyhouse-workers.zip")
-    _SUPPLIED.add(context)
+    with _SUPPLY_LOCK:
+        if context not in _SUPPLIED:
+            folder, _ = shared_root(spark).create_temporary("tallyhouse-code")
+            Folder(spark, folder).create_file("tallyhouse-workers.zip", _zipped_library())
+            context.addPyFile(f"{folder}/tallyhouse-workers.zip")
+            _SUPPLIED.add(context)
 
 
 def map_batches(
@@ -97,3 +95,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     present = pc.binary_length(words).to_numpy() > 0
     owners = pc.list_parent_indices(pieces).to_numpy()[present]
     return words.filter(present), np.bincount(owners, minlength=len(texts))
+
+
+def _zipped_library() -> bytes:
+    package, content = Path(tallyhouse.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

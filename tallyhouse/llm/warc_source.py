@@ -216,6 +216,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 def _register(spark: SparkSession) -> None:
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks a Python source up in the thread's active session, not in the frame's own.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

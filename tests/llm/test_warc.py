@@ -1,5 +1,6 @@
 import gzip
 import random
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import pytest
@@ -29,8 +30,9 @@ FOREIGN = (
 )
 
 
-def test_matches_sql(spark, larger_dir):
-    got = queries.archived_pages(spark, larger_dir).toArrow()
+def test_matches_sql_in_a_thread_and_a_session_of_its_own(spark, larger_dir):
+    with ThreadPoolExecutor(1) as pool:
+        got = pool.submit(queries.archived_pages, spark.newSession(), larger_dir).result().toArrow()
     assert_same(got, duck(larger_dir, queries_sql.ARCHIVED_PAGES))
 
 
