@@ -7,6 +7,7 @@ A seed is the hash of the words under the ``#`` of a mask, so a substitution und
 change it. Wherever two substitutions fall among 13 words, one of the two masks fits in so that it
 avoids both; hence no overlap is missed. The seeds of corpus and benchmark are joined, and the
 words around each hit are compared to verify it. The corpus is read once and no text is shuffled.
+If the benchmark is too large to broadcast, only the seeds that pass its Bloom filter are shuffled.
 """
 
 from functools import reduce
@@ -15,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import attach, broadcast_if_small, or_empty, unwrap_rows, wrap_rows
+from tallyhouse.llm.frames import attach_rare, broadcast_if_small, or_empty, unwrap_rows, wrap_rows
 from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope
 
 WINDOW = 13
@@ -43,7 +44,7 @@ def benchmark_overlaps(
     with scratch_scope():
         known = materialize(_benchmark_seeds(benchmark))
         words = docs.select(F.col(id_col).alias("id"), _word_hashes(text_col).alias("words"))
-        hits = attach(_seeds(words), known, "seed").select("*", F.inline("sources"))
+        hits = attach_rare(_seeds(words), known, "seed").select("*", F.inline("sources"))
         # Failed hits are blanked rather than filtered: as a filter, the comparison would be pushed
         # into the join, and the context would be cut out for every seed instead of for every hit.
         compared = hits.select("id", "start", "item_ids", "needed", _agreement().alias("agreed"))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.key_filter import likely_matches
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import estimated_bytes
+from tallyhouse.sources.scratch import materialize
 
 # Sending a side table to every executor spares a corpus the shuffle of its texts, which is worth
 # more than Spark's general threshold allows for. Setting the rows to -1 turns these broadcasts off.
@@ -31,6 +33,16 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") ->
     return lookup(rows, stored, key, how)
 
 
+def attach_rare(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """As :func:`attach`, for an inner or semi join in which few of many ``rows`` find a match.
+
+    Even if the table is large, ``rows`` are computed once, and only likely matches are shuffled.
+    """
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return lookup(materialize(likely_matches(rows, stored, key)), stored, key, how)
+
+
 def wrap_rows(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside one struct ``row`` of all others, so that no names clash."""
     named = (value.alias(name) for name, value in working.items())
