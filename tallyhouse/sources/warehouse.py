@@ -173,8 +173,8 @@ class Warehouse:
             listed[table.name].append(staged.folder)
         self._commit(listed, superseded, notes or {})
 
-    def compact(self, table: Table) -> None:
-        """Merge a table's newest appends into one folder with the same content.
+    def compact(self, table: Table, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge a table's newest appends into one folder, with all their rows or those to ``keep``.
 
         A folder that is much larger than all later ones together stays as it is, so the number of
         times that a row is rewritten grows only with the logarithm of the table's size.
@@ -185,6 +185,7 @@ class Warehouse:
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         rows = self._load(table, paths[first:])
+        rows = keep(rows) if keep else rows
         merged = self.stage(table, table.resolve(rows) if table.resolve else rows)
         self._commit({table.name: [*self._tables[table.name][:first], merged.folder]}, {}, {})
 

@@ -7,8 +7,10 @@ from tallyhouse.operators import scores
 from tallyhouse.operators.deliveries import DELIVERY_PRECEDENCE, valid_transactions
 from tallyhouse.operators.fraud_rules import rules_hit
 from tallyhouse.plans.fraud_detection import PREDICTION, load_model
-from tallyhouse.plans.tables import DIM_CUSTOMER, PENDING_SCORES, SCORES, read_facts
+from tallyhouse.plans.incremental import settle_scores
+from tallyhouse.plans.tables import DIM_CUSTOMER, FACTS, PENDING_SCORES, SCORES, read_facts
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, UNSCORED, schema
+from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.runner import MAX_APPENDS, StreamJob
@@ -26,6 +28,9 @@ ALERTS = Ledger(
 
 DELIVERY_PREDICTIONS = Table("delivery_predictions", schema(schema(delivery_id=LONG), PREDICTION))
 
+# The size of the pending scores, as a share of the facts' size, that repays rewriting the facts.
+SETTLE_FROM_SHARE = 0.1
+
 
 class FraudAlerts(StreamJob):
     """Raises one alert per transaction and fixed rule. A later correction withdraws none."""
@@ -66,7 +71,8 @@ class ScoreWriteback(StreamJob):
 
     Rewriting the facts for each batch would cost as much as the table is large. The winning scores
     are appended as pending instead, which every reader of the facts sees at once, and the next job
-    that rewrites the facts makes them permanent.
+    that rewrites the facts makes them permanent. If none comes, the stream does so itself once they
+    are a tenth as large as the facts, so that neither readers nor rewrites grow dearer with time.
     """
 
     name = "score_writeback"
@@ -77,6 +83,13 @@ class ScoreWriteback(StreamJob):
         with SCORES.winners(warehouse, scores.usable(batch)) as newer:
             warehouse.publish(append=dict.fromkeys(self.logs, newer))
 
+    def compact(self, warehouse: Warehouse, log: Table) -> None:
+        size, facts_size = (estimated_bytes(warehouse.read_appended(t)) for t in (log, FACTS))
+        if log is PENDING_SCORES and size >= SETTLE_FROM_SHARE * facts_size:
+            settle_scores(warehouse)
+        else:
+            warehouse.compact(log)
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Every fact with its score, or with none if a correction has made that void."""
         in_force = F.col("fraud_predicted") != UNSCORED

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions.reshape import union_all
 from tallyhouse.operators import deliveries
 from tallyhouse.operators.cleaning import ORPHAN_RULE
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import absent_from, lookup
 from tallyhouse.operators.keys import earliest_per_key
 from tallyhouse.plans.tables import DIM_CUSTOMER
 from tallyhouse.schemas import TEXT, TIMESTAMP, schema
@@ -35,15 +36,17 @@ RELEASED = Table(
     "released_deliveries",
     schema(schemas.TRANSACTION_DELIVERY, released_at=TIMESTAMP),
     resolve=partial(earliest_per_key, keys=["delivery_id"], order=["released_at"]),
+    range_by=HELD.range_by,
 )
 
 
 class OrphanRelease(StreamJob):
     """Holds a delivery whose customer is unknown, and releases it if they follow within a week.
 
-    More data can only show that a customer was known earlier, so a release is never taken back.
-    That is why a batch need only look up the held rows of the customers that it is first to
-    introduce, and the customers of its own held rows.
+    More data can only show that a customer was known earlier, so a release may be dated back but
+    is never undone. That is why a batch need only look up the rows of the customers that it is
+    first to introduce, and the customers of its own held rows. A row that is released at once is
+    stored only as released; any other leaves the held rows when their appends are merged.
     """
 
     name = "orphan_release"
@@ -63,19 +66,28 @@ class OrphanRelease(StreamJob):
         held = materialize(orphans.to(HELD.schema))
         known_before = INTRODUCTIONS.table.resolve(warehouse.read_near(INTRODUCTIONS.table, held))
         with INTRODUCTIONS.winners(warehouse, introduced) as known:
-            waiting = warehouse.read_near(HELD, known).unionByName(held)
-            matches = _release(waiting, known).union(_release(held, known_before))
-            released = RELEASED.resolve(matches)
-            warehouse.publish(append={HELD: held, INTRODUCTIONS.table: known, RELEASED: released})
+            known_sooner = known.where(F.col("replaced").isNotNull())
+            dated_back = warehouse.read_near(RELEASED, known_sooner).to(HELD.schema)
+            affected = union_all([warehouse.read_near(HELD, known), dated_back, held])
+            matches = _release(affected, known).union(_release(held, known_before))
+            released = materialize(RELEASED.resolve(matches))
+            moves = {HELD: absent_from(held, released, "delivery_id"), RELEASED: released}
+            warehouse.publish(append=moves | {INTRODUCTIONS.table: known})
+
+    def compact(self, warehouse: Warehouse, log: Table) -> None:
+        def still_held(rows: DataFrame) -> DataFrame:
+            return absent_from(rows, warehouse.read_near(RELEASED, rows), "delivery_id")
+
+        warehouse.compact(log, still_held if log is HELD else None)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        releases = warehouse.read(RELEASED, missing_ok=True).select("delivery_id", "released_at")
+        identity = ("delivery_id", "transaction_id", "customer_id")
         status = F.when(F.col("released_at").isNull(), "orphan").otherwise("released")
         return (
-            warehouse.read(HELD, missing_ok=True)
-            .join(releases, "delivery_id", "left")
-            .withColumn("status", status)
-            .select("delivery_id", "transaction_id", "customer_id", "status", "released_at")
+            union_all(map(warehouse.read_appended, (HELD, RELEASED)))
+            .groupBy(*identity)
+            .agg(F.min("released_at").alias("released_at"))
+            .select(*identity, status.alias("status"), "released_at")
         )
 
 

@@ -46,6 +46,10 @@ class StreamJob(ABC):
     def read(self, warehouse: Warehouse) -> DataFrame:
         """What the stored tables say."""
 
+    def compact(self, warehouse: Warehouse, log: Table) -> None:
+        """Shorten one of the ``logs``, without changing what :meth:`read` says."""
+        warehouse.compact(log)
+
     def result(self) -> DataFrame:
         """What the job has found, up to the last finished batch."""
         return self.read(self.warehouse.refresh())
@@ -88,4 +92,4 @@ class StreamJob(ABC):
         self.apply(warehouse, batch)
         for table in self.logs:
             if len(warehouse.folders(table)) > self.max_appends:
-                warehouse.compact(table)
+                self.compact(warehouse, table)

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from tallyhouse.sources.inputs import INPUT_SCHEMAS
 from tallyhouse.sources.key_ranges import FILE_ROWS_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.fraud import ALERTS, FraudAlerts, ModelScoring, ScoreWriteback
-from tallyhouse.streaming.orphans import OrphanRelease
+from tallyhouse.streaming.orphans import HELD, OrphanRelease
 from tallyhouse.streaming.quality import DailyQuality, FeedGovernance
 from tallyhouse.streaming.volume import MonthlyVolume
 from tests import bank
@@ -216,6 +217,42 @@ def test_compaction_makes_streamed_scores_permanent(loaded, tmp_path):
     assert rows_of(loaded.read(tables.FACTS), "fraud_predicted") == [(1,)]
 
 
+@pytest.mark.parametrize(("n_facts", "pending"), [(2, ["new"]), (50_000, ["T0", "T1", "new"])])
+def test_a_stream_settles_its_scores_only_when_they_are_many_for_the_facts(
+    spark, warehouse, tmp_path, n_facts, pending
+):
+    transactions = [transaction(f"T{n}", amount=n + 1.0) for n in range(n_facts)]
+    governance.load_star_only(warehouse, *bank.extracts(spark, [customer()], transactions))
+    arrive(tmp_path, "score_feed", [score("T0", 5, 0.9), score("new", 5, 0.9)])
+    arrive(tmp_path, "score_feed", [score("T1", 5, 0.2)])
+    arrive(tmp_path, "score_feed", [score("T0", 4, 0.1)])
+    result = ScoreWriteback(warehouse, max_appends=2).catch_up(str(tmp_path), ONE_FILE)
+    scored = result.where("fraud_predicted != -1").drop("scored_at")
+    assert rows_of(scored) == [("T0", 0.9, 1), ("T1", 0.2, 0)]
+    assert result.count() == n_facts
+    still_pending = rows_of(warehouse.read(tables.PENDING_SCORES), "transaction_id")
+    assert still_pending == [(key,) for key in pending]
+
+
+def test_released_rows_are_no_longer_held_and_can_still_be_dated_back(loaded, tmp_path):
+    def releases() -> list:
+        return rows_of(job.catch_up(str(tmp_path)), "delivery_id", "released_at")
+
+    job, hour = OrphanRelease(loaded, max_appends=1), timedelta(hours=1)
+    early = [delivery(n, 0, transaction(f"T{n}", customer_id=f"C{n}")) for n in (2, 3, 4)]
+    arrive(tmp_path, "transaction_feed", early)
+    arrive(tmp_path, "customer_feed", [delivery(1, 9, customer("C2"))])
+    assert releases() == [(2, bank.JULY + 9 * hour), (3, None), (4, None)]
+    assert rows_of(loaded.read(HELD), "delivery_id") == [(3,), (4,)]
+
+    arrive(tmp_path, "customer_feed", [delivery(2, 9, customer("C3"))])
+    assert releases() == [(2, bank.JULY + 9 * hour), (3, bank.JULY + 9 * hour), (4, None)]
+    assert rows_of(loaded.read(HELD), "delivery_id") == [(4,)]
+
+    arrive(tmp_path, "customer_feed", [delivery(n + 1, n, customer(f"C{n}")) for n in (2, 3)])
+    assert releases() == [(2, bank.JULY + 2 * hour), (3, bank.JULY + 3 * hour), (4, None)]
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, loaded, tmp_path):
     batch = bank.frame(spark, [delivery(1, 0, transaction())], schemas.TRANSACTION_DELIVERY)
     DailyQuality(loaded).commit(batch, 0)
