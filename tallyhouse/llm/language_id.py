@@ -3,6 +3,10 @@
 Training counts the n-grams of all labelled texts. The model is a matrix of log-probabilities, one
 per language and hash bucket. Its size doesn't depend on the corpus, so it is broadcast, and each
 task multiplies it by the sparse n-gram counts of a batch of texts.
+
+The probability of a language only ranks the known ones, and is near 1 even for an unknown script.
+So a text also gets a familiarity: the mean log of how much likelier than chance its n-grams are in
+the language that fits best. Known prose has about 5, and an unknown script about -3 or less.
 """
 
 from collections import Counter, defaultdict
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import unwrap_rows, wrap_rows
 from tallyhouse.llm.tasks import map_batches, ship_library, text_chunks
+from tallyhouse.schemas import DOUBLE, TEXT, schema
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
@@ -23,6 +28,9 @@ BUCKET_BITS = 18
 SMOOTHING = 0.1
 MIN_SCORE = 0.5
 
+# Somewhat below chance, which leaves room for short texts that are mostly numbers and names.
+MIN_FAMILIARITY = -1.0
+
 # At 1 MiB a language, this bounds what is collected and broadcast.
 MAX_LANGUAGES = 256
 
@@ -32,26 +40,30 @@ _BUCKETS = 2**BUCKET_BITS
 _SPARE = _BUCKETS
 _WINDOW_CHARS = 2**16
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_GUESS = schema(lang_pred=TEXT, score=DOUBLE, familiarity=DOUBLE)
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Sorted ``languages``, their log prior, and their log-likelihood of each n-gram bucket."""
+    """Sorted ``languages``, their log prior, and each bucket's log-likelihood above chance."""
 
     languages: tuple[str, ...]
     log_prior: np.ndarray
     log_likelihood: np.ndarray
 
-    def predict(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The most probable language of each text, and that probability."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    def predict(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The most probable language of each text, that probability, and the familiarity."""
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, familiarity = np.zeros((2, len(texts)))
         readable = [row for row, text in enumerate(texts) if _has_letter(text)]
         if readable and self.languages:
             # Every character is seen once per order, so the evidence is weighed down accordingly.
-            joint = self._evidence([texts[row] for row in readable]) / MAX_ORDER + self.log_prior
+            evidence = self._evidence([texts[row] for row in readable]) / MAX_ORDER
+            joint = evidence + self.log_prior
             names[readable] = np.array(self.languages, object)[joint.argmax(axis=1)]
             scores[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return names, scores
+            familiarity[readable] = evidence.max(axis=1) / [len(texts[row]) + 2 for row in readable]
+        return names, scores, familiarity
 
     def _evidence(self, texts: list[str]) -> np.ndarray:
         sums = np.zeros((len(texts), len(self.languages)))
@@ -87,22 +99,24 @@ def train_language_model(
         counts[language, cells.values.field("bucket")] = cells.values.field("n")
     documents, smoothed = counts[:, _SPARE], counts[:, :_BUCKETS] + SMOOTHING
     log_likelihood = np.zeros(counts.shape, np.float32)
-    log_likelihood[:, :_BUCKETS] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    # What no language has shown is evidence for none, rather than for the one with least text.
-    log_likelihood[:, ~counts.any(axis=0)] = 0
+    log_likelihood[:, :_BUCKETS] = np.log(_BUCKETS * smoothed / smoothed.sum(axis=1, keepdims=True))
+    # What no language has shown counts against all alike, rather than for the one with least text.
+    unseen = ~counts.any(axis=0)
+    log_likelihood[:, unseen] = log_likelihood[:, unseen].min(axis=0, initial=0)
     languages = tuple(counted["lang"].to_pylist())
     return LanguageModel(languages, np.log(documents / documents.sum()), log_likelihood)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Every row with ``lang_pred`` and its probability ``score``, judged by the whole text alone.
+    """Every row with ``lang_pred``, its probability ``score`` and the text's ``familiarity``.
 
-    A null text or one without a letter gets ``und`` and 0, as does every text if the model knows
-    no language. Of tied languages, the first in alphabetical order wins. Repeated rows stay
-    repeated, columns with the two names are replaced, and no rows give no rows.
+    The whole text is judged, and nothing else. A null text or one without a letter gets ``und`` and
+    zeros, as does every text if the model knows no language. Of tied languages, the first in
+    alphabetical order wins. Repeated rows stay repeated, columns with the three names are replaced,
+    and no rows give no rows.
     """
     guessed = wrap_rows(docs, guess=_guess(docs.sparkSession, model, text_col))
-    return unwrap_rows(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
+    return unwrap_rows(guessed, **{name: F.col("guess")[name] for name in _GUESS.names})
 
 
 def keep_identified(
@@ -111,18 +125,20 @@ def keep_identified(
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
     text_col: str = "text",
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with at least ``min_score``.
 
-    By default any language of the model will do. A text without a letter, or a null one, always
-    goes. If the model knows no language and none is asked for, all other texts stay.
+    By default any language of the model will do. A text below ``min_familiarity``, such as one in
+    an unknown script, is in none of them. A text without a letter, or a null one, always goes. If
+    the model knows no language and none is asked for, all other texts stay.
     """
     if languages is None and not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     wanted = [name for name in model.languages if languages is None or name in languages]
     guessed = wrap_rows(docs, guess=_guess(docs.sparkSession, model, text_col))
-    accepted = F.col("guess.lang").isin(wanted) & (F.col("guess.score") >= min_score)
-    return unwrap_rows(guessed.where(accepted))
+    is_sure = (F.col("guess.score") >= min_score) & (F.col("guess.familiarity") >= min_familiarity)
+    return unwrap_rows(guessed.where(F.col("guess.lang_pred").isin(wanted) & is_sure))
 
 
 def hashed_ngrams(texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -173,12 +189,12 @@ def _guess(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf(_GUESS)
     def guess(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})])
         guesses = [shared.value.predict(chunk["text"].to_pylist()) for chunk in chunks]
-        names, scores = map(np.concatenate, zip(*guesses, strict=True))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+        names, *numbers = map(np.concatenate, zip(*guesses, strict=True))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *numbers], _GUESS.names)
 
     return guess(text_col)
 

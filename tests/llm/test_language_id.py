@@ -1,4 +1,5 @@
 import zlib
+from base64 import b64encode
 
 import numpy as np
 import pytest
@@ -51,9 +52,17 @@ def test_an_unknown_script_is_a_tie(model):
     assert [list(part) for part in model.predict(["漢"])][1] == pytest.approx([0.5], abs=0.02)
 
 
+def test_texts_in_no_known_language_go_and_all_samples_stay(spark, larger_dir):
+    samples = queries.read_table(spark, larger_dir, "documents")
+    model = language_id.train_language_model(samples.where("doc_id % 2 = 0"))
+    foreign = ["Сегодня хорошая погода.", "今天天气很好。", b64encode(bytes(range(256))).decode()]
+    docs = samples.select("doc_id", "text").union(documents(spark, [(-1, t) for t in foreign]))
+    assert rows_of(language_id.keep_identified(docs, model), "doc_id") == rows_of(samples, "doc_id")
+
+
 def test_equal_languages_go_by_name(spark):
     twins = language_id.train_language_model(table(spark, [("a", "y"), ("a", "x")], LABELLED))
-    assert [list(part) for part in twins.predict(["a"])] == [["x"], [0.5]]
+    assert [list(part) for part in twins.predict(["a"])[:2]] == [["x"], [0.5]]
 
 
 def test_a_score_depends_neither_on_neighbours_nor_on_windows(model):
@@ -65,7 +74,7 @@ def test_a_score_depends_neither_on_neighbours_nor_on_windows(model):
 def test_nothing_to_learn_from_or_to_judge(spark, model):
     ignorant = language_id.train_language_model(table(spark, [], LABELLED))
     docs = documents(spark, [(1, ENGLISH)])
-    assert rows_of(language_id.identify_language(docs, ignorant)) == [(1, ENGLISH, "und", 0)]
+    assert rows_of(language_id.identify_language(docs, ignorant)) == [(1, ENGLISH, "und", 0, 0)]
     assert language_id.keep_identified(docs, ignorant, ["en"]).isEmpty()
     with_number = docs.union(documents(spark, [(2, "42")]))
     assert rows_of(language_id.keep_identified(with_number, ignorant)) == [(1, ENGLISH)]
