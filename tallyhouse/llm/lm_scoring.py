@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import broadcast_if_small
 from tallyhouse.llm.tasks import arrow_schema, map_groups, map_texts, run_starts, split_words
-from tallyhouse.session import parallelism
+from tallyhouse.session import MAX_SHUFFLE_PARTITIONS, parallelism
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 ORDER = 2
@@ -34,6 +34,9 @@ BLOCK_TOKENS = 2**20
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 MAX_VOCABULARY = 2**16 - _FIRST_WORD
 
+# Text without blanks is one endless word. Leaving those out bounds the vocabulary at 16 MiB.
+MAX_WORD_BYTES = 256
+
 _SCORES = "id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -50,8 +53,9 @@ def cross_entropy_difference(
 
     Losses are bits per token, and a lower score is more like the target. Tokens are the lower-cased
     words of the whole text and an end mark; words outside the ``vocabulary_size`` most frequent of
-    the corpus (ties go alphabetically) are one unknown word. Each order is smoothed towards the one
-    below with the weight of ``PRIOR_WEIGHT`` tokens, and single words by adding one.
+    the corpus (ties go alphabetically) or above ``MAX_WORD_BYTES`` are one unknown word. Each order
+    is smoothed towards the one below with the weight of ``PRIOR_WEIGHT`` tokens, and single words
+    by adding one.
 
     A null or empty text is just the end mark. Each repeated row is a document of its own. A row
     with a null id is never in the target; null, repeated and unknown ``target_ids`` don't matter.
@@ -63,6 +67,7 @@ def cross_entropy_difference(
     texts = docs.select(doc_id, F.col(text_col).alias("text"))
     vocabulary, n_tokens = shared_vocabulary(texts, vocabulary_size)
     n_blocks = max(math.ceil(n_tokens / block_tokens), parallelism(docs.sparkSession))
+    tasks = min(n_blocks, MAX_SHUFFLE_PARTITIONS)
 
     targets = materialize(target_ids.select(doc_id, F.lit(True).alias("in_target")).distinct())
     blocks = (
@@ -70,13 +75,13 @@ def cross_entropy_difference(
         .join(broadcast_if_small(targets), "id", "left")
         .fillna(False, "in_target")
         .withColumn("block", F.pmod(F.xxhash64("id", "tokens"), F.lit(n_blocks)).cast("int"))
-        .repartitionById(n_blocks, "block")
+        .repartitionById(tasks, "block")
     )
     count = partial(_count_block, order=order, shards=n_blocks)
     requests = map_groups(blocks, ["block"], count, "block int, shard int, counts binary")
-    shards = requests.repartitionById(n_blocks, "shard")
+    shards = requests.repartitionById(tasks, "shard")
     totals = map_groups(shards, ["shard"], _total_shard, "block int, shard int, totals binary")
-    answers = totals.repartitionById(n_blocks, "block")
+    answers = totals.repartitionById(tasks, "block")
 
     typed, n_words = arrow_schema(_SCORES), len(vocabulary) + _FIRST_WORD - 1
 
@@ -89,12 +94,14 @@ def cross_entropy_difference(
 
 
 @scratch_scope()
-def shared_vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
-    """The ``size`` most frequent words in the column ``text``, and the number of all tokens."""
+def shared_vocabulary(
+    texts: DataFrame, size: int, max_bytes: int = MAX_WORD_BYTES
+) -> tuple[pa.Array, int]:
+    """The ``size`` most frequent words of ``text`` up to a length, and the number of all tokens."""
 
     def count_words(chunk: pa.RecordBatch) -> dict:
         words, _ = split_words(pc.utf8_lower(chunk["text"]))
-        counted = pc.value_counts(words)
+        counted = pc.value_counts(words.filter(pc.binary_length(words).to_numpy() <= max_bytes))
         # The null word carries the total, and so comes first among the most frequent.
         return {
             "word": pa.concat_arrays([counted.field("values"), pa.nulls(1, words.type)]),
