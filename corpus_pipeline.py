@@ -19,6 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without a letter, null ones too, and those that no language clearly claims.
 
     The model learns from the documents that have a ``lang``; the others are judged all the same.
+    Text that is unlike all it has learned, such as another script or encoded data, goes as well.
     """
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
