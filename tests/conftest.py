@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources import scratch
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests import bank
 from tests.support import settings
@@ -68,6 +70,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def own_scratch(spark, monkeypatch) -> Folder:
+    """Where this test's scratch tables go, apart from those of other running applications."""
+    folder = Folder(spark, scratch.scratch_folder(spark, "test"))
+    monkeypatch.setattr(scratch, "shared_root", lambda _: folder)
+    return folder
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Plans as on a cluster where no table is small."""

@@ -16,7 +16,6 @@ from tallyhouse.model.features import FEATURES, in_split
 from tallyhouse.plans import fraud_detection, tables
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.folder import InputFolder, LoadedWarehouse
-from tallyhouse.sources.scratch import shared_root
 from tallyhouse.sources.warehouse import Warehouse
 from tests import bank
 from tests.bank import fact
@@ -299,7 +298,9 @@ def test_without_any_fraud_to_learn_from_no_model_suspects_anyone(small_model):
     assert rows_of(compared, "fp", "accuracy_pct", "roc_auc") == [(0, 100, None)] * 4
 
 
-def test_the_fraud_job_publishes_all_of_its_output_or_none(spark, awkward_dir, monkeypatch):
+def test_the_fraud_job_publishes_all_of_its_output_or_none(
+    spark, awkward_dir, own_scratch, monkeypatch
+):
     warehouse = InputFolder(spark, awkward_dir).star_warehouse()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(evaluation, "run_figures", lambda _: 1 / 0)
@@ -307,9 +308,9 @@ def test_the_fraud_job_publishes_all_of_its_output_or_none(spark, awkward_dir, m
     reopened = Warehouse(spark, warehouse.root)
     assert set(rows_of(tables.read_facts(reopened), "fraud_predicted")) == {(-1,)}
 
-    scratch_before = shared_root(spark).names()
+    scratch_before = own_scratch.names()
     fraud_detection.detect_fraud(reopened, settings=SMALL_FOREST, run_timestamp=bank.JULY)
-    assert shared_root(spark).names() == scratch_before
+    assert own_scratch.names() == scratch_before
     (report,) = reopened.read(fraud_detection.MODEL_REPORT).toArrow().to_pylist()
     log = reopened.read(tables.RUN_LOG)
     assert set(rows_of(log, "run_id", "run_timestamp")) == {(report.pop("run_id"), bank.JULY)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import LONG, TEXT, schema
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.key_ranges import FILE_ROWS_SETTING
-from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope, shared_root
+from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope
 from tallyhouse.sources.warehouse import MissingTable, Table, Warehouse, WriteConflict
 from tests.support import rows_of, settings
 
@@ -104,11 +104,11 @@ def test_a_lookup_opens_exactly_the_files_whose_range_holds_a_key(spark, warehou
     assert warehouse.read_near(table, spark.range(0)).isEmpty()
 
 
-def test_a_scope_releases_its_tables_but_not_its_result(spark):
-    before = set(shared_root(spark).names())
+def test_a_scope_releases_its_tables_but_not_its_result(spark, own_scratch):
+    before = set(own_scratch.names())
     with scratch_scope():
         result = materialize_result(materialize(spark.range(3)).where("id > 0"))
-    assert len(set(shared_root(spark).names()) - before) == 1
+    assert len(set(own_scratch.names()) - before) == 1
     assert rows_of(result) == [(1,), (2,)]
 
 
