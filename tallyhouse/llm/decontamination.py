@@ -8,15 +8,27 @@ change it. Wherever two substitutions fall among 13 words, one of the two masks
 avoids both; hence no overlap is missed. The seeds of corpus and benchmark are joined, and the
 words around each hit are compared to verify it. The corpus is read once and no text is shuffled.
 If the benchmark is too large to broadcast, only the seeds that pass its Bloom filter are shuffled.
+
+A stock phrase, such as "which of the following", may stand in a third of all items. A hit on such a
+crowded seed is not compared with each of them: the few hundred ways in which the words around it
+could make up an overlap are hashed and looked up instead, which gives the same answer.
 """
 
 from functools import reduce
+from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import attach_rare, broadcast_if_small, or_empty, unwrap_rows, wrap_rows
+from tallyhouse.llm.frames import (
+    attach,
+    attach_rare,
+    broadcast_if_small,
+    or_empty,
+    unwrap_rows,
+    wrap_rows,
+)
 from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope
 
 WINDOW = 13
@@ -24,6 +36,9 @@ MAX_SUBSTITUTIONS = 2
 MASKS = ("####-##", "###-#--##")
 MIN_ITEM_WORDS = 8
 
+# A seed is crowded if the benchmark has it in more contexts than this.
+MAX_CONTEXTS = 128
+
 # A window that holds a seed begins at most _LEAD words before it, so it lies within _CONTEXT words.
 _SHORTEST_MASK = min(map(len, MASKS))
 _LEAD = WINDOW - _SHORTEST_MASK
@@ -42,13 +57,8 @@ def benchmark_overlaps(
     null id contaminates, but is not listed.
     """
     with scratch_scope():
-        known = materialize(_benchmark_seeds(benchmark))
         words = docs.select(F.col(id_col).alias("id"), _word_hashes(text_col).alias("words"))
-        hits = attach_rare(_seeds(words), known, "seed").select("*", F.inline("sources"))
-        # Failed hits are blanked rather than filtered: as a filter, the comparison would be pushed
-        # into the join, and the context would be cut out for every seed instead of for every hit.
-        compared = hits.select("id", "start", "item_ids", "needed", _agreement().alias("agreed"))
-        verified = compared.withColumn("agreed", _in_full_windows(F.col("agreed"), F.col("needed")))
+        verified = _verified_hits(_seeds(words), materialize(_benchmark_contexts(benchmark)))
         agreed, origin = F.nullif(F.col("agreed"), F.lit(0)), F.col("start") - _LEAD
         return materialize_result(
             verified.groupBy("id", "item_ids")
@@ -111,8 +121,7 @@ def _seeds(texts: DataFrame) -> DataFrame:
     others = [name for name in texts.columns if name != "words"]
 
     def seed(mask: str) -> Column:
-        places = (_LEAD + place for place, sign in enumerate(mask) if sign == "#")
-        words = (F.get("padded", F.col("start") + place) for place in places)
+        words = (F.get("padded", F.col("start") + place) for place in _seed_places(mask))
         return F.xxhash64(F.lit(MASKS.index(mask)), *words)
 
     return (
@@ -124,8 +133,8 @@ def _seeds(texts: DataFrame) -> DataFrame:
     )
 
 
-def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Each ``seed`` once, with the distinct contexts in which the benchmark has it as ``sources``.
+def _benchmark_contexts(benchmark: DataFrame) -> DataFrame:
+    """Each distinct ``item_context`` of a ``seed``, its ``item_ids`` and the words ``needed``.
 
     Items that share a phrase share its contexts, so a hit on it is verified once for all of them.
     """
@@ -138,9 +147,73 @@ def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
         _seeds(items)
         .groupBy("seed", F.col("context").alias("item_context"), "needed")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+
+
+def _verified_hits(seeds: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``id``, ``start``, ``item_ids``, and as bits the ``agreed`` places of an overlap, if any."""
+    crowded = materialize(
+        contexts.groupBy("seed").count().where(F.col("count") > MAX_CONTEXTS).select("seed")
+    )
+    usual = materialize(
+        attach(contexts, crowded, "seed", "left_anti")
         .groupBy("seed")
         .agg(F.collect_list(F.struct("item_context", "needed", "item_ids")).alias("sources"))
     )
+    if crowded.isEmpty():
+        return _compare(attach_rare(seeds, usual, "seed"))
+    known = materialize(usual.select("seed").union(crowded))
+    hits = materialize(attach_rare(seeds, known, "seed", "left_semi"))
+    in_crowds = (attach(rows, crowded, "seed", "left_semi") for rows in (hits, contexts))
+    return _compare(attach(hits, usual, "seed")).union(_look_up(*in_crowds))
+
+
+def _compare(hits: DataFrame) -> DataFrame:
+    """Verify each hit against each of its ``sources``."""
+    # Failed hits are blanked rather than filtered: as a filter, the comparison would be pushed
+    # into the join, and the context would be cut out for every seed instead of for every hit.
+    compared = hits.select("*", F.inline("sources")).withColumn("agreed", _agreement())
+    agreed = _in_full_windows(F.col("agreed"), F.col("needed"))
+    return compared.select("id", "start", "item_ids", agreed.alias("agreed"))
+
+
+def _look_up(hits: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Verify hits by joining on every choice of places that would suffice for an overlap."""
+
+    def keyed(rows: DataFrame, context: str) -> DataFrame:
+        return (
+            rows.withColumn("agreed", F.explode(F.lit(_sufficient_places())))
+            .withColumn("chosen", F.filter(context, lambda _, at: F.getbit("agreed", at) == 1))
+            .withColumn("key", F.xxhash64("agreed", "chosen"))
+        )
+
+    words = F.array_size(F.array_compact("chosen"))
+    known = materialize(
+        keyed(contexts, "item_context")
+        .where((F.bit_count("agreed") == F.col("needed")) & (words == F.col("needed")))
+        .withColumn("item_id", F.explode_outer("item_ids"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    asked = keyed(hits, "context").select("id", "start", "agreed", "key")
+    return attach_rare(asked, known, "key").select("id", "start", "item_ids", "agreed")
+
+
+def _sufficient_places() -> list[int]:
+    """As bits of a context, the places of each least overlap that includes the context's seed."""
+    windows = combinations(range(WINDOW), WINDOW - MAX_SUBSTITUTIONS)
+    whole_items = map(range, range(MIN_ITEM_WORDS, WINDOW - MAX_SUBSTITUTIONS))
+    choices = {
+        sum(1 << (shift + place) for place in places)
+        for places in (*windows, *whole_items)
+        for shift in range(_LEAD + 1)
+    }
+    seeds = [sum(1 << place for place in _seed_places(mask)) for mask in MASKS]
+    return sorted(bits for bits in choices if any(bits & seed == seed for seed in seeds))
+
+
+def _seed_places(mask: str) -> list[int]:
+    return [_LEAD + place for place, sign in enumerate(mask) if sign == "#"]
 
 
 def _agreement() -> Column:

@@ -2,9 +2,10 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
 import regex
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import (
     MASKS,
     MAX_SUBSTITUTIONS,
@@ -18,6 +19,12 @@ from tests.support import rows_of
 ITEM = "item_id long, text string"
 
 
+@pytest.fixture(params=["compared", "looked up"])
+def either_check(request, monkeypatch):
+    if request.param == "looked up":
+        monkeypatch.setattr(decontamination, "MAX_CONTEXTS", 0)
+
+
 def brute_force(docs, items):
     """Per document, the items that have a window of 13 words of which it repeats enough."""
 
@@ -66,7 +73,7 @@ def test_two_substitutions_are_found_anywhere_and_three_nowhere(spark, either_pl
     ]
 
 
-def test_matches_brute_force_where_near_misses_abound(spark):
+def test_matches_brute_force_where_near_misses_abound(spark, either_check):
     chance = random.Random(3)
     items = [(n, " ".join(chance.choices("abcd", k=chance.randint(6, 30)))) for n in range(25)]
     docs = [(n, " ".join(chance.choices("abcd", k=chance.randint(0, 900)))) for n in range(150)]
@@ -76,6 +83,21 @@ def test_matches_brute_force_where_near_misses_abound(spark):
     assert 10 < sum(leaked for _, leaked, _ in wanted) < 140
 
 
+def test_a_stock_phrase_of_many_items_is_no_leak_by_itself(spark, either_plan, monkeypatch):
+    phrase = words(8, 0)
+    texts = [words(2, n) + phrase + words(6, 1000 + n) for n in range(1, 201)]
+    items = list(enumerate(map(" ".join, texts)))
+    leaks = [texts[n][n % 3 : 9 + n % 5] + ["x"] + texts[n][10 + n % 5 :] for n in range(40)]
+    clean = [words(5, n) + phrase + words(5, n) for n in range(2000, 2040)]
+    docs = list(enumerate(map(" ".join, leaks + clean)))
+    frames = documents(spark, docs), table(spark, items, ITEM)
+    report = contamination_report(*frames)
+    assert rows_of(report, "doc_id", "contaminated", "item_ids") == brute_force(docs, items)
+    assert report.where("contaminated").count() == 40
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS", len(items))
+    assert rows_of(report) == rows_of(contamination_report(*frames))
+
+
 def test_matches_brute_force_on_the_samples(spark, larger_dir):
     docs = sample_rows(larger_dir, "documents", "doc_id", "text")
     wanted = brute_force(docs, sample_rows(larger_dir, "benchmark", "item_id", "text"))
@@ -84,7 +106,7 @@ def test_matches_brute_force_on_the_samples(spark, larger_dir):
     assert any(leaked for _, leaked, _ in wanted)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_check):
     item, nameless, short = prose(20, 1), prose(20, 2), prose(7, 3)
     items = [(1, item), (1, item), (2, item), (None, nameless), (3, short), (4, None), (5, "")]
     rows = [
