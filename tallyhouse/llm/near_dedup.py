@@ -4,11 +4,13 @@
 2. The documents that share a bucket are dealt into blocks of bounded size, neighbours together.
 3. Each block verifies its own candidates, by signature and then on the full sets, and returns only
    a spanning forest. Large-star and small-star join these into components.
-4. A bucket that still spans several blocks and components is finished exactly, two blocks at a
-   time, by comparing the members outside its main component with all other members.
+4. A bucket that still spans several blocks and components is open, and the members outside its main
+   component are strays. If these lie in many blocks, all members that provably have no further
+   link drop out (``overlap_bound``), and the others are dealt and verified anew.
+5. What is still open is finished exactly, two blocks at a time: strays meet all other members.
 
-So no bucket is capped, and a huge group of near copies costs time in proportion to its size. Only
-documents that share buckets without being linked have to meet each other, spread over many tasks.
+So no bucket is capped. A huge group of near copies, or of different pages with one template, costs
+time in proportion to its size. Only the last step is quadratic, and it is spread over many tasks.
 """
 
 from functools import partial
@@ -22,6 +24,7 @@ from xxhash import xxh3_128_digest
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.frames import attach, broadcast_if_small, unwrap_rows, wrap_rows
 from tallyhouse.llm.minhash import MinHash
+from tallyhouse.llm.overlap_bound import linkable_members
 from tallyhouse.llm.tasks import map_groups, map_texts
 from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope
 
@@ -29,6 +32,10 @@ from tallyhouse.sources.scratch import materialize, materialize_result, scratch_
 BLOCK_DOCS = 1024
 _SHINGLES_PER_DOC = 1024
 
+# While no bucket has strays in more blocks than this, pairing blocks costs less than ruling members
+# out first. The result is the same either way.
+MAX_STRAY_BLOCKS = 16
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -51,7 +58,9 @@ def near_duplicates(
         blocks = _blocks(members, block_docs)
         candidates = _full_sets(texts.join(broadcast_if_small(blocks), "id"), minhash)
         components = connected_components(_links_within_blocks(candidates, minhash))
-        components = _finish_open_buckets(members, blocks, candidates, components, minhash)
+        if (unsettled := _open_members(members, blocks, components)) is not None:
+            sets = candidates.select("id", "shingles", "signature")
+            components = _finish_open_buckets(unsettled, sets, components, minhash, block_docs)
 
         by_representative = components.withColumnRenamed("id", "representative")
         component = F.coalesce("component", "representative")
@@ -155,43 +164,76 @@ def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _links_within_blocks(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    tile = F.explode(F.array_distinct(F.array("block", "second_block")))
-    alone = candidates.withColumns({"component": F.col("id"), "side": F.col("id")})
-    return _links(alone.withColumn("tile", tile), minhash)
+    return _links(_in_own_blocks(candidates).withColumn("component", F.col("id")), minhash)
 
 
-def _finish_open_buckets(
-    members: DataFrame,
-    blocks: DataFrame,
-    candidates: DataFrame,
-    components: DataFrame,
-    minhash: MinHash,
-) -> DataFrame:
-    """``components`` after also comparing the bucket mates that no block has brought together."""
-    known = broadcast_if_small(components)
+def _in_own_blocks(rows: DataFrame) -> DataFrame:
+    """Each row once per block, as ``tile``, and on a ``side`` of its own, to meet all others."""
+    tile = F.explode(F.array_distinct(F.array("block", "second_block")))
+    seated = rows.withColumn("tile", tile).withColumn("side", F.col("id"))
+    return seated.drop("block", "second_block")
 
-    def with_component(rows: DataFrame) -> DataFrame:
-        return rows.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    placed = with_component(members.join(broadcast_if_small(blocks), "id"))
+def _open_members(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame | None:
+    """The members of the open buckets, with the bucket's ``size``; ``None`` if there are none."""
+    entries = members.select("bucket", "id", "n_shingles", "leader")
+    placed = _with_component(entries.join(broadcast_if_small(blocks), "id"), components)
     open_buckets = materialize(
         placed.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("size", "component"))["component"].alias("main"),
+            F.sum("n").alias("size"),
+            F.max(F.struct("n", "component"))["component"].alias("main"),
             ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
         )
         .where("is_open")
     )
     if open_buckets.isEmpty():
+        return None
+    is_stray = (F.col("component") != F.col("main")).alias("is_stray")
+    inside = attach(placed, open_buckets, "bucket")
+    return materialize(inside.select(*entries.columns, "size", "block", is_stray))
+
+
+def _finish_open_buckets(
+    members: DataFrame, sets: DataFrame, components: DataFrame, minhash: MinHash, block_docs: int
+) -> DataFrame:
+    """``components`` after also comparing the bucket mates that no block has brought together."""
+
+    def after(meetings: DataFrame, known: DataFrame) -> DataFrame:
+        visitors = _with_component(sets, known).join(meetings, "id")
+        links = materialize(_links(visitors, minhash))
+        return known if links.isEmpty() else connected_components(links.union(known))
+
+    spread = members.where("is_stray").groupBy("bucket").agg(F.count_distinct("block").alias("n"))
+    if spread.where(F.col("n") > MAX_STRAY_BLOCKS).isEmpty():
+        return after(_visits(members), components)
+
+    # A crowd scatters the near copies within it. Unless their own small buckets join them first,
+    # each of them passes the bound on the strength of the others.
+    uncrowded = members.where(F.col("size") <= block_docs)
+    components = after(_in_own_blocks(_blocks(uncrowded, block_docs)), components)
+    linkable = linkable_members(_with_component(members, components), sets, minhash.percent)
+    if linkable.isEmpty():
         return components
 
-    is_stray = (F.col("component") != F.col("main")).alias("is_stray")
-    inside = attach(placed, open_buckets, "bucket").select("bucket", "id", "block", is_stray)
-    visitors = with_component(candidates).join(_visits(materialize(inside)), "id")
-    links = _links(visitors.withColumn("side", F.col("block")), minhash)
-    return connected_components(links.union(components))
+    blocks = _blocks(linkable, block_docs)
+    components = after(_with_hubs(linkable, blocks), components)
+    rest = _open_members(linkable, blocks, components)
+    return components if rest is None else after(_visits(rest), components)
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    known = rows.join(broadcast_if_small(components), "id", "left")
+    return known.withColumn("component", F.coalesce("component", "id"))
+
+
+def _with_hubs(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """As :func:`_in_own_blocks`, but each member brings along the hub of its largest bucket."""
+    hubs = members.groupBy("id").agg(F.max(F.struct("size", "hub"))["hub"].alias("hub"))
+    guests = hubs.join(blocks, "id").select("hub", "block", "second_block")
+    return _in_own_blocks(blocks.union(guests)).distinct()
 
 
 def _visits(inside: DataFrame) -> DataFrame:
@@ -206,7 +248,7 @@ def _visits(inside: DataFrame) -> DataFrame:
     hosts = inside.where(~F.col("is_stray")).join(present.where("has_stray"), "bucket")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
     meetings = strays.union(hosts).where(F.col("block") != F.col("other"))
-    return meetings.select("id", tile.alias("tile")).distinct()
+    return meetings.select("id", tile.alias("tile"), F.col("block").alias("side")).distinct()
 
 
 def _links(rows: DataFrame, minhash: MinHash) -> DataFrame:

@@ -71,11 +71,11 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows that hold at most ``max_bytes`` of ``text``, plus one more text."""
+    """Runs of whole rows that hold at most ``max_bytes`` in ``column``, plus one more row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
         for start, end in pairwise([*run_starts(chunk), len(batch)]):
             yield batch.slice(start, end - start)

@@ -2,13 +2,15 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import near_dedup, queries
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tallyhouse.llm.overlap_bound import linkable_members
 from tests.llm.corpus import documents, prose, sample_rows, table, with_clashes, words
 from tests.support import rows_of
 
@@ -50,7 +52,11 @@ def test_matches_brute_force_on_the_samples(spark, larger_dir):
     assert rows_of(queries.near_duplicate_groups(spark, larger_dir)) == wanted
 
 
-def test_no_link_is_lost_when_families_overflow_their_blocks(spark, either_plan):
+@pytest.mark.parametrize("stray_blocks", [0, 1000], ids=["bounded", "paired"])
+def test_no_link_is_lost_when_families_overflow_their_blocks(
+    spark, either_plan, stray_blocks, monkeypatch
+):
+    monkeypatch.setattr(near_dedup, "MAX_STRAY_BLOCKS", stray_blocks)
     chance, texts = random.Random(1), []
     for family in range(2):
         members = [words(120, family)]
@@ -65,6 +71,41 @@ def test_no_link_is_lost_when_families_overflow_their_blocks(spark, either_plan)
     assert 40 < sum(kept for *_, kept in wanted) < 200
 
 
+def test_pages_of_one_template_are_settled_without_pairing_blocks(spark, monkeypatch):
+    template = words(104, 0)
+    # With 25 words of its own, a page is just linked to the bare template, and to no other page.
+    pages = [template + words(own, 100 * own + n) for own in (25, 26, 40) for n in range(30)]
+    twins = [[*page, "again"] for page in pages[-10:]]
+    docs = list(enumerate(map(" ".join, [*pages, *twins, template])))
+    monkeypatch.setattr(near_dedup, "_visits", lambda _: pytest.fail("blocks were paired"))
+    wanted = brute_force(docs, 80)
+    assert rows_of(near_duplicates(documents(spark, docs), block_docs=4)) == wanted
+    assert sum(kept for *_, kept in wanted) == 61
+
+
+def test_the_overlap_bound_keeps_both_ends_of_every_link(spark):
+    chance, sets = random.Random(4), {}
+    for doc in range(900):
+        core = chance.sample(range(100 * (doc // 3), 100 * (doc // 3) + 20), chance.randint(16, 20))
+        sets[doc] = {*core, *(-10 * doc - n for n in range(1, chance.randint(1, 6)))}
+    members = [(doc // 3, doc, len(values), doc // 2) for doc, values in sets.items()]
+    packed = [(doc, np.array(sorted(values), np.int64).tobytes()) for doc, values in sets.items()]
+    linkable = linkable_members(
+        table(spark, members, "bucket long, id long, n_shingles long, component long"),
+        table(spark, packed, "id long, shingles binary"),
+        80,
+    )
+    ends = {
+        end
+        for a, b in combinations(sets, 2)
+        if a // 3 == b // 3 and a // 2 != b // 2
+        and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        for end in (a, b)
+    }
+    staying = {doc for (doc,) in rows_of(linkable, "id")}
+    assert len(ends) > 50 and ends <= staying and len(staying) < len(sets) / 2
+
+
 def test_the_threshold_is_exact(spark):
     a, b = words(104, 1), words(104, 2)
     docs = [(n, " ".join(text)) for n, text in enumerate([a, a[:89], b, b[:88]])]
