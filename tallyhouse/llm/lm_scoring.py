@@ -4,9 +4,12 @@ A target model is trained on the documents to be resembled, and a background mod
 The two are matched: same vocabulary, order and smoothing, and the background's counts are scaled to
 the size of the target. Each document is scored with its own counts taken out of both.
 
-No n-gram is pruned, so the models grow with the corpus and stay distributed. Each block of
+No word or n-gram is pruned, so the models grow with the corpus and stay distributed. Each block of
 documents sends the counts of its distinct n-grams to the shards that own them; a shard adds them
 up and answers every block with the totals. However frequent an n-gram is, it travels once a block.
+
+Words and n-grams are known by 64-bit hashes. Among n distinct ones, each shares its counts with
+another with a chance of about n in 2**64.
 """
 
 import math
@@ -20,22 +23,19 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.frames import broadcast_if_small
 from tallyhouse.llm.tasks import arrow_schema, map_groups, map_texts, run_starts, split_words
 from tallyhouse.session import MAX_SHUFFLE_PARTITIONS, parallelism
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize
 
 ORDER = 2
 PRIOR_WEIGHT = 1000.0
 BLOCK_TOKENS = 2**20
 
-# A token takes 16 bits and is never 0, so up to four make up the exact 64-bit key of an n-gram.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-MAX_VOCABULARY = 2**16 - _FIRST_WORD
-
-# Text without blanks is one endless word. Leaving those out bounds the vocabulary at 16 MiB.
-MAX_WORD_BYTES = 256
+# The mark between documents is the empty word, which no text contains.
+_BOUNDARY = np.uint64(xxh3_64_intdigest(b""))
 
 _SCORES = "id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
@@ -44,7 +44,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = ORDER,
-    vocabulary_size: int = MAX_VOCABULARY,
     id_col: str = "doc_id",
     text_col: str = "text",
     block_tokens: int = BLOCK_TOKENS,
@@ -52,26 +51,25 @@ def cross_entropy_difference(
     """Per input row: id, ``in_target``, ``n_tokens``, both losses, and their difference ``score``.
 
     Losses are bits per token, and a lower score is more like the target. Tokens are the lower-cased
-    words of the whole text and an end mark; words outside the ``vocabulary_size`` most frequent of
-    the corpus (ties go alphabetically) or above ``MAX_WORD_BYTES`` are one unknown word. Each order
-    is smoothed towards the one below with the weight of ``PRIOR_WEIGHT`` tokens, and single words
-    by adding one.
+    words of the whole text and an end mark. The vocabulary has every word of the corpus, however
+    rare or long, the end mark, and one place for words never seen. Each order is smoothed towards
+    the one below with the weight of ``PRIOR_WEIGHT`` tokens, and single words by adding one.
 
     A null or empty text is just the end mark. Each repeated row is a document of its own. A row
     with a null id is never in the target; null, repeated and unknown ``target_ids`` don't matter.
     Without any target, all scores are 0. Other columns are ignored, and no rows give no rows.
     """
-    if not (1 <= order <= 4 and 0 <= vocabulary_size <= MAX_VOCABULARY):
-        raise ValueError(f"order must be 1 to 4, and vocabulary_size at most {MAX_VOCABULARY}")
+    if not 1 <= order <= 4:
+        raise ValueError("order must be 1 to 4")
     doc_id = F.col(id_col).cast("long").alias("id")
     texts = docs.select(doc_id, F.col(text_col).alias("text"))
-    vocabulary, n_tokens = shared_vocabulary(texts, vocabulary_size)
+    distinct_words, n_tokens = corpus_size(texts)
     n_blocks = max(math.ceil(n_tokens / block_tokens), parallelism(docs.sparkSession))
     tasks = min(n_blocks, MAX_SHUFFLE_PARTITIONS)
 
     targets = materialize(target_ids.select(doc_id, F.lit(True).alias("in_target")).distinct())
     blocks = (
-        _encode(texts, vocabulary)
+        map_texts(texts, _encode, "id long, tokens binary")
         .join(broadcast_if_small(targets), "id", "left")
         .fillna(False, "in_target")
         .withColumn("block", F.pmod(F.xxhash64("id", "tokens"), F.lit(n_blocks)).cast("int"))
@@ -83,7 +81,7 @@ def cross_entropy_difference(
     totals = map_groups(shards, ["shard"], _total_shard, "block int, shard int, totals binary")
     answers = totals.repartitionById(tasks, "block")
 
-    typed, n_words = arrow_schema(_SCORES), len(vocabulary) + _FIRST_WORD - 1
+    typed, n_words = arrow_schema(_SCORES), distinct_words + 2
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         return pa.table(_score_block(block, answered, order, n_blocks, n_words), typed)
@@ -93,38 +91,27 @@ def cross_entropy_difference(
     return scored.withColumn("score", difference).withColumnRenamed("id", id_col)
 
 
-@scratch_scope()
-def shared_vocabulary(
-    texts: DataFrame, size: int, max_bytes: int = MAX_WORD_BYTES
-) -> tuple[pa.Array, int]:
-    """The ``size`` most frequent words of ``text`` up to a length, and the number of all tokens."""
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """The number of distinct words in ``text``, and the number of all tokens."""
 
-    def count_words(chunk: pa.RecordBatch) -> dict:
-        words, _ = split_words(pc.utf8_lower(chunk["text"]))
-        counted = pc.value_counts(words.filter(pc.binary_length(words).to_numpy() <= max_bytes))
-        # The null word carries the total, and so comes first among the most frequent.
-        return {
-            "word": pa.concat_arrays([counted.field("values"), pa.nulls(1, words.type)]),
-            "n": np.append(counted.field("counts"), len(words) + len(chunk)),
-        }
+    def list_words(chunk: pa.RecordBatch) -> dict:
+        distinct, codes, _ = _hash_words(chunk["text"])
+        return {"words": [distinct.view(np.int64)], "n": [len(codes) + len(chunk)]}
 
-    counts = map_texts(texts.select("text"), count_words, "word string, n long")
-    totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    # Knowing the count of the last word beforehand spares every task sending its own best words.
-    histogram = totals.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
-    cut = histogram["n"].to_numpy()[np.cumsum(histogram["count"]) > size].max(initial=0)
-    frequent = totals.where(F.col("n") >= int(cut))
-    top = frequent.orderBy(F.desc("n"), "word").limit(size + 1).toArrow()
-    return top["word"].drop_null().combine_chunks(), pc.max(top["n"]).as_py() or 0
+    chunks = map_texts(texts.select("text"), list_words, "words array<long>, n long")
+    listed = chunks.select("n", F.posexplode_outer("words").alias("place", "word"))
+    once_a_chunk = F.when(F.zeroifnull("place") == 0, F.col("n"))
+    distinct_words, n_tokens = listed.agg(F.count_distinct("word"), F.sum(once_a_chunk)).first()
+    return distinct_words, n_tokens or 0
 
 
 class _Block:
     """The tokens of some documents in a row, and their distinct n-grams from order 0 upwards."""
 
     def __init__(self, docs: pa.Table):
-        self.sizes = pc.binary_length(docs["tokens"]).to_numpy().astype(np.int64) // 2
+        self.sizes = pc.binary_length(docs["tokens"]).to_numpy().astype(np.int64) // 8
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.tokens = np.frombuffer(b"".join(docs["tokens"].to_pylist()), np.uint16)
+        self.tokens = np.frombuffer(b"".join(docs["tokens"].to_pylist()), np.uint64)
         self.doc = np.repeat(np.arange(len(docs), dtype=np.int32), self.sizes)
         self.in_target = np.repeat(docs["in_target"].to_numpy(), self.sizes)
 
@@ -133,13 +120,12 @@ class _Block:
         places, keys = np.arange(len(self.tokens)), np.zeros(len(self.tokens), np.uint64)
         yield places, places[:1], keys[:1]
         earlier = self.tokens
-        for distance in range(order):
-            # One step of a radix sort turns the order by n tokens into the order by n + 1.
-            digits = earlier[places]
-            step = np.argsort(digits, kind="stable")
-            places, keys = places[step], (keys | digits.astype(np.uint64) << 16 * distance)[step]
-            runs = run_starts(keys)
-            yield places, runs, keys[runs]
+        for _ in range(order):
+            keys = _mix(keys + earlier)
+            # A stable sort keeps the places of one document together within each run.
+            places = np.argsort(keys, kind="stable")
+            runs = run_starts(keys[places])
+            yield places, runs, keys[places[runs]]
             earlier = np.roll(earlier, 1)
             earlier[self.starts] = _BOUNDARY
 
@@ -155,17 +141,20 @@ class _Block:
         return np.stack([totals[0][at_place] - own * self.in_target, totals[1][at_place] - own])
 
 
-def _encode(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct words, which of them each word is, and how many each text has."""
+    words, sizes = split_words(pc.utf8_lower(texts))
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes, coded.indices.to_numpy(), sizes
 
-    def encode(chunk: pa.RecordBatch) -> dict:
-        words, sizes = split_words(pc.utf8_lower(chunk["text"]))
-        known = pc.index_in(words, shared.value).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-        tokens = np.insert(known + _FIRST_WORD, np.cumsum(sizes), _BOUNDARY).astype(np.uint16)
-        bounds = pairwise([0, *np.cumsum(sizes + 1)])
-        return {"id": chunk["id"], "tokens": [tokens[start:end].tobytes() for start, end in bounds]}
 
-    return map_texts(texts, encode, "id long, tokens binary")
+def _encode(chunk: pa.RecordBatch) -> dict:
+    hashes, codes, sizes = _hash_words(chunk["text"])
+    tokens = np.insert(hashes[codes], np.cumsum(sizes), _BOUNDARY)
+    bounds = pairwise([0, *np.cumsum(sizes + 1)])
+    return {"id": chunk["id"], "tokens": [tokens[start:end].tobytes() for start, end in bounds]}
 
 
 def _count_block(docs: pa.Table, order: int, shards: int) -> dict:
@@ -234,11 +223,16 @@ def _score_block(docs: pa.Table, answers: pa.Table, order: int, shards: int, n_w
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups ascending ``keys`` by the shard that owns them, and these shards."""
-    mixed = (keys ^ keys >> 29) * np.uint64(0x9E3779B97F4A7C15) >> 32
-    owners = (mixed * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    return order, owners[order]
+    """The order that sorts ``keys``, and the shards that own them: each has one range of hashes."""
+    order = np.argsort(keys, kind="stable")
+    return order, ((keys[order] >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64: one to one, and every bit affects all others."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
 
 
 def _pack(table: np.ndarray) -> bytes:
