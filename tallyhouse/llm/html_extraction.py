@@ -3,6 +3,7 @@
 Pages are sorted by host and URL path, and each is paired with the nearest pages of its host. Their
 lines are aligned by longest common subsequence, and shared lines are deleted. Only hashes of lines
 take part, in runs of a few neighbouring pages, so a host of any size is spread over the cluster.
+Consecutive copies of an article count as one neighbour, so each of them sees past all the others.
 
 Differencing can't see furniture that changes from page to page, such as adverts and comments, and
 a host may have a single page. So the lines come from ``html_lines``, which leaves out whatever the
@@ -15,24 +16,24 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.frames import attach
-from tallyhouse.llm.html_lines import page_lines
+from tallyhouse.llm.html_lines import PageLines, page_lines
 from tallyhouse.llm.tasks import map_groups, map_texts
 from tallyhouse.llm.urls import host_of, path_of
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.session import parallelism
-from tallyhouse.sources.scratch import materialize_result, scratch_scope
+from tallyhouse.sources.scratch import materialize, materialize_result, scratch_scope
 
 PARTNERS = 4
 
 # Overruling the markup takes the agreement of all partners: at least and at most this many.
 PARTNERS_AGAINST_MARKUP = (4, 8)
 
-# Partners are sought this far to either side in URL order. A task takes _RUN pages at a time.
+# Partners are sought among this many articles to either side. A task takes _RUN pages at a time.
 _REACH = 8
 _RUN = 128
 
@@ -57,7 +58,7 @@ def extract_main_text(
         F.concat_ws(" ", F.xxhash64(url_col), F.xxhash64(html_col)).alias("page"),
     )
     with scratch_scope():
-        runs = _runs(_outlines(rows).dropDuplicates(["page"]))
+        runs = _runs(_ranked(_outlines(rows).dropDuplicates(["page"])))
         shared = materialize_result(
             map_groups(runs, ["host", "run"], _compare_run, "page string, drop array<int>")
         )
@@ -77,13 +78,14 @@ def aligned_places(lines: Sequence[int], other: Sequence[int]) -> list[int]:
 
 
 def _outlines(rows: DataFrame) -> DataFrame:
-    """Each page as the hashes and sizes of its lines."""
+    """Each page that has lines, as their hashes and sizes."""
 
     def outline(chunk: pa.RecordBatch) -> dict:
         parsed = [page_lines(html) for html in chunk["text"].to_pylist()]
         return {
             **{name: chunk[name] for name in ("page", "host", "path")},
             "headline": [_hash(page.headline) if page.headline else None for page in parsed],
+            "article": list(map(_article_key, parsed)),
             "is_marked": [page.is_marked for page in parsed],
             "lines": [list(map(_hash, page.lines)) for page in parsed],
             "sizes": [list(map(len, page.lines)) for page in parsed],
@@ -93,27 +95,51 @@ def _outlines(rows: DataFrame) -> DataFrame:
     return map_texts(
         located.where(F.col("host") != ""),
         outline,
-        "page string, host string, path string, headline long, is_marked boolean, "
+        "page string, host string, path string, headline long, article long, is_marked boolean, "
         "lines array<long>, sizes array<int>",
-    )
+    ).where(F.size("lines") > 0)
+
 
+def _article_key(page: PageLines) -> int:
+    """What copies have in common: the headline and longest line, or without a headline all."""
+    lines = [page.headline, max(page.lines, key=len, default="")] if page.headline else page.lines
+    return _hash("\n".join(lines))
 
-def _runs(outlines: DataFrame) -> DataFrame:
-    """Number each host's pages in URL order. Those near the end of a run also join the next."""
-    order, slices = F.struct("path", "page"), parallelism(outlines.sparkSession)
-    ranked = running_totals(outlines, ["host"], order, {"rank": F.lit(1)}, min_slices=slices)
 
-    def run_at(distance: int) -> Column:
-        return F.floor(F.greatest(F.col("rank") + distance, F.lit(0)) / _RUN)
+def _ranked(outlines: DataFrame) -> DataFrame:
+    """Give each host's pages a ``number`` in URL order, and consecutive copies the same ``rank``.
 
-    return ranked.withColumn("run", F.explode(F.sequence(run_at(-_REACH), run_at(_REACH))))
+    The page that ``leads`` a rank stands for it as a partner.
+    """
+    order, slices = F.struct("path", "article", "page"), parallelism(outlines.sparkSession)
+    numbered = running_totals(outlines, ["host"], order, {"number": F.lit(1)}, min_slices=slices)
+    place, number = ["host", "number"], F.col("number")
+    before = numbered.select("host", (number + 1).alias("number"), F.col("article").alias("before"))
+    leads = ~F.col("article").eqNullSafe(F.col("before"))
+    starts = numbered.join(before, place, "left").select(*place, leads.alias("leads"))
+    count = {"rank": F.col("leads").cast("long")}
+    ranks = running_totals(starts, ["host"], number, count, min_slices=slices)
+    return materialize(numbered.join(ranks, place))
+
+
+def _runs(ranked: DataFrame) -> DataFrame:
+    """Runs of pages, each with the leading pages of all ranks within reach as its candidates."""
+    pages = ranked.withColumn("run", F.floor(F.col("number") / _RUN))
+    in_reach = F.sequence(F.min("rank") - _REACH, F.max("rank") + _REACH)
+    wanted = pages.groupBy("host", "run").agg(F.explode(in_reach).alias("rank"))
+    candidates = ranked.where("leads").join(wanted, ["host", "rank"])
+    return pages.withColumn("is_candidate", F.lit(False)).unionByName(
+        candidates.withColumn("is_candidate", F.lit(True))
+    )
 
 
 def _compare_run(run: pa.Table) -> dict:
-    pages, dropped = run.sort_by("rank").to_pylist(), {}
-    for place, page in enumerate(pages):
-        if page["rank"] // _RUN == page["run"]:
-            around = pages[max(place - _REACH, 0) : place] + pages[place + 1 : place + 1 + _REACH]
+    rows, dropped = run.to_pylist(), {}
+    candidates = {row["rank"]: row for row in rows if row["is_candidate"]}
+    for page in rows:
+        if not page["is_candidate"]:
+            ranks = (page["rank"] + step for step in range(-_REACH, _REACH + 1) if step)
+            around = [candidates[rank] for rank in ranks if rank in candidates]
             if shared := _template_lines(page, around):
                 dropped[page["page"]] = shared
     return {"page": list(dropped), "drop": list(dropped.values())}
