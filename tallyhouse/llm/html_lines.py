@@ -31,6 +31,7 @@ _FURNITURE_NAMES = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_TEASER_NAMES = frozenset("teaser teasers".split())
 _ARTICLE_NAMES = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
@@ -51,31 +52,15 @@ _MIN_ARTICLE_SHARE = 0.2
 
 
 class PageLines(NamedTuple):
-    """``is_marked`` says that ``<article>`` or ``<main>`` vouches for the ``lines``.
-
-    ``distances`` tell how many levels above the headline the element lies that also holds a line.
-    """
+    """``is_marked`` says that ``<article>`` or ``<main>`` vouches for the ``lines``."""
 
     lines: list[str]
-    distances: list[int]
     headline: str
     is_marked: bool
 
     def article_without(self, template: set[int]) -> list[str]:
-        """The other lines, within the smallest element around the headline that has half of them.
-
-        That leaves out comments and teasers which no name gives away.
-        """
-        places = [place for place in range(len(self.lines)) if place not in template]
-        chars = Counter()
-        for place in places:
-            if self.lines[place] != self.headline:
-                chars[self.distances[place]] += len(self.lines[place])
-        reach, missing = 0, chars.total() / 2 - chars[0]
-        while missing > 0:
-            reach += 1
-            missing -= chars[reach]
-        return [self.lines[place] for place in places if self.distances[place] <= reach]
+        """All lines but those at the places in ``template``."""
+        return [line for place, line in enumerate(self.lines) if place not in template]
 
 
 @dataclass(slots=True, eq=False)
@@ -108,12 +93,8 @@ def page_lines(html: str | None) -> PageLines:
         lines = [line for line in lines if line[0][1] in inside or line is above]
     else:
         lines = [line for line in lines if line[0][1] in in_headline or not _is_mostly_links(line)]
-    distances = [0] * len(lines)
-    if len(headlines) == 1 and not any(mark.kind == "article" for mark in marks):
-        distance = _distances(elements, headlines[0][0][1])
-        distances = [distance[line[0][1]] for line in lines]
     headline = " ".join(map(_text, headlines))
-    return PageLines(list(map(_text, lines)), distances, headline, bool(marks))
+    return PageLines(list(map(_text, lines)), headline, bool(marks))
 
 
 def _parse(html: str) -> tuple[list[_Element], list[_Line]]:
@@ -164,7 +145,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Line]]:
 
 @lru_cache(4096)
 def _kind(tag: str, attributes: str) -> str:
-    """One of furniture, suspect (furniture unless it wraps the page), header, article or main."""
+    """Furniture, suspect (furniture unless it wraps the page), teaser, header, article or main."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     role = given.get("role", "").lower()
     is_hidden = "hidden" in given or given.get("aria-hidden") == "true"
@@ -180,6 +161,8 @@ def _kind(tag: str, attributes: str) -> str:
     names = {word.lower() for label in labels for word in _NAME_WORD.findall(given.get(label, ""))}
     if tag == "form" or names & _FURNITURE_NAMES:
         return "suspect"
+    if names & _TEASER_NAMES and not names & _ARTICLE_NAMES:
+        return "teaser"
     if (tag == "header" or "header" in names) and not names & _ARTICLE_NAMES:
         return "header"
     return "article" if "article" in (tag, role) or given.get("itemprop") == "articleBody" else ""
@@ -198,9 +181,14 @@ def _judge(elements: list[_Element]) -> None:
             element.parent.has_main |= element.has_main or is_article
             element.kind = "article" if is_article else element.kind
     in_content = _within(elements, {e for e in inner if e.kind in ("article", "main")})
+    in_article = _within(elements, {e for e in inner if e.kind == "article"})
     for element in inner:
         if element.kind == "suspect":
             stays = element.has_main or (element.has_headline and 2 * element.chars > root.chars)
+        elif element.kind == "teaser":
+            # Within an article, or as a mere paragraph, a teaser is the page's own lead.
+            is_lead = element in in_article or element.tag == "p"
+            stays = element.has_main or element.has_headline or is_lead
         elif element.kind == "header":
             heads_a_part = element.has_headline and element.parent.tag not in ("", "html", "body")
             stays = element.has_main or element in in_content or heads_a_part
@@ -229,15 +217,6 @@ def _within(elements: list[_Element], tops: set[_Element]) -> set[_Element]:
     return inside
 
 
-def _distances(elements: list[_Element], start: _Element | None) -> dict[_Element, int]:
-    distances: dict[_Element, int] = {}
-    while start:
-        distances[start], start = len(distances), start.parent
-    for element in elements[1:]:
-        distances.setdefault(element, distances[element.parent])
-    return distances
-
-
 def _is_mostly_links(line: _Line) -> bool:
     return _chars([run for run in line if run[1].is_link]) > _MAX_LINK_SHARE * _chars(line)
 
