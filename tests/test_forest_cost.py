@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tallyhouse.model import features, forest
+from tallyhouse.model import explain, features, forest
 from tests import bank
+from tests.support import final_plan
 
 SMALL_FOREST = forest.ForestSettings(trees=7, depth=5)
 
@@ -34,3 +35,12 @@ def test_a_fit_caches_neither_vectors_nor_each_rows_place_in_each_tree(examples)
         assert cache.nodeName() == "InMemoryRelation"
         assert list(cache.schema().fieldNames()) == [*features.FEATURES, "fraud_label"]
         assert not forest.fit_forest(training, SMALL_FOREST).getCacheNodeIds()
+
+
+def test_explaining_never_shuffles_a_row_per_tree(examples, no_broadcast):
+    with forest.training_set(examples) as training:
+        fitted = forest.fit_forest(training, SMALL_FOREST)
+    reasons = explain.explain_flags(fitted, examples)
+    assert "hashpartitioning(leaf_key" not in final_plan(reasons)
+    flags = forest.predict(fitted, examples).where("fraud_predicted = 1").count()
+    assert reasons.count() == flags * len(features.FEATURES) > 0
