@@ -1,10 +1,11 @@
 """What fitting a forest holds in storage, and how often it passes over the rows."""
 
 import random
+import time
 
 import pytest
 
-from tallyhouse.model import explain, features, forest
+from tallyhouse.model import explain, features, forest, selection
 from tests import bank
 from tests.support import final_plan
 
@@ -44,3 +45,17 @@ def test_explaining_never_shuffles_a_row_per_tree(examples, no_broadcast):
     assert "hashpartitioning(leaf_key" not in final_plan(reasons)
     flags = forest.predict(fitted, examples).where("fraud_predicted = 1").count()
     assert reasons.count() == flags * len(features.FEATURES) > 0
+
+
+def test_compared_learners_are_fitted_one_after_another(examples, monkeypatch):
+    events = []
+
+    def fit(training, settings=None):
+        events.append("begin")
+        time.sleep(0.3)
+        events.append("end")
+
+    for learner in ("fit_forest", "_fit_logistic_regression", "_fit_boosted_trees"):
+        monkeypatch.setattr(selection, learner, fit)
+    selection.compare_models(features.with_split(examples))
+    assert events == ["begin", "end"] * 3
