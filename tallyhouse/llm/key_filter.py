@@ -1,21 +1,11 @@
-"""Thinning out the large side of a join before it is shuffled, with DataFrame functions only.
+"""Thinning out the large side of a join before it is shuffled, with a Bloom filter."""
 
-The other side's keys are folded into a blocked Bloom filter (Putze, Sanders and Singler, 2007): a
-key sets a few bits of one 64-bit word. The filter is a table with a row per word, so its size is
-bounded however many keys there are, and an ordinary broadcast join applies it.
-"""
+from pyspark.sql import DataFrame
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from tallyhouse.operators.bloom import MAX_WORDS, bloom_filter
 
 # About 1 in 900 absent keys passes up to 8 million keys, and 1 in 100 at 20 million.
 KEYS_PER_WORD = 2
-MAX_WORDS = 4_000_000
-
-_BITS_PER_KEY = 4
-_PLACE_BITS = 6
 
 
 def likely_matches(
@@ -26,14 +16,4 @@ def likely_matches(
     A null key is a value like any other, and the key has the same type on both sides.
     """
     words = min(stored.count() // KEYS_PER_WORD + 1, max_words)
-    hashed = F.xxhash64(key)
-    word, bits = F.pmod(F.shiftright(hashed, _BITS_PER_KEY * _PLACE_BITS), words), _bits(hashed)
-    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), all_set, "left_semi")
-
-
-def _bits(hashed: Column) -> Column:
-    places = (F.shiftright(hashed, n * _PLACE_BITS).bitwiseAND(63) for n in range(_BITS_PER_KEY))
-    single = (F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places)
-    return reduce(lambda a, b: a.bitwiseOR(b), single)
+    return rows.join(*bloom_filter(stored, key, words), "left_semi")
