@@ -2,12 +2,14 @@
 
 import random
 import time
+from dataclasses import replace
 
 import pytest
 
 from tallyhouse.model import explain, features, forest, selection
+from tallyhouse.model.depths import predict_at_depths
 from tests import bank
-from tests.support import final_plan
+from tests.support import assert_same, final_plan, rows_of
 
 SMALL_FOREST = forest.ForestSettings(trees=7, depth=5)
 
@@ -59,3 +61,26 @@ def test_compared_learners_are_fitted_one_after_another(examples, monkeypatch):
         monkeypatch.setattr(selection, learner, fit)
     selection.compare_models(features.with_split(examples))
     assert events == ["begin", "end"] * 3
+
+
+def test_the_top_of_a_deep_forest_predicts_as_a_shallow_fit_does(examples):
+    depths, columns = (0, 2, 3, 5), ("transaction_id", "fraud_probability", "fraud_predicted")
+    with forest.training_set(examples) as training:
+        fits = {d: forest.fit_forest(training, replace(SMALL_FOREST, depth=d)) for d in depths}
+    predicted = predict_at_depths(fits[5], examples, depths)
+    for depth, fit in fits.items():
+        got = predicted.where(predicted.max_depth == depth).select(*columns)
+        assert_same(got.toArrow(), forest.predict(fit, examples).select(*columns).toArrow())
+
+
+def test_tuning_the_depth_takes_one_fit_per_fold(examples, monkeypatch):
+    fitted = []
+
+    def fit(training, settings):
+        fitted.append(settings.depth)
+        return forest.fit_forest(training, settings)
+
+    monkeypatch.setattr(selection, "fit_forest", fit)
+    results = selection.tune_depth(examples, (1, 2), folds=2, settings=SMALL_FOREST)
+    assert rows_of(results, "max_depth", "validated_rows") == [(1, 600), (2, 600)]
+    assert fitted == [2, 2]
