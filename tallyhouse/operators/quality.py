@@ -7,8 +7,9 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import month_label, parse_date
 from tallyhouse.functions.missing import is_finite, is_true, missing_as_null
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, ORPHAN_RULE, Policy, transaction_rules
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import built_once, lookup
 from tallyhouse.operators.keys import count_copies
+from tallyhouse.sources.scratch import materialize
 
 # The spellings of a date that could be rewritten as year-month-day: pattern and replacement.
 DATE_REMEDIES = {
@@ -67,11 +68,19 @@ def remediation_yield(verdicts: DataFrame, register: DataFrame) -> DataFrame:
     date_fixes = (F.when(parse_date(date).isNotNull(), name) for name, date in readings.items())
     customer_fix = F.when(F.col("known_customer"), "none").otherwise(F.col("tidying"))
     rejected = verdicts.where(F.col("rule_id").isin("T4", ORPHAN_RULE))
-    tidied = rejected.withColumn("customer_id", F.upper(F.trim("customer_id")))
+    # The lookup may read these rows three times, and the verdicts are too dear to repeat.
+    tidied = materialize(
+        rejected.select(
+            F.upper(F.trim("customer_id")).alias("customer_id"),
+            F.coalesce(*date_fixes).alias("date_fix"),
+            "known_customer",
+            "amount",
+        )
+    ).dropna(subset="date_fix")
     tidy_ids = register.select("customer_id", F.lit("trim_and_upper").alias("tidying"))
     return (
-        lookup(tidied, tidy_ids, "customer_id", "left")
-        .groupBy(F.coalesce(*date_fixes).alias("date_fix"), customer_fix.alias("customer_fix"))
+        lookup(tidied, built_once(tidy_ids), "customer_id", "left")
+        .groupBy("date_fix", customer_fix.alias("customer_fix"))
         .agg(F.count("*").alias("tx_count"), money.total(F.col("amount")).alias("total_amount"))
         .dropna()
     )
