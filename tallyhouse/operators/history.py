@@ -8,9 +8,10 @@ from tallyhouse.functions.missing import missing_as_null
 from tallyhouse.functions.reshape import union_all
 from tallyhouse.operators import cleaning, deliveries
 from tallyhouse.operators.cleaning import DEFAULT_POLICY, Policy
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keys import latest_per_key
+from tallyhouse.operators.joins import hot_keys, is_among, lookup
+from tallyhouse.operators.keys import deal, latest_per_key
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.session import grouping_tasks
 from tallyhouse.sources.scratch import materialize
 
 RECENT_DAYS = 30
@@ -73,10 +74,41 @@ def customer_as_of(feed: DataFrame, versions: DataFrame) -> DataFrame:
 def behaviour_features(facts: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Each fact against its customer's earlier dates: pace, size, dormancy and a new branch.
 
-    The windows run over daily totals, so none holds more rows than the calendar has days.
+    One shuffle by customer serves all windows. The few customers whose facts would overload a
+    task are measured by their daily totals instead.
     """
+    key = "customer_id"
+    facts = materialize(facts.select("transaction_id", key, "date_id", "branch_id", "amount"))
+    facts = facts.dropna(subset=[key, "date_id"])
+    hot = hot_keys(facts, key)[key]
+    is_hot = is_among(key, hot)
+    usual = _against_own_facts(deal(facts.where(~is_hot), key, grouping_tasks(facts)), recent_days)
+    if not hot:
+        return usual
+    return usual.unionByName(_against_daily_totals(facts.where(is_hot), recent_days))
+
+
+def _against_own_facts(facts: DataFrame, recent_days: int) -> DataFrame:
+    in_time = Window.partitionBy("customer_id").orderBy("day")
+    recent = in_time.rangeBetween(-recent_days, -1)
+    last_day = F.max("day").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+    first_visit = F.min("day").over(Window.partitionBy("customer_id", "branch_id"))
+    prior_count = F.count("*").over(recent)
+    prior_mean = F.try_divide(F.sum("amount").over(recent), prior_count)
+    return facts.withColumn("day", F.unix_date("date_id")).select(
+        "transaction_id",
+        "customer_id",
+        prior_count.alias("prior_count"),
+        F.try_divide("amount", prior_mean).alias("amount_ratio"),
+        (F.col("day") - last_day).alias("days_since_last"),
+        F.count("*").over(in_time.rangeBetween(0, 0)).alias("same_day_count"),
+        F.when(F.col("branch_id").isNotNull(), F.col("day") == first_visit).alias("new_branch"),
+    )
+
+
+def _against_daily_totals(facts: DataFrame, recent_days: int) -> DataFrame:
+    """No window here holds more rows than the calendar has days."""
     place = ["customer_id", "date_id", "branch_id"]
-    facts = materialize(facts.select("transaction_id", *place, "amount"))
     visits = facts.groupBy(*place).agg(F.count("*").alias("facts"), F.sum("amount").alias("total"))
 
     in_time = Window.partitionBy("customer_id").orderBy(F.unix_date("date_id"))
