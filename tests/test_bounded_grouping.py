@@ -14,6 +14,7 @@ from tests.support import assert_same, final_plan, settings
 GROUPING_QUERIES = [
     "dedup_transactions",
     "seeded_sample",
+    "amount_positive",
 ]
 
 
