@@ -15,6 +15,7 @@ GROUPING_QUERIES = [
     "dedup_transactions",
     "seeded_sample",
     "amount_positive",
+    "amount_present",
 ]
 
 
