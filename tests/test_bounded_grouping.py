@@ -16,6 +16,7 @@ GROUPING_QUERIES = [
     "seeded_sample",
     "amount_positive",
     "amount_present",
+    "profile_extracts",
 ]
 
 
