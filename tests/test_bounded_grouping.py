@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.operators import profiling
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.folder import InputFolder
 from tallyhouse.session import GROUPED_BYTES_SETTING, estimated_bytes, parallelism
@@ -17,6 +18,7 @@ GROUPING_QUERIES = [
     "amount_positive",
     "amount_present",
     "profile_extracts",
+    "column_profile",
 ]
 
 
@@ -32,6 +34,7 @@ def folder(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", GROUPING_QUERIES)
 def test_the_tasks_that_group_follow_the_size_of_the_table(spark, folder, monkeypatch, name):
+    monkeypatch.setattr(profiling, "FEW_VALUES", 100)
     plain = QUERIES[name](spark, folder).toArrow()
     share = estimated_bytes(InputFolder(spark, folder).raw_transactions) // (2 * parallelism(spark))
     written = record_writes(monkeypatch)
