@@ -19,6 +19,7 @@ GROUPING_QUERIES = [
     "amount_present",
     "profile_extracts",
     "column_profile",
+    "valid_date",
 ]
 
 
