@@ -56,3 +56,11 @@ def most_tasks(frames: list, key: str) -> int:
 
 def test_the_tasks_that_derive_examples_follow_the_size_of_the_extract(spark, as_large):
     assert most_tasks(as_large("feature_table"), "transaction_id") >= 2 * parallelism(spark)
+
+
+def readers(frames: list, table: str) -> int:
+    return sum(any(table in file for file in frame.inputFiles()) for frame in frames)
+
+
+def test_a_governed_load_judges_the_customers_once(as_large):
+    assert readers(as_large("governance_run"), "raw_customers") == 1
