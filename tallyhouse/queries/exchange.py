@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.operators.keys import count_copies
+from tallyhouse.operators.keys import count_copies_in_place
 from tallyhouse.plans import exchange, governance, tables
 from tallyhouse.queries.folder import RUN_TIMESTAMP, InputFolder, scratch_outbox, scratch_warehouse
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.warehouse import COMPACT_PARQUET
 
 
 def csv_scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_outbox(spark)
     damaged = exchange.damaged_extracts(InputFolder(spark, data_dir).star_warehouse())
     exchange.export_csv(target, *damaged)
-    written = count_copies(target.read(exchange.TRANSACTION_CSV))
+    parsed = materialize(target.read(exchange.TRANSACTION_CSV), **COMPACT_PARQUET)
+    written = count_copies_in_place(parsed)
     return written.withColumn("copies", written.copies.cast("int"))
 
 

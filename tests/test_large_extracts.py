@@ -64,3 +64,8 @@ def readers(frames: list, table: str) -> int:
 
 def test_a_governed_load_judges_the_customers_once(as_large):
     assert readers(as_large("governance_run"), "raw_customers") == 1
+
+
+def test_only_possible_copies_in_a_damaged_extract_are_shuffled(as_large):
+    result = as_large("inject_defects")[-1]
+    assert 0 < plans.rows_moved(result, "_lot", carrying="amount") < result.count() / 5
