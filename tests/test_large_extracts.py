@@ -69,3 +69,7 @@ def test_a_governed_load_judges_the_customers_once(as_large):
 def test_only_possible_copies_in_a_damaged_extract_are_shuffled(as_large):
     result = as_large("inject_defects")[-1]
     assert 0 < plans.rows_moved(result, "_lot", carrying="amount") < result.count() / 5
+
+
+def test_a_bare_load_cleans_the_customers_once(as_large):
+    assert readers(as_large("feature_join"), "raw_customers") == 1
