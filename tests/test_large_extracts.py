@@ -73,3 +73,7 @@ def test_only_possible_copies_in_a_damaged_extract_are_shuffled(as_large):
 
 def test_a_bare_load_cleans_the_customers_once(as_large):
     assert readers(as_large("feature_join"), "raw_customers") == 1
+
+
+def test_positive_amounts_without_a_copy_stay_in_place(as_large):
+    assert plans.rows_moved(as_large("amount_positive")[-1], "_lot", "amount") < SIZE / 10
