@@ -77,3 +77,9 @@ def test_a_bare_load_cleans_the_customers_once(as_large):
 
 def test_positive_amounts_without_a_copy_stay_in_place(as_large):
     assert plans.rows_moved(as_large("amount_positive")[-1], "_lot", "amount") < SIZE / 10
+
+
+def test_present_amounts_stay_in_place_and_lose_a_negative_zero(as_large):
+    result = as_large("amount_present")[-1]
+    assert plans.rows_moved(result, "_lot", "amount") < SIZE / 10
+    assert {str(row.amount) for row in result.collect() if row.amount == 0} == {"0.0"}
