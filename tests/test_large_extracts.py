@@ -83,3 +83,9 @@ def test_present_amounts_stay_in_place_and_lose_a_negative_zero(as_large):
     result = as_large("amount_present")[-1]
     assert plans.rows_moved(result, "_lot", "amount") < SIZE / 10
     assert {str(row.amount) for row in result.collect() if row.amount == 0} == {"0.0"}
+
+
+def test_the_tasks_that_pick_scores_follow_the_size_of_the_feed(spark, as_large):
+    written = as_large("prediction_writeback", "score_feed")
+    scores = [frame for frame in written if "risk_score" in frame.columns]
+    assert most_tasks(scores, "transaction_id") >= 2 * parallelism(spark)
