@@ -89,3 +89,7 @@ def test_the_tasks_that_pick_scores_follow_the_size_of_the_feed(spark, as_large)
     written = as_large("prediction_writeback", "score_feed")
     scores = [frame for frame in written if "risk_score" in frame.columns]
     assert most_tasks(scores, "transaction_id") >= 2 * parallelism(spark)
+
+
+def test_valid_dates_without_a_copy_stay_in_place(as_large):
+    assert plans.rows_moved(as_large("valid_date")[-1], "_lot", "amount") < SIZE / 10
