@@ -1,6 +1,7 @@
 """A job gives back the disk that a step took before it goes on to the next."""
 
 import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import features, forest
 from tallyhouse.plans import fraud_detection
+from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.folder import InputFolder
 from tallyhouse.session import SHUFFLE_CLEANUP
 from tallyhouse.sources.scratch import materialize
@@ -49,14 +51,18 @@ def shuffle_files_left(spark):
     """Lists the shuffle files that the test has made, allowing a moment for their removal."""
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
-    def files() -> set[Path]:
-        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+    def files(least_bytes: int = 0) -> set[Path]:
+        sizes = {}
+        for file in (file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return {file for file, size in sizes.items() if size >= least_bytes}
 
-    def left() -> set[Path]:
+    def left(least_bytes: int = 0) -> set[Path]:
         deadline = time.monotonic() + 5
-        while files() - earlier and time.monotonic() < deadline:
+        while files(least_bytes) - earlier and time.monotonic() < deadline:
             time.sleep(0.1)
-        return files() - earlier
+        return files(least_bytes) - earlier
 
     earlier = files()
     return left
@@ -101,3 +107,19 @@ def test_stored_codes_outlive_the_examples(facts, monkeypatch):
     wanted = rows_of(features.category_codes(facts))
     monkeypatch.setattr(features, "MAX_LOCAL_CODES", 1)
     assert rows_of(forest.train_model(facts, SMALL_FOREST).codes) == wanted
+
+
+def test_a_large_fit_leaves_neither_shuffled_rows_nor_counts(facts, request, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_STORED_DRAWS", 0)
+    examples, _ = features.encoded_examples(facts)
+    shuffle_files_left = request.getfixturevalue("shuffle_files_left")
+    with forest.training_set(examples) as training:
+        fitted = forest.fit_forest(training, forest.ForestSettings(depth=2))
+    # Smaller files hold only the totals of a task.
+    assert not shuffle_files_left(least_bytes=1_000)
+    assert (fitted.getNumTrees, training.count()) == (100, SIZE)
+
+
+def test_new_transactions_are_scored_without_the_examples(spark, folder, scratch_at_scoring):
+    assert QUERIES["score_new_transactions"](spark, folder).where("scorable").count() == 5
+    assert scratch_at_scoring == [[]]
