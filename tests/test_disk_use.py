@@ -11,11 +11,11 @@ from tallyhouse.model import features, forest
 from tallyhouse.plans import fraud_detection
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.folder import InputFolder
-from tallyhouse.session import SHUFFLE_CLEANUP
+from tallyhouse.session import GROUPED_BYTES_SETTING, SHUFFLE_CLEANUP, estimated_bytes, parallelism
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table
-from tests import bank
-from tests.support import rows_of, settings
+from tests import bank, plans
+from tests.support import assert_same, rows_of, settings
 
 SMALL_FOREST = forest.ForestSettings(trees=3, depth=2)
 SIZE = 400
@@ -123,3 +123,21 @@ def test_a_large_fit_leaves_neither_shuffled_rows_nor_counts(facts, request, mon
 def test_new_transactions_are_scored_without_the_examples(spark, folder, scratch_at_scoring):
     assert QUERIES["score_new_transactions"](spark, folder).where("scorable").count() == 5
     assert scratch_at_scoring == [[]]
+
+
+def test_the_stream_is_scored_without_the_examples(spark, folder, scratch_at_scoring):
+    assert QUERIES["stream_model_scoring"](spark, folder).where("scorable").count() == 5
+    assert scratch_at_scoring == [[]]
+
+
+def test_no_step_shuffles_most_of_a_large_extract_twice(spark, folder, no_broadcast, monkeypatch):
+    inputs = InputFolder(spark, folder)
+    plain = inputs.facts(with_customer=True).toArrow()
+    share = estimated_bytes(inputs.raw_transactions) // (2 * parallelism(spark))
+    written = plans.record_writes(monkeypatch)
+    with settings(spark, {GROUPED_BYTES_SETTING: str(share)}):
+        in_steps = inputs.facts(with_customer=True)
+    assert_same(in_steps.toArrow(), plain)
+    for step in (*written, in_steps):
+        moved = (plans.rows_moved(step, key, "amount") for key in ("customer_id", "transaction_id"))
+        assert min(moved) < SIZE / 10
