@@ -5,9 +5,11 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyhouse.model import features, forest
+from tallyhouse.operators import star
 from tallyhouse.plans import fraud_detection
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.folder import InputFolder
@@ -81,6 +83,16 @@ def scratch_at_scoring(own_scratch, monkeypatch) -> list[list[str]]:
     return seen
 
 
+@pytest.fixture
+def two_cores(monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+
+
+def as_large(inputs: InputFolder):
+    share = estimated_bytes(inputs.raw_transactions) // 8
+    return settings(inputs.spark, {GROUPED_BYTES_SETTING: str(share)})
+
+
 def test_written_tables_leave_no_shuffle_files(spark, warehouse, shuffle_files_left):
     counts = spark.range(30).groupBy((F.col("id") % 2).alias("key")).count()
     stored = [Table(name, counts.schema) for name in ("one", "another")]
@@ -141,3 +153,65 @@ def test_no_step_shuffles_most_of_a_large_extract_twice(spark, folder, no_broadc
     for step in (*written, in_steps):
         moved = (plans.rows_moved(step, key, "amount") for key in ("customer_id", "transaction_id"))
         assert min(moved) < SIZE / 10
+
+
+def test_training_shuffles_a_large_extract_a_part_at_a_time(
+    spark, tmp_path, no_broadcast, two_cores, monkeypatch
+):
+    # Made up for the test: a customer per transaction, a few copies, and large amounts are fraud.
+    customers = [bank.customer(f"C{n}") for n in range(SIZE)]
+    rows = [
+        bank.transaction(f"T{n}", customer_id=f"C{n}", amount=n + 1.0, fraud_label=int(n > 300))
+        for n in (*range(SIZE), *range(5))
+    ]
+    path = bank.write_inputs(tmp_path, raw_customers=customers, raw_transactions=rows)
+    inputs = InputFolder(spark, path)
+    _, plain = forest.train(inputs.facts(with_customer=True), SMALL_FOREST)
+    written = plans.record_writes(monkeypatch)
+    with as_large(inputs):
+        _, in_parts = forest.train(inputs.facts(with_customer=True), SMALL_FOREST)
+    assert_same(in_parts.toArrow(), plain.toArrow())
+    assert sum(plans.rows_moved(step, "transaction_id", "amount") for step in written) < SIZE / 10
+    assert 0 < max(plans.rows_moved(step, "customer_id", "amount") for step in written) < SIZE / 3
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("tables", ["folder", "awkward_dir"])
+def test_a_large_extract_gives_the_facts_of_a_small_one(
+    spark, request, two_cores, tables, threshold
+):
+    inputs = InputFolder(spark, request.getfixturevalue(tables))
+    plain = star.facts_with_customer(*inputs.extracts).toArrow()
+    with as_large(inputs), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same(star.facts_with_customer(*inputs.extracts).toArrow(), plain)
+
+
+def test_training_rows_dealt_in_passes_keep_their_places_and_no_shuffle(
+    spark, facts, request, monkeypatch
+):
+    def places(training):
+        return rows_of(training.select(F.monotonically_increasing_id(), "amount", "label"))
+
+    def probabilities(training):
+        fitted = forest.fit_forest(training, SMALL_FOREST)
+        return rows_of(forest.predict(fitted, examples), "transaction_id", "fraud_probability")
+
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", (45, 45))
+    monkeypatch.setattr(forest, "MAX_STORED_DRAWS", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 9)
+    examples, _ = features.encoded_examples(facts)
+    with forest.training_set(examples) as at_once:
+        wanted_places, wanted_probabilities = places(at_once), probabilities(at_once)
+
+    request.getfixturevalue("two_cores")
+    shuffle_files_left = request.getfixturevalue("shuffle_files_left")
+    with forest.training_set(examples) as in_passes:
+        # Smaller files hold only the totals of a task.
+        assert not shuffle_files_left(least_bytes=200)
+        assert places(in_passes) == wanted_places
+        assert probabilities(in_passes) == wanted_probabilities
+        # As if the executors that hold the cache were lost.
+        context = spark.sparkContext._jsc
+        for cache in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cache, True)
+        assert places(in_passes) == wanted_places
